@@ -1,0 +1,9 @@
+"""Order-free fingerprints of sets of positions, which let sets of any size be compared without collecting them."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def set_fingerprint(i: Column, j: Column) -> Column:
+    """An aggregate over distinct positions. Two different sets share its 128 bits with a chance of 2 to the -128."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), i, j)) for seed in (1, 2)))
