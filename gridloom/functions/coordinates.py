@@ -1,4 +1,4 @@
-"""Positions, offsets and tiles of a grid."""
+"""Positions and offsets on a grid."""
 
 from collections.abc import Iterable
 
@@ -28,14 +28,6 @@ def each_between(first: Column, last: Column) -> Column:
     return F.explode(F.sequence(first, last))
 
 
-def tile_of(coordinate: Column, tile_bits: int) -> Column:
-    """The index of the work tile, ``2 ** tile_bits`` wide, that holds a coordinate.
-
-    Tiles are moved by a third of their width, so that no seam runs through the origin, where most content lies.
-    """
-    return F.shiftright(coordinate + (1 << tile_bits) // 3, tile_bits)
-
-
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact beyond the 53 bits of a double."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

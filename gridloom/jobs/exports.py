@@ -17,7 +17,7 @@ from gridloom.sources.stored import StoredTable, publish
 from gridloom.sources.tables import read_files
 
 TILE_SIDES = (8, 16, 32, 64, 128, 256, 512, 1024)
-# A window's text stays in one file up to about 2 to the power of this many bytes, and then runs on in the next.
+# A window's text stays in one file up to about 2 to the power of this many bytes, and may then run on in the next.
 TEXT_PART_BITS = 27
 
 

@@ -1,9 +1,9 @@
 """A daily heatmap of points, kept up to date load by load.
 
-Tables under the output folder: ``points`` has every point once with its cell, ``heatmap`` the totals, both with one
-folder per date, and ``rejected_points`` the readings without a usable location. A load recounts the cells that it
-touches from ``points``, so late, redelivered and reloaded points all count once. Other dates are neither read nor
-written.
+Tables under the output folder: ``heatmap`` has the totals, with one folder per date, ``points`` every point once with its
+cell, sorted by date, and ``rejected_points`` the readings without a usable location. A load recounts the cells that it
+touches from ``points``, so late, redelivered and reloaded points all count once. The scan skips other dates, and they
+are not written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,7 @@ def merge_points(readings: DataFrame, output: str, width: float) -> None:
     *_, dates = run_together(
         spark,
         lambda: rejected.upsert(readings.where(~has_location()).distinct(), keys=["point_id"]),
-        lambda: points.upsert(placed.hint("rebalance", "obs_date"), keys=["point_id"], partition_by=["obs_date"]),
+        lambda: points.upsert(placed.sortWithinPartitions("obs_date"), keys=["point_id"]),
         lambda: touched.agg(F.collect_set("obs_date")).first()[0],
     )
     held = points.read(matching=touched.distinct(), where=F.col("obs_date").isin(dates))

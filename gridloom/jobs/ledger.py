@@ -39,14 +39,17 @@ def merge_round_trips(requests: DataFrame, replies: DataFrame, output: str) -> N
     )
     asked = with_engine(requests).select("record_id", "engine", "received_at")
     answered = with_parsed_body(replies).select("record_id", "reply_id", "sent_at", reply_outcome().alias("outcome"))
-    messages.upsert(union_all([asked, answered]).distinct(), keys=["record_id", "reply_id"])
+    loaded = messages.upsert(union_all([asked, answered]).distinct(), keys=["record_id", "reply_id"])
 
-    touched = messages.read(matching=requests.select("record_id").union(replies.select("record_id")).distinct())
-    known = touched.where("reply_id IS NULL").select("record_id")
-    waiting = touched.where("reply_id IS NOT NULL").select("reply_id", "record_id", "sent_at", "outcome")
-    waiting = join_on(waiting, known, ["record_id"], how="left_anti").withColumn(DELETED, F.lit(False))
+    is_request = F.col("reply_id").isNull()
+    touched = messages.read(matching=loaded.select("record_id").dropna().distinct())
+    waiting = (
+        join_on(touched.where(~is_request), touched.where(is_request).select("record_id"), ["record_id"], how="left_anti")
+        .unionByName(loaded.where("record_id IS NULL"))
+        .select("reply_id", "record_id", "sent_at", "outcome", F.lit(False).alias(DELETED))
+    )
     if unmatched.exists():
-        found = unmatched.read(matching=requests.select("record_id").distinct())
+        found = unmatched.read(matching=loaded.where(is_request).select("record_id"))
         waiting = waiting.unionByName(found.withColumn(DELETED, F.lit(True)))
     run_together(
         spark,

@@ -8,12 +8,16 @@ from gridloom.operators.traffic import daily_client_sketches
 from gridloom.sources.stored import publish
 from gridloom.sources.tables import read_files
 
+MAX_FOLDER_NAME = 100
+
 
 def write_timing_report(spark: SparkSession, runs: str, marks: str, output: str) -> DataFrame:
     """Write every run's init, compute, finish and total time, with one folder per engine."""
     report = timing_report(read_files(spark, runs, "runs"), read_files(spark, marks, "run_marks"))
-    # A folder name can't tell an empty engine name from a missing one, so the rows keep the name too.
-    written = publish(report.withColumn("engine_name", F.col("engine")), output, partition_by=["engine"])
+    # Not every name is fit for a folder, so the rows keep the exact one as engine_name.
+    folder_name = F.substring(F.regexp_replace("engine", r"[^\w.-]", "_"), 1, MAX_FOLDER_NAME)
+    named = report.withColumns({"engine": folder_name, "engine_name": F.col("engine")})
+    written = publish(named, output, partition_by=["engine"])
     return written.withColumn("engine", F.col("engine_name")).drop("engine_name")
 
 

@@ -40,10 +40,15 @@ class TileBlocks:
             self.columns[axis] += moves[step]
         self._index(keys)
 
-    def neighbors(self, bits):
-        """The planes of the eight neighbours, clockwise from north."""
+    def neighbors(self, bits, chosen=slice(None)):
+        """The planes of the eight neighbours, clockwise from north, for all blocks or the chosen ones."""
         padded = np.append(bits, np.uint64(0))
-        return bitboard.neighbor_planes({offset: padded[index] for offset, index in self._around.items()})
+        return bitboard.neighbor_planes({offset: padded[index[chosen]] for offset, index in self._around.items()})
+
+    def next_to(self, chosen):
+        """The chosen blocks and those around them."""
+        found = np.unique([index[chosen] for index in self._around.values()])
+        return found[found >= 0]
 
     def inside(self):
         """The positions of each block within the bounds that came with it."""
@@ -77,10 +82,13 @@ def peel(min_neighbors, tile, **columns):
     Those lack some of their neighbours. Leaving them whole means that no cell goes that would stay on the whole grid.
     """
     blocks = TileBlocks(tile, **columns)
-    bits, before = blocks.bits, None
-    while not np.array_equal(bits, before):
-        supported = bitboard.count_in(bitboard.count_digits(blocks.neighbors(bits)), range(min_neighbors, 9))
-        bits, before = np.where(blocks.columns["outermost"], bits, bits & supported), bits
+    bits, doubtful = blocks.bits.copy(), np.arange(len(blocks.bits))
+    while len(doubtful):
+        doubtful = doubtful[~blocks.columns["outermost"][doubtful]]
+        counts = bitboard.count_digits(blocks.neighbors(bits, doubtful))
+        weak = bits[doubtful] & bitboard.count_in(counts, range(min_neighbors))
+        bits[doubtful] ^= weak
+        doubtful = blocks.next_to(doubtful[weak != 0])
     return blocks.outcome(bits, (bits != blocks.bits) & blocks.columns["at_seam"])
 
 

@@ -7,7 +7,6 @@ on the workers. That lets an engine be bound by its overhead on small boards and
 from datetime import datetime
 
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ def train_run_time_model(spark: SparkSession, runs: str, marks: str, output: str
         predicted = later.withColumn("predicted_us", F.lit(None).cast("double"))
     else:
         stages = [
-            StringIndexer(inputCol="engine", outputCol="engine_index", handleInvalid="keep"),
+            StringIndexer(inputCol="engine_label", outputCol="engine_index", handleInvalid="keep"),
             OneHotEncoder(inputCol="engine_index", outputCol="engines"),
             Interaction(inputCols=["engines", "workload"], outputCol="features"),
             LinearRegression(regParam=RIDGE),
@@ -63,4 +62,6 @@ def _with_workload(runs: DataFrame) -> DataFrame:
     spline = [F.lit(1.0), *(F.greatest(F.log2(F.col("side") / knot), F.lit(0.0)) for knot in SPLINE_SIDES)]
     terms = [*spline, *(term * F.log2("workers") for term in spline)]
     columns = {f"term_{k}": term for k, term in enumerate(terms)}
-    return VectorAssembler(inputCols=list(columns), outputCol="workload").transform(runs.withColumns(columns))
+    # Spark ML names its features after the labels, and refuses an empty name.
+    runs = runs.withColumns({**columns, "engine_label": F.concat(F.lit("engine "), "engine")})
+    return VectorAssembler(inputCols=list(columns), outputCol="workload").transform(runs)

@@ -74,12 +74,15 @@ def label_boards(features: DataFrame, output: str) -> DataFrame:
 def cluster_textures(spark: SparkSession, cells: str, output: str, n_clusters: int = 5) -> DataFrame:
     """Group boards by their crowding profiles with k-means and return ``(board_id, n_cells, cluster_id)``.
 
-    The best of a few starts is kept. Writes each cluster's size and mean profile as ``clusters``.
+    The best of a few starts is kept; with no more distinct profiles than clusters, each gets its own.
+    Writes each cluster's size and mean profile as ``clusters``.
     """
     profiles = materialize(crowding_profiles(read_files(spark, cells, "board_cells"), BOARD), "profiles")
     examples = profiles.withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("prediction", F.lit(0))
+    few = sorted(row.profile for row in profiles.select("profile").distinct().take(n_clusters + 1))
+    if len(few) <= n_clusters:
+        place = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("profile"))
+        assigned = profiles.withColumn("prediction", place - 1)
     else:
         starts = [KMeans(k=n_clusters, seed=seed) for seed in CLUSTERING_SEEDS]
         models = run_together(spark, *(lambda start=start: start.fit(examples) for start in starts))

@@ -9,16 +9,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.coordinates import BLOCK_OFFSETS
+from gridloom.functions.coordinates import BLOCK_OFFSETS, each_offset
 from gridloom.functions.words import Word
 from gridloom.kernels import bitboard
 from gridloom.operators.cells import has_position
 from gridloom.operators.extent import BOUNDS, Extent, with_bounds
-from gridloom.operators.joins import union_all
-from gridloom.operators.tiles import gather
+from gridloom.operators.joins import spread, union_all
+from gridloom.operators.tiles import TILE, Tiling
 
 BLOCK = ("bi", "bj")
-BLOCK_TILE_BITS = 5
+BLOCK_TILES = Tiling(bits=5, axes=BLOCK)
 BITS = Word("bits")
 # The binary digits of each position's neighbour count, lowest first, as :func:`count_neighbors` names them.
 DIGITS = tuple(Word(f"digit_{k}") for k in range(4))
@@ -97,15 +97,22 @@ def surround(
 ) -> DataFrame:
     """Give every block, and every empty one next to it, the bits of the eight blocks around it.
 
-    ``carry`` names columns to keep that are constant within a grid.
+    ``carry`` names columns to keep that are constant within a grid. The blocks are shuffled once, by tile.
     """
     slots = [
         F.expr(f"coalesce(bit_or(if(di = {di} AND dj = {dj}, {layer}, 0L)), 0L) AS {word.sql}")
         for layer in layers
         for (di, dj), word in around(layer).items()
     ]
-    constants = [F.max(name).alias(name) for name in carry]
-    return gather(blocks, [*slots, *constants], by, axes=BLOCK, tile_bits=BLOCK_TILE_BITS)
+    return (
+        spread(BLOCK_TILES.with_halo(blocks, 1), *by, *TILE)
+        .select("*", each_offset(BLOCK_OFFSETS))
+        .withColumns({"bi": F.expr("bi - di"), "bj": F.expr("bj - dj")})
+        .where(BLOCK_TILES.is_own())
+        .groupBy(*by, *TILE, *BLOCK)
+        .agg(*slots, *(F.max(name).alias(name) for name in carry))
+        .drop(*TILE)
+    )
 
 
 def with_words(blocks: DataFrame, names: Sequence[Word], values: Sequence[Word]) -> DataFrame:

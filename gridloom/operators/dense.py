@@ -57,7 +57,9 @@ def densify(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFra
 
     A fixed rectangle applies to every grid with a cell; a table of extents names the grids itself.
     """
-    entries = _dense_segments(cells, extent, by).select(*by, "i", "j_first", F.posexplode("vals").alias("step", "w"))
+    # No segment is empty. The outer form only keeps Catalyst from building each array a second time to check that.
+    unfolded = F.posexplode_outer("vals").alias("step", "w")
+    entries = _dense_segments(cells, extent, by).select(*by, "i", "j_first", unfolded)
     return entries.select(*by, "i", (F.col("j_first") + F.col("step")).alias("j"), "w")
 
 

@@ -12,10 +12,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.functions.coordinates import tile_of
 from gridloom.kernels.graphs import label_links, shorten_pointers
 from gridloom.operators.joins import join_on
-from gridloom.operators.tiles import TILE, TILE_BITS, map_tiles
+from gridloom.operators.tiles import CELL_TILES, TILE, Tiling, map_tiles
 from gridloom.sources.scratch import materialize
 
 POSITION = ("i", "j")
@@ -27,7 +26,7 @@ WHOLE_GRID_BITS = 62
 
 def connected_components(links: DataFrame, node: Sequence[str] = POSITION, by: Sequence[str] = ()) -> DataFrame:
     """One row per node that has a link, pointing to the lowest node of its component."""
-    return _components(links, node, by, TILE_BITS)
+    return _components(links, node, by, CELL_TILES.bits)
 
 
 def join_pieces(pieces: DataFrame, shared: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +34,7 @@ def join_pieces(pieces: DataFrame, shared: DataFrame, by: Sequence[str] = ()) ->
 
     ``shared`` has, for each node that several tiles saw, one row per tile that points to the root found there.
     """
-    return _repoint(pieces, _with_lowest_root(shared, POSITION, by), POSITION, by, TILE_BITS)
+    return _repoint(pieces, _with_lowest_root(shared, POSITION, by), POSITION, by, CELL_TILES.bits)
 
 
 def follow_pointers(
@@ -43,16 +42,17 @@ def follow_pointers(
 ) -> DataFrame:
     """Point every node to the end of its path, and count the moves as ``n_steps``.
 
-    Each node has exactly one pointer, to another node or to itself. A path ends at a node that points to itself. All
-    paths into one cycle end at the same node of it. ``carry`` names numeric or boolean columns without nulls to keep.
+    Each node has exactly one pointer, to a node at the same or an adjacent position. A path ends at a node that points
+    to itself, and all paths into one cycle end at the same node of it. ``carry`` names numeric or boolean columns
+    without nulls to keep.
     """
     start = pointers.withColumns({"n_steps": F.lit(1).cast("long"), "arrived": F.lit(False)})
-    return _follow(start, node, by, TILE_BITS, carry).drop("arrived")
+    return _follow(start, node, by, CELL_TILES.bits, carry).drop("arrived")
 
 
 def _components(links: DataFrame, node: Sequence[str], by: Sequence[str], tile_bits: int) -> DataFrame:
     columns = [*node, *_targets(node)]
-    tiled = _in_tiles(links, [F.greatest(axis, f"to_{axis}") for axis in POSITION], tile_bits)
+    tiled = _in_tiles(links, ("greatest(i, to_i)", "greatest(j, to_j)"), tile_bits)
     labels = map_tiles(tiled, partial(label_links, node), columns, _declared(links, columns), by)
     if tile_bits >= WHOLE_GRID_BITS:
         return labels
@@ -85,14 +85,15 @@ def _follow(
 ) -> DataFrame:
     targets = _targets(node)
     columns = [*node, *targets, "n_steps", "arrived", *carry]
-    tiled = _in_tiles(pointers, [F.col(axis) for axis in POSITION], tile_bits)
+    tiled = _in_tiles(pointers, POSITION, tile_bits)
     paths = map_tiles(tiled, partial(shorten_pointers, node), columns, _declared(pointers, columns), by)
     if tile_bits >= WHOLE_GRID_BITS:
         return paths
     paths = materialize(paths, "paths")
     leaving = paths.where("NOT arrived")
     doors = leaving.select(*by, *targets).distinct().toDF(*by, *node)
-    entering = materialize(join_on(paths, doors, by, node, "left_semi"), "seam-pointers")
+    at_seams = paths.where(Tiling(tile_bits).at_seam())
+    entering = materialize(join_on(at_seams, doors, by, node, "left_semi"), "seam-pointers")
     next_bits = _next_level(entering, by, tile_bits)
     if next_bits is None:
         return paths
@@ -114,9 +115,10 @@ def _next_level(rows: DataFrame, by: Sequence[str], tile_bits: int) -> int | Non
     return WHOLE_GRID_BITS if largest <= FINISH_LINKS else tile_bits + LEVEL_BITS
 
 
-def _in_tiles(rows: DataFrame, place: Sequence[Column], tile_bits: int) -> DataFrame:
-    tiles = [F.lit(0) if tile_bits >= WHOLE_GRID_BITS else tile_of(axis, tile_bits) for axis in place]
-    return rows.withColumns(dict(zip(TILE, tiles)))
+def _in_tiles(rows: DataFrame, place: tuple[str, str], tile_bits: int) -> DataFrame:
+    if tile_bits >= WHOLE_GRID_BITS:
+        return rows.withColumns(dict.fromkeys(TILE, F.lit(0)))
+    return Tiling(tile_bits, place).assign(rows)
 
 
 def _as_continuation(rows: DataFrame, node: Sequence[str], by: Sequence[str], *more: Column) -> DataFrame:

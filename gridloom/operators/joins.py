@@ -25,6 +25,11 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle. Spark estimates exploded rows at their size before, and might broadcast them."""
+    return rows.hint("merge")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name, with null for the columns that a part lacks."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -20,11 +20,11 @@ from gridloom.operators.blocks import BLOCK, DIGITS
 from gridloom.operators.extent import BOUNDS
 from gridloom.operators.joins import join_on, union_all
 from gridloom.operators.neighbors import checked_counts
-from gridloom.operators.tiles import TILE, Kernel, copy_to_tiles, in_own_tile, map_tiles, near_seam
+from gridloom.operators.tiles import TILE, Kernel, Tiling, map_tiles
 from gridloom.sources.scratch import materialize
 
 # Tiles of 64 by 64 blocks with a halo of 4, which is enough for 32 passes.
-PASS_TILE_BITS = 6
+PASS_TILES = Tiling(bits=6, axes=BLOCK)
 HALO_BLOCKS = 4
 MAX_VERSIONS = 8
 DIAGONALS = ((-1, -1), (-1, 1), (1, -1), (1, 1))
@@ -51,7 +51,7 @@ def apply_rules(bounded_blocks: DataFrame, rules: Sequence[Rule], by: Sequence[s
         raise ValueError(f"one exchange covers 1 to {BLOCK_SIDE} passes, not {len(rules)}")
     counts = [(checked_counts(keep, 0), checked_counts(fill, 1)) for keep, fill in rules]
     results = [f"pass_{k}" for k in range(len(rules))]
-    tiled = copy_to_tiles(bounded_blocks.where("bits != 0"), PASS_TILE_BITS, 1, BLOCK)
+    tiled = PASS_TILES.with_halo(bounded_blocks.where("bits != 0"), 1)
     outputs = ", ".join(f"{name} long" for name in (*BOUNDS, *results))
     passed = _run_on_blocks(tiled, partial(passes.apply_rules, counts), BOUNDS, outputs, by)
     return passed.where(f"({' | '.join(results)}) != 0").withColumn("bits", F.col(results[-1]))
@@ -85,7 +85,7 @@ def cell_depth(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     limit = HALO_BLOCKS * BLOCK_SIDE
     digits = [Word(f"depth_{k}") for k in range(limit.bit_length())]
-    tiled = copy_to_tiles(blocks.pack(mask, by), PASS_TILE_BITS, HALO_BLOCKS, BLOCK)
+    tiled = PASS_TILES.with_halo(blocks.pack(mask, by), HALO_BLOCKS)
     outputs = ", ".join(f"{digit.sql} long" for digit in digits)
     layers = materialize(_run_on_blocks(tiled, partial(passes.count_layers, limit), (), outputs, by), "depths")
     occupied = Word(" | ".join(digit.sql for digit in digits))
@@ -121,13 +121,10 @@ def _remove_until_stable(packed: DataFrame, kernel: Kernel, by: Sequence[str]) -
     """
 
     def with_halo(rows: DataFrame) -> DataFrame:
-        return copy_to_tiles(rows.select(*by, *BLOCK, "bits"), PASS_TILE_BITS, HALO_BLOCKS, BLOCK)
+        return PASS_TILES.with_halo(rows.select(*by, *BLOCK, "bits"), HALO_BLOCKS)
 
     def exchange(tiled: DataFrame) -> DataFrame:
-        flags = {
-            "outermost": ~in_own_tile(PASS_TILE_BITS, BLOCK, HALO_BLOCKS - 1),
-            "at_seam": near_seam(PASS_TILE_BITS, 1, BLOCK),
-        }
+        flags = {"outermost": ~PASS_TILES.is_own(margin=HALO_BLOCKS - 1), "at_seam": PASS_TILES.at_seam()}
         outputs = "bits long, changed boolean, unsettled boolean"
         return _run_on_blocks(tiled.withColumns(flags), kernel, list(flags), outputs, by)
 
@@ -153,4 +150,4 @@ def _run_on_blocks(
     place = [*TILE, *BLOCK]
     schema = ", ".join([*(f"{name} long" for name in place), outputs])
     results = map_tiles(tiled, kernel, [*place, "bits", *inputs], schema, by)
-    return results.where(in_own_tile(PASS_TILE_BITS, BLOCK)).drop(*TILE)
+    return results.where(PASS_TILES.is_own()).drop(*TILE)

@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.coordinates import BLOCK_OFFSETS, NEIGHBOR_OFFSETS, each_offset
+from gridloom.functions.coordinates import NEIGHBOR_OFFSETS, each_offset
 from gridloom.operators.cells import weighted
 from gridloom.operators.extent import Extent, is_inside, with_bounds
-from gridloom.operators.tiles import gather
+from gridloom.operators.patches import cells_at, each_block, is_cell, weight_at, weight_sum
 
 
 def checked_counts(counts: Iterable[int], lowest: int) -> list[int]:
@@ -19,35 +19,17 @@ def checked_counts(counts: Iterable[int], lowest: int) -> list[int]:
     return ordered
 
 
-def focal_aggregate(
-    cells: DataFrame, aggregates: Sequence[Column], extent: Extent = None, by: Sequence[str] = ()
-) -> DataFrame:
-    """Aggregate over the cells in the 3 by 3 block of every position in the extent that has one.
-
-    The aggregates may use ``w``, the cell's offset ``di`` and ``dj`` from the position, and the grid's bounds.
-    """
-    inside = with_bounds(weighted(cells, by), extent, by).where(is_inside())
-    return gather(inside, aggregates, by, where=None if extent is None else is_inside())
-
-
 def neighborhoods(cells: DataFrame, extent: Extent = None, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., i, j, occupied, w, n, w_sum)`` for every cell and every empty position next to one."""
-    is_centre = F.expr("di = 0 AND dj = 0")
-    aggregates = [
-        F.bool_or(is_centre).alias("occupied"),
-        F.max(F.when(is_centre, F.col("w"))).alias("w"),
-        F.count_if(~is_centre).alias("n"),
-        F.sum(F.when(is_centre, 0).otherwise(F.col("w"))).alias("w_sum"),
-    ]
-    return focal_aggregate(cells, aggregates, extent, by)
-
-
-def block_weights(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., i, j, w, block)`` per cell: the nine weights of its 3 by 3 block in reading order, null where empty."""
-    slots = [F.expr(f"max(if(di = {di} AND dj = {dj}, w, NULL))") for di, dj in BLOCK_OFFSETS]
-    aggregates = [F.array(*slots).alias("block"), F.expr("bool_or(di = 0 AND dj = 0)").alias("occupied")]
-    own_weight = F.col("block")[BLOCK_OFFSETS.index((0, 0))].alias("w")
-    return focal_aggregate(cells, aggregates, by=by).where("occupied").select(*by, "i", "j", own_weight, "block")
+    """``(by..., i, j, occupied, w, n, w_sum)`` for every cell and every empty position next to one, in one shuffle."""
+    return each_block(cells, extent, by).select(
+        *by,
+        "i",
+        "j",
+        is_cell().alias("occupied"),
+        weight_at(0, 0).alias("w"),
+        cells_at(NEIGHBOR_OFFSETS).alias("n"),
+        weight_sum(dict.fromkeys(NEIGHBOR_OFFSETS, 1)).alias("w_sum"),
+    )
 
 
 def expand_neighbors(cells: DataFrame, extent: Extent = None, by: Sequence[str] = ()) -> DataFrame:

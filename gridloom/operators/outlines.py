@@ -16,6 +16,7 @@ from gridloom.operators.patterns import position_codes
 STEPS = ((0, 1), (1, 0), (0, -1), (-1, 0))
 AHEAD_RIGHT_BITS = (4, 3, 0, 1)
 EDGE = ("i", "j", "heading")
+RING = ("to_i", "to_j", "to_heading")
 
 
 def trace_outlines(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -24,18 +25,25 @@ def trace_outlines(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``corners`` is the array of the ring's turns ``(i, j)`` in travel order, from the first in reading order, which is
     ``(i, j)``. Edges are put in order by distributed list ranking; only the turns of a ring meet in its result row.
     """
-    ranked = follow_pointers(_edges(mask, by), EDGE, by, carry=["is_turn"])
-    turn = F.when(F.col("is_turn"), F.struct("n_steps", F.struct("i", "j").alias("corner")))
+    turns = follow_pointers(_edges(mask, by), EDGE, by, carry=["is_turn"]).where("is_turn")
     rings = (
-        ranked.groupBy(*by, *(f"to_{name}" for name in EDGE))
-        .agg(F.count("*").alias("n_edges"), F.sort_array(F.collect_list(turn), asc=False)["corner"].alias("turns"))
-        .withColumn("start", F.array_position("turns", F.array_min("turns")).cast("int"))
-        .withColumn("corners", F.expr("concat(slice(turns, start, size(turns)), slice(turns, 1, start - 1))"))
+        turns.groupBy(*by, *RING)
+        .agg(F.expr("sort_array(collect_list(struct(n_steps, i, j)), false) AS turns"))
+        .withColumn("path", F.expr("CAST(arrays_zip(turns.i, turns.j) AS ARRAY<STRUCT<i: LONG, j: LONG>>)"))
+        .withColumn("start", F.expr("int(array_position(path, array_min(path)))"))
+        .withColumn("corners", F.expr("concat(slice(path, start, size(path)), slice(path, 1, start - 1))"))
     )
+    # The ranks give the length from the earliest turn to the latest, and one straight side closes the ring.
+    earliest, latest = F.element_at("turns", 1), F.element_at("turns", -1)
+    n_edges = sum(F.abs(earliest[name] - latest[name]) for name in ("n_steps", "i", "j"))
     first, second = F.col("corners")[0], F.col("corners")[1]
-    leaves_downward = first["j"] == second["j"]
     return rings.select(
-        *by, first["i"].alias("i"), first["j"].alias("j"), leaves_downward.alias("is_hole"), "n_edges", "corners"
+        *by,
+        first["i"].alias("i"),
+        first["j"].alias("j"),
+        (first["j"] == second["j"]).alias("is_hole"),
+        n_edges.alias("n_edges"),
+        "corners",
     )
 
 

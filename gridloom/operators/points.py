@@ -9,12 +9,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.functions.coordinates import is_usable
+from gridloom.functions.coordinates import BLOCK_OFFSETS, is_usable
 from gridloom.operators.graphs import POSITION, connected_components
 from gridloom.operators.joins import join_on
 from gridloom.operators.neighbors import filter_by_neighbors
+from gridloom.operators.patches import each_block, is_cell, weight_at
 from gridloom.operators.regions import REGION, label_regions
-from gridloom.operators.tiles import gather
 from gridloom.sources.scratch import materialize
 
 GRID = ("grid",)
@@ -82,9 +82,10 @@ def cluster_points(readings: DataFrame, width: float, min_points: int) -> DataFr
     cells = points.groupBy(*CELL).agg(F.count("*").alias("n_points"), F.min("point_id").alias("first_id"))
     dense = materialize(cells.where(F.col("n_points") >= min_points), "dense-cells")
     labelled = join_on(label_regions(dense, GRID).select(*CELL, *REGION), dense, GRID, POSITION)
-    names = labelled.groupBy(*GRID, *REGION).agg(F.min("first_id").alias("cluster_id"))
-    aggregates = [F.min("cluster_id").alias("cluster_id"), F.expr("bool_or(di = 0 AND dj = 0) AS is_dense")]
-    reached = gather(join_on(labelled, names, GRID, REGION), aggregates, GRID)
+    names = labelled.groupBy(*GRID, *REGION).agg(F.min("first_id").alias("w"))
+    lowest_near = F.least(*(weight_at(di, dj) for di, dj in BLOCK_OFFSETS))
+    reached = each_block(join_on(labelled, names, GRID, REGION), by=GRID)
+    reached = reached.select(*CELL, lowest_near.alias("cluster_id"), is_cell().alias("is_dense"))
     role = F.when(F.col("is_dense"), "core").when(~F.col("is_dense"), "border").otherwise("noise")
     return join_on(points, reached, GRID, POSITION, "left").select("point_id", "cluster_id", role.alias("role"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import each_between
-from gridloom.operators.joins import join_on, spread, union_all
+from gridloom.operators.joins import join_on, never_broadcast, spread, union_all
 from gridloom.sources.scratch import materialize
 
 PLACE = ("x", "y")
@@ -29,20 +29,20 @@ def points_within_radius(points: DataFrame, radius: float, by: Sequence[str] = (
     by_id = Window.partitionBy(*by, *PLACE).orderBy("point_id")
     seconds = points.withColumn("place", F.row_number().over(by_id)).where("place = 2")
     seconds = seconds.select(*by, *PLACE, F.col("point_id").alias("second_id"))
-    results = join_on(places, seconds, by, PLACE, "left").join(_search(places, radius, by), "place_id", "left")
+    results = join_on(places, seconds, by, PLACE, "left").join(_search(places, radius, by), "place_id")
 
     twin = F.when(F.col("point_id") == F.col("place_id"), F.col("second_id")).otherwise(F.col("place_id"))
     nearest = F.least(F.when(twin.isNotNull(), _candidate(F.lit(0.0), twin)), F.col("nearest"))
     return join_on(points, results, by, PLACE).select(
         "point_id",
-        (F.col("n_points") - 1 + F.coalesce("n_found", F.lit(0))).alias("n_near"),
+        (F.col("n_found") - 1).alias("n_near"),
         nearest["id"].alias("nearest_id"),
         F.sqrt(nearest["squared"]).alias("distance"),
     )
 
 
 def _search(places: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
-    """``(place_id, n_found, nearest)`` over the other places within the radius.
+    """``(place_id, n_found, nearest)``: the points within the radius, its own too, and the nearest other place.
 
     Each place probes the squares that its circle reaches. It is compared with the places of a sparse square one by
     one. A crowded square is split, level by level, and a probe follows only into the parts that can still matter.
@@ -110,15 +110,15 @@ def _visit(probes: DataFrame, radius: float) -> DataFrame:
 
 
 def _compare(probes: DataFrame, targets: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
-    """One row per probe and other place within the radius, for squares that hold a bounded number of places."""
+    """One row per probe and place within the radius, for squares that hold a bounded number of places."""
     squared = _squared(*(F.col(axis) - F.col(f"other_{axis}") for axis in PLACE))
     return (
-        join_on(spread(probes, "place_id"), targets, by, SQUARE)
-        .where((squared <= radius**2) & (F.col("place_id") != F.col("other_place_id")))
+        join_on(never_broadcast(probes), targets, by, SQUARE)
+        .where(squared <= radius**2)
         .select(
             "place_id",
             F.when(F.col("counting"), F.col("other_n_points")).alias("n_found"),
-            _candidate(squared, F.col("other_place_id")).alias("nearest"),
+            F.when(F.expr("place_id != other_place_id"), _candidate(squared, F.col("other_place_id"))).alias("nearest"),
         )
     )
 

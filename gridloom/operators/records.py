@@ -86,12 +86,13 @@ def _field_types(routes: Routes, taken: Iterable[str]) -> dict[str, str]:
     """The type of each field, after checking that the routes make sense."""
     if not routes or REJECTED in routes or "" in routes:
         raise ValueError(f"routes must be given, and none may be unnamed or named {REJECTED!r}")
-    reserved = {name.lower() for name in (*taken, *ADDED_COLUMNS)}
     types: dict[str, str] = {}
     for fields in routes.values():
         for name, (data_type, _) in fields.items():
             if data_type not in VARIANT_TYPES or types.setdefault(name, data_type) != data_type:
                 raise ValueError(f"field {name!r} needs the same one of the types {list(VARIANT_TYPES)} on all routes")
-            if name.lower() in reserved or not name.isidentifier():
-                raise ValueError(f"field {name!r} can't be the name of a new column")
+    columns = [name.lower() for name in (*taken, *ADDED_COLUMNS, *types)]
+    for name in types:
+        if columns.count(name.lower()) > 1 or not name.isidentifier():
+            raise ValueError(f"field {name!r} can't be the name of a new column")
     return types

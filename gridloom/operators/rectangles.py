@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import each_between, floor_div, floor_log2
-from gridloom.operators.cells import cell_totals, has_position, merged_totals, weighted
+from gridloom.operators.cells import cell_totals, merged_totals, weighted
 from gridloom.operators.dense import in_segment_order, row_segments
 from gridloom.operators.extent import BOUNDS, has_area, is_inside
-from gridloom.operators.joins import join_on, union_all
+from gridloom.operators.joins import join_on, never_broadcast, union_all
+from gridloom.operators.stretches import WORD_BITS, WORD_WIDTH, row_words
 from gridloom.operators.tiles import TILE
 
 # Tiles are 16 positions wide on level 1 and 16 times wider on each level above.
 LEVEL_BITS = 4
-WORD_BITS = 6
 # How a picture shows an occupied and an empty position.
 OCCUPIED, EMPTY = "X", "."
 
@@ -49,16 +49,11 @@ def rectangle_totals(rectangles: DataFrame, cells: DataFrame, key: str, by: Sequ
 
 def rectangle_pictures(rectangles: DataFrame, mask: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """``(key, i, by..., picture)`` for each row of each valid rectangle, with one character per position."""
-    words = (
-        mask.where(has_position())
-        .groupBy(*by, "i", F.shiftright("j", WORD_BITS).alias("segment"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(63 - (j & 63)))) AS word"))
-    )
-    digits = F.lpad(F.bin(F.coalesce("word", F.lit(0))), 1 << WORD_BITS, "0")
-    shown = F.substr(digits, F.expr("int(j_first & 63) + 1"), F.expr("int(j_last - j_first) + 1"))
+    digits = F.reverse(F.lpad(F.bin(F.coalesce("word", F.lit(0))), WORD_WIDTH, "0"))
+    shown = F.substr(digits, F.expr(f"int(j_first & {WORD_WIDTH - 1}) + 1"), F.expr("int(j_last - j_first) + 1"))
     segments = row_segments(rectangles.select(key, *by, *BOUNDS), [key], WORD_BITS)
     return (
-        join_on(segments, words, by, ["i", "segment"], "left")
+        join_on(segments, row_words(mask, by), by, ["i", "segment"], "left")
         .withColumn("text", F.translate(shown, "10", OCCUPIED + EMPTY))
         .groupBy(key, "i", *by)
         .agg(F.array_join(in_segment_order("text"), "").alias("picture"))
@@ -80,4 +75,4 @@ def _cut_at_tiles(rectangles: DataFrame, bits: int) -> DataFrame:
     for tile, axis in zip(TILE, ("i", "j")):
         tiles = each_between(F.shiftright(f"{axis}_min", bits), F.shiftright(f"{axis}_max", bits))
         rectangles = rectangles.withColumn(tile, tiles).withColumns(narrowed(tile, axis))
-    return rectangles
+    return never_broadcast(rectangles)

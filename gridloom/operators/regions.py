@@ -11,7 +11,7 @@ from gridloom.kernels.graphs import label_cells
 from gridloom.operators.cells import weighted
 from gridloom.operators.graphs import join_pieces
 from gridloom.operators.joins import join_on
-from gridloom.operators.tiles import TILE_BITS, copy_to_tiles, in_own_tile, map_tiles, near_seam
+from gridloom.operators.tiles import CELL_TILES, map_tiles
 from gridloom.sources.scratch import materialize
 
 REGION = ("region_i", "region_j")
@@ -28,8 +28,8 @@ def label_regions(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     cells = weighted(cells, by)
     weight = "long" if isinstance(cells.schema["w"].dataType, IntegralType) else "double"
-    tiled = copy_to_tiles(cells, TILE_BITS, 1).withColumns(
-        {"own": in_own_tile(TILE_BITS), "w": F.coalesce(F.col("w").cast(weight), F.lit(0))}
+    tiled = CELL_TILES.with_halo(cells, 1).withColumns(
+        {"own": CELL_TILES.is_own(), "w": F.coalesce(F.col("w").cast(weight), F.lit(0))}
     )
     outputs = (
         f"i long, j long, w {weight}, own boolean, is_cut boolean, to_i long, to_j long, "
@@ -42,7 +42,7 @@ def label_regions(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     cut = local.where("own AND is_cut").select(*by, "i", "j", "w", *root).withColumnsRenamed(dict(zip(root, piece)))
     of_one_cell = dict(zip(MEASURES, (F.lit(1), F.col("w"), F.col("i"), F.col("j"), F.col("j"))))
     pieces = cut.withColumns(of_one_cell).groupBy(*by, *piece).agg(*merged)
-    shared = local.where(F.col("is_cut") & near_seam(TILE_BITS, 1))
+    shared = local.where(F.col("is_cut") & CELL_TILES.at_seam())
     pieces = join_pieces(pieces.withColumns(dict(zip(root, map(F.col, piece)))), shared, by)
     pieces = materialize(pieces, "joined-pieces")
     regions = join_on(pieces.select(*by, *piece, *root), pieces.groupBy(*by, *root).agg(*merged), by, root)

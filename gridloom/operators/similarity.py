@@ -10,19 +10,23 @@ from gridloom.functions.fingerprints import set_fingerprint
 from gridloom.functions.words import Word
 from gridloom.operators import blocks
 from gridloom.operators.blocks import BITS, BLOCK
-from gridloom.operators.joins import join_on, spread
+from gridloom.operators.joins import join_on, never_broadcast, spread
+from gridloom.operators.tiles import TILE
 from gridloom.sources.scratch import materialize
 
 CONTENT = ("n_cells", "fingerprint")
 # The Jaccard similarity of two unrelated, half-filled grids of one size.
 CHANCE_SIMILARITY = 1 / 3
 MISS_CHANCE = 0.01
+# A signature is computed in parts, each few enough hashes for one generated aggregate.
+SIGNATURE_PARTS, PART_HASHES = 16, 16
+SIGNATURE_HASHES = SIGNATURE_PARTS * PART_HASHES
 BUCKET_CHUNK = 1000
 
 
 def duplicate_grids(mask: DataFrame, key: str) -> DataFrame:
     """``(key, n_cells, first_grid, n_grids)``: each grid with the lowest key and the number of its shifted copies."""
-    packed = spread(blocks.pack(mask, [key]), key, *BLOCK)
+    packed = _spread_by_tile(blocks.pack(mask, [key]), key)
     corners = blocks.unpack(packed, [key]).groupBy(key).agg(F.min("i").alias("top"), F.min("j").alias("left"))
     moved = blocks.each_position(join_on(packed, corners, [key])).selectExpr(key, "i - top AS i", "j - left AS j")
     return _group_equal(moved, key)
@@ -34,12 +38,12 @@ def similar_grids(mask: DataFrame, key: str, threshold: float) -> DataFrame:
     MinHash bands propose the pairs and miss at most about 1% of them; every value returned is exact. Equal grids are
     represented by one of them until the very end, so that a flood of copies adds no candidates.
     """
-    if not 0 < threshold < 1:
-        raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
-    packed = materialize(spread(blocks.pack(mask, [key]), key, *(F.shiftright(axis, 4) for axis in BLOCK)), "blocks")
+    if not 0.5 <= threshold < 1:
+        raise ValueError(f"the threshold must be at least 0.5 and below 1, not {threshold}")
+    packed = materialize(_spread_by_tile(blocks.pack(mask, [key]), key), "blocks")
     grids = _group_equal(blocks.unpack(packed, [key]), key)
     distinct = grids.where(F.col(key) == F.col("first_grid")).select(key, "n_cells")
-    kept = join_on(packed, distinct, [key])
+    kept = _spread_by_tile(join_on(packed, distinct, [key]), key)
     candidates = _candidates(_band_buckets(kept, key, *band_layout(distinct.count(), threshold)), key, threshold)
 
     def blocks_of(side: str, bits: str) -> DataFrame:
@@ -59,13 +63,22 @@ def similar_grids(mask: DataFrame, key: str, threshold: float) -> DataFrame:
 
 
 def band_layout(n_grids: int, threshold: float) -> tuple[int, int]:
-    """The number of MinHash bands and of hashes in each.
+    """The number of bands, and how many hashes each draws at random from a grid's MinHash signature.
 
     Bands lengthen with the number of grids, so that a grid meets about one unrelated grid per band and the candidates
     stay far below all pairs. There are as many bands as it takes to catch a pair at the threshold.
     """
-    hashes = max(2, math.ceil(math.log(max(n_grids, 1), 1 / CHANCE_SIMILARITY)))
-    return math.ceil(math.log(MISS_CHANCE) / math.log1p(-(threshold**hashes))), hashes
+    n_hashes = max(2, math.ceil(math.log(max(n_grids, 1), 1 / CHANCE_SIMILARITY)))
+    n = SIGNATURE_HASHES
+    agreements = {k / n: math.comb(n, k) * threshold**k * (1 - threshold) ** (n - k) for k in range(n + 1)}
+    n_bands = 1
+    while sum(chance * (1 - share**n_hashes) ** n_bands for share, chance in agreements.items()) > MISS_CHANCE:
+        n_bands += 1 + n_bands // 16
+    return n_bands, n_hashes
+
+
+def _spread_by_tile(packed: DataFrame, key: str) -> DataFrame:
+    return spread(blocks.BLOCK_TILES.assign(packed), key, *TILE).drop(*TILE)
 
 
 def _group_equal(cells: DataFrame, key: str) -> DataFrame:
@@ -79,14 +92,18 @@ def _group_equal(cells: DataFrame, key: str) -> DataFrame:
 
 def _band_buckets(packed: DataFrame, key: str, n_bands: int, n_hashes: int) -> DataFrame:
     """``(key, n_cells, bucket)`` per grid and band."""
-    minima = [F.min(F.xxhash64("seed", F.lit(k))) for k in range(n_hashes)]
+    minima = ", ".join(f"min(xxhash64(seed ^ {k}))" for k in range(PART_HASHES))
+    drawn = ", ".join(f"signature[int(pmod(xxhash64(band, {k}), {SIGNATURE_HASHES}))]" for k in range(n_hashes))
     return (
         blocks.each_position(packed)
+        .withColumn("part", each_between(F.lit(1), F.lit(SIGNATURE_PARTS)))
+        .withColumn("seed", F.xxhash64("i", "j", "part"))
+        .groupBy(key, "n_cells", "part")
+        .agg(F.expr(f"array({minima}) AS minima"))
+        .groupBy(key, "n_cells")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(part, minima))).minima) AS signature"))
         .withColumn("band", each_between(F.lit(1), F.lit(n_bands)))
-        .withColumn("seed", F.xxhash64("i", "j", "band"))
-        .groupBy(key, "n_cells", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+        .select(key, "n_cells", F.expr(f"xxhash64(band, {drawn}) AS bucket"))
     )
 
 
@@ -100,7 +117,7 @@ def _candidates(members: DataFrame, key: str, threshold: float) -> DataFrame:
     second = members.select("bucket", F.col(key).alias("b"), F.col("n_cells").alias("n_b"), all_chunks.alias("chunk"))
     return (
         spread(first, "bucket", "chunk")
-        .join(second, ["bucket", "chunk"])
+        .join(never_broadcast(second), ["bucket", "chunk"])
         .where((F.col("a") < F.col("b")) & (F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= threshold))
         .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n_both"))
         .distinct()

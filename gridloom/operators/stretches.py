@@ -5,34 +5,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.words import Word
-from gridloom.kernels import bitboard
-from gridloom.operators import blocks
-from gridloom.operators.blocks import BITS
+from gridloom.operators.cells import has_position
 from gridloom.operators.extent import ENDLESS
 from gridloom.operators.graphs import POSITION, connected_components
 from gridloom.operators.joins import join_on
 from gridloom.operators.ordered import with_preceding
 from gridloom.sources.scratch import materialize
 
+WORD_BITS = 5
+WORD_WIDTH = 1 << WORD_BITS
 ROW_SLICE_BITS = 16
-STARTS, ENDS = Word("starts"), Word("ends")
+
+
+def row_words(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., i, segment, word)``: each 32 positions of a row as the bits of one number, lowest bit first."""
+    return (
+        mask.where(has_position())
+        .groupBy(*by, F.expr("bigint(i) AS i"), F.expr(f"shiftright(bigint(j), {WORD_BITS}) AS segment"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(j & {WORD_WIDTH - 1}))) AS word"))
+    )
 
 
 def run_lengths(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., i, j_first, j_last)`` for each maximal stretch of cells in a row. Only their ends are ever sorted."""
-    open_sides = [BITS & ~bitboard.plane(blocks.around(), 0, dj) for dj in (-1, 1)]
-    marked = blocks.with_words(blocks.surround(blocks.pack(mask, by), by), (STARTS, ENDS), open_sides)
-    endpoints = blocks.each_position(marked, STARTS | ENDS).select(
-        *by,
-        "i",
-        "j",
-        F.when(blocks.bit_at(STARTS) == 1, F.col("j")).alias("start"),
-        (blocks.bit_at(ENDS) == 1).alias("is_end"),
+    """``(by..., i, j_first, j_last)`` for each maximal stretch of cells in a row.
+
+    Most stretches are read off a single word. Only the pieces that touch an end of theirs are sorted and joined.
+    """
+    pieces = _word_stretches(mask, by)
+    may_go_on = F.expr(f"j_first % {WORD_WIDTH} = 0 OR (j_last + 1) % {WORD_WIDTH} = 0")
+    folds = {"n_before": (F.sum, F.expr("j_last - j_first + 1"))}
+    joined = (
+        with_preceding(pieces.where(may_go_on), [*by, "i"], ["j_first"], F.shiftright("j_first", ROW_SLICE_BITS), folds)
+        .groupBy(*by, "i", F.expr("j_first - coalesce(n_before, 0)"))
+        .agg(F.min("j_first").alias("j_first"), F.max("j_last").alias("j_last"))
     )
-    folds = {"last_start": (F.max, F.col("start"))}
-    paired = with_preceding(endpoints, [*by, "i"], ["j"], F.shiftright("j", ROW_SLICE_BITS), folds).where("is_end")
-    return paired.select(*by, "i", F.coalesce("start", "last_start").alias("j_first"), F.col("j").alias("j_last"))
+    return pieces.where(~may_go_on).unionByName(joined.select(*pieces.columns))
 
 
 def enclosed_holes(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -42,8 +49,8 @@ def enclosed_holes(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     position, so it follows the number of cells however large the holes are. The endless gaps at both ends of a row have
     no length, and a component that contains one is no hole.
     """
-    sweep = materialize(_sweep_row_pairs(run_lengths(mask, by), by), "row-pairs")
-    gaps = sweep.where("in_upper AND upper_gap IS NOT NULL").select(
+    sweep = materialize(_sweep_row_pairs(_word_stretches(mask, by), by), "row-pairs")
+    gaps = sweep.where("in_upper AND j_first > upper_gap").select(
         *by, "i", F.col("upper_gap").alias("j"), (F.col("j_first") - F.col("upper_gap")).alias("length")
     )
     openings = sweep.where(F.col("j_first") > F.greatest("upper_gap", "lower_gap")).select(
@@ -62,6 +69,19 @@ def enclosed_holes(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _word_stretches(mask: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The stretches of a mask, cut at the borders of its row words."""
+    first, trailing_ones = F.expr(f"segment * {WORD_WIDTH} + bit"), F.expr("bit_count(rest & ~(rest + 1))")
+    return (
+        row_words(mask, by)
+        .selectExpr("*", "word & ~shiftleft(word, 1) AS starts")
+        .withColumn("bit", F.expr(f"explode(sequence(0, {WORD_WIDTH - 1}))"))
+        .where("getbit(starts, bit) = 1")
+        .withColumn("rest", F.expr("shiftright(word, bit)"))
+        .select(*by, "i", first.alias("j_first"), (first + trailing_ones - 1).alias("j_last"))
+    )
+
+
 def _sweep_row_pairs(stretches: DataFrame, by: Sequence[str]) -> DataFrame:
     """Walk along rows ``i`` and ``i + 1`` together, and note at each stretch where each row's latest gap began."""
     in_pairs = stretches.withColumn("in_upper", F.explode(F.lit([True, False])))

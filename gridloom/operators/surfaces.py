@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom.functions.coordinates import BLOCK_OFFSETS, NEIGHBOR_OFFSETS
 from gridloom.operators.cells import weighted
-from gridloom.operators.extent import BOUNDS, Extent
+from gridloom.operators.extent import Extent
 from gridloom.operators.graphs import follow_pointers
 from gridloom.operators.joins import join_on
-from gridloom.operators.neighbors import block_weights, focal_aggregate, with_neighbors
+from gridloom.operators.neighbors import with_neighbors
+from gridloom.operators.patches import each_block, is_cell, weight_at, weight_sum
 
 
 def smooth(cells: DataFrame, extent: Extent = None, by: Sequence[str] = ()) -> DataFrame:
@@ -21,19 +23,16 @@ def smooth(cells: DataFrame, extent: Extent = None, by: Sequence[str] = ()) -> D
     def factors_inside(axis: str) -> Column:
         return F.expr(f"2 + int({axis} > {axis}_min) + int({axis} < {axis}_max)")
 
-    total = F.expr("sum((2 - abs(di)) * (2 - abs(dj)) * w)").alias("total")
-    sums = focal_aggregate(cells, [total, *(F.max(name).alias(name) for name in BOUNDS)], extent, by)
-    return sums.select(*by, "i", "j", (F.col("total") / (factors_inside("i") * factors_inside("j"))).alias("smooth"))
+    total = weight_sum({(di, dj): (2 - abs(di)) * (2 - abs(dj)) for di, dj in BLOCK_OFFSETS})
+    mean = total / (factors_inside("i") * factors_inside("j"))
+    return each_block(cells, extent, by).select(*by, "i", "j", mean.alias("smooth"))
 
 
 def median_filter(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(by..., i, j, w, filtered)``: the lower median of the non-null weights in each cell's 3 by 3 block."""
-    known = F.sort_array(F.array_compact("block"))
-    return (
-        block_weights(cells, by)
-        .withColumn("known", known)
-        .select(*by, "i", "j", "w", F.get("known", F.shiftright(F.size("known") - 1, 1)).alias("filtered"))
-    )
+    n_known = sum(weight_at(di, dj).isNotNull().cast("int") for di, dj in BLOCK_OFFSETS)
+    lower_median = F.sort_array("block", asc=False)[F.shiftright(n_known, 1)]
+    return _cell_blocks(cells, by).select(*by, "i", "j", "w", lower_median.alias("filtered"))
 
 
 def top_peaks(cells: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:
@@ -42,15 +41,12 @@ def top_peaks(cells: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame
     A peak is strictly heavier than all its neighbours, and peaks rank by the weight of their 3 by 3 block. Spark
     applies the rank limit on the map side too, so a grid sends at most ``count`` rows per task into the last shuffle.
     """
-    aggregates = [
-        F.expr("max(if(di = 0 AND dj = 0, w, NULL)) AS w"),
-        F.expr("max(if(di = 0 AND dj = 0, NULL, w)) AS rival"),
-        F.sum("w").alias("block_w"),
-    ]
+    rival = F.greatest(*(weight_at(di, dj) for di, dj in NEIGHBOR_OFFSETS))
     ranking = Window.partitionBy(*by).orderBy(F.desc("block_w"), "i", "j")
     return (
-        focal_aggregate(cells, aggregates, by=by)
-        .where("w IS NOT NULL AND (rival IS NULL OR w > rival)")
+        _cell_blocks(cells, by)
+        .where(F.coalesce(F.col("w") > rival, F.col("w").isNotNull()))
+        .withColumn("block_w", weight_sum(dict.fromkeys(BLOCK_OFFSETS, 1)))
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= count)
         .select(*by, F.col("place").cast("long"), "i", "j", "w", "block_w")
@@ -63,9 +59,8 @@ def hotspot_scores(cells: DataFrame, min_z: float, by: Sequence[str] = ()) -> Da
     The score compares the weight of the ``k`` cells in a 3 by 3 block with ``k`` cells drawn from the whole grid.
     """
     cells = weighted(cells, by)
-    grids = cells.groupBy(*by).agg(
-        F.count("*").alias("n_cells"), (F.sum("w") / F.count("*")).alias("mean"), F.stddev_pop("w").alias("deviation")
-    )
+    moments = ["count(*) AS n_cells", "sum(w) / count(*) AS mean", "if(min(w) < max(w), stddev_pop(w), 0) AS deviation"]
+    grids = cells.groupBy(*by).agg(*map(F.expr, moments))
     local = with_neighbors(cells, by=by).select(*by, "i", "j", F.expr("n + 1 AS k"), F.expr("w + w_sum AS block_w"))
     z = F.expr("try_divide(block_w - mean * k, deviation * sqrt(try_divide(k * (n_cells - k), n_cells - 1)))")
     return join_on(local, grids, by).select(*by, "i", "j", "k", "block_w", z.alias("z")).where(F.abs("z") >= min_z)
@@ -77,8 +72,14 @@ def peak_basins(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A cell may stay where it is, which makes it a peak. Ties go to the lowest ``i``, then the lowest ``j``.
     """
     pointers = (
-        block_weights(cells, by)
+        _cell_blocks(cells, by)
         .withColumn("best", F.array_position("block", F.array_max("block")) - 1)
         .select(*by, "i", "j", F.expr("i + best div 3 - 1 AS to_i"), F.expr("j + best % 3 - 1 AS to_j"))
     )
     return follow_pointers(pointers, by=by).withColumnsRenamed({"to_i": "peak_i", "to_j": "peak_j"})
+
+
+def _cell_blocks(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each cell with its ``w`` and its ``block``: the nine weights in reading order, null where empty."""
+    block = F.array(*(weight_at(di, dj) for di, dj in BLOCK_OFFSETS))
+    return each_block(cells, by=by).where(is_cell()).withColumns({"w": weight_at(0, 0), "block": block})

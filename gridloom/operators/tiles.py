@@ -4,67 +4,64 @@ A tile gets its own rows and copies of those in a thin halo around it. Its size
 holds most of the data spreads over the cluster like any other, and only the halo is sent more than once.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridloom.functions.coordinates import BLOCK_OFFSETS, each_between, each_offset, tile_of
+from gridloom.kernels.batches import run_kernel
+from gridloom.operators.joins import spread
 
 TILE = ("ti", "tj")
-TILE_BITS = 7
 
 Kernel = Callable[..., Mapping[str, np.ndarray]]
 
 
-def copy_to_tiles(rows: DataFrame, tile_bits: int, halo: int, axes: Sequence[str] = ("i", "j")) -> DataFrame:
-    """One copy of each row for every tile ``(ti, tj)`` that lies within ``halo`` steps of it."""
-    for tile, axis in zip(TILE, axes):
-        first, last = tile_of(F.col(axis) - halo, tile_bits), tile_of(F.col(axis) + halo, tile_bits)
-        rows = rows.withColumn(tile, each_between(first, last))
-    return rows
+@dataclass(frozen=True)
+class Tiling:
+    """Tiles that are ``2 ** bits`` wide along two coordinates, which are given in SQL."""
 
+    bits: int
+    axes: tuple[str, str] = ("i", "j")
 
-def in_own_tile(tile_bits: int, axes: Sequence[str] = ("i", "j"), margin: int = 0) -> Column:
-    """Whether a copy lies in the tile itself, or at most ``margin`` steps into its halo."""
-    within = [
-        F.col(tile).between(tile_of(F.col(axis) - margin, tile_bits), tile_of(F.col(axis) + margin, tile_bits))
-        for tile, axis in zip(TILE, axes)
-    ]
-    return within[0] & within[1]
+    @property
+    def origin(self) -> int:
+        """How far into its tile coordinate 0 lies. Most content is near it, so no seam should run through it."""
+        return (1 << self.bits) // 3
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the tile ``(ti, tj)`` that holds each row."""
+        return rows.withColumns({tile: F.expr(self._index(axis)) for tile, axis in zip(TILE, self.axes)})
 
-def near_seam(tile_bits: int, halo: int, axes: Sequence[str] = ("i", "j")) -> Column:
-    """Whether :func:`copy_to_tiles` gives a row to more than one tile."""
-    across = [tile_of(F.col(axis) - halo, tile_bits) != tile_of(F.col(axis) + halo, tile_bits) for axis in axes]
-    return across[0] | across[1]
+    def with_halo(self, rows: DataFrame, halo: int) -> DataFrame:
+        """One copy of each row for every tile ``(ti, tj)`` that lies within ``halo`` steps of it."""
+        copies = [
+            f"explode(sequence({self._index(axis, -halo)}, {self._index(axis, halo)})) AS {tile}"
+            for tile, axis in zip(TILE, self.axes)
+        ]
+        return rows.selectExpr("*", *copies)
 
+    def is_own(self, margin: int = 0) -> Column:
+        """Whether a copy lies in the tile itself, or at most ``margin`` steps into its halo."""
+        within = [
+            f"{self._index(axis, -margin)} <= {tile} AND {tile} <= {self._index(axis, margin)}"
+            for tile, axis in zip(TILE, self.axes)
+        ]
+        return F.expr(" AND ".join(within))
 
-def gather(
-    rows: DataFrame,
-    aggregates: Sequence[Column],
-    by: Sequence[str],
-    where: Column | None = None,
-    axes: Sequence[str] = ("i", "j"),
-    tile_bits: int = TILE_BITS,
-) -> DataFrame:
-    """Aggregate the 3 by 3 block of rows around every position that has one and satisfies ``where``.
+    def at_seam(self) -> Column:
+        """Whether a position touches another tile than the one that holds it."""
+        return F.expr(" OR ".join(f"{self._index(axis, -1)} != {self._index(axis, 1)}" for axis in self.axes))
 
-    The aggregates see each row's offset from the position as ``di`` and ``dj``. Rows are shuffled once, by tile. The
-    ninefold expansion and the aggregate follow in the same stage, because the tile is part of the grouping key.
-    """
-    tiled = copy_to_tiles(rows, tile_bits, 1, axes).repartition(*by, *TILE)
-    seen = (
-        tiled.select("*", each_offset(BLOCK_OFFSETS))
-        .withColumns({axis: F.col(axis) - F.col(offset) for axis, offset in zip(axes, ("di", "dj"))})
-        .where(in_own_tile(tile_bits, axes))
-    )
-    if where is not None:
-        seen = seen.where(where)
-    return seen.groupBy(*by, *TILE, *axes).agg(*aggregates).drop(*TILE)
+    def _index(self, axis: str, step: int = 0) -> str:
+        return f"shiftright({axis} + {self.origin + step}L, {self.bits})"
+
+
+CELL_TILES = Tiling(bits=7)
 
 
 def map_tiles(
@@ -76,16 +73,7 @@ def map_tiles(
     keyword arrays. It returns ``tile`` and the columns that ``outputs`` declares, for as many rows as it likes.
     """
     fields = StructType.fromDDL(outputs)
-    names = fields.names
-    keys = list(by)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = batch.column("members")
-            columns = {name: array.to_numpy(False) for name, array in zip(inputs, members.flatten().flatten())}
-            result = kernel(members.value_parent_indices().to_numpy(), **columns)
-            grids = [batch.column(key).take(result["tile"]) for key in keys]
-            yield pa.record_batch([*grids, *(pa.array(result[name]) for name in names)], names=[*keys, *names])
-
-    tiles = rows.groupBy(*by, *TILE).agg(F.collect_list(F.struct(*inputs)).alias("members"))
-    return tiles.drop(*TILE).mapInArrow(run, StructType([*(rows.schema[key] for key in by), *fields]))
+    needed = dict.fromkeys([*by, *TILE, *inputs])
+    tiles = spread(rows.select(*needed), *by, *TILE).sortWithinPartitions(F.hash(*by, *TILE), *by, *TILE)
+    run = partial(run_kernel, kernel, list(by), TILE, list(inputs), fields.names)
+    return tiles.mapInArrow(run, StructType([*(rows.schema[key] for key in by), *fields]))

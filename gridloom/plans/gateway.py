@@ -89,8 +89,9 @@ def approx_weekly_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def frequent_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The request texts that make up at least 0.2% of the traffic, whose results are worth caching."""
-    return traffic.frequent_values(_requests(spark, sf_dir), "payload", 0.002).withColumnRenamed("n_rows", "approx_rows")
+    """The request texts that make up at least 0.15% of the traffic, whose results are worth caching."""
+    frequent = traffic.frequent_values(_requests(spark, sf_dir), "payload", share=0.0015)
+    return frequent.withColumnRenamed("n_rows", "approx_rows")
 
 
 def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -160,4 +160,4 @@ GROUP BY ALL"""
 
 FREQUENT_PAYLOADS = """
 SELECT payload, count(*) AS approx_rows FROM requests WHERE payload IS NOT NULL
-GROUP BY payload HAVING count(*) >= 0.002 * (SELECT count(payload) FROM requests)"""
+GROUP BY payload HAVING count(*) >= 0.0015::DOUBLE * (SELECT count(payload) FROM requests)"""

@@ -32,6 +32,10 @@ class Manifest:
     keys: Sequence[str] = ()
     order_by: Sequence[str] = ()
 
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class StoredTable:
     """The table kept under ``path``."""
@@ -90,12 +94,12 @@ class StoredTable:
         Returns the rows as written, which spares a caller that needs them again from computing them twice.
         """
         current = self._current()
-        layout = {"keys": list(keys), "order_by": list(order_by), "partition_by": list(partition_by)}
-        if current.version and replace(current, **layout) != current:
-            raise ValueError(f"{self.path} was created with another layout than {layout}")
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         changes = rows.withColumns({DELETED: deleted, VERSION: F.lit(current.version + 1)})
-        published = self._publish(changes, replace(current, **layout))
+        wanted = replace(current, keys=list(keys), order_by=list(order_by), partition_by=list(partition_by))
+        if current.version and (wanted != current or _types(changes.schema) != _types(current.struct)):
+            raise ValueError(f"{self.path} was created with other keys, order, partitions or columns")
+        published = self._publish(changes, wanted)
         return self._scan(replace(published, folders=published.folders[-1:])).select(*rows.columns)
 
     def compact(self, max_folders: int = 1) -> None:
@@ -117,7 +121,7 @@ class StoredTable:
     def _scan(self, manifest: Manifest) -> DataFrame:
         if not manifest.version:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema)).format(manifest.file_format)
+        reader = self.spark.read.schema(manifest.struct).format(manifest.file_format)
         # Without this option Spark refuses partition folders that lie under several parents.
         reader = reader.option("ignoreInvalidPartitionPaths", True)
         return reader.load([f"{self.path}/{name}" for name in manifest.folders])
@@ -142,6 +146,10 @@ def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def _winners(rows: DataFrame, manifest: Manifest) -> DataFrame:
     """The deciding row of each key. A key has at most one row per folder, so no group is large."""
     if len(manifest.folders) == 1:

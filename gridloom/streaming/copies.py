@@ -1,0 +1,14 @@
+"""Counting redelivered rows once."""
+
+from pyspark.sql import DataFrame
+
+from gridloom.kernels.batches import distinct_per_batch
+
+
+def drop_copies(stream: DataFrame, *keys: str) -> DataFrame:
+    """Keep the first of all rows with equal ``keys``, which are copies of each other, however far apart they arrive.
+
+    On a stream, ``dropDuplicates`` has no map-side step and would send a storm of copies whole to one task. So each
+    task first drops the copies among its own rows.
+    """
+    return stream.mapInArrow(distinct_per_batch, stream.schema).dropDuplicates(list(keys))

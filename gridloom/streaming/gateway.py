@@ -10,6 +10,7 @@ from gridloom.operators.ordered import chain_slots, slot_totals
 from gridloom.operators.requests import ENGINE_ROUTES, TIME_LIMIT_US, TIME_LIMITED_ENGINE, with_engine
 from gridloom.sources.stored import DELETED, StoredTable
 from gridloom.sources.tables import stream_files
+from gridloom.streaming.copies import drop_copies
 from gridloom.streaming.sinks import start_batches, start_upserts
 
 
@@ -21,7 +22,7 @@ def follow_request_rates(
     rates = (
         with_engine(stream_files(spark, requests, "requests"))
         .select("record_id", "gateway", "received_at", "engine")
-        .dropDuplicates(["record_id"])
+        .transform(drop_copies, "record_id")
         .groupBy("gateway", F.window("received_at", f"{window_minutes} minutes")["start"].alias("window_start"))
         .agg(*counts, F.count_if(F.col("engine").isNull()).alias("n_rejected"))
     )
@@ -78,7 +79,7 @@ def follow_client_sessions(
         stream_files(spark, requests, "requests")
         .where("client IS NOT NULL")
         .select("record_id", "client", "received_at")
-        .dropDuplicates(["record_id"])
+        .transform(drop_copies, "record_id")
         .groupBy("client", time_slot(F.col("received_at"), gap_us).alias("slot"))
         .agg(*slot_totals("received_at"))
     )

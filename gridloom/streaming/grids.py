@@ -10,6 +10,7 @@ from gridloom.operators.edits import EDIT_ORDER, EDITED_POSITION, usable_edits
 from gridloom.operators.points import CELL, cell_of, has_location, point_totals
 from gridloom.sources.stored import DELETED
 from gridloom.sources.tables import stream_files
+from gridloom.streaming.copies import drop_copies
 from gridloom.streaming.sinks import start_batches, start_upserts
 
 
@@ -21,7 +22,7 @@ def follow_heatmap(
         stream_files(spark, points, "grid_points")
         .where(has_location())
         .select("point_id", "grid", *cell_of(width), "w", "observed_at")
-        .dropDuplicates(["point_id"])
+        .transform(drop_copies, "point_id")
         .groupBy(*CELL)
         .agg(*point_totals(), F.max("observed_at").alias("last_observed_at"))
     )

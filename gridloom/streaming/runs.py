@@ -8,6 +8,7 @@ from gridloom.functions.times import micros_between
 from gridloom.operators.joins import union_all
 from gridloom.operators.runs import READINGS
 from gridloom.sources.tables import stream_files
+from gridloom.streaming.copies import drop_copies
 from gridloom.streaming.sinks import start_upserts
 
 
@@ -15,7 +16,7 @@ def follow_run_progress(spark: SparkSession, marks: str, output: str, interval:
     """Keep ``progress``: each run's number of readings, last mark, elapsed time and whether it has finished."""
     arriving = stream_files(spark, marks, "run_marks")
     # Streams can't count distinct values, so the first sight of each reading joins the marks as a row without a mark.
-    first_sights = arriving.select("run_id", "seq").dropDuplicates()
+    first_sights = drop_copies(arriving.select("run_id", "seq"), "run_id", "seq")
     last = F.max(F.struct("seq", "mark"))
     progress = (
         union_all([arriving, first_sights])

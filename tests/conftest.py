@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import pytest
 
 from gridloom.session import build_session
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,10 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
+            # Many short queries on few rows: compile quickly and allocate little.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -27,6 +32,11 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_DATA_SET", "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for a while."""

@@ -3,17 +3,21 @@
 import math
 import os
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridloom.sources.stored import StoredTable
 from gridloom.sources.tables import SCHEMAS, table_path
 
 # Clocks in the session's zone jump forward two hours after this.
@@ -43,7 +47,10 @@ def deliver(folder, table, rows):
     """Add one Parquet file to a table of a data folder, and return the table's path."""
     path = Path(table_path(str(folder), table))
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(table, rows), path / f"{uuid4().hex}.parquet")
+    # Readers skip hidden files, so a running stream never sees this one half written.
+    name = f"{uuid4().hex}.parquet"
+    pq.write_table(arrow_table(table, rows), path / f".{name}")
+    (path / f".{name}").rename(path / name)
     return str(path)
 
 
@@ -59,7 +66,7 @@ def _database(data_dir):
 
 
 def sql_rows(data_dir, sql):
-    return _database(str(data_dir)).execute(sql).fetchall()
+    return _database(str(data_dir)).cursor().execute(sql).fetchall()
 
 
 def rows_of(result):
@@ -87,11 +94,29 @@ def assert_rows(actual, expected):
 
 
 def assert_matches_sql(result, data_dir, sql):
-    cursor = _database(str(data_dir)).execute(sql)
+    cursor = _database(str(data_dir)).cursor().execute(sql)
     assert result.columns == [column[0] for column in cursor.description]
     assert_rows(result, cursor.fetchall())
 
 
+def stored(spark, path):
+    return StoredTable(spark, str(path)).read()
+
+
+@contextmanager
+def stop_before_writing(table):
+    """Expect the enclosed job to write the named stored table, and make it crash at that point."""
+    publish = StoredTable._publish
+
+    def publish_or_stop(self, *arguments):
+        if self.path.endswith(f"/{table}"):
+            raise RuntimeError("stopped for the test")
+        return publish(self, *arguments)
+
+    with patch.object(StoredTable, "_publish", publish_or_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def grouped(rows):
     """The rest of each row, listed under its first value."""
     groups = defaultdict(list)

@@ -1,11 +1,30 @@
-"""Every ready-made query on the sample tables."""
+"""Every ready-made query on the sample tables, on awkward rows and on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from gridloom.plans.catalog import all_queries
 from tests.expectations import check_query
+from tests.odd_tables import write_empty_tables
+
+QUERIES_AT_ONCE = 6
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir, odd_dir, tmp_path_factory):
+    """The selected checks, started together: on so few rows, a single query leaves most cores idle."""
+    folders = {"sample": data_dir, "odd": odd_dir, "empty": write_empty_tables(tmp_path_factory.mktemp("empty"))}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {
+        (case["tables"], case["name"]): pool.submit(check_query, spark, folders[case["tables"]], case["name"])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", all_queries())
-def test_query_on_sample_tables(spark, data_dir, name):
-    check_query(spark, data_dir, name)
+def test_query(checks, tables, name):
+    checks[tables, name].result()
