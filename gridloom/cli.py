@@ -82,7 +82,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job to its end and print a sample of its result."""
-    result = arguments.job(spark, **{option.name: getattr(arguments, option.name) for option in _options(arguments.job)})
+    values = {option.name: getattr(arguments, option.name) for option in _options(arguments.job)}
+    result = arguments.job(spark, **values)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif not isinstance(result, DataFrame):

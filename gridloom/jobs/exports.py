@@ -48,7 +48,8 @@ def export_window_text(spark: SparkSession, windows: str, cells: str, output: st
         lambda: publish(drawn, f"{output}/rows"),
         lambda: publish(requested.where(~has_area()), f"{output}/rejected_windows"),
     )
-    StoredTable(spark, f"{output}/text").replace(_framed_text(requested.where(has_area()), pictures), file_format="text")
+    text = _framed_text(requested.where(has_area()), pictures)
+    StoredTable(spark, f"{output}/text").replace(text, file_format="text")
     return pictures
 
 

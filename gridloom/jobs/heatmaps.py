@@ -1,9 +1,13 @@
 """A daily heatmap of points, kept up to date load by load.
 
-Tables under the output folder: ``heatmap`` has the totals, with one folder per date, ``points`` every point once with its
-cell, sorted by date, and ``rejected_points`` the readings without a usable location. A load recounts the cells that it
-touches from ``points``, so late, redelivered and reloaded points all count once. The scan skips other dates, and they
-are not written.
+Tables under the output folder:
+
+* ``heatmap``: the totals of every cell, with one folder per date;
+* ``points``: every point once with its cell, sorted by date;
+* ``rejected_points``: the readings without a usable location.
+
+A load recounts the cells that it touches from ``points``, so late, redelivered and reloaded points all count once. The
+scan skips other dates, and they are not written.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -25,8 +25,8 @@ from gridloom.sources.tables import read_files
 
 def update_ledger(spark: SparkSession, requests: str, replies: str, output: str, n_loads: int = 1) -> DataFrame:
     """Merge files of requests and replies into the ledger, in ``n_loads`` steps by time, and return the ledger."""
-    feeds = [(read_files(spark, requests, "requests"), "received_at"), (read_files(spark, replies, "replies"), "sent_at")]
-    for load in split_by_time(feeds, n_loads):
+    asked, answered = read_files(spark, requests, "requests"), read_files(spark, replies, "replies")
+    for load in split_by_time([(asked, "received_at"), (answered, "sent_at")], n_loads):
         merge_round_trips(*load, output)
     return StoredTable(spark, f"{output}/ledger").read()
 
@@ -43,8 +43,9 @@ def merge_round_trips(requests: DataFrame, replies: DataFrame, output: str) -> N
 
     is_request = F.col("reply_id").isNull()
     touched = messages.read(matching=loaded.select("record_id").dropna().distinct())
+    known = touched.where(is_request).select("record_id")
     waiting = (
-        join_on(touched.where(~is_request), touched.where(is_request).select("record_id"), ["record_id"], how="left_anti")
+        join_on(touched.where(~is_request), known, ["record_id"], how="left_anti")
         .unionByName(loaded.where("record_id IS NULL"))
         .select("reply_id", "record_id", "sent_at", "outcome", F.lit(False).alias(DELETED))
     )

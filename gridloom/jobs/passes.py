@@ -41,7 +41,8 @@ def run_sparse_pass(
     after = publish(passed, f"{output}/cells")
     computed = time.monotonic()
 
-    report = publish(pass_report(rows, after, read_files(spark, expected, "expected_cells"), listed), f"{output}/report")
+    declared = read_files(spark, expected, "expected_cells")
+    report = publish(pass_report(rows, after, declared, listed), f"{output}/report")
     finished = time.monotonic()
 
     seconds = {
@@ -56,7 +57,7 @@ def run_sparse_pass(
 
 
 def pass_report(rows: DataFrame, after: DataFrame, expected: DataFrame, boards: DataFrame) -> DataFrame:
-    """For each board with raw or expected rows: its cells before and after a pass, and how they differ from expected."""
+    """For each board with raw or expected rows: its cells before and after a pass, and those not as expected."""
     layers = {"before": clip(rows, board_extents(boards), BOARD), "after": after, "expected": expected}
     was, now, wanted = map(Word, layers)
     counts = {

@@ -21,7 +21,7 @@ def load_engine_results(spark: SparkSession, replies: str, output: str) -> DataF
 
 
 def load_sweep_output(spark: SparkSession, replies: str, output: str) -> DataFrame:
-    """Turn the dense engine's printed output into ``timings``, and keep the lines that fit no form in ``stray_lines``."""
+    """Turn the dense engine's printed output into ``timings``, and keep all other lines as ``stray_lines``."""
     lines = printed_lines(read_files(spark, replies, "replies"))
     timings, _ = run_together(
         spark,

@@ -93,14 +93,17 @@ def peel(min_neighbors, tile, **columns):
 
 
 def thin(n_passes, tile, **columns):
-    """Run an even number of Zhang-Suen thinning passes."""
+    """Run an even number of Zhang-Suen thinning passes, looking again only where something has just changed."""
     blocks = TileBlocks(tile, **columns)
-    bits = before = blocks.bits
+    bits, doubtful = blocks.bits.copy(), np.arange(len(blocks.bits))
     for _ in range(n_passes // 2):
-        before = bits
+        before = bits.copy()
         for from_south_east in (True, False):
-            bits = bits & ~_removable(blocks.neighbors(bits), from_south_east)
-        if np.array_equal(bits, before):
+            removed = bits[doubtful] & _removable(blocks.neighbors(bits, doubtful), from_south_east)
+            bits[doubtful] ^= removed
+            doubtful = np.union1d(doubtful, blocks.next_to(doubtful[removed != 0]))
+        doubtful = blocks.next_to(doubtful[bits[doubtful] != before[doubtful]])
+        if not len(doubtful):
             break
     return blocks.outcome(bits, bits != before)
 

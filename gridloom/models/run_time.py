@@ -42,7 +42,8 @@ def train_run_time_model(spark: SparkSession, runs: str, marks: str, output: str
             Interaction(inputCols=["engines", "workload"], outputCol="features"),
             LinearRegression(regParam=RIDGE),
         ]
-        train_and_save(stages, _with_workload(training).withColumn("label", F.expr("ln(comp_us / generations)")), output)
+        examples = _with_workload(training).withColumn("label", F.expr("ln(comp_us / generations)"))
+        train_and_save(stages, examples, output)
         predicted = predict_run_times(later, output)
 
     predictions = publish(predicted.select("run_id", "predicted_us", "comp_us"), f"{output}/predictions")
@@ -52,7 +53,7 @@ def train_run_time_model(spark: SparkSession, runs: str, marks: str, output: str
 
 
 def predict_run_times(runs: DataFrame, output: str) -> DataFrame:
-    """Add ``predicted_us``, from the model saved under ``output``, to runs with positive side, generations and workers."""
+    """Add ``predicted_us`` from the model saved under ``output``. Side, generations and workers must be positive."""
     scored = load_model(runs.sparkSession, output).transform(_with_workload(runs))
     log_us = F.least(F.greatest("prediction", F.lit(-MAX_LOG_US)), F.lit(MAX_LOG_US))
     return scored.select(*runs.columns, (F.exp(log_us) * F.col("generations")).alias("predicted_us"))

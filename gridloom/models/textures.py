@@ -26,7 +26,7 @@ CLUSTERING_SEEDS = (1, 2, 3)
 
 
 def train_kind_model(spark: SparkSession, boards: str, cells: str, output: str, cutoff: datetime) -> DataFrame:
-    """Learn the kinds of the boards created before ``cutoff``; return ``(board_id, kind, predicted_kind)`` for the rest.
+    """Learn the kinds of boards created before ``cutoff`` and return ``(board_id, kind, predicted_kind)`` for the rest.
 
     Writes the model, the ``predictions``, and the count of each pair of given and predicted kind as ``evaluation``.
     """

@@ -13,8 +13,8 @@ from gridloom.functions.coordinates import BLOCK_OFFSETS, each_offset
 from gridloom.functions.words import Word
 from gridloom.kernels import bitboard
 from gridloom.operators.cells import has_position
-from gridloom.operators.extent import BOUNDS, Extent, with_bounds
-from gridloom.operators.joins import spread, union_all
+from gridloom.operators.extent import Extent, with_bounds
+from gridloom.operators.joins import union_all
 from gridloom.operators.tiles import TILE, Tiling
 
 BLOCK = ("bi", "bj")
@@ -49,15 +49,21 @@ def each_position(blocks: DataFrame, bits: Word = BITS) -> DataFrame:
     return (
         # Were the word nullable, Catalyst would infer a null check and copy the whole formula into it.
         blocks.withColumn("_chosen", F.coalesce(bits.column, F.lit(0)))
-        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
-        .where(bit_at(Word("_chosen")) == 1)
-        .withColumns({"i": F.expr("bi * 8 + shiftright(bit, 3)"), "j": F.expr("bj * 8 + (bit & 7)")})
-        .drop("_chosen")
+        .withColumn("_row", F.expr("explode(sequence(0, 7))"))
+        .where("shiftright(_chosen, _row * 8) & 255 != 0")
+        .withColumn("_column", F.expr("explode(sequence(0, 7))"))
+        .where("shiftright(_chosen, _row * 8 + _column) & 1 = 1")
+        .selectExpr(
+            "* EXCEPT (_chosen, _row, _column)",
+            "_row * 8 + _column AS bit",
+            "bi * 8 + _row AS i",
+            "bj * 8 + _column AS j",
+        )
     )
 
 
 def bit_at(*words: Word) -> Column:
-    """After :func:`each_position`: the number whose binary digits, lowest first, are the words' bits at the position."""
+    """After :func:`each_position`: the words' bits at the position as the binary digits of a number, lowest first."""
     return F.expr(" + ".join((((word >> "bit") & 1) << place).sql for place, word in enumerate(words)))
 
 
@@ -105,7 +111,8 @@ def surround(
         for (di, dj), word in around(layer).items()
     ]
     return (
-        spread(BLOCK_TILES.with_halo(blocks, 1), *by, *TILE)
+        BLOCK_TILES.with_halo(blocks, 1)
+        .repartition(*by, *TILE)
         .select("*", each_offset(BLOCK_OFFSETS))
         .withColumns({"bi": F.expr("bi - di"), "bj": F.expr("bj - dj")})
         .where(BLOCK_TILES.is_own())

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.cells import bin_cells, has_position
 from gridloom.operators.extent import BOUNDS, bounding_box, is_inside, with_bounds
-from gridloom.operators.joins import join_on
 
 BOARD = ("board_id",)
 

@@ -1,6 +1,6 @@
 """Converting between sparse cells and dense layouts.
 
-Dense output is assembled in short segments of a row, and the zeros are made after the last shuffle that needs them.
+Dense output is assembled in short segments of a row, and the zeros are made after the last shuffle.
 """
 
 from collections.abc import Sequence
@@ -58,18 +58,24 @@ def densify(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFra
     A fixed rectangle applies to every grid with a cell; a table of extents names the grids itself.
     """
     # No segment is empty. The outer form only keeps Catalyst from building each array a second time to check that.
-    unfolded = F.posexplode_outer("vals").alias("step", "w")
-    entries = _dense_segments(cells, extent, by).select(*by, "i", "j_first", unfolded)
+    unfolded = F.posexplode_outer(_filled_with_zeros()).alias("step", "w")
+    entries = _sparse_segments(cells, extent, by).select(*by, "i", "j_first", unfolded)
     return entries.select(*by, "i", (F.col("j_first") + F.col("step")).alias("j"), "w")
 
 
 def cells_to_rows(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFrame:
     """The positions of :func:`densify` as ``(by..., i, vals)``, with one array per row in column order."""
-    return _dense_segments(cells, extent, by).groupBy(*by, "i").agg(F.flatten(in_segment_order("vals")).alias("vals"))
+    whole_row = [
+        F.min("j_first").alias("j_first"),
+        F.max("j_last").alias("j_last"),
+        F.flatten(in_segment_order("found")).alias("found"),
+    ]
+    rows = _sparse_segments(cells, extent, by).groupBy(*by, "i").agg(*whole_row)
+    return rows.select(*by, "i", _filled_with_zeros().alias("vals"))
 
 
-def _dense_segments(cells: DataFrame, extent: Extent, by: Sequence[str]) -> DataFrame:
-    """``(by..., i, segment, j_first, vals)`` for every segment of every row of the extent."""
+def _sparse_segments(cells: DataFrame, extent: Extent, by: Sequence[str]) -> DataFrame:
+    """``(by..., i, segment, j_first, j_last, found)`` for every segment of the extent, with its cells in order."""
     if extent is None:
         raise ValueError("a dense layout needs a finite extent")
     if isinstance(extent, DataFrame):
@@ -80,7 +86,7 @@ def _dense_segments(cells: DataFrame, extent: Extent, by: Sequence[str]) -> Data
     entries = weighted(cells, by).select(
         *by, "i", F.shiftright("j", SEGMENT_BITS).alias("segment"), F.struct("j", "w").alias("entry")
     )
-    segments = (
+    return (
         spread(union_all([frames, entries]), *by, "i", "segment")
         .groupBy(*by, "i", "segment")
         .agg(F.max("j_first").alias("j_first"), F.max("j_last").alias("j_last"), F.collect_list("entry").alias("found"))
@@ -88,10 +94,13 @@ def _dense_segments(cells: DataFrame, extent: Extent, by: Sequence[str]) -> Data
         .withColumn("found", F.expr("sort_array(filter(found, e -> e.j >= j_first AND e.j <= j_last))"))
     )
 
+
+def _filled_with_zeros() -> Column:
+    """The dense array from ``j_first`` to ``j_last`` that holds the weights ``found``."""
+
     def zeros_before(j: Column, index: Column) -> Column:
         previous = F.coalesce(F.get("found", index - 1)["j"], F.col("j_first") - 1)
         return F.array_repeat(F.lit(0), (j - previous - 1).cast("int"))
 
     up_to_last = F.transform("found", lambda entry, k: F.array_append(zeros_before(entry["j"], k), entry["w"]))
-    vals = F.concat(F.flatten(up_to_last), zeros_before(F.col("j_last") + 1, F.size("found")))
-    return segments.select(*by, "i", "segment", "j_first", vals.alias("vals"))
+    return F.concat(F.flatten(up_to_last), zeros_before(F.col("j_last") + 1, F.size("found")))

@@ -1,6 +1,6 @@
 """A feed of ``set`` and ``clear`` edits to boards. At one position, edits count by ``edited_at``, then ``edit_id``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.times import time_slot
@@ -47,3 +47,25 @@ def edit_history(edits: DataFrame) -> DataFrame:
     following = {"valid_to": (F.min, F.col("edited_at"))}
     periods = with_preceding(changes, EDITED_POSITION, latest_first, -time_slice, following).where("w IS NOT NULL")
     return periods.select("edit_id", *EDITED_POSITION, "w", F.col("edited_at").alias("valid_from"), "valid_to")
+
+
+def daily_population(cells: DataFrame, edits: DataFrame) -> DataFrame:
+    """``(board_id, edit_date, n_gained, n_lost, n_cells)`` for each date on which a board was edited.
+
+    The counts compare the end of that date with the end of the day before, starting from ``cells``. Only a position's
+    last edit of each date matters, so the calendar bounds both windows however often one position is edited.
+    """
+    last_state = F.max(F.struct(*EDIT_ORDER, "w"))["w"].isNotNull().alias("occupied")
+    days = usable_edits(edits).groupBy(*EDITED_POSITION, F.expr("date(edited_at) AS edit_date")).agg(last_state)
+    stored = cells.select(*EDITED_POSITION, F.lit(True).alias("stored"))
+    position = Window.partitionBy(*EDITED_POSITION).orderBy("edit_date")
+    changes = (
+        days.join(stored, list(EDITED_POSITION), "left")
+        .withColumn("before", F.coalesce(F.lag("occupied").over(position), "stored", F.lit(False)))
+        .groupBy("board_id", "edit_date")
+        .agg(F.expr("count_if(occupied > before) AS n_gained"), F.expr("count_if(occupied < before) AS n_lost"))
+    )
+    at_start = F.coalesce("count", F.lit(0))
+    so_far = F.sum(F.expr("n_gained - n_lost")).over(Window.partitionBy("board_id").orderBy("edit_date"))
+    counted = changes.join(cells.groupBy("board_id").count(), "board_id", "left")
+    return counted.select(*changes.columns, (at_start + so_far).alias("n_cells"))

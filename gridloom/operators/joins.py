@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 100_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, by: Sequence[str], on: Sequence[str] = (), how: str = "inner"
@@ -25,6 +27,11 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Have the next join broadcast a table of ``n_rows`` narrow rows if that is safe, and shuffle otherwise."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else never_broadcast(rows)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have the next join shuffle. Spark estimates exploded rows at their size before, and might broadcast them."""
     return rows.hint("merge")

@@ -4,8 +4,9 @@ A shuffle per pass would dominate them. Instead each tile of packed blocks gets
 them in the task, and tiles exchange their borders only in between.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from itertools import chain, repeat
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,13 +24,40 @@ from gridloom.operators.neighbors import checked_counts
 from gridloom.operators.tiles import TILE, Kernel, Tiling, map_tiles
 from gridloom.sources.scratch import materialize
 
-# Tiles of 64 by 64 blocks with a halo of 4, which is enough for 32 passes.
-PASS_TILES = Tiling(bits=6, axes=BLOCK)
-HALO_BLOCKS = 4
 MAX_VERSIONS = 8
 DIAGONALS = ((-1, -1), (-1, 1), (1, -1), (1, 1))
 
 
+class Exchange(NamedTuple):
+    """A way to share blocks out: the tiles, and the width of their halo in blocks."""
+
+    tiles: Tiling
+    halo: int
+
+    @property
+    def n_passes(self) -> int:
+        """How many passes the halo keeps a tile exact for."""
+        return self.halo * BLOCK_SIDE
+
+    def share(self, packed: DataFrame) -> DataFrame:
+        return self.tiles.with_halo(packed, self.halo)
+
+    def run(
+        self, shared: DataFrame, kernel: Kernel, inputs: Sequence[str], outputs: str, by: Sequence[str]
+    ) -> DataFrame:
+        """Run a kernel on the shared blocks and keep each tile's own results."""
+        place = [*TILE, *BLOCK]
+        schema = ", ".join([*(f"{name} long" for name in place), outputs])
+        return map_tiles(shared, kernel, [*place, "bits", *inputs], schema, by).where(self.tiles.is_own()).drop(*TILE)
+
+
+RULE_EXCHANGE = Exchange(Tiling(bits=6, axes=BLOCK), halo=1)
+# Most masks settle in the first exchange. What is left is thick or long, and gets larger tiles and more passes. The
+# last exchange is repeated as often as needed.
+FIRST_EXCHANGE = Exchange(Tiling(bits=6, axes=BLOCK), halo=4)
+LATER_EXCHANGES = (Exchange(Tiling(bits=8, axes=BLOCK), halo=16), Exchange(Tiling(bits=10, axes=BLOCK), halo=64))
+
+
 class Rule(NamedTuple):
     """The neighbour counts at which a pass keeps a cell, and at which it fills an empty position."""
 
@@ -51,9 +79,9 @@ def apply_rules(bounded_blocks: DataFrame, rules: Sequence[Rule], by: Sequence[s
         raise ValueError(f"one exchange covers 1 to {BLOCK_SIDE} passes, not {len(rules)}")
     counts = [(checked_counts(keep, 0), checked_counts(fill, 1)) for keep, fill in rules]
     results = [f"pass_{k}" for k in range(len(rules))]
-    tiled = PASS_TILES.with_halo(bounded_blocks.where("bits != 0"), 1)
+    tiled = RULE_EXCHANGE.share(bounded_blocks.where("bits != 0"))
     outputs = ", ".join(f"{name} long" for name in (*BOUNDS, *results))
-    passed = _run_on_blocks(tiled, partial(passes.apply_rules, counts), BOUNDS, outputs, by)
+    passed = RULE_EXCHANGE.run(tiled, partial(passes.apply_rules, counts), BOUNDS, outputs, by)
     return passed.where(f"({' | '.join(results)}) != 0").withColumn("bits", F.col(results[-1]))
 
 
@@ -65,15 +93,16 @@ def open_close(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def mask_core(mask: DataFrame, min_neighbors: int, by: Sequence[str] = ()) -> DataFrame:
     """The largest part of a mask in which every cell has ``min_neighbors`` or more: ``(by..., i, j, n)``."""
-    core = _remove_until_stable(blocks.pack(mask, by), partial(passes.peel, *checked_counts([min_neighbors], 0)), by)
+    peel = partial(passes.peel, *checked_counts([min_neighbors], 0))
+    core = _remove_until_stable(blocks.pack(mask, by), lambda _: peel, by)
     counted = blocks.count_neighbors(blocks.surround(core, by))
     return blocks.each_position(counted).select(*by, "i", "j", blocks.bit_at(*DIGITS).alias("n"))
 
 
 def skeleton(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Thin a mask down to its centre lines, by the method of Zhang and Suen (1984)."""
-    thin = partial(passes.thin, HALO_BLOCKS * BLOCK_SIDE)
-    return blocks.unpack(_remove_until_stable(blocks.pack(mask, by), thin, by), by)
+    thinned = _remove_until_stable(blocks.pack(mask, by), lambda exchange: partial(passes.thin, exchange.n_passes), by)
+    return blocks.unpack(thinned, by)
 
 
 def cell_depth(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -83,11 +112,11 @@ def cell_depth(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     shallowest of the four cells ``s`` away on its diagonals, so each further step extends the range by half, and only
     the deep cells take part.
     """
-    limit = HALO_BLOCKS * BLOCK_SIDE
+    limit = FIRST_EXCHANGE.n_passes
     digits = [Word(f"depth_{k}") for k in range(limit.bit_length())]
-    tiled = PASS_TILES.with_halo(blocks.pack(mask, by), HALO_BLOCKS)
+    tiled = FIRST_EXCHANGE.share(blocks.pack(mask, by))
     outputs = ", ".join(f"{digit.sql} long" for digit in digits)
-    layers = materialize(_run_on_blocks(tiled, partial(passes.count_layers, limit), (), outputs, by), "depths")
+    layers = materialize(FIRST_EXCHANGE.run(tiled, partial(passes.count_layers, limit), (), outputs, by), "depths")
     occupied = Word(" | ".join(digit.sql for digit in digits))
     cells = blocks.each_position(layers, occupied).select(*by, "i", "j", blocks.bit_at(*digits).alias("depth"))
 
@@ -113,41 +142,30 @@ def _deepen(cells: DataFrame, limit: int, step: int, by: Sequence[str]) -> DataF
     return seen.select(*by, "i", "j", depth.alias("depth"))
 
 
-def _remove_until_stable(packed: DataFrame, kernel: Kernel, by: Sequence[str]) -> DataFrame:
+def _remove_until_stable(packed: DataFrame, kernel_for: Callable[[Exchange], Kernel], by: Sequence[str]) -> DataFrame:
     """Run a kernel that only removes cells until no tile has anything left to remove.
 
     After the first exchange only the tiles near an unsettled block run again, and only changed blocks are written. The
     current state of a block is the intersection of its versions.
     """
 
-    def with_halo(rows: DataFrame) -> DataFrame:
-        return PASS_TILES.with_halo(rows.select(*by, *BLOCK, "bits"), HALO_BLOCKS)
-
-    def exchange(tiled: DataFrame) -> DataFrame:
-        flags = {"outermost": ~PASS_TILES.is_own(margin=HALO_BLOCKS - 1), "at_seam": PASS_TILES.at_seam()}
+    def remove(exchange: Exchange, shared: DataFrame) -> DataFrame:
+        flags = {"outermost": ~exchange.tiles.is_own(margin=exchange.halo - 1), "at_seam": exchange.tiles.at_seam()}
         outputs = "bits long, changed boolean, unsettled boolean"
-        return _run_on_blocks(tiled.withColumns(flags), kernel, list(flags), outputs, by)
+        return exchange.run(shared.withColumns(flags), kernel_for(exchange), list(flags), outputs, by)
 
     def current(versions: Sequence[DataFrame]) -> DataFrame:
         if len(versions) == 1:
             return versions[0].select(*by, *BLOCK, "bits").where("bits != 0")
         return union_all(versions).groupBy(*by, *BLOCK).agg(F.bit_and("bits").alias("bits")).where("bits != 0")
 
-    versions = [materialize(exchange(with_halo(packed)), "blocks")]
+    versions = [materialize(remove(FIRST_EXCHANGE, FIRST_EXCHANGE.share(packed)), "blocks")]
+    exchanges = chain(LATER_EXCHANGES, repeat(LATER_EXCHANGES[-1]))
     while not (unsettled := versions[-1].where("unsettled")).isEmpty():
+        exchange = next(exchanges)
         if len(versions) >= MAX_VERSIONS:
             versions = [materialize(current(versions), "blocks")]
-        active = with_halo(unsettled).select(*by, *TILE).distinct()
-        tiled = join_on(with_halo(union_all(versions)), active, by, TILE, "left_semi")
-        versions.append(materialize(exchange(tiled).where("changed"), "changed-blocks"))
+        active = exchange.share(unsettled).select(*by, *TILE).distinct()
+        tiled = join_on(exchange.share(union_all(versions)), active, by, TILE, "left_semi")
+        versions.append(materialize(remove(exchange, tiled).where("changed"), "changed-blocks"))
     return current(versions)
-
-
-def _run_on_blocks(
-    tiled: DataFrame, kernel: Kernel, inputs: Sequence[str], outputs: str, by: Sequence[str]
-) -> DataFrame:
-    """Run a kernel on tiles of blocks and keep each tile's own results."""
-    place = [*TILE, *BLOCK]
-    schema = ", ".join([*(f"{name} long" for name in place), outputs])
-    results = map_tiles(tiled, kernel, [*place, "bits", *inputs], schema, by)
-    return results.where(PASS_TILES.is_own()).drop(*TILE)

@@ -14,6 +14,7 @@ from gridloom.operators.joins import join_on, union_all
 
 TIME_SLICE_US = 10 * MINUTE_US
 MEDIAN_BUCKETS_PER_DOUBLING = 256
+SMALLEST_EXPONENT = -1074
 
 # One of F.sum, F.min and F.max, with the value to fold.
 Fold = tuple[Callable[[str], Column], Column]
@@ -75,7 +76,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     two narrow buckets with the middle ranks, and only the distinct values in those are sorted.
     """
     number = F.col(value).cast("double")
-    bucket = F.floor(F.signum(number) * F.log2(F.abs(number) + 1) * MEDIAN_BUCKETS_PER_DOUBLING)
+    doublings = F.coalesce(F.log2(F.abs(number)) - SMALLEST_EXPONENT, F.lit(0))
+    bucket = F.floor(F.signum(number) * doublings * MEDIAN_BUCKETS_PER_DOUBLING)
     counts = rows.where(number.isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
     counts = counts.withColumn("_bucket", bucket)
 

@@ -15,6 +15,7 @@ from gridloom.functions.words import Word
 from gridloom.kernels import bitboard
 from gridloom.operators import blocks
 from gridloom.operators.blocks import BITS, DIGITS
+from gridloom.operators.joins import broadcast_if_small
 
 PLANES = tuple(Word(f"plane_{b}") for b in range(len(BLOCK_OFFSETS)))
 
@@ -61,7 +62,7 @@ def match_shapes(mask: DataFrame, shapes: DataFrame, by: Sequence[str] = ()) ->
     wanted = outlines.withColumnsRenamed({"i": "di", "j": "dj"}).join(sizes, "shape")
     return (
         position_codes(mask, by, cells_only=True)
-        .join(wanted, "code")
+        .join(broadcast_if_small(wanted, shapes.count()), "code")
         .groupBy(*by, "shape", F.expr("i - di AS i"), F.expr("j - dj AS j"))
         .agg((F.count("*") == F.max("n_cells")).alias("complete"))
         .where("complete")

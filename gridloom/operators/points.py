@@ -76,7 +76,7 @@ def cluster_points(readings: DataFrame, width: float, min_points: int) -> DataFr
     """Cluster points by density: ``(point_id, cluster_id, role)``.
 
     Touching cells with ``min_points`` or more form a cluster, named by its lowest point id, and their points are
-    ``core``. Points in a cell next to a cluster are ``border`` points of the lowest such cluster; the rest is ``noise``.
+    ``core``. Points in a cell next to clusters are ``border`` points of the lowest of them; the rest is ``noise``.
     """
     points = distinct_points(readings, *cell_of(width))
     cells = points.groupBy(*CELL).agg(F.count("*").alias("n_points"), F.min("point_id").alias("first_id"))
@@ -106,7 +106,8 @@ def track_regions(readings: DataFrame, width: float) -> DataFrame:
     forward = [step for step in product((-1, 0, 1), repeat=3) if step > (0, 0, 0)]
     moves = [F.struct(*((F.col(name) + d).alias(f"to_{name}") for name, d in zip(node, step))) for step in forward]
     nodes = visits.select(*GRID, *node)
-    links = join_on(nodes.select("*", F.inline(F.array(*moves))), nodes.toDF(*GRID, *targets), GRID, targets, "left_semi")
+    reached = nodes.select("*", F.inline(F.array(*moves)))
+    links = join_on(reached, nodes.toDF(*GRID, *targets), GRID, targets, "left_semi")
     return (
         join_on(visits, connected_components(links, node, GRID), GRID, node, "left")
         .groupBy(*GRID, *(F.coalesce(target, name) for target, name in zip(targets, node)))

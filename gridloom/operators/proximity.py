@@ -1,23 +1,31 @@
-"""Exact fixed-radius neighbours of points, without comparing all pairs where points crowd."""
+"""Exact fixed-radius neighbours of points, without comparing all pairs where points crowd.
+
+Distinct places are binned into squares as wide as the radius, and squares within reach of each other are paired. A
+crowded square is split, level by level, and each pair of parts is judged by their bounding boxes: it is dropped if they
+are too far apart and counted in bulk if they are wholly within the radius. Only pairs of small squares that the radius
+cuts, or that may hold a nearest neighbour, are compared place by place.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import each_between
+from gridloom.kernels.distances import RESULT, compare_squares
 from gridloom.operators.joins import join_on, never_broadcast, spread, union_all
 from gridloom.sources.scratch import materialize
 
 PLACE = ("x", "y")
-SQUARE = ("sx", "sy", "path")
+SIDES = ("own", "other")
 # A square with more distinct places than this is split into SPLIT by SPLIT smaller ones.
 LEAF_PLACES = 256
 SPLIT = 4
 
 
 def points_within_radius(points: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
-    """``(point_id, n_near, nearest_id, distance)`` for distinct points ``(point_id, by..., x, y)``.
+    """``(point_id, n_near, nearest_id, distance)`` for distinct points ``(point_id long, by..., x double, y double)``.
 
     ``n_near`` counts the other points of the grid within ``radius``. Of equally near ones the lowest id is the nearest.
     Points at the very same place are merged first, so a sensor that is stuck costs no more than one point.
@@ -27,13 +35,13 @@ def points_within_radius(points: DataFrame, radius: float, by: Sequence[str] = (
     places = points.groupBy(*by, *PLACE).agg(F.count("*").alias("n_points"), F.min("point_id").alias("place_id"))
     places = materialize(places, "places")
     by_id = Window.partitionBy(*by, *PLACE).orderBy("point_id")
-    seconds = points.withColumn("place", F.row_number().over(by_id)).where("place = 2")
+    seconds = points.withColumn("rank", F.row_number().over(by_id)).where("rank = 2")
     seconds = seconds.select(*by, *PLACE, F.col("point_id").alias("second_id"))
-    results = join_on(places, seconds, by, PLACE, "left").join(_search(places, radius, by), "place_id")
+    results = join_on(places.join(_search(places, radius, by), "place_id"), seconds, by, PLACE, "left")
 
     twin = F.when(F.col("point_id") == F.col("place_id"), F.col("second_id")).otherwise(F.col("place_id"))
-    nearest = F.least(F.when(twin.isNotNull(), _candidate(F.lit(0.0), twin)), F.col("nearest"))
-    return join_on(points, results, by, PLACE).select(
+    nearest = F.least(F.when(twin.isNotNull(), F.struct(F.lit(0.0).alias("squared"), twin.alias("id"))), "nearest")
+    return join_on(points, results, [*by, *PLACE]).select(
         "point_id",
         (F.col("n_found") - 1).alias("n_near"),
         nearest["id"].alias("nearest_id"),
@@ -42,90 +50,111 @@ def points_within_radius(points: DataFrame, radius: float, by: Sequence[str] = (
 
 
 def _search(places: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
-    """``(place_id, n_found, nearest)``: the points within the radius, its own too, and the nearest other place.
-
-    Each place probes the squares that its circle reaches. It is compared with the places of a sparse square one by
-    one. A crowded square is split, level by level, and a probe follows only into the parts that can still matter.
-    """
-    targets = places.select(
-        *by,
-        *(F.floor(F.col(axis) / radius).alias(f"s{axis}") for axis in PLACE),
-        F.lit("").alias("path"),
-        *(F.col(name).alias(f"other_{name}") for name in (*PLACE, "place_id", "n_points")),
-    )
-    probes = places.select(*by, *PLACE, "place_id", F.lit("").alias("path"), F.lit(True).alias("counting"))
+    """``(place_id, n_found, nearest)``: the points within the radius, its own too, and the nearest other place."""
+    placed = places.withColumn("square", F.concat_ws(",", *(F.floor(F.col(axis) / radius) for axis in PLACE)))
+    squares = materialize(_describe_squares(placed, by), "squares")
+    pairs = _pairs_within_reach(squares, radius, by)
+    leaves, leaf_pairs, bulk = [], [], []
+    while not (crowded := squares.where(_is_crowded("box"))).isEmpty():
+        goes_on = _is_crowded("own_box") | _is_crowded("other_box")
+        leaves.append(join_on(placed, crowded, by, ["square"], "left_anti"))
+        leaf_pairs.append(pairs.where(~goes_on))
+        split = join_on(placed, crowded, by, ["square"]).withColumn("square", _part_of_square()).drop("box")
+        placed = materialize(split, "crowded-places")
+        squares = materialize(_describe_squares(placed, by), "squares")
+        judged = materialize(_judge(_split_pairs(pairs.where(goes_on), squares, by), radius, by), "square-pairs")
+        bulk.append(judged.where("n_bulk IS NOT NULL").select(*by, F.col("own").alias("square"), "n_bulk"))
+        pairs = judged.where("is_open").select(*pairs.columns)
+
+    placed = union_all([*leaves, placed])
+    found = [_compare(union_all([*leaf_pairs, pairs]), placed, radius, by)]
+    if bulk:
+        found.append(_hand_down(union_all(bulk), placed, by))
+    totals = [F.sum("n_found").alias("n_found"), F.min("nearest").alias("nearest")]
+    return union_all(found).groupBy("place_id").agg(*totals)
+
+
+def _describe_squares(placed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(by..., square, box)``: the number of places and points in each square, and their bounds."""
+    sizes = "count(*) AS n_places, sum(n_points) AS n_points"
+    bounds = "min(x) AS x_min, max(x) AS x_max, min(y) AS y_min, max(y) AS y_max"
+    return placed.groupBy(*by, "square").agg(F.expr(f"struct({sizes}, {bounds}) AS box"))
+
+
+def _is_crowded(box: str) -> Column:
+    return F.col(f"{box}.n_places") > LEAF_PLACES
+
+
+def _pairs_within_reach(squares: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
+    """``(by..., own, own_box, other, other_box, counting)`` for each square and each one that its places may reach."""
     # A hair more than the radius, since a difference that is slightly larger may round to it.
     reach = radius * (1 + 1e-12)
+    reaching = squares.select(
+        "*",
+        *(
+            each_between(
+                F.floor((F.col(f"box.{axis}_min") - reach) / radius),
+                F.floor((F.col(f"box.{axis}_max") + reach) / radius),
+            ).alias(axis)
+            for axis in PLACE
+        ),
+    ).selectExpr(*by, "square AS own", "box AS own_box", "concat_ws(',', x, y) AS other")
+    reached = squares.toDF(*by, "other", "other_box")
+    return join_on(never_broadcast(reaching), reached, by, ["other"]).withColumn("counting", F.lit(True))
+
+
+def _part_of_square() -> Column:
+    """The name ``square/part`` for the part of its square's box that holds a place. The extreme places come apart."""
+    steps = []
     for axis in PLACE:
-        first, last = (F.floor((F.col(axis) + offset) / radius) for offset in (-reach, reach))
-        probes = probes.withColumn(f"s{axis}", each_between(first, last))
-
-    found = []
-    while not (crowded := materialize(_crowded_squares(targets, by), "crowded-squares")).isEmpty():
-        found.append(_compare(probes, join_on(targets, crowded, by, SQUARE, "left_anti"), radius, by))
-        visits = materialize(_visit(join_on(probes, crowded, by, SQUARE), radius).select(*probes.columns, "n_found"), "visits")
-        found.append(visits.select("place_id", "n_found"))
-        targets = join_on(targets, crowded, by, SQUARE).withColumn("path", _child_path()).select(*targets.columns)
-        targets = materialize(targets, "crowded-places")
-        probes = visits.where("path IS NOT NULL").withColumn("child", each_between(F.lit(0), F.lit(SPLIT**2 - 1)))
-        probes = probes.withColumn("path", F.concat_ws("/", "path", "child")).drop("child", "n_found")
-    found.append(_compare(probes, targets, radius, by))
-    return union_all(found).groupBy("place_id").agg(F.sum("n_found").alias("n_found"), F.min("nearest").alias("nearest"))
-
-
-def _crowded_squares(targets: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The squares that hold too many places, with their points' number and bounding box."""
-    box = [edge(f"other_{axis}").alias(f"{axis}_{edge.__name__}") for axis in PLACE for edge in (F.min, F.max)]
-    sizes = [F.count("*").alias("n_places"), F.sum("other_n_points").alias("n_inside")]
-    return targets.groupBy(*by, *SQUARE).agg(*sizes, *box).where(F.col("n_places") > LEAF_PLACES)
-
-
-def _child_path() -> Column:
-    """The part of its square's bounding box that a place falls into. The extreme places always come apart."""
-    parts = []
-    for axis in PLACE:
-        share = F.expr(f"coalesce(try_divide(other_{axis} - {axis}_min, {axis}_max - {axis}_min), 0)")
-        parts.append(F.least(F.floor(share * SPLIT), F.lit(SPLIT - 1)))
-    return F.concat_ws("/", "path", parts[0] * SPLIT + parts[1])
-
-
-def _visit(probes: DataFrame, radius: float) -> DataFrame:
-    """Decide what each probe needs from a crowded square, from the square's bounding box alone.
-
-    A box wholly within the radius is counted in bulk. The probe descends if its circle cuts the box, or if the box may
-    hold its nearest neighbour; otherwise its ``path`` becomes null.
-    """
-    nearest = _squared(*(F.expr(f"greatest({axis}_min - {axis}, {axis} - {axis}_max, 0)") for axis in PLACE))
-    farthest = _squared(*(F.expr(f"greatest({axis} - {axis}_min, {axis}_max - {axis})") for axis in PLACE))
-    is_whole = F.col("farthest") <= radius**2
-    may_be_nearest = F.col("closest") <= F.min("farthest").over(Window.partitionBy("place_id"))
-    reached = probes.withColumns({"closest": nearest, "farthest": farthest}).where(F.col("closest") <= radius**2)
+        share = F.expr(f"coalesce(try_divide({axis} - box.{axis}_min, box.{axis}_max - box.{axis}_min), 0)")
+        steps.append(F.least(F.floor(share * SPLIT), F.lit(SPLIT - 1)))
+    return F.concat_ws("/", "square", steps[0] * SPLIT + steps[1])
+
+
+def _split_pairs(pairs: DataFrame, parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Replace each square that was just split with all of its parts, on both sides of the pairs."""
+    parent = F.regexp_replace("square", "/[0-9]+$", "")
+    for side in SIDES:
+        children = parts.select(*by, parent.alias(side), "square", "box")
+        narrowed = {side: F.coalesce("square", side), f"{side}_box": F.coalesce("box", f"{side}_box")}
+        pairs = join_on(pairs, children, by, [side], "left").withColumns(narrowed).drop("square", "box")
+    return pairs
+
+
+def _judge(pairs: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
+    """Drop the pairs out of reach, and add the points to count in bulk, ``n_bulk``, and whether a pair ``is_open``."""
+    gaps = [f"greatest(own_box.{a}_min - other_box.{a}_max, other_box.{a}_min - own_box.{a}_max, 0)" for a in PLACE]
+    spans = [f"greatest(own_box.{a}_max - other_box.{a}_min, other_box.{a}_max - own_box.{a}_min)" for a in PLACE]
+    closest, farthest = (F.expr(" + ".join(f"{side} * {side}" for side in sides)) for sides in (gaps, spans))
+    is_whole = F.col("farthest") <= radius * radius
+    # Every place of the own square has some other place no farther than this.
+    sure_within = F.expr("min(if(own != other OR own_box.n_places > 1, farthest, NULL))")
+    may_be_nearest = F.col("closest") <= sure_within.over(Window.partitionBy(*by, "own"))
     return (
-        spread(reached, "place_id")
-        .withColumn("n_found", F.when(F.col("counting") & is_whole, F.col("n_inside")))
+        pairs.withColumns({"closest": closest, "farthest": farthest})
+        .where(F.col("closest") <= radius * radius)
+        .withColumn("n_bulk", F.when(F.col("counting") & is_whole, F.col("other_box.n_points")))
         .withColumn("counting", F.col("counting") & ~is_whole)
-        .withColumn("path", F.when(F.col("counting") | may_be_nearest, F.col("path")))
-        .where("n_found IS NOT NULL OR path IS NOT NULL")
+        .withColumn("is_open", F.col("counting") | may_be_nearest)
     )
 
 
-def _compare(probes: DataFrame, targets: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
-    """One row per probe and place within the radius, for squares that hold a bounded number of places."""
-    squared = _squared(*(F.col(axis) - F.col(f"other_{axis}") for axis in PLACE))
-    return (
-        join_on(never_broadcast(probes), targets, by, SQUARE)
-        .where(squared <= radius**2)
-        .select(
-            "place_id",
-            F.when(F.col("counting"), F.col("other_n_points")).alias("n_found"),
-            F.when(F.expr("place_id != other_place_id"), _candidate(squared, F.col("other_place_id"))).alias("nearest"),
-        )
-    )
-
-
-def _squared(dx: Column, dy: Column) -> Column:
-    return dx * dx + dy * dy
-
-
-def _candidate(squared: Column, point_id: Column) -> Column:
-    return F.struct(squared.alias("squared"), point_id.alias("id"))
+def _compare(pairs: DataFrame, placed: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
+    """``(place_id, n_found, nearest)`` per pair of small squares and place of its own square."""
+    members = placed.groupBy(*by, "square").agg(F.collect_list(F.struct(*PLACE, "place_id", "n_points")))
+    filled = spread(pairs.select(*by, *SIDES, "counting"), *by, "own")
+    for side in SIDES:
+        filled = join_on(filled, members.toDF(*by, side, f"{side}_places"), by, [side], "left")
+    lists = filled.selectExpr("own_places AS own", "other_places AS other", "counting")
+    compared = lists.mapInArrow(partial(compare_squares, radius * radius), RESULT)
+    nearest = F.when(F.col("squared") <= radius * radius, F.struct("squared", "id"))
+    return compared.select("place_id", "n_found", nearest.alias("nearest"))
+
+
+def _hand_down(bulk: DataFrame, placed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(place_id, n_found)`` for the points that were counted in bulk for a square around the place."""
+    totals = bulk.groupBy(*by, "square").agg(F.sum("n_bulk").alias("n_found"))
+    levels = placed.withColumn("level", each_between(F.lit(1), F.size(F.split("square", "/"))))
+    enclosing = levels.withColumn("square", F.expr("substring_index(square, '/', level)"))
+    return join_on(enclosing, totals, by, ["square"], "left").select("place_id", "n_found")

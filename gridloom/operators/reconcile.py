@@ -30,7 +30,7 @@ def compare_cells(actual: DataFrame, expected: DataFrame, by: Sequence[str] = ()
 def cell_diff(actual: DataFrame, expected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(by..., i, j, diff, near_miss)`` for the positions in just one of the masks.
 
-    ``diff`` is ``missing`` or ``unexpected``. It is a near miss if the mask that lacks the position has a cell next to it.
+    ``diff`` is ``missing`` or ``unexpected``. In a near miss, the mask that lacks the position has a cell next to it.
     """
     by_actual, by_expected = (reduce(or_, bitboard.neighbor_planes(blocks.around(layer))) for layer in LAYERS)
     surrounded = blocks.surround(_paired(actual, expected, by), by, LAYERS).where("actual != expected")

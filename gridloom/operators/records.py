@@ -52,8 +52,9 @@ def validate_records(records: DataFrame, payload: str, route_key: str, routes: R
 
     def checked(name: str) -> Column:
         defaults = [F.when(route == key, F.lit(fields[name][1])) for key, fields in routes.items() if name in fields]
-        value = F.when(F.col(name).isNull(), F.coalesce(*defaults).cast(types[name]))
-        return F.when((F.col("status") == "ok") & _uses(routes, name), value.otherwise(F.col(name).try_cast(types[name])))
+        default, given = F.coalesce(*defaults).cast(types[name]), F.col(name).try_cast(types[name])
+        value = F.when(F.col(name).isNull(), default).otherwise(given)
+        return F.when((F.col("status") == "ok") & _uses(routes, name), value)
 
     return (
         screen_records(records, payload, route_key, routes)

@@ -28,7 +28,8 @@ def rectangle_totals(rectangles: DataFrame, cells: DataFrame, key: str, by: Sequ
     """
     cells = weighted(cells, by)
     span = F.greatest(F.expr("i_max - i_min"), F.expr("j_max - j_min"), F.lit(1 << LEVEL_BITS))
-    valid = rectangles.where(has_area()).select(key, *by, *BOUNDS, floor_div(floor_log2(span), LEVEL_BITS).alias("level"))
+    entry_level = floor_div(floor_log2(span), LEVEL_BITS)
+    valid = rectangles.where(has_area()).select(key, *by, *BOUNDS, entry_level.alias("level"))
     top_level = valid.agg(F.max("level")).first()[0] or 1
 
     parts, pending = [], valid.where(F.col("level") == top_level)

@@ -11,6 +11,7 @@ from gridloom.kernels.graphs import label_cells
 from gridloom.operators.cells import weighted
 from gridloom.operators.graphs import join_pieces
 from gridloom.operators.joins import join_on
+from gridloom.operators.masks import merge_cells
 from gridloom.operators.tiles import CELL_TILES, map_tiles
 from gridloom.sources.scratch import materialize
 
@@ -52,7 +53,14 @@ def label_regions(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return labelled.withColumnsRenamed(dict(zip(root, REGION)))
 
 
-def shape_census(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def region_summary(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per region: ``(by..., i, j, n_cells, w_total, i_min, i_max, j_min, j_max)``, at its first cell."""
+    firsts = label_regions(cells, by).where("i = region_i AND j = region_j")
+    totals = ["region_cells AS n_cells", "region_w AS w_total"]
+    return firsts.selectExpr(*by, "i", "j", *totals, "i AS i_min", "i_max", "j_min", "j_max")
+
+
+def shape_census(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the regions of each shape, however shifted, turned or mirrored, over all grids.
 
     Gives ``(by..., i, j, n_cells, n_regions, n_grids)``, where the position is the first cell of the first such region.
@@ -63,7 +71,7 @@ def shape_census(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     orientations = [pair for u in rows for v in columns for pair in ((u, v), (v, u))]
     shape = F.least(*(set_fingerprint(u, v) for u, v in orientations))
     return (
-        label_regions(cells.select(*by, "i", "j"), by)
+        label_regions(merge_cells(mask, by=by), by)
         .groupBy(*by, *REGION)
         .agg(F.count("*").alias("n_cells"), shape.alias("shape"))
         .groupBy(*by, "n_cells", "shape")

@@ -1,10 +1,14 @@
 """What the engines answer: typed results, printed output and failures. Rows with one ``reply_id`` are copies."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.json_values import is_object, member, parse_once, typed_member
+from gridloom.functions.times import SECOND_US, micros_between
 from gridloom.operators.joins import join_on
+from gridloom.operators.ordered import exact_medians
 from gridloom.operators.requests import ENGINE_KEY, ENGINE_ROUTES, first_and_last_seen, with_engine
 
 # The sparse engine's result: each column with its JSON key and type.
@@ -50,7 +54,7 @@ def unreadable_replies(replies: DataFrame) -> DataFrame:
     return with_parsed_body(replies).where("NOT readable").select(*replies.columns).distinct()
 
 
-def engine_results(replies: DataFrame) -> DataFrame:
+def engine_results(replies: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The sparse engine's results as typed columns, with a ``status``: ``incomplete``, ``inconsistent`` or ``ok``."""
     parsed = F.col("parsed")
     fields = [typed_member(parsed, key, data_type).alias(name) for name, (key, data_type) in RESULT_FIELDS.items()]
@@ -59,7 +63,7 @@ def engine_results(replies: DataFrame) -> DataFrame:
         .when(F.expr("abs(total_s - (init_s + comp_s + finish_s))") > TOTAL_TOLERANCE_S, "inconsistent")
         .otherwise("ok")
     )
-    return _results(replies).select("reply_id", "record_id", *fields).distinct().withColumn("status", status)
+    return _results(replies).select("reply_id", "record_id", *carry, *fields).distinct().withColumn("status", status)
 
 
 def printed_lines(replies: DataFrame) -> DataFrame:
@@ -95,6 +99,16 @@ def sweep_timings(lines: DataFrame) -> DataFrame:
     )
 
 
+def sweep_throughput(timings: DataFrame) -> DataFrame:
+    """``(side, n_timings, median_comp_s, updates_per_s)`` over the timings whose verdict is correct.
+
+    A sweep takes ``4 * (side - 3)`` generations on each board, and each generation updates all of its positions.
+    """
+    medians = exact_medians(timings.where("correct AND side > 3"), ["side"], "comp_s")
+    updates_per_s = "try_divide(4 * (side - 3) * pow(side, 2), median) AS updates_per_s"
+    return medians.selectExpr("side", "n_rows AS n_timings", "median AS median_comp_s", updates_per_s)
+
+
 def stray_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither empty, verdicts nor timings."""
     return lines.where(~F.col("line").isin("", VERDICT_CORRECT, VERDICT_WRONG) & ~F.col("line").rlike(TIMING_LINE))
@@ -137,7 +151,8 @@ def ignored_parameters(requests: DataFrame, replies: DataFrame) -> DataFrame:
 
     asked = {f"asked_{name}": asked_for(key) for name, key in REQUESTED_BY.items()}
     ran = {f"ran_{name}": typed_member(parsed, *RESULT_FIELDS[name]) for name in REQUESTED_BY}
-    wishes = with_engine(requests).where(F.col("engine") == RESULT_ENGINE).withColumns(asked).select("record_id", *asked)
+    wishes = with_engine(requests).where(F.col("engine") == RESULT_ENGINE)
+    wishes = wishes.withColumns(asked).select("record_id", *asked)
     results = _results(replies.where("record_id IS NOT NULL")).withColumns(ran).select("reply_id", "record_id", *ran)
     return (
         join_on(results.distinct(), wishes.distinct(), ["record_id"])
@@ -146,5 +161,18 @@ def ignored_parameters(requests: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def gateway_overhead(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """``(gateway, request_date, n_replies, median_overhead_s)`` over the sparse engine's sound results.
+
+    The overhead is the time from request to reply that the engine's own total doesn't account for.
+    """
+    results = engine_results(replies.where("record_id IS NOT NULL"), carry=["sent_at"]).where("status = 'ok'")
+    paired = join_on(results, requests.select("record_id", "gateway", "received_at").distinct(), ["record_id"])
+    overhead = micros_between(F.col("received_at"), F.col("sent_at")) / SECOND_US - F.col("total_s")
+    timed = paired.select("gateway", F.expr("date(received_at) AS request_date"), overhead.alias("overhead_s"))
+    medians = exact_medians(timed, ["gateway", "request_date"], "overhead_s")
+    return medians.withColumnsRenamed({"n_rows": "n_replies", "median": "median_overhead_s"})
+
+
 def _results(replies: DataFrame) -> DataFrame:
     return with_parsed_body(replies).where(typed_member(F.col("parsed"), ENGINE_KEY, "string") == RESULT_ENGINE)

@@ -78,7 +78,7 @@ def payload_key_profile(requests: DataFrame) -> DataFrame:
     objects = with_engine(requests).where(F.col("status").isin("ok", "unknown_route"))
     return (
         objects.lateralJoin(requests.sparkSession.tvf.variant_explode(F.col("parsed").outer()))
-        .select("record_id", "received_at", F.col("key").alias("json_key"), json_type(F.col("value")).alias("json_type"))
+        .withColumns({"json_key": F.col("key"), "json_type": json_type(F.col("value"))})
         .groupBy("json_key", "json_type")
         .agg(F.count_distinct("record_id").alias("n_requests"), *first_and_last_seen("received_at"))
     )

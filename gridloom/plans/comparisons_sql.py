@@ -30,7 +30,8 @@ moved AS (
     SELECT board_id, di, dj, c.i + di AS i, c.j + dj AS j FROM cells c, range(-2, 3) a(di), range(-2, 3) b(dj)
     WHERE board_id IN (SELECT board_id FROM declared)),
 scores AS (
-    SELECT board_id, di, dj, count(d.i) AS n_overlap FROM moved LEFT JOIN declared d USING (board_id, i, j) GROUP BY ALL)
+    SELECT board_id, di, dj, count(d.i) AS n_overlap
+    FROM moved LEFT JOIN declared d USING (board_id, i, j) GROUP BY ALL)
 SELECT *, max(n_overlap) FILTER (di = 0 AND dj = 0) OVER (PARTITION BY board_id) AS n_unshifted
 FROM scores
 QUALIFY row_number() OVER (PARTITION BY board_id ORDER BY n_overlap DESC, abs(di) + abs(dj), di, dj) = 1"""
@@ -41,7 +42,8 @@ moved AS (
     SELECT board_id, i - min(i) OVER board AS i, j - min(j) OVER board AS j
     FROM cells WINDOW board AS (PARTITION BY board_id)),
 patterns AS (
-    SELECT board_id, count(*) AS n_cells, string_agg(i || ' ' || j, ',' ORDER BY i, j) AS pattern FROM moved GROUP BY ALL)
+    SELECT board_id, count(*) AS n_cells, string_agg(i || ' ' || j, ',' ORDER BY i, j) AS pattern
+    FROM moved GROUP BY ALL)
 SELECT board_id, n_cells, min(board_id) OVER alike AS first_board_id, count(*) OVER alike AS n_boards
 FROM patterns WINDOW alike AS (PARTITION BY pattern)"""
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.jobs.edits import apply_edits, write_edit_history
-from gridloom.plans.inputs import BACKFILL_LOADS, paths
+from gridloom.operators.edits import daily_population
+from gridloom.plans.inputs import BACKFILL_LOADS, board_cells, paths
 from gridloom.sources.scratch import scratch_folder
+from gridloom.sources.tables import read_table
 
 
 def apply_cell_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -17,3 +19,8 @@ def apply_cell_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cell_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The periods in which each edited position held one weight."""
     return write_edit_history(spark, *paths(sf_dir, "cell_edits"), scratch_folder(spark, "edit-history"))
+
+
+def daily_board_population(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many cells each edited board gained, lost and held at the end of each date."""
+    return daily_population(board_cells(spark, sf_dir), read_table(spark, sf_dir, "cell_edits"))

@@ -10,7 +10,22 @@ FROM cells c FULL JOIN last_edits e USING (board_id, i, j) WHERE edit_id IS NULL
 CELL_HISTORY = f"""
 WITH {EDITS},
 changes AS (
-    SELECT * FROM edits QUALIFY w IS DISTINCT FROM lag(w) OVER (PARTITION BY board_id, i, j ORDER BY edited_at, edit_id))
+    SELECT * FROM edits
+    QUALIFY w IS DISTINCT FROM lag(w) OVER (PARTITION BY board_id, i, j ORDER BY edited_at, edit_id))
 SELECT edit_id, board_id, i, j, w, edited_at AS valid_from,
     lead(edited_at) OVER (PARTITION BY board_id, i, j ORDER BY edited_at, edit_id) AS valid_to
 FROM changes QUALIFY w IS NOT NULL"""
+
+DAILY_BOARD_POPULATION = f"""
+WITH {CELLS}, {EDITS},
+facts AS (
+    SELECT board_id, i, j, edited_at, edit_id, w IS NOT NULL AS occupied FROM edits
+    UNION ALL SELECT board_id, i, j, TIMESTAMP '-infinity', 0, true FROM cells),
+states AS (
+    SELECT board_id, edit_date, last(occupied ORDER BY edited_at, edit_id) AS now,
+        coalesce(last(occupied ORDER BY edited_at, edit_id) FILTER (edited_at::DATE < edit_date), false) AS was
+    FROM (SELECT DISTINCT board_id, edited_at::DATE AS edit_date FROM edits) JOIN facts USING (board_id)
+    WHERE edited_at::DATE <= edit_date GROUP BY board_id, edit_date, i, j)
+SELECT board_id, edit_date, count(*) FILTER (now AND NOT was) AS n_gained, count(*) FILTER (was AND NOT now) AS n_lost,
+    count(*) FILTER (now) AS n_cells
+FROM states GROUP BY ALL"""

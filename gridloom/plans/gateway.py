@@ -41,14 +41,24 @@ def sweep_output_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return results.load_sweep_output(spark, *paths(sf_dir, "replies"), scratch_folder(spark, "sweep-output"))
 
 
+def sweep_throughput(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The dense engine's median compute time and cell updates per second at each board size."""
+    return replies.sweep_throughput(replies.sweep_timings(replies.printed_lines(_replies(spark, sf_dir))))
+
+
+def gateway_overhead(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The median time per gateway and date that requests spent outside the sparse engine's own work."""
+    return replies.gateway_overhead(_requests(spark, sf_dir), _replies(spark, sf_dir))
+
+
 def engine_error_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The engines' failures grouped by engine, message and cause."""
-    return replies.error_summary(read_table(spark, sf_dir, "replies"), _requests(spark, sf_dir))
+    return replies.error_summary(_replies(spark, sf_dir), _requests(spark, sf_dir))
 
 
 def ignored_parameters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The results for which the engine ran another side or number of generations than was asked for."""
-    return replies.ignored_parameters(_requests(spark, sf_dir), read_table(spark, sf_dir, "replies"))
+    return replies.ignored_parameters(_requests(spark, sf_dir), _replies(spark, sf_dir))
 
 
 def latency_heatmap_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +94,8 @@ def approx_latency_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_weekly_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimates of each gateway's distinct clients per date and over seven days, from stored daily sketches."""
-    sketches = reports.write_client_sketches(spark, *paths(sf_dir, "requests"), scratch_folder(spark, "client-sketches"))
+    output = scratch_folder(spark, "client-sketches")
+    sketches = reports.write_client_sketches(spark, *paths(sf_dir, "requests"), output)
     return traffic.rolling_clients(sketches, n_days=7).withColumnRenamed("span_clients", "week_clients")
 
 
@@ -96,3 +107,7 @@ def frequent_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "requests")
+
+
+def _replies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "replies")

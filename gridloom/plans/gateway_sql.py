@@ -8,7 +8,8 @@ def _bad(field: str) -> str:
 
 
 def _seconds(field: str) -> str:
-    return f"CASE WHEN json_type(doc, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (doc ->> '{field}')::DOUBLE END"
+    is_number = f"json_type(doc, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} THEN (doc ->> '{field}')::DOUBLE END"
 
 
 CHECKED = f"""{REQUESTS},
@@ -26,7 +27,8 @@ VALIDATE_RECORDS = f"WITH {CHECKED} SELECT record_id, engine AS route, status, b
 ROUTE_RECORDS = f"""
 WITH {CHECKED}
 SELECT record_id, if(status = 'ok', engine, 'rejected') AS dest, status,
-    CASE dest WHEN 'mpi' THEN {json_integer("tamanho", 10)} WHEN 'spark' THEN {json_integer("tamanho", 8)} END AS tamanho,
+    CASE dest WHEN 'mpi' THEN {json_integer("tamanho", 10)} WHEN 'spark' THEN {json_integer("tamanho", 8)} END
+        AS tamanho,
     CASE dest WHEN 'mpi' THEN {json_integer("geracoes", 10)} WHEN 'spark' THEN {json_integer("geracoes", 1)} END
         AS geracoes,
     CASE dest WHEN 'spark' THEN {json_integer("powmin")} END AS powmin,
@@ -83,6 +85,19 @@ SELECT reply_id, line_no, record_id, numbers[1]::BIGINT AS side,
 FROM marked
 WHERE regexp_full_match(line, 'tam=\d{{1,18}}; tempos: init=\d+\.\d+, comp=\d+\.\d+, fim=\d+\.\d+, tot=\d+\.\d+ *')"""
 
+SWEEP_THROUGHPUT = f"""
+SELECT side, count(*) AS n_timings, median(comp_s) AS median_comp_s,
+    side::DOUBLE * side * 4 * (side - 3) / nullif(median_comp_s, 0) AS updates_per_s
+FROM ({SWEEP_OUTPUT_LOAD}) WHERE correct AND side > 3 GROUP BY side"""
+
+GATEWAY_OVERHEAD = f"""
+SELECT gateway, received_at::DATE AS request_date, count(*) AS n_replies,
+    median((epoch_us(sent_at) - epoch_us(received_at)) / 1000000 - total_s) AS median_overhead_s
+FROM ({ENGINE_RESULTS_LOAD})
+JOIN (SELECT DISTINCT reply_id, sent_at FROM replies) USING (reply_id)
+JOIN (SELECT DISTINCT record_id, gateway, received_at FROM requests) USING (record_id)
+WHERE status = 'ok' GROUP BY ALL"""
+
 ENGINE_ERROR_SUMMARY = f"""
 WITH {REQUESTS}, {REPLIES},
 failures AS (

@@ -17,7 +17,8 @@ from gridloom.sources.tables import read_table
 
 def isolated_event_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Events unlike anything near them: isolated cells of 10 value units by 6 hours, on a heatmap per event type."""
-    events = read_table(spark, sf_dir, "events").where(is_usable(F.col("value"))).withColumnRenamed("event_type", "grid")
+    events = read_table(spark, sf_dir, "events").withColumnRenamed("event_type", "grid")
+    events = events.where(is_usable(F.col("value")))
     slot = time_slot(F.col("ts"), 6 * HOUR_US, origin=datetime(2024, 1, 1))
     return neighbors.filter_by_neighbors(cells.bin_cells(events, F.col("value") / 10, slot, by=GRID), {0}, by=GRID)
 
@@ -27,7 +28,8 @@ def shipment_heatmap_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     price = F.col("l_extendedprice")
     shipments = read_table(spark, sf_dir, "lineitem").where(is_usable(price)).withColumnRenamed("l_returnflag", "grid")
     heatmap = cells.bin_cells(shipments, price / 500, F.datediff("l_shipdate", F.lit(date(1995, 1, 1))), by=GRID)
-    return neighbors.frontier(heatmap, counts=range(3, 9), by=GRID).selectExpr("grid", "i", "j", "n", "w_sum / n AS estimate")
+    gaps = neighbors.frontier(heatmap, counts=range(3, 9), by=GRID)
+    return gaps.selectExpr("grid", "i", "j", "n", "w_sum / n AS estimate")
 
 
 def bin_cells(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def focal(source: str, grid: str = "board_id") -> str:
 def strict_json(text: str) -> str:
     """The text as JSON, or null. DuckDB alone would also accept trailing commas."""
     without_strings = rf"""regexp_replace({text}, '"(\\.|[^"\\])*"', '0', 'g')"""
-    return rf"CASE WHEN json_valid({text}) AND NOT regexp_matches({without_strings}, ',\s*[\]}}]') THEN {text}::JSON END"
+    has_trailing_comma = rf"regexp_matches({without_strings}, ',\s*[\]}}]')"
+    return f"CASE WHEN json_valid({text}) AND NOT {has_trailing_comma} THEN {text}::JSON END"
 
 
 def json_string(path: str) -> str:

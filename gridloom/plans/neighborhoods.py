@@ -62,7 +62,8 @@ def dense_board_pass(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One pass of the engines' rule over the dense boards, as comma-separated rows with their number of cells."""
     inputs = paths(sf_dir, "board_rows", "boards")
     rows = passes.run_dense_pass(spark, *inputs, scratch_folder(spark, "dense-pass"), *ENGINE_RULE)
-    return rows.withColumns({"vals": comma_separated("vals"), "n_cells": F.size(F.array_remove("vals", 0)).cast("long")})
+    n_cells = F.size(F.array_remove("vals", 0)).cast("long")
+    return rows.withColumns({"vals": comma_separated("vals"), "n_cells": n_cells})
 
 
 def pattern_census(spark: SparkSession, sf_dir: str) -> DataFrame:

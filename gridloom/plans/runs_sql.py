@@ -12,8 +12,10 @@ timed AS (
     WHERE comp_us > 0 AND side > 0 AND generations > 0 AND workers > 0)"""
 
 PHASE_DURATIONS = """
-SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER run) AS phase_us, epoch_us(ts) - epoch_us(first(ts) OVER run) AS elapsed_us
-FROM (SELECT DISTINCT * FROM run_marks WHERE ts IS NOT NULL) WINDOW run AS (PARTITION BY run_id ORDER BY ts, seq, mark)"""
+SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER run) AS phase_us,
+    epoch_us(ts) - epoch_us(first(ts) OVER run) AS elapsed_us
+FROM (SELECT DISTINCT * FROM run_marks WHERE ts IS NOT NULL)
+WINDOW run AS (PARTITION BY run_id ORDER BY ts, seq, mark)"""
 
 RUN_TIMING_REPORT = f"""
 WITH {READINGS}
@@ -69,7 +71,7 @@ swept AS (
         max(to_us) OVER (
             PARTITION BY node, busy_date ORDER BY from_us, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS covered_us,
-        (SELECT count(*) FROM pieces o WHERE o.node = p.node AND o.from_us <= p.from_us AND p.from_us < o.to_us) AS level
+        (SELECT count(*) FROM pieces o WHERE o.node = p.node AND p.from_us BETWEEN o.from_us AND o.to_us - 1) AS level
     FROM pieces p)
 SELECT node, busy_date, count(*) AS n_runs, sum(to_us - from_us)::BIGINT AS run_us,
     sum(greatest(to_us - greatest(from_us, covered_us), 0))::BIGINT AS busy_us, max(level) AS peak_runs

@@ -41,9 +41,14 @@ def connected_regions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return regions.label_regions(board_cells(spark, sf_dir), BOARD).drop("i_max", "j_min", "j_max")
 
 
+def region_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An inventory of the objects on the boards: each region's first cell, size, weight and bounding box."""
+    return regions.region_summary(board_cells(spark, sf_dir), BOARD)
+
+
 def region_shape_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often, and on how many boards, each shape of region occurs, however turned or mirrored."""
-    return regions.shape_census(board_cells(spark, sf_dir), BOARD).withColumnRenamed("n_grids", "n_boards")
+    return regions.shape_census(board_mask(spark, sf_dir), BOARD).withColumnRenamed("n_grids", "n_boards")
 
 
 def enclosed_holes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ def _passes(start: str, conditions: list[str]) -> str:
     """A query that applies one pass per condition, keeping the positions that satisfy it."""
     steps = [
         f"""pass_{k + 1} AS MATERIALIZED (
-        SELECT board_id, i, j, 1 AS w FROM ({focal(f"pass_{k}")}) LEFT JOIN boards USING (board_id) WHERE {condition})"""
+        SELECT board_id, i, j, 1 AS w
+        FROM ({focal(f"pass_{k}")}) LEFT JOIN boards USING (board_id) WHERE {condition})"""
         for k, condition in enumerate(conditions)
     ]
-    return f"WITH {OFFSETS}, {CELLS}, pass_0 AS ({start}), {', '.join(steps)} SELECT board_id, i, j FROM pass_{len(steps)}"
+    tables = ", ".join([OFFSETS, CELLS, f"pass_0 AS ({start})", *steps])
+    return f"WITH {tables} SELECT board_id, i, j FROM pass_{len(steps)}"
 
 
 MASK_OPEN_CLOSE = _passes("FROM cells", ["w IS NOT NULL AND n = 8", "true", "true", "w IS NOT NULL AND n = 8"])

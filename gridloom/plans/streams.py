@@ -63,5 +63,7 @@ def _catch_up(spark: SparkSession, job: Callable[..., StreamingQuery], inputs: S
     return output
 
 
-def _final_table(spark: SparkSession, job: Callable[..., StreamingQuery], inputs: Sequence[str], table: str) -> DataFrame:
+def _final_table(
+    spark: SparkSession, job: Callable[..., StreamingQuery], inputs: Sequence[str], table: str
+) -> DataFrame:
     return StoredTable(spark, f"{_catch_up(spark, job, inputs)}/{table}").read()

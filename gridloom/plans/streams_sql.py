@@ -33,10 +33,10 @@ WHERE engine = 'mpi' AND NOT EXISTS (
 
 STREAM_CLIENT_SESSIONS = """
 WITH sent AS (
-    SELECT *, epoch_us(received_at) - epoch_us(lag(received_at) OVER (PARTITION BY client ORDER BY received_at)) AS pause
+    SELECT *, received_at > lag(received_at) OVER (PARTITION BY client ORDER BY received_at) + INTERVAL 30 MINUTE AS new
     FROM (SELECT DISTINCT record_id, client, received_at FROM requests WHERE client IS NOT NULL))
 SELECT client, min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS n_requests
-FROM (SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY client ORDER BY received_at) AS pauses FROM sent)
+FROM (SELECT *, count(*) FILTER (new) OVER (PARTITION BY client ORDER BY received_at) AS pauses FROM sent)
 GROUP BY client, pauses"""
 
 STREAM_RUN_PROGRESS = """

@@ -25,7 +25,7 @@ MAX_FOLDERS = 64
 
 
 def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    """A writer that runs a batch every ``interval``, such as ``"1 minute"``, or without one stops when it has caught up."""
+    """A writer that runs a batch every ``interval``, such as ``"1 minute"``, or without one stops once caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 

@@ -37,6 +37,13 @@ def regions(weights):
         yield from ((*cell, *first, len(region), total) for cell in region)
 
 
+def region_summaries(weights):
+    for region in components(weights):
+        rows, columns = zip(*region)
+        total = sum(weights[cell] for cell in region)
+        yield *min(region), len(region), total, min(rows), max(rows), min(columns), max(columns)
+
+
 def shape_census(grids):
     def normal_form(region):
         forms = []

@@ -17,7 +17,7 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
             # Many short queries on few rows: compile quickly and allocate little.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",

@@ -103,8 +103,8 @@ def check_thinned_points(result, data_dir):
 
 def check_run_time_model(result, data_dir):
     sql = f"""WITH {runs_sql.READINGS}
-    SELECT submitted_at < '{CUTOFF}', run_id, coalesce(computed - prepared, 0) FROM runs LEFT JOIN readings USING (run_id)
-    WHERE side > 0 AND generations > 0 AND workers > 0"""
+    SELECT submitted_at < '{CUTOFF}', run_id, coalesce(computed - prepared, 0)
+    FROM runs LEFT JOIN readings USING (run_id) WHERE side > 0 AND generations > 0 AND workers > 0"""
     runs = grouped(sql_rows(data_dir, sql))
     training, predicted = [time for _, time in runs[True] if time > 0], _one_per_key(result, runs[False])
     assert all(0 < value < math.inf if training else value is None for value in predicted.values())
@@ -168,6 +168,7 @@ CHECKS = {
     "mask_core": per_board(lambda cells: brute_force.core(cells, 3)),
     "mask_skeleton": per_board(brute_force.skeleton),
     "connected_regions": per_board(brute_force.regions),
+    "region_summary": per_board(brute_force.region_summaries),
     "enclosed_holes": per_board(brute_force.holes),
     "region_outlines": per_board(brute_force.outlines),
     "region_shape_census": check_shape_census,

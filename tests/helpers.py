@@ -40,7 +40,7 @@ def frame(spark, schema, rows):
 
 def mask_frame(spark, grids):
     """A mask with the column ``grid`` from sets of positions by grid name."""
-    return frame(spark, "grid string, i long, j long", [(name, *cell) for name, cells in grids.items() for cell in cells])
+    return frame(spark, "grid string, i long, j long", [(name, *cell) for name in grids for cell in grids[name]])
 
 
 def deliver(folder, table, rows):

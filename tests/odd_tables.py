@@ -120,8 +120,9 @@ def _with_copies(rows, chance):
 def _boards(chance):
     pick = chance.choice
     weights = [None, 0, 1, 1, 1, 2, 5, -4, INT_MAX]
-    cells = [(board, i, j, 3 if board == 7 else pick(weights)) for board, mask in MASKS.items() for i, j in sorted(mask)]
-    expected = {1: {(1, 0), (1, 2), (2, 1), (2, 2), (3, 1)}, 2: MASKS[2], 3: moved(MASKS[3], -2, 1), 9: {(9, 9)}, 15: MOVER}
+    cells = [(board, *cell, 3 if board == 7 else pick(weights)) for board in MASKS for cell in sorted(MASKS[board])]
+    one_pass_on = {(1, 0), (1, 2), (2, 1), (2, 2), (3, 1)}
+    expected = {1: one_pass_on, 2: MASKS[2], 3: moved(MASKS[3], -2, 1), 9: {(9, 9)}, 15: MOVER}
     windows = [
         (1, 0, 7, 0, 7, "two\nlines"),
         (1, 2, 2, 2, 2, None),
@@ -136,7 +137,8 @@ def _boards(chance):
     shapes = {"mover": MOVER, "alias": moved(MOVER, -5, 9), "dot": {(0, 0)}, "far apart": {(0, 0), (0, 1000)}}
     edits = [
         (k, pick([1, 7, 30]), pick([None, -1, 0, 1, 3, 6, 9]), pick([0, 1, 3, INT_MAX]))
-        + (pick(["set", "set", "clear", "clear", "SET", None]), pick([None, 1, 0]), at(pick([0, 1, 599, 600, 9000, DAY])))
+        + (pick(["set", "set", "clear", "clear", "SET", None]), pick([None, 1, 0]))
+        + (at(pick([0, 1, 599, 600, 9000, DAY])),)
         for k in range(400)
     ]
     return {
@@ -144,7 +146,7 @@ def _boards(chance):
         "board_cells": _with_copies([row for row in cells if row[0] != 7], chance)
         + [row for row in cells if row[0] == 7]
         + [(1, None, 1, 1), (1, 1, None, 1), (13, None, None, None)],
-        "expected_cells": _with_copies([(board, *cell) for board, mask in expected.items() for cell in sorted(mask)], chance)
+        "expected_cells": _with_copies([(key, *cell) for key in expected for cell in sorted(expected[key])], chance)
         + [(16, None, 0)],
         "board_rows": [
             *[(20, 0, [1, 1, 1, 0])] * 2,
@@ -210,11 +212,11 @@ def _runs(chance):
     pick = chance.choice
     engines = ["serial", "serial", "mpi", "mpi", "mpi", "", "a/b=ç " + "x" * 300]
     runs = [
-        (k, pick(engines), pick([None, "n1", "n2"]), pick([None, "v10", "v2", "V3"]), pick([None, 0, 8, 8, 16, INT_MAX]))
-        + (pick([0, 1, 4, 4, 4]), pick([None, 1, 1, 2]), at(pick([0, 0, 20 * DAY])))
+        (k, pick(engines), pick([None, "n1", "n2"]), pick([None, "v10", "v2", "V3"]))
+        + (pick([None, 0, 8, 8, 16, INT_MAX]), pick([0, 1, 4, 4, 4]), pick([None, 1, 1, 2]), at(pick([0, 0, 20 * DAY])))
         for k in range(300)
     ]
-    runs += [(400 + k, "equal work", None, None, side, count, 1, at(0)) for k, (side, count) in enumerate([(3, 25), (5, 9)])]
+    runs += [(400 + k, "equal work", None, None, *size, 1, at(0)) for k, size in enumerate([(3, 25), (5, 9)])]
     marks = [(400 + k, seq, mark, at(seq * (k + 1))) for k in range(2) for seq, mark in enumerate(["init", "comp"])]
     for run_id in range(10, 310):
         now = pick([7190, 9000, DAY - 20, DAY - 10, -1.8e9])

@@ -18,7 +18,7 @@ from tests.helpers import assert_rows, at, frame, rows_of
 def test_folds_carry_across_slices(spark):
     chance = random.Random(1)
     values = {key: [chance.randrange(-50, 50) for _ in range(n)] for key, n in [("hot", 3000), (None, 40), ("one", 1)]}
-    rows = frame(spark, "key string, k long, v long", [(key, *pair) for key in values for pair in enumerate(values[key])])
+    rows = frame(spark, "key string, k long, v long", [(key, *kv) for key in values for kv in enumerate(values[key])])
     folds = {"total": (F.sum, F.col("v")), "highest": (F.max, F.col("v"))}
     expected = [
         (key, k, *folded)
@@ -81,6 +81,7 @@ def test_bands_lengthen_with_the_number_of_grids():
 
 
 def test_a_sample_is_the_same_however_the_rows_are_partitioned(spark):
-    readings = frame(spark, "point_id long, grid string, x double, y double", [(k, None, k % 97, 0) for k in range(2000)])
+    rows = [(k, None, k % 97, 0) for k in range(2000)]
+    readings = frame(spark, "point_id long, grid string, x double, y double", rows)
     shuffled = readings.union(readings).repartition(7)
     assert rows_of(thin_points(readings, 10, 3)) == rows_of(thin_points(shuffled, 10, 3))

@@ -84,7 +84,8 @@ def test_points_count_once_whatever_loads_they_come_in(spark, odd_dir, tmp_path)
     assert stored(spark, output / "rejected_points").count() == 12
 
     late = deliver(tmp_path / "late", "grid_points", [(-1, "new", 5.0, 5.0, 2, at(DAY), at(9 * DAY))])
-    assert_rows(heatmaps.update_heatmap(spark, late, str(output)), [*rows_of(result), ("new", date(2025, 3, 10), 0, 0, 1, 2)])
+    with_late = [*rows_of(result), ("new", date(2025, 3, 10), 0, 0, 1, 2)]
+    assert_rows(heatmaps.update_heatmap(spark, late, str(output)), with_late)
     assert subfolders(spark, output / "heatmap") == {"obs_date=2025-03-10"}
 
 
@@ -113,7 +114,8 @@ def test_a_sparse_pass_writes_its_cells_rejects_and_timings(spark, odd_dir, tmp_
     assert_rows(report.where("board_id = 1"), [(1, 8, 5, 5, 2, 0, 0, True)])
     assert stored(spark, tmp_path / "cells").where("board_id = 1").count() == 5
     rejected = stored(spark, tmp_path / "rejected_rows").where("board_id = 1").select("i", "j", "reason").distinct()
-    assert_rows(rejected, [(-1, 1, "outside"), (8, 8, "outside"), (None, 1, "null_coordinate"), (1, None, "null_coordinate")])
+    outside = [(-1, 1, "outside"), (8, 8, "outside")]
+    assert_rows(rejected, [*outside, (None, 1, "null_coordinate"), (1, None, "null_coordinate")])
     *phases, total = stored(spark, tmp_path / "timings").first()
     assert min(phases) > 0 and sum(phases) == pytest.approx(total)
 

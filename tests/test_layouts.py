@@ -49,7 +49,8 @@ def test_rectangles_of_every_size(spark):
 
     weights = {(coordinate(), coordinate()): chance.randrange(-9, 99) for _ in range(3000)}
     boxes = [(*sorted((coordinate(), coordinate())), *sorted((coordinate(), coordinate()))) for _ in range(60)]
-    boxes += [(INT_MIN, INT_MAX, INT_MIN, INT_MAX), (0, 0, INT_MIN, INT_MAX), (0, 255, 0, 255), (0, 256, 0, 4095), (1, 1, 1, 1)]
+    boxes += [(INT_MIN, INT_MAX, INT_MIN, INT_MAX), (0, 0, INT_MIN, INT_MAX)]
+    boxes += [(0, 255, 0, 255), (0, 256, 0, 4095), (1, 1, 1, 1)]
     expected = []
     for key, (top, bottom, left, right) in enumerate(boxes):
         held = [w for (i, j), w in weights.items() if top <= i <= bottom and left <= j <= right]

@@ -13,9 +13,10 @@ from tests.figures import noise, solid
 from tests.helpers import assert_rows, at, deliver, frame, rows_of, stored
 
 LATER = datetime(2025, 3, 25)
+MODEL_QUERIES = ("run_time_model", "request_failure_model", "board_kind_model", "board_texture_clusters")
 
 
-@pytest.mark.parametrize("name", ["run_time_model", "request_failure_model", "board_kind_model", "board_texture_clusters"])
+@pytest.mark.parametrize("name", MODEL_QUERIES)
 def test_accuracy(spark, name):
     check_query(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), name)
 
@@ -51,9 +52,9 @@ def test_training_on_a_single_example(spark, tmp_path):
     deliver(tmp_path, "board_cells", [(k, 0, 0, 1) for k, _ in times])
     deliver(tmp_path, "requests", [(k, "gw", None, time, None, '{"engine":"mpi"}') for k, time in times])
     deliver(tmp_path, "replies", [(0, 0, at(1), "{}")])
-    deliver(tmp_path, "runs", [(k, f"engine {k}", None, None, 8 + k * 2**30, 1, 1 + k * 2**30, time) for k, time in times])
+    deliver(tmp_path, "runs", [(k, f"e{k}", None, None, 8 + k * 2**30, 1, 1 + k * 2**30, time) for k, time in times])
     deliver(tmp_path, "run_marks", [(0, 0, "init", at(0)), (0, 1, "comp", at(1))])
-    for name in ("run_time_model", "request_failure_model", "board_kind_model", "board_texture_clusters"):
+    for name in MODEL_QUERIES:
         check_query(spark, tmp_path, name)
 
 

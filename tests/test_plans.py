@@ -25,7 +25,9 @@ def test_a_neighbour_pass_over_cells_is_one_shuffle(spark):
     assert len(shuffles(final_plan(neighbor_sum(cells, (0, 99, 0, 99))))) == 1
 
 
-@pytest.mark.parametrize("name", ["isolated_event_cells", "with_neighbors", "clean_mask", "classify_cells", "cell_diff"])
+@pytest.mark.parametrize(
+    "name", ["isolated_event_cells", "with_neighbors", "clean_mask", "classify_cells", "cell_diff"]
+)
 def test_single_passes_stay_in_the_jvm_with_one_more_shuffle_to_merge_raw_rows(spark, data_dir, name):
     plan = plan_of(spark, data_dir, name)
     assert len(shuffles(plan)) == 2
@@ -44,7 +46,8 @@ def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, data_dir
 def test_filters_and_columns_reach_the_scan(spark, data_dir, settings):
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         assert "GreaterThanOrEqual(i,10), LessThanOrEqual(i,29)" in plan_of(spark, data_dir, "clip")
-        assert "struct<ts:timestamp_ntz,event_type:string,value:double>" in plan_of(spark, data_dir, "isolated_event_cells")
+        three_of_six = "struct<ts:timestamp_ntz,event_type:string,value:double>"
+        assert three_of_six in plan_of(spark, data_dir, "isolated_event_cells")
         assert "w:bigint" not in plan_of(spark, data_dir, "compare_cells")
 
 
@@ -64,7 +67,7 @@ def test_one_large_grid_falls_into_many_bounded_tiles(spark):
 
 
 def test_a_hot_key_is_split_when_its_summary_is_too_large_to_broadcast(spark, settings):
-    rows = spark.range(0, 300_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id % 5000) AS key", "hash(id) AS v")
+    rows = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, NULL, id % 5000) AS key", "hash(id) AS v")
     small_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

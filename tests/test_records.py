@@ -43,7 +43,8 @@ def test_json_that_parsers_disagree_on_is_read_as_spark_reads_it(spark):
 
 
 def test_routes_of_ones_own(spark):
-    routes = {"sale": {"price": ("double", 0), "gift": ("boolean", False)}, "note": {"text": ("string", "-")}, "ping": {}}
+    sale = {"price": ("double", 0), "gift": ("boolean", False)}
+    routes = {"sale": sale, "note": {"text": ("string", "-")}, "ping": {}}
     cases = [
         ('{"kind.of":"sale","price":3}', "sale", "ok", None, 3.0, False, None),
         ('{"kind.of":"sale","gift":true,"text":7}', "sale", "ok", None, 0.0, True, None),

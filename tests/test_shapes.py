@@ -36,9 +36,11 @@ def all_levels(monkeypatch, settings):
 
 @pytest.fixture
 def small_tiles(monkeypatch):
-    """Tiles of 32 by 32 positions with a halo for 8 passes, so that small figures take many exchanges."""
-    monkeypatch.setattr(morphology, "PASS_TILES", Tiling(bits=2, axes=BLOCK))
-    monkeypatch.setattr(morphology, "HALO_BLOCKS", 1)
+    """Tiles of 16 or 32 positions with a halo for 8 or 16 passes, so that small figures take many exchanges."""
+    small, larger = (morphology.Exchange(Tiling(size, BLOCK), halo=size) for size in (1, 2))
+    monkeypatch.setattr(morphology, "RULE_EXCHANGE", small)
+    monkeypatch.setattr(morphology, "FIRST_EXCHANGE", small)
+    monkeypatch.setattr(morphology, "LATER_EXCHANGES", (small, larger))
     monkeypatch.setattr(morphology, "MAX_VERSIONS", 3)
 
 
