@@ -13,6 +13,7 @@ from gridloom.operators.cells import weighted
 from gridloom.operators.extent import BOUNDS, Extent, has_area, with_bounds
 from gridloom.operators.joins import spread, union_all
 
+SEGMENT = "_segment"
 SEGMENT_BITS = 10
 BAND_BITS = 6
 
@@ -31,7 +32,7 @@ def cells_from_rows(
 
 
 def row_segments(boxes: DataFrame, keys: Sequence[str], segment_bits: int) -> DataFrame:
-    """Cut rectangles into rows, and rows at multiples of ``2 ** segment_bits``: adds ``i, segment, j_first, j_last``.
+    """Cut rectangles into rows, and rows at multiples of ``2 ** segment_bits``: adds ``i, _segment, j_first, j_last``.
 
     Bands of rows are spread over the cluster before they unfold, so one huge rectangle doesn't fall to one task.
     """
@@ -42,14 +43,14 @@ def row_segments(boxes: DataFrame, keys: Sequence[str], segment_bits: int) -> Da
         first, last = F.greatest(f"{axis}_min", start), F.least(f"{axis}_max", start + ((1 << bits) - 1))
         return rows.withColumn(name, pieces).withColumns({f"{axis}_first": first, f"{axis}_last": last})
 
-    bands = spread(cut(boxes.where(has_area()), "band", "i", BAND_BITS), *keys, "band")
-    rows = bands.withColumn("i", each_between(F.col("i_first"), F.col("i_last"))).drop("band", "i_first", "i_last")
-    return cut(rows, "segment", "j", segment_bits)
+    bands = spread(cut(boxes.where(has_area()), "_band", "i", BAND_BITS), *keys, "_band")
+    rows = bands.withColumn("i", each_between(F.col("i_first"), F.col("i_last"))).drop("_band", "i_first", "i_last")
+    return cut(rows, SEGMENT, "j", segment_bits)
 
 
 def in_segment_order(piece: str) -> Column:
     """An aggregate that lists the pieces of a row from left to right."""
-    return F.sort_array(F.collect_list(F.struct("segment", piece)))[piece]
+    return F.sort_array(F.collect_list(F.struct(SEGMENT, piece)))[piece]
 
 
 def densify(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFrame:
@@ -58,9 +59,9 @@ def densify(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFra
     A fixed rectangle applies to every grid with a cell; a table of extents names the grids itself.
     """
     # No segment is empty. The outer form only keeps Catalyst from building each array a second time to check that.
-    unfolded = F.posexplode_outer(_filled_with_zeros()).alias("step", "w")
+    unfolded = F.posexplode_outer(_filled_with_zeros()).alias("_step", "w")
     entries = _sparse_segments(cells, extent, by).select(*by, "i", "j_first", unfolded)
-    return entries.select(*by, "i", (F.col("j_first") + F.col("step")).alias("j"), "w")
+    return entries.select(*by, "i", (F.col("j_first") + F.col("_step")).alias("j"), "w")
 
 
 def cells_to_rows(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFrame:
@@ -70,25 +71,25 @@ def cells_to_rows(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> D
         F.max("j_last").alias("j_last"),
         F.flatten(in_segment_order("found")).alias("found"),
     ]
-    rows = _sparse_segments(cells, extent, by).groupBy(*by, "i").agg(*whole_row)
+    rows = spread(_sparse_segments(cells, extent, by), *by, "i").groupBy(*by, "i").agg(*whole_row)
     return rows.select(*by, "i", _filled_with_zeros().alias("vals"))
 
 
 def _sparse_segments(cells: DataFrame, extent: Extent, by: Sequence[str]) -> DataFrame:
-    """``(by..., i, segment, j_first, j_last, found)`` for every segment of the extent, with its cells in order."""
+    """``(by..., i, _segment, j_first, j_last, found)`` for every segment of the extent, with its cells in order."""
     if extent is None:
         raise ValueError("a dense layout needs a finite extent")
     if isinstance(extent, DataFrame):
         boxes = extent.select(*by, *BOUNDS)
     else:
         boxes = with_bounds(cells.groupBy(*by).count().drop("count"), extent)
-    frames = row_segments(boxes, by, SEGMENT_BITS).select(*by, "i", "segment", "j_first", "j_last")
+    frames = row_segments(boxes, by, SEGMENT_BITS).select(*by, "i", SEGMENT, "j_first", "j_last")
     entries = weighted(cells, by).select(
-        *by, "i", F.shiftright("j", SEGMENT_BITS).alias("segment"), F.struct("j", "w").alias("entry")
+        *by, "i", F.shiftright("j", SEGMENT_BITS).alias(SEGMENT), F.struct("j", "w").alias("entry")
     )
     return (
-        spread(union_all([frames, entries]), *by, "i", "segment")
-        .groupBy(*by, "i", "segment")
+        spread(union_all([frames, entries]), *by, "i", SEGMENT)
+        .groupBy(*by, "i", SEGMENT)
         .agg(F.max("j_first").alias("j_first"), F.max("j_last").alias("j_last"), F.collect_list("entry").alias("found"))
         .where("j_first IS NOT NULL")
         .withColumn("found", F.expr("sort_array(filter(found, e -> e.j >= j_first AND e.j <= j_last))"))

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridloom.session import fixed_partitions
+
 MAX_BROADCAST_ROWS = 100_000
 
 
@@ -47,4 +49,4 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     The explicit count stops adaptive execution from merging the partitions because they are still small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *keys)

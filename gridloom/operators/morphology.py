@@ -5,8 +5,9 @@ them in the task, and tiles exchange their borders only in between.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import chain, repeat
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -117,7 +118,7 @@ def cell_depth(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     tiled = FIRST_EXCHANGE.share(blocks.pack(mask, by))
     outputs = ", ".join(f"{digit.sql} long" for digit in digits)
     layers = materialize(FIRST_EXCHANGE.run(tiled, partial(passes.count_layers, limit), (), outputs, by), "depths")
-    occupied = Word(" | ".join(digit.sql for digit in digits))
+    occupied = reduce(or_, digits)
     cells = blocks.each_position(layers, occupied).select(*by, "i", "j", blocks.bit_at(*digits).alias("depth"))
 
     settled, at_limit = [], layers.where(digits[-1].column != 0)

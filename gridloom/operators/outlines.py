@@ -29,9 +29,9 @@ def trace_outlines(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     rings = (
         turns.groupBy(*by, *RING)
         .agg(F.expr("sort_array(collect_list(struct(n_steps, i, j)), false) AS turns"))
-        .withColumn("path", F.expr("CAST(arrays_zip(turns.i, turns.j) AS ARRAY<STRUCT<i: LONG, j: LONG>>)"))
-        .withColumn("start", F.expr("int(array_position(path, array_min(path)))"))
-        .withColumn("corners", F.expr("concat(slice(path, start, size(path)), slice(path, 1, start - 1))"))
+        .withColumn("_path", F.expr("CAST(arrays_zip(turns.i, turns.j) AS ARRAY<STRUCT<i: LONG, j: LONG>>)"))
+        .withColumn("_start", F.expr("int(array_position(_path, array_min(_path)))"))
+        .withColumn("corners", F.expr("concat(slice(_path, _start, size(_path)), slice(_path, 1, _start - 1))"))
     )
     # The ranks give the length from the earliest turn to the latest, and one straight side closes the ring.
     earliest, latest = F.element_at("turns", 1), F.element_at("turns", -1)

@@ -37,26 +37,26 @@ def each_block(cells: DataFrame, extent: Extent = None, by: Sequence[str] = ())
     def frame_start(axis: str) -> str:
         return f"(p{axis} * {PATCH_SIDE} - {origin + 1})"
 
-    slots = ", ".join(f"max(w) FILTER (WHERE slot = {slot})" for slot in range(FRAME_SIDE**2))
+    slots = ", ".join(f"max(w) FILTER (WHERE _slot = {slot})" for slot in range(FRAME_SIDE**2))
     frames = (
         tiled.selectExpr("*", *(f"explode(sequence({patch(axis, -1)}, {patch(axis, 1)})) AS p{axis}" for axis in "ij"))
         .where(f"shiftright(pi, {patches_bits}) = ti AND shiftright(pj, {patches_bits}) = tj")
-        .withColumn("slot", F.expr(f"int((i - {frame_start('i')}) * {FRAME_SIDE} + j - {frame_start('j')})"))
+        .withColumn("_slot", F.expr(f"int((i - {frame_start('i')}) * {FRAME_SIDE} + j - {frame_start('j')})"))
         .groupBy(*by, *TILE, "pi", "pj")
         .agg(
             F.expr(f"array({slots}) AS frame_weights"),
-            F.expr("bit_or(shiftleft(1L, slot)) AS frame_bits"),
+            F.expr("bit_or(shiftleft(1L, _slot)) AS frame_bits"),
             *(F.max(name).alias(name) for name in BOUNDS),
         )
     )
     corners = ", ".join(str(row * FRAME_SIDE + column) for row, column in product(range(PATCH_SIDE), repeat=2))
     positions = (
-        frames.withColumn("corner", F.expr(f"explode(array({corners}))"))
+        frames.withColumn("_corner", F.expr(f"explode(array({corners}))"))
         .where(cells_at(BLOCK_OFFSETS) > 0)
         .selectExpr(
             "*",
-            f"{frame_start('i')} + 1 + corner div {FRAME_SIDE} AS i",
-            f"{frame_start('j')} + 1 + corner % {FRAME_SIDE} AS j",
+            f"{frame_start('i')} + 1 + _corner div {FRAME_SIDE} AS i",
+            f"{frame_start('j')} + 1 + _corner % {FRAME_SIDE} AS j",
         )
     )
     return positions if extent is None else positions.where(is_inside())
@@ -64,19 +64,18 @@ def each_block(cells: DataFrame, extent: Extent = None, by: Sequence[str] = ())
 
 def weight_at(di: int, dj: int) -> Column:
     """After :func:`each_block`: the weight at an offset from the position, null where there is no cell."""
-    return F.expr(f"frame_weights[corner + {_slot(di, dj)}]")
+    return F.expr(_weight(di, dj))
 
 
 def weight_sum(factors: Mapping[tuple[int, int], int]) -> Column:
     """After :func:`each_block`: the sum of the weights at some offsets, each times its factor; 0 without any."""
-    terms = (f"{factor} * coalesce(frame_weights[corner + {_slot(*offset)}], 0L)" for offset, factor in factors.items())
-    return F.expr(" + ".join(terms))
+    return F.expr(" + ".join(f"{factor} * coalesce({_weight(*offset)}, 0L)" for offset, factor in factors.items()))
 
 
 def cells_at(offsets: Iterable[tuple[int, int]]) -> Column:
     """After :func:`each_block`: how many of the offsets from the position hold a cell."""
     chosen = sum(1 << _slot(di, dj) for di, dj in offsets)
-    return F.expr(f"bigint(bit_count(shiftright(frame_bits, corner) & {chosen}))")
+    return F.expr(f"bigint(bit_count(shiftright(frame_bits, _corner) & {chosen}))")
 
 
 def is_cell() -> Column:
@@ -84,6 +83,10 @@ def is_cell() -> Column:
     return cells_at([(0, 0)]) == 1
 
 
+def _weight(di: int, dj: int) -> str:
+    return f"frame_weights[_corner + {_slot(di, dj)}]"
+
+
 def _slot(di: int, dj: int) -> int:
     """The slot of an offset, counted from the block's upper left corner."""
     return (di + 1) * FRAME_SIDE + dj + 1

@@ -155,6 +155,6 @@ def _compare(pairs: DataFrame, placed: DataFrame, radius: float, by: Sequence[st
 def _hand_down(bulk: DataFrame, placed: DataFrame, by: Sequence[str]) -> DataFrame:
     """``(place_id, n_found)`` for the points that were counted in bulk for a square around the place."""
     totals = bulk.groupBy(*by, "square").agg(F.sum("n_bulk").alias("n_found"))
-    levels = placed.withColumn("level", each_between(F.lit(1), F.size(F.split("square", "/"))))
-    enclosing = levels.withColumn("square", F.expr("substring_index(square, '/', level)"))
+    levels = placed.withColumn("_level", each_between(F.lit(1), F.size(F.split("square", "/"))))
+    enclosing = levels.withColumn("square", F.expr("substring_index(square, '/', _level)"))
     return join_on(enclosing, totals, by, ["square"], "left").select("place_id", "n_found")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import each_between, floor_div, floor_log2
 from gridloom.operators.cells import cell_totals, merged_totals, weighted
-from gridloom.operators.dense import in_segment_order, row_segments
+from gridloom.operators.dense import SEGMENT, in_segment_order, row_segments
 from gridloom.operators.extent import BOUNDS, has_area, is_inside
 from gridloom.operators.joins import join_on, never_broadcast, union_all
 from gridloom.operators.stretches import WORD_BITS, WORD_WIDTH, row_words
@@ -29,17 +29,17 @@ def rectangle_totals(rectangles: DataFrame, cells: DataFrame, key: str, by: Sequ
     cells = weighted(cells, by)
     span = F.greatest(F.expr("i_max - i_min"), F.expr("j_max - j_min"), F.lit(1 << LEVEL_BITS))
     entry_level = floor_div(floor_log2(span), LEVEL_BITS)
-    valid = rectangles.where(has_area()).select(key, *by, *BOUNDS, entry_level.alias("level"))
-    top_level = valid.agg(F.max("level")).first()[0] or 1
+    valid = rectangles.where(has_area()).select(key, *by, *BOUNDS, entry_level.alias("_level"))
+    top_level = valid.agg(F.max("_level")).first()[0] or 1
 
-    parts, pending = [], valid.where(F.col("level") == top_level)
+    parts, pending = [], valid.where(F.col("_level") == top_level)
     for level in range(top_level, 1, -1):
         bits = level * LEVEL_BITS
         tiles = _in_tiles(cells, bits).groupBy(*by, *TILE).agg(*cell_totals())
         pieces = join_on(_cut_at_tiles(pending, bits), tiles, by, TILE)
         covers_tile = F.least(F.expr("i_max - i_min"), F.expr("j_max - j_min")) == (1 << bits) - 1
         parts.append(pieces.where(covers_tile).select(key, "n_cells", "w_total", "w_max"))
-        pending = pieces.where(~covers_tile).select(*valid.columns).union(valid.where(F.col("level") == level - 1))
+        pending = pieces.where(~covers_tile).select(*valid.columns).union(valid.where(F.col("_level") == level - 1))
     held = join_on(_in_tiles(cells, LEVEL_BITS), _cut_at_tiles(pending, LEVEL_BITS), by, TILE).where(is_inside())
     parts.append(held.selectExpr(key, "1L AS n_cells", "w AS w_total", "w AS w_max"))
 
@@ -54,7 +54,7 @@ def rectangle_pictures(rectangles: DataFrame, mask: DataFrame, key: str, by: Seq
     shown = F.substr(digits, F.expr(f"int(j_first & {WORD_WIDTH - 1}) + 1"), F.expr("int(j_last - j_first) + 1"))
     segments = row_segments(rectangles.select(key, *by, *BOUNDS), [key], WORD_BITS)
     return (
-        join_on(segments, row_words(mask, by), by, ["i", "segment"], "left")
+        join_on(segments, row_words(mask, by), by, ["i", SEGMENT], "left")
         .withColumn("text", F.translate(shown, "10", OCCUPIED + EMPTY))
         .groupBy(key, "i", *by)
         .agg(F.array_join(in_segment_order("text"), "").alias("picture"))

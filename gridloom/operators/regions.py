@@ -73,10 +73,10 @@ def shape_census(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (
         label_regions(merge_cells(mask, by=by), by)
         .groupBy(*by, *REGION)
-        .agg(F.count("*").alias("n_cells"), shape.alias("shape"))
-        .groupBy(*by, "n_cells", "shape")
+        .agg(F.count("*").alias("n_cells"), shape.alias("_shape"))
+        .groupBy(*by, "n_cells", "_shape")
         .agg(F.count("*").alias("n_regions"), F.min(F.struct(*by, *REGION)).alias("first"))
-        .groupBy("n_cells", "shape")
+        .groupBy("n_cells", "_shape")
         .agg(F.sum("n_regions").alias("n_regions"), F.count("*").alias("n_grids"), F.min("first").alias("first"))
         .select("first.*", "n_cells", "n_regions", "n_grids")
         .withColumnsRenamed(dict(zip(REGION, ("i", "j"))))

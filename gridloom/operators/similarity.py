@@ -18,6 +18,8 @@ CONTENT = ("n_cells", "fingerprint")
 # The Jaccard similarity of two unrelated, half-filled grids of one size.
 CHANCE_SIMILARITY = 1 / 3
 MISS_CHANCE = 0.01
+# Bands cost little while they are few, and make a miss rarer still in small collections.
+MIN_BANDS = 48
 # A signature is computed in parts, each few enough hashes for one generated aggregate.
 SIGNATURE_PARTS, PART_HASHES = 16, 16
 SIGNATURE_HASHES = SIGNATURE_PARTS * PART_HASHES
@@ -71,9 +73,9 @@ def band_layout(n_grids: int, threshold: float) -> tuple[int, int]:
     n_hashes = max(2, math.ceil(math.log(max(n_grids, 1), 1 / CHANCE_SIMILARITY)))
     n = SIGNATURE_HASHES
     agreements = {k / n: math.comb(n, k) * threshold**k * (1 - threshold) ** (n - k) for k in range(n + 1)}
-    n_bands = 1
+    n_bands = MIN_BANDS
     while sum(chance * (1 - share**n_hashes) ** n_bands for share, chance in agreements.items()) > MISS_CHANCE:
-        n_bands += 1 + n_bands // 16
+        n_bands += n_bands // 16
     return n_bands, n_hashes
 
 
@@ -93,17 +95,17 @@ def _group_equal(cells: DataFrame, key: str) -> DataFrame:
 def _band_buckets(packed: DataFrame, key: str, n_bands: int, n_hashes: int) -> DataFrame:
     """``(key, n_cells, bucket)`` per grid and band."""
     minima = ", ".join(f"min(xxhash64(seed ^ {k}))" for k in range(PART_HASHES))
-    drawn = ", ".join(f"signature[int(pmod(xxhash64(band, {k}), {SIGNATURE_HASHES}))]" for k in range(n_hashes))
+    drawn = ", ".join(f"signature[int(pmod(xxhash64(_band, {k}), {SIGNATURE_HASHES}))]" for k in range(n_hashes))
     return (
         blocks.each_position(packed)
-        .withColumn("part", each_between(F.lit(1), F.lit(SIGNATURE_PARTS)))
-        .withColumn("seed", F.xxhash64("i", "j", "part"))
-        .groupBy(key, "n_cells", "part")
+        .withColumn("_part", each_between(F.lit(1), F.lit(SIGNATURE_PARTS)))
+        .withColumn("seed", F.xxhash64("i", "j", "_part"))
+        .groupBy(key, "n_cells", "_part")
         .agg(F.expr(f"array({minima}) AS minima"))
         .groupBy(key, "n_cells")
-        .agg(F.expr("flatten(sort_array(collect_list(struct(part, minima))).minima) AS signature"))
-        .withColumn("band", each_between(F.lit(1), F.lit(n_bands)))
-        .select(key, "n_cells", F.expr(f"xxhash64(band, {drawn}) AS bucket"))
+        .agg(F.expr("flatten(sort_array(collect_list(struct(_part, minima))).minima) AS signature"))
+        .withColumn("_band", each_between(F.lit(1), F.lit(n_bands)))
+        .select(key, "n_cells", F.expr(f"xxhash64(_band, {drawn}) AS bucket"))
     )
 
 

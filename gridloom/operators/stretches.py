@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.operators.cells import has_position
+from gridloom.operators.dense import SEGMENT
 from gridloom.operators.extent import ENDLESS
 from gridloom.operators.graphs import POSITION, connected_components
 from gridloom.operators.joins import join_on
@@ -18,10 +19,10 @@ ROW_SLICE_BITS = 16
 
 
 def row_words(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., i, segment, word)``: each 32 positions of a row as the bits of one number, lowest bit first."""
+    """``(by..., i, _segment, word)``: each 32 positions of a row as the bits of one number, lowest bit first."""
     return (
         mask.where(has_position())
-        .groupBy(*by, F.expr("bigint(i) AS i"), F.expr(f"shiftright(bigint(j), {WORD_BITS}) AS segment"))
+        .groupBy(*by, F.expr("bigint(i) AS i"), F.expr(f"shiftright(bigint(j), {WORD_BITS}) AS {SEGMENT}"))
         .agg(F.expr(f"bit_or(shiftleft(1L, int(j & {WORD_WIDTH - 1}))) AS word"))
     )
 
@@ -71,7 +72,7 @@ def enclosed_holes(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _word_stretches(mask: DataFrame, by: Sequence[str]) -> DataFrame:
     """The stretches of a mask, cut at the borders of its row words."""
-    first, trailing_ones = F.expr(f"segment * {WORD_WIDTH} + bit"), F.expr("bit_count(rest & ~(rest + 1))")
+    first, trailing_ones = F.expr(f"{SEGMENT} * {WORD_WIDTH} + bit"), F.expr("bit_count(rest & ~(rest + 1))")
     return (
         row_words(mask, by)
         .selectExpr("*", "word & ~shiftleft(word, 1) AS starts")

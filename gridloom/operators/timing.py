@@ -55,7 +55,7 @@ def daily_load(intervals: DataFrame, by: Sequence[str], start: str, end: str) ->
     ``peak`` is the most that last at one instant.
     """
     first_day, last_day = floor_div(F.col("start_us"), DAY_US), floor_div(F.col("end_us") - 1, DAY_US)
-    midnight = F.col("day") * DAY_US
+    midnight = F.col("_day") * DAY_US
     ends = F.array(
         F.struct(F.greatest(F.col("start_us") - midnight, F.lit(0)).alias("at"), F.lit(1).alias("change")),
         F.struct(F.least(F.col("end_us") - midnight, F.lit(DAY_US)).alias("at"), F.lit(-1).alias("change")),
@@ -63,16 +63,16 @@ def daily_load(intervals: DataFrame, by: Sequence[str], start: str, end: str) ->
     instants = (
         intervals.select(*by, epoch_micros(F.col(start)).alias("start_us"), epoch_micros(F.col(end)).alias("end_us"))
         .where("end_us > start_us")
-        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
-        .select(*by, "day", F.inline(ends))
-        .groupBy(*by, "day", "at")
+        .withColumn("_day", F.explode(F.sequence(first_day, last_day)))
+        .select(*by, "_day", F.inline(ends))
+        .groupBy(*by, "_day", "at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("n_started"))
     )
     folds = {"before": (F.sum, F.col("change"))}
-    levels = with_preceding(instants, [*by, "day"], ["at"], floor_div(F.col("at"), TIME_SLICE_US), folds)
+    levels = with_preceding(instants, [*by, "_day"], ["at"], floor_div(F.col("at"), TIME_SLICE_US), folds)
     return (
         levels.fillna({"before": 0})
-        .groupBy(*by, F.date_from_unix_date(F.col("day").cast("int")).alias("date"))
+        .groupBy(*by, F.date_from_unix_date(F.col("_day").cast("int")).alias("date"))
         .agg(
             F.sum("n_started").alias("n_intervals"),
             F.expr("bigint(sum(-change * CAST(at AS DECIMAL(18)))) AS total_us"),

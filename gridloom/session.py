@@ -1,10 +1,12 @@
 """A Spark session with settings that suit the library. Results never depend on them."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,3 +23,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where adaptive execution can't choose: the configured number, or a local core each."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

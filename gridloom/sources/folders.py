@@ -22,6 +22,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self._path, name))
 
+    def has_file(self, name: str) -> bool:
+        return self.has(name) and self._files.getFileStatus(self._to_path(self._path, name)).isFile()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._path, name))
         try:

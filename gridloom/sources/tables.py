@@ -1,7 +1,11 @@
 """The input tables and their declared schemas. Timestamps carry no zone and mean UTC."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gridloom.sources.folders import Folder
+
 SCHEMAS = {
     "boards": "board_id long, side long, kind string, created_at timestamp_ntz",
     "board_cells": "board_id long, i long, j long, w long",
@@ -37,7 +41,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read the Parquet files at ``path`` with the declared schema of ``table``."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    return _declared_only(spark.read.schema(SCHEMAS[table]).parquet(path), table)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -47,7 +51,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read the Parquet files at ``path``, and those that arrive there later, as a stream."""
-    # The file source takes a folder or a pattern. As a pattern, the path may also be a single file.
-    parent, slash, name = path.rstrip("/").rpartition("/")
+    folder, name = posixpath.split(path)
+    if name and Folder(spark, folder or ".").has_file(name):
+        # The file source takes only a folder or a pattern, so a single file is named by a pattern.
+        path = posixpath.join(folder, f"{name[:-1]}[{name[-1]}]")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return _declared_only(reader.parquet(path), table)
+
+
+def _declared_only(rows: DataFrame, table: str) -> DataFrame:
+    """Leave out the columns that Spark adds for partition folders, in which copies of one row could differ."""
+    return rows.select(*(column.split()[0] for column in SCHEMAS[table].split(",")))

@@ -7,11 +7,14 @@ Rows count however late they come, so there are no watermarks and state grows wi
 the heap, unless the session has chosen a state store itself.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gridloom.session import SHUFFLE_PARTITIONS, fixed_partitions
 from gridloom.sources.stored import StoredTable
 
 STATE_SETTINGS = {
@@ -23,6 +26,8 @@ STATE_SETTINGS = {
 # A table that a stream upserts is compacted when it has more folders than this.
 MAX_FOLDERS = 64
 
+_STARTING = Lock()
+
 
 def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs a batch every ``interval``, such as ``"1 minute"``, or without one stops once caught up."""
@@ -40,16 +45,8 @@ def start_batches(
         for table in tables:
             StoredTable(batch.sparkSession, f"{output}/{table}").compact(MAX_FOLDERS)
 
-    # The query copies the session's settings when it starts, so the session can have its own back right away.
-    conf = stream.sparkSession.conf
-    added = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
-    for name in added:
-        conf.set(name, STATE_SETTINGS[name])
-    try:
+    with _state_settings(stream.sparkSession):
         return resumable(stream, f"{output}/checkpoint", interval).outputMode("update").foreachBatch(run_batch).start()
-    finally:
-        for name in added:
-            conf.unset(name)
 
 
 def start_upserts(
@@ -61,3 +58,18 @@ def start_upserts(
         StoredTable(batch.sparkSession, f"{output}/{table}").upsert(batch, keys)
 
     return start_batches(changes, upsert, output, [table], interval)
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just long enough for a starting query to copy them."""
+    with _STARTING:
+        wanted = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: fixed_partitions(spark)}
+        added = [name for name in wanted if spark.conf.get(name, None) is None]
+        for name in added:
+            spark.conf.set(name, wanted[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)

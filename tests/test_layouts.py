@@ -1,14 +1,18 @@
 """Dense layouts, stretches and rectangles."""
 
 import random
+from datetime import date
+from functools import partial
 
 import pytest
 
 from gridloom.operators.dense import cells_from_rows, cells_to_rows, densify
+from gridloom.operators.morphology import skeleton
+from gridloom.operators.neighbors import neighbor_sum
 from gridloom.operators.rectangles import rectangle_totals
 from gridloom.operators.stretches import run_lengths
 from tests.figures import INT_MAX, INT_MIN, MOVER, moved, noise
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, rows_of
 
 CELLS = "grid string, i long, j long, w long"
 
@@ -59,3 +63,12 @@ def test_rectangles_of_every_size(spark):
     rectangles = frame(spark, "key long, i_min long, i_max long, j_min long, j_max long", [*rows, (-1, 1, 0, 0, 0)])
     cells = frame(spark, "i long, j long, w long", [(*cell, w) for cell, w in weights.items()])
     assert_rows(rectangle_totals(rectangles, cells, "key"), [*expected, (-1, None, None, None)])
+
+
+@pytest.mark.parametrize("operator", [partial(densify, extent=(0, 2, 0, 2)), neighbor_sum, run_lengths, skeleton])
+def test_grids_may_be_named_by_several_columns_of_any_type(spark, operator):
+    key = {"band": 3, "segment": None, "slot": 0.5, "level": "top", "day": date(2025, 3, 9)}
+    schema = "band int, segment string, slot double, level string, day date, i long, j long"
+    named = frame(spark, schema, [(*key.values(), *cell) for cell in MOVER])
+    alone = rows_of(operator(frame(spark, "i long, j long", MOVER)))
+    assert_rows(operator(named, by=list(key)), [(*key.values(), *row) for row in alone])

@@ -10,6 +10,7 @@ from gridloom.sources.folders import Folder
 from gridloom.sources.loads import split_by_time
 from gridloom.sources.scratch import checkpoint_root, materialize
 from gridloom.sources.stored import StoredTable, publish
+from gridloom.sources.tables import read_files, stream_files
 from tests.helpers import assert_rows, at, frame, rows_of
 
 CHANGES = "key string, seq long, value long, _deleted boolean"
@@ -92,3 +93,10 @@ def test_loads_hold_every_row_once(spark):
     feed = frame(spark, "id long, ts timestamp_ntz", [(k, at(3600 * k)) for k in range(7)])
     loads = [[row[0] for row in rows_of(load)] for (load,) in split_by_time([(feed, "ts")], 3)]
     assert loads == [[0, 1], [2, 3], [4, 5, 6]]
+
+
+def test_partition_folders_add_no_columns(spark, tmp_path):
+    for day in (1, 2):
+        frame(spark, "run_marks", [(1, 0, "start", at(0))]).write.parquet(f"{tmp_path}/day={day}")
+    assert read_files(spark, str(tmp_path), "run_marks").distinct().count() == 1
+    assert stream_files(spark, str(tmp_path), "run_marks").columns == ["run_id", "seq", "mark", "ts"]
