@@ -76,7 +76,12 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         description = inspect.getdoc(job)
         name, summary = job.__name__.replace("_", "-"), description.splitlines()[0]
-        _add_options(commands.add_parser(name, help=summary, description=description), job)
+        command = commands.add_parser(
+            name, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        _add_options(command, job)
+    listed = (f"  {name}\n      {inspect.getdoc(function)}" for name, function in all_queries().items())
+    commands.choices["query"].epilog = "\n".join(["queries:", *listed])
     return parser
 
 
@@ -107,7 +112,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for option in _options(job):
         reading = dict(OPTION_TYPES.get(option.annotation, {}))
         if job is query and option.name == "name":
-            reading.update(choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+            reading.update(choices=sorted(all_queries()), metavar="NAME", help="one of the queries below")
         if option.default is option.empty:
             reading.update(required=True)
         else:

@@ -3,12 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# For each column type, the names of the variant types that it accepts.
+# The JSON name of each variant type, and the variant types that each column type accepts.
+JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
 VARIANT_TYPES = {
-    "long": "^BIGINT",
-    "double": "^(BIGINT|DECIMAL|DOUBLE)",
-    "string": "^STRING",
-    "boolean": "^BOOLEAN",
+    "long": ["BIGINT"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "string": ["STRING"],
+    "boolean": ["BOOLEAN"],
 }
 
 
@@ -33,7 +43,7 @@ def member(parsed: Column, key: str) -> Column:
 
 def has_type(value: Column, data_type: str) -> Column:
     """Whether a variant is a JSON value of the given column type; null if it is absent."""
-    return F.schema_of_variant(value).rlike(VARIANT_TYPES[data_type])
+    return _variant_type(value).isin(VARIANT_TYPES[data_type])
 
 
 def typed_member(parsed: Column, key: str, data_type: str) -> Column:
@@ -44,5 +54,9 @@ def typed_member(parsed: Column, key: str, data_type: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON name of a variant's type: string, number, boolean, null, array or object."""
-    name = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
-    return F.when(name == "void", "null").when(name.isin("bigint", "decimal", "double"), "number").otherwise(name)
+    return F.map_from_arrays(F.lit(list(JSON_TYPES)), F.lit(list(JSON_TYPES.values())))[_variant_type(value)]
+
+
+def _variant_type(value: Column) -> Column:
+    """A variant's type without its precision, elements or fields."""
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)

@@ -38,12 +38,13 @@ def merge_points(readings: DataFrame, output: str, width: float) -> None:
     obs_date = F.coalesce("observed_at", "received_at").cast("date").alias("obs_date")
     placed = distinct_points(readings, obs_date, *cell_of(width), "w")
     touched = readings.where(has_location()).select("grid", obs_date, *cell_of(width))
-    *_, dates = run_together(
+    *_, days = run_together(
         spark,
         lambda: rejected.upsert(readings.where(~has_location()).distinct(), keys=["point_id"]),
         lambda: points.upsert(placed.sortWithinPartitions("obs_date"), keys=["point_id"]),
-        lambda: touched.agg(F.collect_set("obs_date")).first()[0],
+        lambda: touched.agg(F.collect_set(F.unix_date("obs_date"))).first()[0],
     )
+    dates = [F.expr(f"date_from_unix_date({day})") for day in days]
     held = points.read(matching=touched.distinct(), where=F.col("obs_date").isin(dates))
     totals = held.groupBy(*DAILY_CELL).agg(*point_totals())
     heatmap.upsert(totals.hint("rebalance", "obs_date"), keys=DAILY_CELL, partition_by=["obs_date"])

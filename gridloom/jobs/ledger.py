@@ -60,7 +60,7 @@ def merge_round_trips(requests: DataFrame, replies: DataFrame, output: str) -> N
 
 
 def round_trips(messages: DataFrame) -> DataFrame:
-    """``(record_id, engine, n_replies, reply_id, duration_us, outcome)``, judged by each request's first reply."""
+    """``(record_id, engine, n_replies, reply_id, duration_us, outcome)``, decided by each request's first reply."""
     reply = F.when(F.col("reply_id").isNotNull(), F.struct("sent_at", "reply_id", "outcome"))
     outcome = (
         F.when(F.col("engine").isNull(), "rejected")

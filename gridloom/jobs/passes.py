@@ -12,13 +12,15 @@ from gridloom.jobs.steps import run_together
 from gridloom.kernels.bitboard import BLOCK_SIDE
 from gridloom.operators import blocks
 from gridloom.operators.boards import BOARD, board_extents, dense_row_fault, extents_in_use, position_fault
+from gridloom.operators.cells import has_position
 from gridloom.operators.dense import array_entries, cells_to_rows
-from gridloom.operators.extent import BOUNDS, clip, with_bounds
-from gridloom.operators.joins import join_on
-from gridloom.operators.masks import clean_mask
+from gridloom.operators.extent import BOUNDS, with_bounds
+from gridloom.operators.joins import join_on, union_all
+from gridloom.operators.masks import clean_mask, pass_blocks
 from gridloom.operators.morphology import Rule, apply_rules
 from gridloom.operators.neighbors import checked_counts
 from gridloom.sources.folders import Folder
+from gridloom.sources.scratch import materialize
 from gridloom.sources.stored import StoredTable, publish
 from gridloom.sources.tables import read_files
 
@@ -33,16 +35,16 @@ def run_sparse_pass(
     started = time.monotonic()
     rows, listed = read_files(spark, cells, "board_cells"), read_files(spark, boards, "boards")
     extents = board_extents(listed)
-    passed = clean_mask(rows, keep, fill, extents, BOARD)
     checked = with_bounds(rows, extents, BOARD).withColumn("reason", position_fault()).drop(*BOUNDS)
-    publish(checked.where("reason IS NOT NULL"), f"{output}/rejected_rows")
+    rejected = publish(checked.where("reason IS NOT NULL"), f"{output}/rejected_rows")
     loaded = time.monotonic()
 
-    after = publish(passed, f"{output}/cells")
+    passed = materialize(pass_blocks(rows, keep, fill, extents, BOARD), "passed-blocks")
+    publish(blocks.unpack(passed, BOARD), f"{output}/cells")
     computed = time.monotonic()
 
     declared = read_files(spark, expected, "expected_cells")
-    report = publish(pass_report(rows, after, declared, listed), f"{output}/report")
+    report = publish(_pass_report(passed, rejected, declared, listed), f"{output}/report")
     finished = time.monotonic()
 
     seconds = {
@@ -56,9 +58,9 @@ def run_sparse_pass(
     return report
 
 
-def pass_report(rows: DataFrame, after: DataFrame, expected: DataFrame, boards: DataFrame) -> DataFrame:
-    """For each board with raw or expected rows: its cells before and after a pass, and those not as expected."""
-    layers = {"before": clip(rows, board_extents(boards), BOARD), "after": after, "expected": expected}
+def _pass_report(passed: DataFrame, rejected: DataFrame, declared: DataFrame, boards: DataFrame) -> DataFrame:
+    """For each board with any raw or declared row: its cells before and after the pass, and those not as declared."""
+    layers = ("before", "bits", "expected")
     was, now, wanted = map(Word, layers)
     counts = {
         "n_before": was,
@@ -67,16 +69,17 @@ def pass_report(rows: DataFrame, after: DataFrame, expected: DataFrame, boards:
         "n_missing": wanted & ~now,
         "n_unexpected": now & ~wanted,
     }
-    totals = blocks.pack_layers(layers, BOARD).groupBy("board_id")
-    totals = totals.agg(*(blocks.count_bits(bits).alias(name) for name, bits in counts.items()))
+    expected = blocks.pack(declared, BOARD).withColumnRenamed("bits", "expected")
+    without_cells = rejected.select("board_id").union(declared.where(~has_position()).select("board_id"))
     return (
-        rows.select("board_id")
-        .union(expected.select("board_id"))
-        .distinct()
-        .join(boards.select("board_id", "side"), "board_id", "left")
-        .join(totals, "board_id", "left")
-        .fillna(dict.fromkeys(counts, 0))
-        .withColumn("correct", F.expr("n_missing = 0 AND n_unexpected = 0"))
+        union_all([passed, expected, without_cells])
+        .fillna(dict.fromkeys(layers, 0))
+        .groupBy("board_id", *blocks.BLOCK)
+        .agg(*(F.bit_or(layer).alias(layer) for layer in layers))
+        .groupBy("board_id")
+        .agg(*(blocks.count_bits(bits).alias(name) for name, bits in counts.items()))
+        .join(boards, "board_id", "left")
+        .select("board_id", "side", *counts, F.expr("n_missing = 0 AND n_unexpected = 0 AS correct"))
     )
 
 

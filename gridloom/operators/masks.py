@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.kernels import bitboard
 from gridloom.operators import blocks
-from gridloom.operators.blocks import BITS, DIGITS
+from gridloom.operators.blocks import BITS, BLOCK, DIGITS
 from gridloom.operators.extent import BOUNDS, Extent
 from gridloom.operators.joins import union_all
 from gridloom.operators.neighbors import checked_counts
@@ -27,8 +27,15 @@ def clean_mask(
 
     All counts are taken on the input. ``keep=4..8, fill=5..8`` is the 3 by 3 majority filter.
     """
-    result = bitboard.apply_rule(BITS, DIGITS, checked_counts(keep, 0), checked_counts(fill, 1))
-    return blocks.each_position(_counted(mask, extent, by), result & blocks.inside_bits()).select(*by, "i", "j")
+    return blocks.unpack(pass_blocks(mask, keep, fill, extent, by), by)
+
+
+def pass_blocks(
+    mask: DataFrame, keep: Iterable[int], fill: Iterable[int], extent: Extent = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The result of :func:`clean_mask` as packed blocks, with the bits of the clipped input beside it as ``before``."""
+    after = bitboard.apply_rule(BITS, DIGITS, checked_counts(keep, 0), checked_counts(fill, 1)) & blocks.inside_bits()
+    return _counted(mask, extent, by).select(*by, *BLOCK, BITS.column.alias("before"), after.column.alias("bits"))
 
 
 def classify_cells(

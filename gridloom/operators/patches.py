@@ -27,8 +27,9 @@ def each_block(cells: DataFrame, extent: Extent = None, by: Sequence[str] = ())
     Read the block with :func:`weight_at` and :func:`cells_at`. The cells are shuffled once, by tile; the aggregate
     follows in the same stage, because the tile is part of its key.
     """
-    inside = with_bounds(weighted(cells, by), extent, by).where(is_inside())
-    tiled = CELL_TILES.with_halo(inside, 1).repartition(*by, *TILE)
+    in_extent = F.lit(True) if extent is None else is_inside()
+    bounded = with_bounds(weighted(cells, by), extent, by).where(in_extent)
+    tiled = CELL_TILES.with_halo(bounded, 1).repartition(*by, *TILE)
     origin, patches_bits = CELL_TILES.origin, CELL_TILES.bits - PATCH_BITS
 
     def patch(axis: str, step: int) -> str:
@@ -50,7 +51,7 @@ def each_block(cells: DataFrame, extent: Extent = None, by: Sequence[str] = ())
         )
     )
     corners = ", ".join(str(row * FRAME_SIDE + column) for row, column in product(range(PATCH_SIDE), repeat=2))
-    positions = (
+    return (
         frames.withColumn("_corner", F.expr(f"explode(array({corners}))"))
         .where(cells_at(BLOCK_OFFSETS) > 0)
         .selectExpr(
@@ -58,8 +59,8 @@ def each_block(cells: DataFrame, extent: Extent = None, by: Sequence[str] = ())
             f"{frame_start('i')} + 1 + _corner div {FRAME_SIDE} AS i",
             f"{frame_start('j')} + 1 + _corner % {FRAME_SIDE} AS j",
         )
+        .where(in_extent)
     )
-    return positions if extent is None else positions.where(is_inside())
 
 
 def weight_at(di: int, dj: int) -> Column:

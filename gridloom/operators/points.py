@@ -46,7 +46,7 @@ def isolated_points(readings: DataFrame, width: float) -> DataFrame:
     """``(point_id, grid, i, j, n_points)`` for the points in cells that no other occupied cell touches."""
     points = distinct_points(readings, *cell_of(width))
     alone = filter_by_neighbors(points.groupBy(*CELL).agg(F.count("*").alias("w")), {0}, by=GRID)
-    return join_on(points, alone.withColumnRenamed("w", "n_points"), GRID, POSITION)
+    return join_on(points, alone.withColumnRenamed("w", "n_points"), CELL)
 
 
 def thin_points(readings: DataFrame, width: float, per_cell: int, seed: int = 0) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact fixed-radius neighbours of points, without comparing all pairs where points crowd.
 
 Distinct places are binned into squares as wide as the radius, and squares within reach of each other are paired. A
-crowded square is split, level by level, and each pair of parts is judged by their bounding boxes: it is dropped if they
+crowded square is split, level by level, and the bounding boxes of two parts decide on their pair: it is dropped if they
 are too far apart and counted in bulk if they are wholly within the radius. Only pairs of small squares that the radius
 cuts, or that may hold a nearest neighbour, are compared place by place.
 """
@@ -62,9 +62,9 @@ def _search(places: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
         split = join_on(placed, crowded, by, ["square"]).withColumn("square", _part_of_square()).drop("box")
         placed = materialize(split, "crowded-places")
         squares = materialize(_describe_squares(placed, by), "squares")
-        judged = materialize(_judge(_split_pairs(pairs.where(goes_on), squares, by), radius, by), "square-pairs")
-        bulk.append(judged.where("n_bulk IS NOT NULL").select(*by, F.col("own").alias("square"), "n_bulk"))
-        pairs = judged.where("is_open").select(*pairs.columns)
+        classified = materialize(_classify(_split_pairs(pairs.where(goes_on), squares, by), radius, by), "square-pairs")
+        bulk.append(classified.where("n_bulk IS NOT NULL").select(*by, F.col("own").alias("square"), "n_bulk"))
+        pairs = classified.where("is_open").select(*pairs.columns)
 
     placed = union_all([*leaves, placed])
     found = [_compare(union_all([*leaf_pairs, pairs]), placed, radius, by)]
@@ -122,7 +122,7 @@ def _split_pairs(pairs: DataFrame, parts: DataFrame, by: Sequence[str]) -> DataF
     return pairs
 
 
-def _judge(pairs: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
+def _classify(pairs: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
     """Drop the pairs out of reach, and add the points to count in bulk, ``n_bulk``, and whether a pair ``is_open``."""
     gaps = [f"greatest(own_box.{a}_min - other_box.{a}_max, other_box.{a}_min - own_box.{a}_max, 0)" for a in PLACE]
     spans = [f"greatest(own_box.{a}_max - other_box.{a}_min, other_box.{a}_max - own_box.{a}_min)" for a in PLACE]

@@ -10,6 +10,7 @@ from gridloom.operators.joins import join_on
 from gridloom.operators.neighbors import with_neighbors
 from gridloom.operators.ordered import TIME_SLICE_US, chain_slots, slot_totals, with_preceding
 from gridloom.operators.records import Routes, screen_records
+from gridloom.sources.scratch import materialize
 
 # The gateway's protocol: the key that names the engine, each engine's fields with their types and defaults, and the
 # engine whose answer is awaited for a limited time only.
@@ -48,10 +49,11 @@ def latency_outliers(requests: DataFrame, slot_us: int, min_neighbors: int) -> D
         .where("duration_us > 0")
         .withColumns({"i": floor_log2(F.col("duration_us")), "j": time_slot(F.col("received_at"), slot_us)})
         .drop("received_at")
+        .transform(materialize, "placed-requests")
     )
     cells = placed.groupBy(*grid, "i", "j").agg(F.count("*").alias("w"))
     lonely = with_neighbors(cells, by=grid).where(F.col("n") < min_neighbors).select(*grid, "i", "j", "n")
-    return join_on(placed, lonely, grid, ["i", "j"])
+    return join_on(placed, lonely, [*grid, "i", "j"])
 
 
 def client_faults(requests: DataFrame) -> DataFrame:
@@ -100,7 +102,9 @@ def link_retries(requests: DataFrame, gap_us: int) -> DataFrame:
         "received_at",
         F.unhex(F.sha2(F.coalesce(text, F.col("record_id").cast("string")), 256)).alias("digest"),
         time_slot(F.col("received_at"), gap_us).alias("slot"),
-    ).distinct()
+    )
+    # The join below would add this check to one branch only, and the two could then not share their scan.
+    sent = sent.where("slot IS NOT NULL").distinct()
     first_id = F.min(F.struct("received_at", "record_id"))["record_id"].alias("first_id")
     slots = chain_slots(sent.groupBy("digest", "slot").agg(*slot_totals("received_at"), first_id), ["digest"], gap_us)
     chain = Window.partitionBy("digest", "first_slot").orderBy("slot")

@@ -33,7 +33,7 @@ def run_lengths(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Most stretches are read off a single word. Only the pieces that touch an end of theirs are sorted and joined.
     """
     pieces = _word_stretches(mask, by)
-    may_go_on = F.expr(f"j_first % {WORD_WIDTH} = 0 OR (j_last + 1) % {WORD_WIDTH} = 0")
+    may_go_on = F.expr(f"least(j_first & {WORD_WIDTH - 1}, (j_last + 1) & {WORD_WIDTH - 1}) = 0")
     folds = {"n_before": (F.sum, F.expr("j_last - j_first + 1"))}
     joined = (
         with_preceding(pieces.where(may_go_on), [*by, "i"], ["j_first"], F.shiftright("j_first", ROW_SLICE_BITS), folds)

@@ -18,6 +18,8 @@ from gridloom.sources.folders import Folder
 
 VERSION = "_version"
 DELETED = "_deleted"
+# Upserts compact a table beyond this many folders, unless it is split into partitions that they should leave alone.
+MAX_FOLDERS = 64
 
 
 @dataclass(frozen=True)
@@ -100,12 +102,14 @@ class StoredTable:
         if current.version and (wanted != current or _types(changes.schema) != _types(current.struct)):
             raise ValueError(f"{self.path} was created with other keys, order, partitions or columns")
         published = self._publish(changes, wanted)
+        if len(published.folders) > MAX_FOLDERS and not partition_by:
+            self.compact()
         return self._scan(replace(published, folders=published.folders[-1:])).select(*rows.columns)
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Fold the upserts into one folder if there are more than ``max_folders``, so that reading needs no shuffle."""
+    def compact(self) -> None:
+        """Fold the upserts into one folder, so that reading needs no shuffle."""
         current = self._current()
-        if len(current.folders) > max_folders:
+        if len(current.folders) > 1:
             self._publish(_winners(self._scan(current), current), replace(current, folders=()))
 
     def _current(self) -> Manifest:

@@ -34,9 +34,11 @@ def follow_reply_timeouts(
 ) -> StreamingQuery:
     """Keep ``overdue``: the time-limited requests without a timely reply so far, with their ``deadline``.
 
-    A request is withdrawn whenever a timely reply is delivered. Time is cut into slots as long as the limit, so a
-    request's time spans two. The last reply of the first and the first reply of the second then decide, which keeps the
-    state of a request constant however many replies it gets.
+    A request is listed as soon as it arrives, so a live monitor reads the rows whose deadline has passed. It is
+    withdrawn whenever a timely reply is delivered.
+
+    Time is cut into slots as long as the limit, so a request's time spans two. The last reply of the first and the
+    first reply of the second then decide, which keeps the state of a request constant however many replies it gets.
     """
     asked = (
         with_engine(stream_files(spark, requests, "requests"))
@@ -83,8 +85,7 @@ def follow_client_sessions(
         .groupBy("client", time_slot(F.col("received_at"), gap_us).alias("slot"))
         .agg(*slot_totals("received_at"))
     )
-    tables = ["slots", "sessions"]
-    return start_batches(slots, lambda changed: _update_sessions(changed, output, gap_us), output, tables, interval)
+    return start_batches(slots, lambda changed: _update_sessions(changed, output, gap_us), output, interval)
 
 
 def _update_sessions(changed: DataFrame, output: str, gap_us: int) -> None:

@@ -34,13 +34,8 @@ def follow_cell_state(spark: SparkSession, edits: str, output: str, interval: st
 
     The table itself lets the newest edit win, so the stream needs no state.
     """
-    return start_batches(
-        stream_files(spark, edits, "cell_edits"),
-        lambda batch: merge_edits(batch, output, keep_cleared=True),
-        output,
-        ["cells", "rejected_edits"],
-        interval,
-    )
+    arriving = stream_files(spark, edits, "cell_edits")
+    return start_batches(arriving, lambda batch: merge_edits(batch, output, keep_cleared=True), output, interval)
 
 
 def follow_isolated_cells(spark: SparkSession, edits: str, output: str, interval: str | None = None) -> StreamingQuery:

@@ -23,8 +23,6 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# A table that a stream upserts is compacted when it has more folders than this.
-MAX_FOLDERS = 64
 
 _STARTING = Lock()
 
@@ -36,17 +34,12 @@ def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataS
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame], None], output: str, tables: Sequence[str], interval: str | None
+    stream: DataFrame, handle: Callable[[DataFrame], None], output: str, interval: str | None
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``handle``, which upserts the named ``tables`` under ``output``."""
-
-    def run_batch(batch: DataFrame, _batch_id: int) -> None:
-        handle(batch)
-        for table in tables:
-            StoredTable(batch.sparkSession, f"{output}/{table}").compact(MAX_FOLDERS)
-
+    """Hand each batch of new or changed rows to ``handle``, which upserts tables under ``output``."""
+    writer = resumable(stream, f"{output}/checkpoint", interval).outputMode("update")
     with _state_settings(stream.sparkSession):
-        return resumable(stream, f"{output}/checkpoint", interval).outputMode("update").foreachBatch(run_batch).start()
+        return writer.foreachBatch(lambda batch, _: handle(batch)).start()
 
 
 def start_upserts(
@@ -57,7 +50,7 @@ def start_upserts(
     def upsert(batch: DataFrame) -> None:
         StoredTable(batch.sparkSession, f"{output}/{table}").upsert(batch, keys)
 
-    return start_batches(changes, upsert, output, [table], interval)
+    return start_batches(changes, upsert, output, interval)
 
 
 @contextmanager

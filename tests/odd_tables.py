@@ -10,6 +10,7 @@ from tests.helpers import at, deliver
 
 DAY = 86400
 NAN, INFINITY = float("nan"), float("inf")
+FAR_MOMENTS = [datetime(1, 1, 2), datetime(1582, 10, 10), datetime(9999, 12, 20)]
 UNUSABLE = [None, NAN, INFINITY, -INFINITY, 1e15, -1e300]
 
 PAYLOADS = [
@@ -178,6 +179,7 @@ def _points(chance):
         (k, pick([None, "", "pátio"]), x, y, pick([None, 0, -2, 5]), at(pick(times)), at(pick(times[1:])))
         for k, (x, y) in enumerate(places)
     ]
+    points += [(-2 - k, "timeless", 1.0, 1.0, 1, moment, moment) for k, moment in enumerate(FAR_MOMENTS)]
     values = [*UNUSABLE, -500.0, -10.0, -0.5, 0.0, 10.0, 45.0, 499.99, 500.0, 1000.0, 9.9e14]
     moments = [None, datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1, 6), datetime(2024, 7, 1, 6), at(9000)]
     days = [None, datetime(1994, 12, 31, 23, 59), *(datetime(1995, 1, day) for day in range(1, 5))]
@@ -202,6 +204,7 @@ def _traffic(chance):
         + (after(start, [None, -1, 0, 0.000001, 1, 1.048576, 300, 30 * DAY]), pick(PAYLOADS))
         for k, start in sent.items()
     ]
+    requests += [(-1 - k, "gw", "ana", moment, at(0), PAYLOADS[0]) for k, moment in enumerate(FAR_MOMENTS)]
     answered = [pick([*sent, None, None, 999]) for _ in range(500)]
     delays = [-0.000001, 0, 5, 300, 300.000001, 10 * DAY, -10 * DAY]
     replies = [(k, key, after(sent.get(key, 0), delays), pick(BODIES)) for k, key in enumerate([*answered, None, 999])]

@@ -1,4 +1,4 @@
-"""Held-out accuracy on tables that are large enough to judge it, and what the training jobs store."""
+"""Held-out accuracy on tables that are large enough to measure it, and what the training jobs store."""
 
 import os
 from datetime import datetime

@@ -23,7 +23,7 @@ STREAMS = {
 
 @pytest.mark.parametrize("table", STREAMS)
 def test_batches_and_a_crash_do_not_change_the_result(spark, odd_dir, tmp_path, monkeypatch, table):
-    monkeypatch.setattr(sinks, "MAX_FOLDERS", 2)
+    monkeypatch.setattr("gridloom.sources.stored.MAX_FOLDERS", 2)
     job, inputs, sql = STREAMS[table]
     rows, output = odd_tables(), tmp_path / "out"
     for k in range(3):
