@@ -1,34 +1,51 @@
-"""Comparing the places of two small squares, for many pairs of squares at once."""
+"""Comparing places ``(x, y, place_id, n_points)`` with those of nearby squares that hold few of them."""
 
 import numpy as np
 import pyarrow as pa
 
+from gridloom.kernels.positions import key_step, position_keys
+
+# For a place: the points found within the radius, and the nearest other place with its squared distance.
 RESULT = "place_id long, n_found long, squared double, id long"
 
 
-def compare_squares(squared_radius, batches):
-    """For each place of ``own``: the points of ``other`` within the radius, and the nearest other place there.
+def compare_in_tiles(squared_radius, tile, i, j, own, **places):
+    """Compare each of a tile's own places with those in the 3 by 3 squares around its square ``(i, j)``."""
+    keys = position_keys(tile, i, j)
+    order = np.argsort(keys)
+    rows = [np.searchsorted(keys[order], [keys[own] + key_step(di, dj) for dj in (-1, 2)]) for di in (-1, 0, 1)]
+    seekers, others = ({name: values[chosen] for name, values in places.items()} for chosen in (own, order))
+    return {"tile": tile[own], **_compare(seekers, others, rows, squared_radius)}
+
 
-    Both columns list places as ``(x, y, place_id, n_points)``. Points count only where the pair is ``counting``.
-    """
+def compare_lists(squared_radius, batches):
+    """Compare each place of the list ``own`` with the list ``other``. Points count only where a row is ``counting``."""
     for batch in filter(len, batches):
         own, other = batch.column("own"), batch.column("other")
-        pair, sizes = own.value_parent_indices().to_numpy(), other.value_lengths().to_numpy()
-        # With the longest lists first, the places that still have a k-th one to meet are always a prefix.
-        order = np.argsort(-sizes[pair], kind="stable")
-        pair = pair[order]
-        x, y, place_id, _ = (column.to_numpy()[order] for column in own.flatten().flatten())
-        other_x, other_y, other_id, other_points = (column.to_numpy() for column in other.flatten().flatten())
-
-        starts = (np.cumsum(sizes) - sizes)[pair]
-        n_found, best, best_id = np.zeros_like(place_id), np.full(len(pair), np.inf), np.zeros_like(place_id)
-        for k, n in enumerate(np.searchsorted(-sizes[pair], -np.arange(sizes.max()))):
-            index = starts[:n] + k
-            dx, dy, ids = x[:n] - other_x[index], y[:n] - other_y[index], other_id[index]
-            squared = dx * dx + dy * dy
-            n_found[:n] += other_points[index] * (squared <= squared_radius)
-            wins = (squared < best[:n]) | ((squared == best[:n]) & (ids < best_id[:n]))
-            better = np.flatnonzero(wins & (ids != place_id[:n]))
-            best[better], best_id[better] = squared[better], ids[better]
-        n_found *= batch.column("counting").to_numpy(False)[pair]
-        yield pa.record_batch({"place_id": place_id, "n_found": n_found, "squared": best, "id": best_id})
+        row, sizes = own.value_parent_indices().to_numpy(), other.value_lengths().to_numpy()
+        ends = np.cumsum(sizes)[row]
+        result = _compare(_fields(own), _fields(other), [(ends - sizes[row], ends)], squared_radius)
+        result["n_found"] *= batch.column("counting").to_numpy(False)[row]
+        yield pa.record_batch(result)
+
+
+def _fields(lists):
+    places = lists.flatten()
+    return {field.name: places.field(field.name).to_numpy() for field in places.type}
+
+
+def _compare(seekers, others, ranges, squared_radius):
+    """Walk all seekers in step through their ``(starts, ends)`` of others, so that pairs never pile up in memory."""
+    place_id = seekers["place_id"]
+    n_found, best, best_id = np.zeros_like(place_id), np.full(len(place_id), np.inf), np.zeros_like(place_id)
+    for starts, ends in ranges:
+        active, index = np.arange(len(place_id)), starts
+        while (more := index < ends[active]).any():
+            active, index = active[more], index[more]
+            dx, dy = (seekers[axis][active] - others[axis][index] for axis in "xy")
+            squared, ids, so_far = dx * dx + dy * dy, others["place_id"][index], best[active]
+            n_found[active] += others["n_points"][index] * (squared <= squared_radius)
+            wins = ((squared < so_far) | ((squared == so_far) & (ids < best_id[active]))) & (ids != place_id[active])
+            best[active[wins]], best_id[active[wins]] = squared[wins], ids[wins]
+            index = index + 1
+    return {"place_id": place_id, "n_found": n_found, "squared": best, "id": best_id}

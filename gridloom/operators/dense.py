@@ -59,7 +59,7 @@ def densify(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFra
     A fixed rectangle applies to every grid with a cell; a table of extents names the grids itself.
     """
     # No segment is empty. The outer form only keeps Catalyst from building each array a second time to check that.
-    unfolded = F.posexplode_outer(_filled_with_zeros()).alias("_step", "w")
+    unfolded = F.posexplode_outer(_filled_with_zeros(cells)).alias("_step", "w")
     entries = _sparse_segments(cells, extent, by).select(*by, "i", "j_first", unfolded)
     return entries.select(*by, "i", (F.col("j_first") + F.col("_step")).alias("j"), "w")
 
@@ -72,7 +72,7 @@ def cells_to_rows(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> D
         F.flatten(in_segment_order("found")).alias("found"),
     ]
     rows = spread(_sparse_segments(cells, extent, by), *by, "i").groupBy(*by, "i").agg(*whole_row)
-    return rows.select(*by, "i", _filled_with_zeros().alias("vals"))
+    return rows.select(*by, "i", _filled_with_zeros(cells).alias("vals"))
 
 
 def _sparse_segments(cells: DataFrame, extent: Extent, by: Sequence[str]) -> DataFrame:
@@ -96,12 +96,13 @@ def _sparse_segments(cells: DataFrame, extent: Extent, by: Sequence[str]) -> Dat
     )
 
 
-def _filled_with_zeros() -> Column:
-    """The dense array from ``j_first`` to ``j_last`` that holds the weights ``found``."""
+def _filled_with_zeros(cells: DataFrame) -> Column:
+    """The dense array from ``j_first`` to ``j_last`` that holds the weights ``found`` among ``cells``."""
+    zero = F.lit(0).cast(weighted(cells).schema["w"].dataType)
 
     def zeros_before(j: Column, index: Column) -> Column:
         previous = F.coalesce(F.get("found", index - 1)["j"], F.col("j_first") - 1)
-        return F.array_repeat(F.lit(0), (j - previous - 1).cast("int"))
+        return F.array_repeat(zero, (j - previous - 1).cast("int"))
 
-    up_to_last = F.transform("found", lambda entry, k: F.array_append(zeros_before(entry["j"], k), entry["w"]))
+    up_to_last = F.transform("found", lambda entry, k: F.concat(zeros_before(entry["j"], k), F.array(entry["w"])))
     return F.concat(F.flatten(up_to_last), zeros_before(F.col("j_last") + 1, F.size("found")))

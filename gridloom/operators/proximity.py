@@ -1,27 +1,31 @@
 """Exact fixed-radius neighbours of points, without comparing all pairs where points crowd.
 
-Distinct places are binned into squares as wide as the radius, and squares within reach of each other are paired. A
-crowded square is split, level by level, and the bounding boxes of two parts decide on their pair: it is dropped if they
-are too far apart and counted in bulk if they are wholly within the radius. Only pairs of small squares that the radius
-cuts, or that may hold a nearest neighbour, are compared place by place.
+Distinct places are binned into squares wider than the radius, so that only adjacent squares matter. Sparse
+squares are compared with each other tile by tile. A crowded square is split, level by level, and the bounding boxes of
+two parts decide on their pair: it is dropped if they are too far apart and counted in bulk if they are wholly within
+the radius. Only small parts that the radius cuts, or that may hold a nearest neighbour, are compared place by place.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.functions.coordinates import each_between
-from gridloom.kernels.distances import RESULT, compare_squares
+from gridloom.functions.coordinates import BLOCK_OFFSETS, each_between, each_offset
+from gridloom.kernels.distances import RESULT, compare_in_tiles, compare_lists
 from gridloom.operators.joins import join_on, never_broadcast, spread, union_all
+from gridloom.operators.tiles import Tiling, map_tiles
 from gridloom.sources.scratch import materialize
 
 PLACE = ("x", "y")
+PLACE_FIELDS = (*PLACE, "place_id", "n_points")
 SIDES = ("own", "other")
 # A square with more distinct places than this is split into SPLIT by SPLIT smaller ones.
 LEAF_PLACES = 256
 SPLIT = 4
+SQUARE_TILES = Tiling(bits=5)
 
 
 def points_within_radius(points: DataFrame, radius: float, by: Sequence[str] = ()) -> DataFrame:
@@ -34,14 +38,15 @@ def points_within_radius(points: DataFrame, radius: float, by: Sequence[str] = (
         raise ValueError(f"the radius must be positive, not {radius}")
     places = points.groupBy(*by, *PLACE).agg(F.count("*").alias("n_points"), F.min("point_id").alias("place_id"))
     places = materialize(places, "places")
-    by_id = Window.partitionBy(*by, *PLACE).orderBy("point_id")
-    seconds = points.withColumn("rank", F.row_number().over(by_id)).where("rank = 2")
-    seconds = seconds.select(*by, *PLACE, F.col("point_id").alias("second_id"))
-    results = join_on(places.join(_search(places, radius, by), "place_id"), seconds, by, PLACE, "left")
+    shared = places.where("n_points > 1").drop("n_points")
+    located = join_on(points, shared, [*by, *PLACE], how="left")
+    located = located.select("point_id", F.coalesce("place_id", "point_id").alias("place_id"))
+    seconds = located.where("point_id != place_id").groupBy("place_id").agg(F.min("point_id").alias("second_id"))
+    results = _search(places, radius, by).join(seconds, "place_id", "left")
 
     twin = F.when(F.col("point_id") == F.col("place_id"), F.col("second_id")).otherwise(F.col("place_id"))
     nearest = F.least(F.when(twin.isNotNull(), F.struct(F.lit(0.0).alias("squared"), twin.alias("id"))), "nearest")
-    return join_on(points, results, [*by, *PLACE]).select(
+    return join_on(located, results, ["place_id"]).select(
         "point_id",
         (F.col("n_found") - 1).alias("n_near"),
         nearest["id"].alias("nearest_id"),
@@ -51,27 +56,47 @@ def points_within_radius(points: DataFrame, radius: float, by: Sequence[str] = (
 
 def _search(places: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
     """``(place_id, n_found, nearest)``: the points within the radius, its own too, and the nearest other place."""
-    placed = places.withColumn("square", F.concat_ws(",", *(F.floor(F.col(axis) / radius) for axis in PLACE)))
+    # Division by a power of two is exact, so rounding never puts near places two squares apart.
+    width = 2.0 ** math.frexp(radius)[1]
+    placed = places.withColumns({"i": F.floor(F.col("y") / width), "j": F.floor(F.col("x") / width)})
+    sizes = placed.groupBy(*by, "i", "j").count()
+    crowded = materialize(sizes.where(F.col("count") > LEAF_PLACES), "crowded-squares")
+
+    sparse = SQUARE_TILES.with_halo(join_on(placed, crowded, by, ["i", "j"], "left_anti"), 1)
+    kernel, inputs = partial(compare_in_tiles, radius * radius), ["i", "j", "own", *PLACE_FIELDS]
+    found = _within(map_tiles(sparse.withColumn("own", SQUARE_TILES.is_own()), kernel, inputs, RESULT, by), radius)
+    if crowded.isEmpty():
+        return found
+    totals = [F.sum("n_found").alias("n_found"), F.min("nearest").alias("nearest")]
+    return union_all([found, *_search_crowds(placed, radius, by)]).groupBy("place_id").agg(*totals)
+
+
+def _search_crowds(placed: DataFrame, radius: float, by: Sequence[str]) -> list[DataFrame]:
+    """What the pairs with a crowded square add to the search: their comparisons, and their counts in bulk."""
+    goes_on = _is_crowded("own_box") | _is_crowded("other_box")
+    placed = placed.withColumn("square", F.concat_ws(",", "i", "j")).drop("i", "j")
     squares = materialize(_describe_squares(placed, by), "squares")
-    pairs = _pairs_within_reach(squares, radius, by)
+    pairs = _adjacent_pairs(squares, by).where(goes_on)
     leaves, leaf_pairs, bulk = [], [], []
     while not (crowded := squares.where(_is_crowded("box"))).isEmpty():
-        goes_on = _is_crowded("own_box") | _is_crowded("other_box")
         leaves.append(join_on(placed, crowded, by, ["square"], "left_anti"))
-        leaf_pairs.append(pairs.where(~goes_on))
         split = join_on(placed, crowded, by, ["square"]).withColumn("square", _part_of_square()).drop("box")
         placed = materialize(split, "crowded-places")
         squares = materialize(_describe_squares(placed, by), "squares")
-        classified = materialize(_classify(_split_pairs(pairs.where(goes_on), squares, by), radius, by), "square-pairs")
+        classified = materialize(_classify(_split_pairs(pairs, squares, by), radius, by), "square-pairs")
         bulk.append(classified.where("n_bulk IS NOT NULL").select(*by, F.col("own").alias("square"), "n_bulk"))
-        pairs = classified.where("is_open").select(*pairs.columns)
+        still_open = classified.where("is_open").select(*pairs.columns)
+        leaf_pairs.append(still_open.where(~goes_on))
+        pairs = still_open.where(goes_on)
 
     placed = union_all([*leaves, placed])
-    found = [_compare(union_all([*leaf_pairs, pairs]), placed, radius, by)]
-    if bulk:
-        found.append(_hand_down(union_all(bulk), placed, by))
-    totals = [F.sum("n_found").alias("n_found"), F.min("nearest").alias("nearest")]
-    return union_all(found).groupBy("place_id").agg(*totals)
+    members = placed.groupBy(*by, "square").agg(F.collect_list(F.struct(*PLACE_FIELDS)).alias("places"))
+    filled = spread(union_all(leaf_pairs).select(*by, *SIDES, "counting"), *by, "own")
+    for side in SIDES:
+        filled = join_on(filled, members.withColumnRenamed("square", side), by, [side], "left")
+        filled = filled.drop(side).withColumnRenamed("places", side)
+    compared = filled.select(*SIDES, "counting").mapInArrow(partial(compare_lists, radius * radius), RESULT)
+    return [_within(compared, radius), _hand_down(union_all(bulk), placed, by)]
 
 
 def _describe_squares(placed: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -85,20 +110,11 @@ def _is_crowded(box: str) -> Column:
     return F.col(f"{box}.n_places") > LEAF_PLACES
 
 
-def _pairs_within_reach(squares: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
-    """``(by..., own, own_box, other, other_box, counting)`` for each square and each one that its places may reach."""
-    # A hair more than the radius, since a difference that is slightly larger may round to it.
-    reach = radius * (1 + 1e-12)
-    reaching = squares.select(
-        "*",
-        *(
-            each_between(
-                F.floor((F.col(f"box.{axis}_min") - reach) / radius),
-                F.floor((F.col(f"box.{axis}_max") + reach) / radius),
-            ).alias(axis)
-            for axis in PLACE
-        ),
-    ).selectExpr(*by, "square AS own", "box AS own_box", "concat_ws(',', x, y) AS other")
+def _adjacent_pairs(squares: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(by..., own, own_box, other, other_box, counting)`` for each square ``i,j`` and the nine around it."""
+    adjacent = "concat_ws(',', bigint(split_part(square, ',', 1)) + di, bigint(split_part(square, ',', 2)) + dj)"
+    reaching = squares.select("*", each_offset(BLOCK_OFFSETS))
+    reaching = reaching.selectExpr(*by, "square AS own", "box AS own_box", f"{adjacent} AS other")
     reached = squares.toDF(*by, "other", "other_box")
     return join_on(never_broadcast(reaching), reached, by, ["other"]).withColumn("counting", F.lit(True))
 
@@ -140,14 +156,8 @@ def _classify(pairs: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _compare(pairs: DataFrame, placed: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
-    """``(place_id, n_found, nearest)`` per pair of small squares and place of its own square."""
-    members = placed.groupBy(*by, "square").agg(F.collect_list(F.struct(*PLACE, "place_id", "n_points")))
-    filled = spread(pairs.select(*by, *SIDES, "counting"), *by, "own")
-    for side in SIDES:
-        filled = join_on(filled, members.toDF(*by, side, f"{side}_places"), by, [side], "left")
-    lists = filled.selectExpr("own_places AS own", "other_places AS other", "counting")
-    compared = lists.mapInArrow(partial(compare_squares, radius * radius), RESULT)
+def _within(compared: DataFrame, radius: float) -> DataFrame:
+    """A comparison's results as ``(place_id, n_found, nearest)``, without a nearest place beyond the radius."""
     nearest = F.when(F.col("squared") <= radius * radius, F.struct("squared", "id"))
     return compared.select("place_id", "n_found", nearest.alias("nearest"))
 

@@ -67,16 +67,12 @@ class StoredTable:
         before upserts are resolved. They may use any column that an upsert never changes.
         """
         manifest = self._current()
-        rows = self._scan(manifest)
-        if where is not None:
-            rows = rows.where(where)
-        if matching is not None:
-            wanted = matching.toDF(*(f"_wanted_{name}" for name in matching.columns))
-            same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in matching.columns]
-            rows = rows.join(wanted, same, "left_semi")
-        if not manifest.keys:
-            return rows
-        return _winners(rows, manifest).where(~F.col(DELETED)).drop(VERSION, DELETED)
+        wanted = F.lit(True) if where is None else where
+        if matching is None:
+            rows = self._resolve(manifest).where(wanted)
+        else:
+            rows = _winners(_match(self._scan(manifest).where(wanted), matching, "left_semi"), manifest)
+        return rows.where(~F.col(DELETED)).drop(VERSION, DELETED) if manifest.keys else rows
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
         """Make ``rows`` the whole table."""
@@ -110,7 +106,7 @@ class StoredTable:
         """Fold the upserts into one folder, so that reading needs no shuffle."""
         current = self._current()
         if len(current.folders) > 1:
-            self._publish(_winners(self._scan(current), current), replace(current, folders=()))
+            self._publish(self._resolve(current), replace(current, folders=()))
 
     def _current(self) -> Manifest:
         """The newest manifest. Versions are consecutive, so a search finds it without listing them all."""
@@ -122,6 +118,16 @@ class StoredTable:
                 step //= 2
         return Manifest(**json.loads(self._manifests.read_text(_manifest_name(version)))) if version else Manifest()
 
+    def _resolve(self, manifest: Manifest) -> DataFrame:
+        """The deciding row of every key. The first folder holds the bulk, and only its changed rows are sorted."""
+        bulk = self._scan(replace(manifest, folders=manifest.folders[:1]))
+        if len(manifest.folders) == 1:
+            return bulk
+        changes = self._scan(replace(manifest, folders=manifest.folders[1:]))
+        changed_keys = changes.select(*manifest.keys)
+        contested = _match(bulk, changed_keys, "left_semi").unionByName(changes)
+        return _match(bulk, changed_keys, "left_anti").unionByName(_winners(contested, manifest))
+
     def _scan(self, manifest: Manifest) -> DataFrame:
         if not manifest.version:
             raise FileNotFoundError(f"no table has been published at {self.path}")
@@ -154,6 +160,12 @@ def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
+def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which null equals null."""
+    same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
+    return rows.join(keys.toDF(*(f"_wanted_{name}" for name in keys.columns)), same, how)
+
+
 def _winners(rows: DataFrame, manifest: Manifest) -> DataFrame:
     """The deciding row of each key. A key has at most one row per folder, so no group is large."""
     if len(manifest.folders) == 1:
