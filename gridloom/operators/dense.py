@@ -1,20 +1,17 @@
-"""Converting between sparse cells and dense layouts.
-
-Dense output is assembled in short segments of a row, and the zeros are made after the last shuffle.
-"""
+"""Converting between sparse cells and dense layouts. Zeros are made after the last shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import each_between
 from gridloom.operators.cells import weighted
-from gridloom.operators.extent import BOUNDS, Extent, has_area, with_bounds
-from gridloom.operators.joins import spread, union_all
+from gridloom.operators.extent import BOUNDS, Extent, clip, has_area, is_inside, with_bounds
+from gridloom.operators.joins import join_on, spread, union_all
 
 SEGMENT = "_segment"
-SEGMENT_BITS = 10
+SEGMENT_BITS = 12
 BAND_BITS = 6
 
 
@@ -31,78 +28,73 @@ def cells_from_rows(
     return array_entries(rows, i, vals, j_min, by).where("w != 0").groupBy(*by, "i", "j").agg(F.max("w").alias("w"))
 
 
-def row_segments(boxes: DataFrame, keys: Sequence[str], segment_bits: int) -> DataFrame:
-    """Cut rectangles into rows, and rows at multiples of ``2 ** segment_bits``: adds ``i, _segment, j_first, j_last``.
+def densify(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., i, j, w)`` for every position of a finite extent, with 0 where there is no cell.
 
-    Bands of rows are spread over the cluster before they unfold, so one huge rectangle doesn't fall to one task.
+    A fixed rectangle applies to every grid with a cell; a table of extents names the grids itself. Rows are cut into
+    segments. A segment's start and each cell in it then emit the positions up to the next cell.
     """
+    starts = row_segments(_boxes(cells, extent, by), by, SEGMENT_BITS).select(*by, "i", SEGMENT, "j_first", "j_last")
+    entries = weighted(cells, by).withColumn(SEGMENT, F.shiftright("j", SEGMENT_BITS))
+    segment = Window.partitionBy(*by, "i", SEGMENT).orderBy(F.asc_nulls_first("j"))
+    so_far = segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ends = {name: F.first(name).over(so_far) for name in ("j_first", "j_last")}
+    first, last = F.greatest("j", "j_first"), F.least(F.col("_next") - 1, "j_last")
+    return (
+        spread(union_all([starts, entries]), *by, "i", SEGMENT)
+        .withColumns({**ends, "_next": F.lead("j").over(segment)})
+        .where(F.col("j_first").isNotNull() & (first <= last))
+        .withColumn("_j", each_between(first, last))
+        .select(*by, "i", F.expr("_j AS j"), F.expr("if(_j = j, w, 0) AS w"))
+    )
 
-    def cut(rows: DataFrame, name: str, axis: str, bits: int) -> DataFrame:
-        pieces = each_between(F.shiftright(f"{axis}_min", bits), F.shiftright(f"{axis}_max", bits))
-        start = F.shiftleft(name, bits)
-        first, last = F.greatest(f"{axis}_min", start), F.least(f"{axis}_max", start + ((1 << bits) - 1))
-        return rows.withColumn(name, pieces).withColumns({f"{axis}_first": first, f"{axis}_last": last})
 
-    bands = spread(cut(boxes.where(has_area()), "_band", "i", BAND_BITS), *keys, "_band")
-    rows = bands.withColumn("i", each_between(F.col("i_first"), F.col("i_last"))).drop("_band", "i_first", "i_last")
-    return cut(rows, SEGMENT, "j", segment_bits)
+def cells_to_rows(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFrame:
+    """The positions of :func:`densify` as ``(by..., i, vals)``, with one array per row in column order.
 
+    Only cells inside the extent are gathered, so no group is larger than the array that it becomes.
+    """
+    cells = weighted(cells, by)
+    boxes = _boxes(cells, extent, by)
+    inside = join_on(cells, boxes, by).where(is_inside()) if isinstance(extent, DataFrame) else clip(cells, extent)
+    # Lists that are begun before the shuffle would be no smaller, only costlier to build.
+    by_row = inside.repartition(*by, "i").groupBy(*by, "i")
+    found = by_row.agg(F.sort_array(F.collect_list(F.struct("j", "w"))).alias("_found"))
+    rows = spread(join_on(each_row(boxes, by), found, by, ["i"], "left"), *by, "i")
+    zero, entries = F.lit(0).cast(cells.schema["w"].dataType), F.coalesce("_found", F.array())
 
-def in_segment_order(piece: str) -> Column:
-    """An aggregate that lists the pieces of a row from left to right."""
-    return F.sort_array(F.collect_list(F.struct(SEGMENT, piece)))[piece]
+    def zeros_before(j: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get(entries, index - 1)["j"], F.col("j_min") - 1)
+        return F.array_repeat(zero, (j - previous - 1).cast("int"))
 
+    up_to_last = F.transform(entries, lambda entry, k: F.concat(zeros_before(entry["j"], k), F.array(entry["w"])))
+    vals = F.concat(F.flatten(up_to_last), zeros_before(F.col("j_max") + 1, F.size(entries)))
+    return rows.select(*by, "i", vals.alias("vals"))
 
-def densify(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., i, j, w)`` for every position of a finite extent, with 0 where there is no cell.
 
-    A fixed rectangle applies to every grid with a cell; a table of extents names the grids itself.
-    """
-    # No segment is empty. The outer form only keeps Catalyst from building each array a second time to check that.
-    unfolded = F.posexplode_outer(_filled_with_zeros(cells)).alias("_step", "w")
-    entries = _sparse_segments(cells, extent, by).select(*by, "i", "j_first", unfolded)
-    return entries.select(*by, "i", (F.col("j_first") + F.col("_step")).alias("j"), "w")
+def each_row(boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Unfold rectangles into their rows ``i``. Bands of rows are spread out first, so a huge one gets many tasks."""
+    bands = spread(_cut(boxes.where(has_area()), "i", "_band", BAND_BITS), *keys, "_band")
+    return bands.withColumn("i", each_between(F.col("i_first"), F.col("i_last"))).drop("_band", "i_first", "i_last")
 
 
-def cells_to_rows(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFrame:
-    """The positions of :func:`densify` as ``(by..., i, vals)``, with one array per row in column order."""
-    whole_row = [
-        F.min("j_first").alias("j_first"),
-        F.max("j_last").alias("j_last"),
-        F.flatten(in_segment_order("found")).alias("found"),
-    ]
-    rows = spread(_sparse_segments(cells, extent, by), *by, "i").groupBy(*by, "i").agg(*whole_row)
-    return rows.select(*by, "i", _filled_with_zeros(cells).alias("vals"))
-
-
-def _sparse_segments(cells: DataFrame, extent: Extent, by: Sequence[str]) -> DataFrame:
-    """``(by..., i, _segment, j_first, j_last, found)`` for every segment of the extent, with its cells in order."""
-    if extent is None:
-        raise ValueError("a dense layout needs a finite extent")
-    if isinstance(extent, DataFrame):
-        boxes = extent.select(*by, *BOUNDS)
-    else:
-        boxes = with_bounds(cells.groupBy(*by).count().drop("count"), extent)
-    frames = row_segments(boxes, by, SEGMENT_BITS).select(*by, "i", SEGMENT, "j_first", "j_last")
-    entries = weighted(cells, by).select(
-        *by, "i", F.shiftright("j", SEGMENT_BITS).alias(SEGMENT), F.struct("j", "w").alias("entry")
-    )
-    return (
-        spread(union_all([frames, entries]), *by, "i", SEGMENT)
-        .groupBy(*by, "i", SEGMENT)
-        .agg(F.max("j_first").alias("j_first"), F.max("j_last").alias("j_last"), F.collect_list("entry").alias("found"))
-        .where("j_first IS NOT NULL")
-        .withColumn("found", F.expr("sort_array(filter(found, e -> e.j >= j_first AND e.j <= j_last))"))
-    )
+def row_segments(boxes: DataFrame, keys: Sequence[str], segment_bits: int) -> DataFrame:
+    """The rows of rectangles, cut at the multiples of ``2 ** segment_bits``: adds ``i, _segment, j_first, j_last``."""
+    return _cut(each_row(boxes, keys), "j", SEGMENT, segment_bits)
 
 
-def _filled_with_zeros(cells: DataFrame) -> Column:
-    """The dense array from ``j_first`` to ``j_last`` that holds the weights ``found`` among ``cells``."""
-    zero = F.lit(0).cast(weighted(cells).schema["w"].dataType)
+def _cut(boxes: DataFrame, axis: str, piece: str, bits: int) -> DataFrame:
+    """One row per piece of each rectangle along an axis, with the piece's number and its first and last coordinate."""
+    numbers = each_between(F.shiftright(f"{axis}_min", bits), F.shiftright(f"{axis}_max", bits))
+    start = F.shiftleft(piece, bits)
+    first, last = F.greatest(f"{axis}_min", start), F.least(f"{axis}_max", start + ((1 << bits) - 1))
+    return boxes.withColumn(piece, numbers).withColumns({f"{axis}_first": first, f"{axis}_last": last})
 
-    def zeros_before(j: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get("found", index - 1)["j"], F.col("j_first") - 1)
-        return F.array_repeat(zero, (j - previous - 1).cast("int"))
 
-    up_to_last = F.transform("found", lambda entry, k: F.concat(zeros_before(entry["j"], k), F.array(entry["w"])))
-    return F.concat(F.flatten(up_to_last), zeros_before(F.col("j_last") + 1, F.size("found")))
+def _boxes(cells: DataFrame, extent: Extent, by: Sequence[str]) -> DataFrame:
+    """``(by..., bounds...)`` for each grid to lay out."""
+    if extent is None:
+        raise ValueError("a dense layout needs a finite extent")
+    if isinstance(extent, DataFrame):
+        return extent.select(*by, *BOUNDS)
+    return with_bounds(cells.groupBy(*by).count().drop("count"), extent)

@@ -93,7 +93,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
     within_bucket = Window.partitionBy(*keys, "_bucket").orderBy(value)
     return (
-        join_on(counts, middle_buckets, keys, ["_bucket"])
+        join_on(counts, middle_buckets, [*keys, "_bucket"])
         .withColumn("_last", F.col("_before") + F.sum("_n").over(within_bucket))
         .where(holds_middle)
         .groupBy(*keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import each_between, floor_div, floor_log2
 from gridloom.operators.cells import cell_totals, merged_totals, weighted
-from gridloom.operators.dense import SEGMENT, in_segment_order, row_segments
+from gridloom.operators.dense import SEGMENT, row_segments
 from gridloom.operators.extent import BOUNDS, has_area, is_inside
 from gridloom.operators.joins import join_on, never_broadcast, union_all
 from gridloom.operators.stretches import WORD_BITS, WORD_WIDTH, row_words
@@ -57,7 +57,7 @@ def rectangle_pictures(rectangles: DataFrame, mask: DataFrame, key: str, by: Seq
         join_on(segments, row_words(mask, by), by, ["i", SEGMENT], "left")
         .withColumn("text", F.translate(shown, "10", OCCUPIED + EMPTY))
         .groupBy(key, "i", *by)
-        .agg(F.array_join(in_segment_order("text"), "").alias("picture"))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(SEGMENT, "text")))["text"], "").alias("picture"))
     )
 
 
