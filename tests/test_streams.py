@@ -37,12 +37,15 @@ def test_batches_and_a_crash_do_not_change_the_result(spark, odd_dir, tmp_path,
 
 
 def test_a_batch_that_is_replayed_after_its_write_changes_nothing(spark, tmp_path, monkeypatch):
-    def stop(*_):
+    upsert = StoredTable.upsert
+
+    def upsert_and_stop(*arguments):
+        upsert(*arguments)
         raise RuntimeError("stopped for the test")
 
     points = deliver(tmp_path, "grid_points", [(1, "g", 1.0, 1.0, 5, None, at(0))])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(StoredTable, "compact", stop)
+        patch.setattr(StoredTable, "upsert", upsert_and_stop)
         grids.follow_heatmap(spark, points, str(tmp_path)).awaitTermination()
     query = grids.follow_heatmap(spark, points, str(tmp_path))
     query.awaitTermination()
