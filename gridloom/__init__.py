@@ -1,3 +1 @@
 """Neighbourhood analytics on large sparse grids, and the request and timing data around them, on PySpark."""
-
-__version__ = "0.1.0"
