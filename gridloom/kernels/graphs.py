@@ -19,7 +19,7 @@ def label_cells(tile, **cells):
     keys, cells = keys[order], {name: values[order] for name, values in cells.items()}
     targets = np.concatenate([locate(keys, keys + key_step(di, dj)) for di, dj in FORWARD])
     linked = np.flatnonzero(targets >= 0)
-    root = _lowest_connected(len(keys), linked % len(keys), targets[linked])
+    root = lowest_connected(len(keys), linked % len(keys), targets[linked])
     follows = root != np.arange(len(root))
 
     def per_piece(combine, values):
@@ -44,7 +44,7 @@ def label_cells(tile, **cells):
 def label_links(node, tile, **links):
     """Turn a tile's links into one link from each node to the lowest node that it is connected with."""
     nodes, source, target = _number_nodes(node, tile, links)
-    root = _lowest_connected(len(nodes["tile"]), source, target)
+    root = lowest_connected(len(nodes["tile"]), source, target)
     return {**nodes, **{f"to_{name}": nodes[name][root] for name in node}}
 
 
@@ -80,7 +80,7 @@ def _number_nodes(node, tile, links):
     return {name: values[is_new] for name, values in ordered.items()}, index[: len(tile)], index[len(tile) :]
 
 
-def _lowest_connected(n_nodes, a, b):
+def lowest_connected(n_nodes, a, b):
     """The lowest node in each node's component, by hooking higher roots onto lower ones."""
     root = np.arange(n_nodes)
     while len(a):

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from gridloom.session import fixed_partitions
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_SALTED_KEYS = 10_000
+MIN_ROWS_PER_SALT = 64
 
 
 def join_on(
@@ -29,6 +31,35 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Inner or left join that deals the rows of a frequent key over many tasks, whatever the session's skew settings.
+
+    The ``MAX_SALTED_KEYS`` most frequent keys are broadcast. Their rows are split by a hash of ``salt_by``, and their
+    few rows in ``lookup`` are copied to every part. ``counts`` is ``(keys..., count)`` over ``rows``, for callers that
+    have it already. Null keys equal each other.
+    """
+    if counts is None:
+        counts = rows.groupBy(*keys).count()
+    n_salts = F.least(F.ceil(F.col("count") / MIN_ROWS_PER_SALT), F.lit(4 * fixed_partitions(rows.sparkSession)))
+    frequent = counts.where(F.col("count") > MIN_ROWS_PER_SALT).orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
+    frequent = F.broadcast(frequent.select(*keys, n_salts.alias("_n_salts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_on(side, frequent, keys, how="left").withColumn("_salt", salt).drop("_n_salts")
+
+    parts = F.coalesce("_n_salts", F.lit(1))
+    split = salted(rows, F.pmod(F.xxhash64(*salt_by), parts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return join_on(split, copied, keys, ["_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Have the next join broadcast a table of ``n_rows`` narrow rows if that is safe, and shuffle otherwise."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else never_broadcast(rows)

@@ -5,9 +5,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.session import is_local
+from gridloom.session import changed_settings, is_local
 from gridloom.sources.folders import Folder
 
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without and get a temporary one."""
@@ -32,8 +34,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and continue from a written copy.
 
     This cuts the lineage like ``checkpoint()``, and later steps also get column pruning, filter pushdown and a true
-    size to plan their joins with.
+    size to plan their joins with. Spark releases the shuffles behind the copy at once, so a chain of steps needs the
+    local disk of its largest step only.
     """
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
+    with changed_settings(rows.sparkSession, RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
