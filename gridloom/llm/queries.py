@@ -5,9 +5,20 @@ from pyspark.sql import functions as F
 
 from gridloom.llm.decontamination import find_contamination
 from gridloom.llm.exact_dedup import group_equal_texts
+from gridloom.llm.language_id import identify_languages, train_language_model
+from gridloom.llm.license_rules import RULES as LICENSE_RULES
+from gridloom.llm.licenses import scan_licenses
+from gridloom.llm.piece_vocabulary import PieceVocabulary
+from gridloom.llm.secret_scans import scan_secrets
+from gridloom.llm.sentence_pieces import encode_pieces
 from gridloom.llm.simhash import group_near_copies
 from gridloom.llm.substring_dedup import cut_repeated_passages
 from gridloom.llm.tables import read_corpus_table
+from gridloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+
+# What the scans report on separately: the plain names of the commonest licences, and the generic kinds of secrets.
+BASE_LICENSE_PHRASES = ("mit license", "apache license", "general public license")
+BASE_SECRET_KINDS = ("assign", "access", "hex")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,19 +26,71 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_equal_texts(_texts(spark, data_dir), keep="largest")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of the documents are held out of the training."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _in_fold(1, n_folds=3)
+    model = train_language_model(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, and the places where it names one of the commonest, whatever else is said there."""
+    base_rules = [number for number, rule in enumerate(LICENSE_RULES) if rule.pattern in BASE_LICENSE_PHRASES]
+    base = F.filter("detections", lambda found: found["rule"].isin(base_rules))
+    return scan_licenses(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _count(base).alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        _listed(base["label"]).alias("base_labels"),
+        _listed(F.concat(base["label"], "licenses")).alias("labels"),
+        "score",
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest for the generic kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def written(secrets: Column) -> Column:
+        return F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
+
+    return scan_secrets(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in BASE_SECRET_KINDS),
+        _digest(written(of_kinds(*BASE_SECRET_KINDS))).alias("base_sha256"),
+        F.array_join(written(F.col("secrets")), ",").alias("spans"),
+    )
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the smallest id that a chain of near copies leads to."""
     groups = group_near_copies(_texts(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best SentencePiece ids, three runners-up, and whether the ids decode to its text."""
+    return encoded_documents(_texts(spark, data_dir))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's passages that an earlier document holds too, and its text without them."""
     return cut_repeated_passages(_texts(spark, data_dir)).select(
-        "doc_id", F.size("passages").cast("long").alias("n_passages"), "n_removed_words", "passages", "text"
+        "doc_id", _count("passages").alias("n_passages"), "n_removed_words", "passages", "text"
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of the documents are held out of the training."""
+    scored = score_toxicity(_texts(spark, data_dir), corpus_toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _is_label_held_out().alias("held_out"), "score", "predicted")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat benchmark items, where, and which items."""
     hits = find_contamination(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
@@ -35,16 +98,45 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_words",
         "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
+        _count("item_ids").alias("n_items"),
         _digest(F.col("item_ids")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
     )
 
 
+def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of a data folder's documents and of its labels that aren't held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_label_held_out())
+    return train_toxicity_model(_texts(spark, data_dir), labels)
+
+
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """``(doc_id, n_pieces, ids, score, round_trips, alternatives)`` under the default vocabulary."""
+    encoded = encode_pieces(docs.select("doc_id", "text"), PieceVocabulary.load())
+    return encoded.select("doc_id", _count("ids").alias("n_pieces"), "ids", "score", "round_trips", "alternatives")
+
+
+def _is_label_held_out() -> Column:
+    return _in_fold(0, n_folds=5)
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a document belongs to a fold, by the CRC-32 of its id as text. One without an id belongs to none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _count(values: Column | str) -> Column:
+    return F.size(values).cast("long")
+
+
+def _listed(values: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(values)), ",")
+
+
 def _digest(values: Column) -> Column:
     return F.sha2(F.array_join(values, ","), 256)
