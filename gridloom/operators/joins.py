@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,17 +48,18 @@ def join_salted(
     """
     if counts is None:
         counts = rows.groupBy(*keys).count()
-    n_salts = F.least(F.ceil(F.col("count") / MIN_ROWS_PER_SALT), F.lit(4 * fixed_partitions(rows.sparkSession)))
+    salt, n_salts = f"_salt_{uuid4().hex}", f"_n_salts_{uuid4().hex}"
+    needed = F.least(F.ceil(F.col("count") / MIN_ROWS_PER_SALT), F.lit(4 * fixed_partitions(rows.sparkSession)))
     frequent = counts.where(F.col("count") > MIN_ROWS_PER_SALT).orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
-    frequent = F.broadcast(frequent.select(*keys, n_salts.alias("_n_salts")))
+    frequent = F.broadcast(frequent.select(*keys, needed.alias(n_salts)))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_on(side, frequent, keys, how="left").withColumn("_salt", salt).drop("_n_salts")
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        return join_on(side, frequent, keys, how="left").withColumn(salt, value).drop(n_salts)
 
-    parts = F.coalesce("_n_salts", F.lit(1))
-    split = salted(rows, F.pmod(F.xxhash64(*salt_by), parts))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return join_on(split, copied, keys, ["_salt"], how).drop("_salt")
+    n_parts = F.coalesce(n_salts, F.lit(1))
+    split = salted(rows, F.pmod(F.xxhash64(*salt_by), n_parts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return join_on(split, copied, keys, [salt], how).drop(salt)
 
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
