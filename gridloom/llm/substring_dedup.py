@@ -29,7 +29,7 @@ from gridloom.operators.joins import join_salted, never_broadcast
 from gridloom.sources.scratch import materialize
 
 CODE_BYTES = 4
-SEEDS = "start int, seed long, long_seed int, is_shared boolean"
+SEEDS = "start int, seed long, long_seed int, is_shared boolean, is_envoy boolean"
 CHAINS = "array<array<struct<start: int, source_start: int, length: int>>>"
 PASSAGES = "array<struct<start: int, end: int, source_start: int, source_end: int, identity: double>>"
 
@@ -98,14 +98,14 @@ def cut_repeated_passages(
 def _shared_seeds(rows: DataFrame, settings: PassageSettings) -> DataFrame:
     """``(id, start, seed, long_seed)`` for the seeds that occur more than once, which most don't.
 
-    A seed that repeats within one slice of a task is known to be shared and needn't meet its equals. Every frequent
-    seed does, so frequent seeds are dealt by document and never crowd a partition.
+    Of a seed's occurrences in one batch of documents, a single envoy meets those of other batches. The rest are known
+    to be shared and are dealt by document, so a frequent seed never crowds a partition.
     """
     schema = StructType([rows.schema["id"], *StructType.fromDDL(SEEDS)])
     seeds = rows.withColumn("text", clean_text("text")).mapInArrow(partial(_seed_batches, settings), schema)
-    equals = Window.partitionBy("seed", F.when(F.col("is_shared"), F.col("id")))
+    equals = Window.partitionBy("seed", F.when(~F.col("is_envoy"), F.col("id")))
     shared = seeds.withColumn("is_shared", F.col("is_shared") | (F.count("*").over(equals) > 1))
-    return shared.where("is_shared").drop("is_shared")
+    return shared.where("is_shared").drop("is_shared", "is_envoy")
 
 
 def _matches(seeds: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -185,28 +185,33 @@ def _coded_texts(texts: pa.Array) -> pa.Array:
 
 
 def _seed_batches(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    weights = np.array([xxhash.xxh64_intdigest(b"", seed) | 1 for seed in range(settings.min_words)], np.uint64)
+    for batch in filter(len, batches):
+        seeds = pa.concat_batches([_seeds(settings, batch[part]) for part in slices(batch["text"])])
+        numbers = seeds["seed"].dictionary_encode().indices.to_numpy()
+        is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+        is_shared = np.bincount(numbers)[numbers] > 1
+        yield seeds.append_column("is_shared", pa.array(is_shared)).append_column("is_envoy", pa.array(is_first))
+
+
+def _seeds(settings: PassageSettings, docs: pa.RecordBatch) -> pa.RecordBatch:
+    """The lowest k-mer of every window, with the hash of ``min_words`` words from there if the text has as many."""
+    data, offsets = flat_bytes(_coded_texts(docs["text"]))
+    bounds = offsets // CODE_BYTES
+    doc = np.repeat(np.arange(len(docs)), np.diff(bounds))
+    words_left = bounds[doc + 1] - np.arange(len(doc))
     window_words = settings.seed_words + settings.seed_spacing - 1
-    for batch in batches:
-        for part in slices(batch["text"]):
-            data, offsets = flat_bytes(_coded_texts(batch["text"][part]))
-            bounds = offsets // CODE_BYTES
-            doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            words_left = bounds[doc + 1] - np.arange(len(doc))
-            codes = np.pad(data.view(np.uint32).astype(np.uint64), (0, settings.min_words + window_words))
-
-            kmers = sliding_window_view(codes, settings.seed_words) @ weights[: settings.seed_words]
-            windows = np.flatnonzero(words_left >= window_words)
-            lowest = windows + sliding_window_view(kmers, settings.seed_spacing).argmin(axis=1)[windows]
-            at = lowest[np.diff(lowest, prepend=-1) > 0]
-
-            long_kmers = sliding_window_view(codes, settings.min_words)[at] @ weights
-            _, numbers, counts = np.unique(kmers[at], return_inverse=True, return_counts=True)
-            seeds = {
-                "id": batch["id"][part].take(doc[at]),
-                "start": (at - bounds[doc[at]]).astype(np.int32),
-                "seed": kmers[at].view(np.int64),
-                "long_seed": pa.array((long_kmers >> 32).astype(np.int32), mask=words_left[at] < settings.min_words),
-                "is_shared": counts[numbers] > 1,
-            }
-            yield pa.record_batch(seeds)
+    codes = np.pad(data.view(np.uint32).astype(np.uint64), (0, settings.min_words + window_words))
+    weights = np.array([xxhash.xxh64_intdigest(b"", seed) | 1 for seed in range(settings.min_words)], np.uint64)
+
+    kmers = sliding_window_view(codes, settings.seed_words) @ weights[: settings.seed_words]
+    windows = np.flatnonzero(words_left >= window_words)
+    lowest = windows + sliding_window_view(kmers, settings.seed_spacing).argmin(axis=1)[windows]
+    at = lowest[np.diff(lowest, prepend=-1) > 0]
+    long_kmers = sliding_window_view(codes, settings.min_words)[at] @ weights
+    seeds = {
+        "id": docs["id"].take(doc[at]),
+        "start": (at - bounds[doc[at]]).astype(np.int32),
+        "seed": kmers[at].view(np.int64),
+        "long_seed": pa.array((long_kmers >> 32).astype(np.int32), mask=words_left[at] < settings.min_words),
+    }
+    return pa.record_batch(seeds)
