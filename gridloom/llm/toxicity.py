@@ -31,8 +31,11 @@ STEM_LETTERS = (5, 7)
 N_ITERATIONS = 200
 # The prior that keeps the lexicon small: a term must explain more than DISCOUNT documents to keep any chance, and is
 # taken to have occurred in UNSEEN_CLEAN more clean ones.
-DISCOUNT = 1.0
-UNSEEN_CLEAN = 0.5
+DISCOUNT = 0.5
+UNSEEN_CLEAN = 0.1
+# How much the other terms of an example count against a term's credit. Below 1, insults that occur together don't
+# explain each other away, and each is still enough when it occurs alone.
+RIVALRY = 0.25
 
 
 @dataclass(frozen=True)
@@ -155,11 +158,12 @@ def _fit_noisy_or(terms: pa.ListArray, is_toxic: np.ndarray, n_terms: int) -> tu
     term, example = term[is_toxic[example]], example[is_toxic[example]]
     chances, background = np.bincount(term, minlength=n_terms) / n_holders, 0.5
     for iteration in range(N_ITERATIONS):
-        log_clean = np.bincount(example, np.log1p(-chances[term]), len(is_toxic)) + math.log1p(-background)
-        surprise = -1 / np.expm1(log_clean)
-        credit = chances * np.bincount(term, surprise[example], n_terms)
+        own = np.log1p(-chances[term])
+        together = np.bincount(example, own, len(is_toxic))
+        explained = 1 - (1 - background) * np.exp(own + RIVALRY * (together[example] - own))
+        credit = chances * np.bincount(term, 1 / explained, n_terms)
+        background_credit = np.sum(background / (1 - (1 - background) * np.exp(together[is_toxic])))
         # The discount grows slowly, since all credits are small until most terms have given way.
-        discount = DISCOUNT * min(2 * iteration / N_ITERATIONS, 1)
-        chances = np.maximum(credit - discount, 0) / n_holders
-        background = (background * surprise[is_toxic].sum() + 0.1) / (len(is_toxic) + 10)
+        chances = np.maximum(credit - DISCOUNT * min(2 * iteration / N_ITERATIONS, 1), 0) / n_holders
+        background = (background_credit + 0.1) / (len(is_toxic) + 10)
     return chances.round(6), round(float(background), 6)
