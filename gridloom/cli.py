@@ -41,16 +41,20 @@ JOBS = (
     results.load_sweep_output,
     reports.write_timing_report,
     reports.write_client_sketches,
+    reports.write_region_nesting,
     passes.run_sparse_pass,
     passes.run_dense_pass,
+    passes.report_dense_pass,
     passes.repeat_rule,
     edits.apply_edits,
     edits.write_edit_history,
+    edits.read_boards_as_of,
     heatmaps.update_heatmap,
     exports.export_dense_rows,
     exports.export_stretches,
     exports.export_tiles,
     exports.export_window_text,
+    exports.export_dense_text,
     routing.route_arriving_requests,
     grids.follow_heatmap,
     grids.follow_cell_state,
@@ -58,6 +62,7 @@ JOBS = (
     gateway.follow_request_rates,
     gateway.follow_reply_timeouts,
     gateway.follow_client_sessions,
+    gateway.follow_responses,
     runs.follow_run_progress,
     run_time.train_run_time_model,
     failures.train_failure_model,

@@ -1,5 +1,7 @@
 """Strictly typed access to JSON that was parsed into variants: ``"7"`` and ``7.0`` are not integers."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +43,18 @@ def member(parsed: Column, key: str) -> Column:
     return F.try_variant_get(parsed, f"$[{quote}{key}{quote}]", "variant")
 
 
+def with_member(text: Column, parsed: Column, key: str, number: Column) -> Column:
+    """The text of a JSON object, parsed as ``parsed``, with a finite number under a top-level key.
+
+    The rest of the text stays as it is, unless it had that key already and must be written anew.
+    """
+    others = F.map_filter(parsed.cast("map<string, variant>"), lambda name, _: name != key)
+    source = F.when(member(parsed, key).isNull(), text).otherwise(F.to_json(others))
+    rest = F.substr(source, F.instr(source, "{") + 1)
+    comma = F.when(rest.rlike(r"^\s*\}"), "").otherwise(", ")
+    return F.concat(F.lit(f"{{{json.dumps(key)}: "), number.cast("string"), comma, rest)
+
+
 def has_type(value: Column, data_type: str) -> Column:
     """Whether a variant is a JSON value of the given column type; null if it is absent."""
     return _variant_type(value).isin(VARIANT_TYPES[data_type])

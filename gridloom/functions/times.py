@@ -1,6 +1,6 @@
 """Exact arithmetic on ``timestamp_ntz`` values, whatever the session's time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ EPOCH = datetime(1970, 1, 1)
 
 
 def instant(moment: datetime) -> Column:
-    """A ``timestamp_ntz`` literal. ``F.lit`` would read the value in the machine's time zone."""
+    """A ``timestamp_ntz`` literal in UTC. ``F.lit`` would read a value without a zone in the machine's."""
+    if moment.tzinfo:
+        moment = moment.astimezone(UTC).replace(tzinfo=None)
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 

@@ -4,23 +4,25 @@ The table ``cells`` keeps each position's deciding edit, and a cleared position
 edit therefore loses to a newer one whichever is loaded first, and a load writes only the positions that it edits.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.jobs.steps import run_together
 from gridloom.operators.boards import sum_cell_rows
-from gridloom.operators.edits import EDIT_ORDER, EDITED_POSITION, edit_history, faulty_edits, last_edits
-from gridloom.sources.loads import split_by_time
+from gridloom.operators.edits import EDIT_ORDER, EDITED_POSITION, cells_as_of, edit_history, faulty_edits, last_edits
+from gridloom.sources.loads import PLACE_IN_FILE, split_into_loads
 from gridloom.sources.stored import DELETED, StoredTable, publish
 from gridloom.sources.tables import read_files
 
 
 def apply_edits(spark: SparkSession, cells: str, edits: str, output: str, n_loads: int = 1) -> DataFrame:
-    """Merge files of edits into the stored cells in ``n_loads`` steps by time. The first run stores ``cells``."""
+    """Merge files of edits into the stored cells in ``n_loads`` steps by arrival. The first run stores ``cells``."""
     table = StoredTable(spark, f"{output}/cells")
     if not table.exists():
         store_cells(sum_cell_rows(read_files(spark, cells, "board_cells")), output)
-    for (load,) in split_by_time([(read_files(spark, edits, "cell_edits"), "edited_at")], n_loads):
+    for (load,) in split_into_loads([(read_files(spark, edits, "cell_edits"), PLACE_IN_FILE)], n_loads):
         merge_edits(load, output)
     return table.read()
 
@@ -49,3 +51,8 @@ def merge_edits(edits: DataFrame, output: str, keep_cleared: bool = False) -> No
 def write_edit_history(spark: SparkSession, edits: str, output: str) -> DataFrame:
     """Write the periods in which each edited position held one weight, for reading boards as of any time."""
     return publish(edit_history(read_files(spark, edits, "cell_edits")), output)
+
+
+def read_boards_as_of(spark: SparkSession, cells: str, edits: str, moment: datetime) -> DataFrame:
+    """Read every board as it stood at a time, in UTC unless it has a zone. Nothing is written."""
+    return cells_as_of(read_files(spark, cells, "board_cells"), read_files(spark, edits, "cell_edits"), moment)

@@ -1,31 +1,31 @@
-"""Exporting sparse boards as arrays, stretches, tiles and text."""
+"""Exporting boards as arrays, stretches, tiles and text."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridloom.functions.coordinates import floor_log2
+from gridloom.jobs.passes import load_dense_boards
 from gridloom.jobs.steps import run_together
-from gridloom.operators.boards import BOARD, extents_in_use, sum_cell_rows
+from gridloom.operators.boards import BOARD, board_extents, cell_rows, extents_in_use, sum_cell_rows
 from gridloom.operators.cells import tile_pyramid
 from gridloom.operators.dense import cells_to_rows
-from gridloom.operators.extent import BOUNDS, has_area
-from gridloom.operators.rectangles import rectangle_pictures
+from gridloom.operators.dense_boards import SIZED_BOARD, unpack_dense_rows
+from gridloom.operators.extent import has_area
+from gridloom.operators.rectangles import EMPTY, OCCUPIED, rectangle_pictures
 from gridloom.operators.stretches import run_lengths
-from gridloom.sources.stored import StoredTable, publish
+from gridloom.sources.pictures import PART_BYTES, export_pictures
+from gridloom.sources.stored import publish
 from gridloom.sources.tables import read_files
 
 TILE_SIDES = (8, 16, 32, 64, 128, 256, 512, 1024)
-# A window's text stays in one file up to about 2 to the power of this many bytes, and may then run on in the next.
-TEXT_PART_BITS = 27
 
 
 def export_dense_rows(spark: SparkSession, cells: str, boards: str, output: str) -> DataFrame:
     """Write every bounded board that has raw rows as one array of weights per board row."""
     rows = read_files(spark, cells, "board_cells")
     extents = extents_in_use(read_files(spark, boards, "boards"), rows)
-    return publish(cells_to_rows(sum_cell_rows(rows), extents, BOARD), output)
+    return publish(cells_to_rows(cell_rows(rows), extents, BOARD), output)
 
 
 def export_stretches(spark: SparkSession, cells: str, output: str) -> DataFrame:
@@ -39,8 +39,13 @@ def export_tiles(spark: SparkSession, cells: str, output: str, tile_sides: Seque
     return publish(tiles, output, partition_by=["tile_side"])
 
 
-def export_window_text(spark: SparkSession, windows: str, cells: str, output: str) -> DataFrame:
-    """Draw the requested windows into the files of ``text``. Also writes their ``rows`` and ``rejected_windows``."""
+def export_window_text(
+    spark: SparkSession, windows: str, cells: str, output: str, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Draw the requested windows into the files of ``text``. Also writes their ``rows`` and ``rejected_windows``.
+
+    A window above ``part_bytes`` is cut into numbered parts. A rerun adds only the windows that the files lack.
+    """
     requested = read_files(spark, windows, "board_windows")
     drawn = rectangle_pictures(requested, read_files(spark, cells, "board_cells"), "window_id", BOARD)
     pictures, _ = run_together(
@@ -48,25 +53,22 @@ def export_window_text(spark: SparkSession, windows: str, cells: str, output: st
         lambda: publish(drawn, f"{output}/rows"),
         lambda: publish(requested.where(~has_area()), f"{output}/rejected_windows"),
     )
-    text = _framed_text(requested.where(has_area()), pictures)
-    StoredTable(spark, f"{output}/text").replace(text, file_format="text")
+    name = F.format_string("window %d of board %d", "window_id", "board_id")
+    title = F.concat_ws("; ", F.regexp_replace("caption", r"\R", " "), name)
+    frames = requested.where(has_area()).withColumn("title", title)
+    export_pictures(frames, pictures, "window_id", f"{output}/text", part_bytes)
     return pictures
 
 
-def _framed_text(windows: DataFrame, pictures: DataFrame) -> DataFrame:
-    """The lines of all windows in order: for each a heading, a rule, its rows and another rule."""
-    caption = F.regexp_replace("caption", r"\R", " ")
-    place = F.format_string("window %d of board %d [%d:%d, %d:%d]", "window_id", "board_id", *BOUNDS)
-    width = F.expr("j_max - j_min + 1")
-    rule = F.repeat(F.lit("="), (width + 1).cast("int"))
-    frame = {"i_min - 2": F.concat_ws("; ", caption, place), "i_min - 1": rule, "i_max + 1": rule}
-    frames = F.array(*(F.struct(F.expr(i).alias("i"), text.alias("picture")) for i, text in frame.items()))
-    lines = pictures.select("window_id", "i", "picture").unionByName(windows.select("window_id", F.inline(frames)))
-
-    rows_per_part = F.pow(2, TEXT_PART_BITS - floor_log2(width)).alias("rows_per_part")
-    return (
-        lines.join(windows.select("window_id", "i_min", rows_per_part), "window_id")
-        .repartitionByRange("window_id", F.expr("floor((i - i_min + 2) / rows_per_part)"))
-        .sortWithinPartitions("window_id", "i")
-        .select(F.col("picture").alias("value"))
-    )
+def export_dense_text(
+    spark: SparkSession, rows: str, boards: str, output: str, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Draw every dense board whole into the files of ``text``, and read its rows back. Also writes ``rejected_rows``.
+
+    A board above ``part_bytes`` is cut into numbered parts. A rerun adds only the boards that the files lack.
+    """
+    packed = load_dense_boards(spark, rows, boards, output)
+    present = packed.select(*SIZED_BOARD).distinct()
+    drawn = unpack_dense_rows(packed, present).withColumn("picture", F.translate("digits", "10", OCCUPIED + EMPTY))
+    frames = board_extents(present).withColumn("title", F.format_string("board %d", "board_id"))
+    return export_pictures(frames, drawn, "board_id", f"{output}/text", part_bytes)

@@ -3,11 +3,11 @@
 Tables under the output folder:
 
 * ``heatmap``: the totals of every cell, with one folder per date;
-* ``points``: every point once with its cell, sorted by date;
+* ``points``: every point once with its cell, also by date;
 * ``rejected_points``: the readings without a usable location.
 
 A load recounts the cells that it touches from ``points``, so late, redelivered and reloaded points all count once. The
-scan skips other dates, and they are not written.
+folders of other dates are neither opened nor written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridloom.jobs.steps import run_together
 from gridloom.operators.points import cell_of, distinct_points, has_location, point_totals
-from gridloom.sources.loads import split_by_time
+from gridloom.sources.loads import split_into_loads
 from gridloom.sources.stored import StoredTable
 from gridloom.sources.tables import read_files
 
@@ -24,7 +24,7 @@ DAILY_CELL = ("grid", "obs_date", "i", "j")
 
 def update_heatmap(spark: SparkSession, points: str, output: str, width: float = 10.0, n_loads: int = 1) -> DataFrame:
     """Merge files of points into the daily heatmap, in ``n_loads`` steps by arrival, and return the heatmap."""
-    for (load,) in split_by_time([(read_files(spark, points, "grid_points"), "received_at")], n_loads):
+    for (load,) in split_into_loads([(read_files(spark, points, "grid_points"), "received_at")], n_loads):
         merge_points(load, output, width)
     return StoredTable(spark, f"{output}/heatmap").read().select(*DAILY_CELL, "n_points", "w")
 
@@ -37,14 +37,10 @@ def merge_points(readings: DataFrame, output: str, width: float) -> None:
     )
     obs_date = F.coalesce("observed_at", "received_at").cast("date").alias("obs_date")
     placed = distinct_points(readings, obs_date, *cell_of(width), "w")
-    touched = readings.where(has_location()).select("grid", obs_date, *cell_of(width))
-    *_, days = run_together(
+    loaded, _ = run_together(
         spark,
-        lambda: rejected.upsert(readings.where(~has_location()).distinct(), keys=["point_id"]),
-        lambda: points.upsert(placed.sortWithinPartitions("obs_date"), keys=["point_id"]),
-        lambda: touched.agg(F.collect_set(F.unix_date("obs_date"))).first()[0],
+        lambda: points.upsert(placed, ["point_id"], partition_by="obs_date"),
+        lambda: rejected.upsert(readings.where(~has_location()).distinct(), ["point_id"]),
     )
-    dates = [F.expr(f"date_from_unix_date({day})") for day in days]
-    held = points.read(matching=touched.distinct(), where=F.col("obs_date").isin(dates))
-    totals = held.groupBy(*DAILY_CELL).agg(*point_totals())
-    heatmap.upsert(totals.hint("rebalance", "obs_date"), keys=DAILY_CELL, partition_by=["obs_date"])
+    held = points.read(loaded.rows.select(*DAILY_CELL).distinct(), loaded.partitions)
+    heatmap.upsert(held.groupBy(*DAILY_CELL).agg(*point_totals()), DAILY_CELL, partition_by="obs_date")

@@ -7,10 +7,11 @@ Tables under the output folder:
 * ``unmatched_replies``: the replies whose request has not been seen.
 
 Each load recomputes the requests that it touches from ``messages``. So the order of arrival doesn't matter, and a load
-that is repeated, whole or after a stop, counts nothing twice.
+that is repeated, whole or after a stop, counts nothing twice. All three tables are split by ranges of ``record_id``,
+and a load opens only the ranges of its own rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridloom.functions.times import micros_between
@@ -18,47 +19,69 @@ from gridloom.jobs.steps import run_together
 from gridloom.operators.joins import join_on, union_all
 from gridloom.operators.replies import reply_outcome, with_parsed_body
 from gridloom.operators.requests import TIME_LIMIT_US, TIME_LIMITED_ENGINE, with_engine
-from gridloom.sources.loads import split_by_time
-from gridloom.sources.stored import DELETED, StoredTable
+from gridloom.sources.loads import split_into_loads
+from gridloom.sources.scratch import materialize
+from gridloom.sources.stored import DELETED, Change, StoredTable
 from gridloom.sources.tables import read_files
 
+ID_RANGE = "id_range"
+# Ids are stored in ranges of 2 to the power of this many. The ranges wrap around, so that ids which aren't issued in
+# order still fill a bounded number of folders.
+ID_RANGE_BITS = 24
+N_ID_RANGES = 1024
+
 
 def update_ledger(spark: SparkSession, requests: str, replies: str, output: str, n_loads: int = 1) -> DataFrame:
     """Merge files of requests and replies into the ledger, in ``n_loads`` steps by time, and return the ledger."""
     asked, answered = read_files(spark, requests, "requests"), read_files(spark, replies, "replies")
-    for load in split_by_time([(asked, "received_at"), (answered, "sent_at")], n_loads):
+    for load in split_into_loads([(asked, "received_at"), (answered, "sent_at")], n_loads):
         merge_round_trips(*load, output)
-    return StoredTable(spark, f"{output}/ledger").read()
+    return StoredTable(spark, f"{output}/ledger").read().drop(ID_RANGE)
 
 
 def merge_round_trips(requests: DataFrame, replies: DataFrame, output: str) -> None:
     """Merge one load into the tables under ``output``."""
     spark = requests.sparkSession
-    messages, ledger, unmatched = (
-        StoredTable(spark, f"{output}/{name}") for name in ("messages", "ledger", "unmatched_replies")
-    )
+    ledger, unmatched = (StoredTable(spark, f"{output}/{name}") for name in ("ledger", "unmatched_replies"))
     asked = with_engine(requests).select("record_id", "engine", "received_at")
     answered = with_parsed_body(replies).select("record_id", "reply_id", "sent_at", reply_outcome().alias("outcome"))
-    loaded = messages.upsert(union_all([asked, answered]).distinct(), keys=["record_id", "reply_id"])
+    loaded, touched = record_messages(union_all([asked, answered]), f"{output}/messages")
 
     is_request = F.col("reply_id").isNull()
-    touched = messages.read(matching=loaded.select("record_id").dropna().distinct())
-    known = touched.where(is_request).select("record_id")
     waiting = (
-        join_on(touched.where(~is_request), known, ["record_id"], how="left_anti")
-        .unionByName(loaded.where("record_id IS NULL"))
-        .select("reply_id", "record_id", "sent_at", "outcome", F.lit(False).alias(DELETED))
+        join_on(touched.where(~is_request), touched.where(is_request).select("record_id"), ["record_id"], how="left_anti")
+        .unionByName(loaded.rows.where("record_id IS NULL"))
+        .select("reply_id", "record_id", "sent_at", "outcome", ID_RANGE, F.lit(False).alias(DELETED))
     )
     if unmatched.exists():
-        found = unmatched.read(matching=loaded.where(is_request).select("record_id"))
+        found = unmatched.read(loaded.rows.where(is_request).select("record_id"), _with_ids(loaded))
         waiting = waiting.unionByName(found.withColumn(DELETED, F.lit(True)))
+    trips = round_trips(touched).withColumn(ID_RANGE, id_range())
     run_together(
         spark,
-        lambda: ledger.upsert(round_trips(touched), keys=["record_id"]),
-        lambda: unmatched.upsert(waiting, keys=["reply_id"]),
+        lambda: ledger.upsert(trips, ["record_id"], partition_by=ID_RANGE),
+        lambda: unmatched.upsert(waiting, ["reply_id"], partition_by=ID_RANGE),
     )
 
 
+def id_range() -> Column:
+    """The partition of a row by its ``record_id``; -1 without one."""
+    return F.coalesce(F.pmod(F.shiftright("record_id", ID_RANGE_BITS), F.lit(N_ID_RANGES)), F.lit(-1))
+
+
+def record_messages(load: DataFrame, path: str) -> tuple[Change, DataFrame]:
+    """Add requests and replies to the history at ``path``. Returns them, and all it has on their requests."""
+    messages = StoredTable(load.sparkSession, path)
+    rows = load.distinct().withColumn(ID_RANGE, id_range())
+    loaded = messages.upsert(rows, ["record_id", "reply_id"], partition_by=ID_RANGE)
+    touched = messages.read(loaded.rows.select("record_id").distinct(), _with_ids(loaded))
+    return loaded, materialize(touched, "touched-messages")
+
+
+def _with_ids(loaded: Change) -> set[str]:
+    return set(loaded.partitions) - {"-1"}
+
+
 def round_trips(messages: DataFrame) -> DataFrame:
     """``(record_id, engine, n_replies, reply_id, duration_us, outcome)``, decided by each request's first reply."""
     reply = F.when(F.col("reply_id").isNotNull(), F.struct("sent_at", "reply_id", "outcome"))

@@ -3,6 +3,7 @@
 import json
 import time
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,18 @@ from gridloom.functions.words import Word
 from gridloom.jobs.steps import run_together
 from gridloom.kernels.bitboard import BLOCK_SIDE
 from gridloom.operators import blocks
-from gridloom.operators.boards import BOARD, board_extents, dense_row_fault, extents_in_use, position_fault
+from gridloom.operators.boards import BOARD, board_extents
 from gridloom.operators.cells import has_position
-from gridloom.operators.dense import array_entries, cells_to_rows
-from gridloom.operators.extent import BOUNDS, with_bounds
-from gridloom.operators.joins import join_on, union_all
-from gridloom.operators.masks import clean_mask, pass_blocks
+from gridloom.operators.dense_boards import (
+    check_dense_rows,
+    pack_dense_rows,
+    pass_changes,
+    pass_dense_blocks,
+    unpack_dense_rows,
+)
+from gridloom.operators.extent import with_bounds
+from gridloom.operators.joins import union_all
+from gridloom.operators.masks import pass_blocks
 from gridloom.operators.morphology import Rule, apply_rules
 from gridloom.operators.neighbors import checked_counts
 from gridloom.sources.folders import Folder
@@ -32,32 +39,42 @@ def run_sparse_pass(
 
     Writes ``rejected_rows``, ``cells``, ``report``, and ``timings`` with the seconds that each of the three took.
     """
-    started = time.monotonic()
+    readings = [time.monotonic()]
     rows, listed = read_files(spark, cells, "board_cells"), read_files(spark, boards, "boards")
     extents = board_extents(listed)
-    checked = with_bounds(rows, extents, BOARD).withColumn("reason", position_fault()).drop(*BOUNDS)
-    rejected = publish(checked.where("reason IS NOT NULL"), f"{output}/rejected_rows")
-    loaded = time.monotonic()
+    packed = materialize(with_bounds(blocks.pack(rows, BOARD), extents, BOARD), "loaded-blocks")
+    rejected = publish(_rejected_rows(rows, packed), f"{output}/rejected_rows")
+    readings.append(time.monotonic())
 
-    passed = materialize(pass_blocks(rows, keep, fill, extents, BOARD), "passed-blocks")
+    passed = materialize(pass_blocks(packed, keep, fill, BOARD), "passed-blocks")
     publish(blocks.unpack(passed, BOARD), f"{output}/cells")
-    computed = time.monotonic()
+    readings.append(time.monotonic())
 
     declared = read_files(spark, expected, "expected_cells")
     report = publish(_pass_report(passed, rejected, declared, listed), f"{output}/report")
-    finished = time.monotonic()
-
-    seconds = {
-        "init_s": loaded - started,
-        "comp_s": computed - loaded,
-        "finish_s": finished - computed,
-        "total_s": finished - started,
-    }
-    timings = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in seconds.items()))
-    publish(timings, f"{output}/timings")
+    _publish_timings(spark, [*readings, time.monotonic()], output)
     return report
 
 
+def _rejected_rows(rows: DataFrame, packed: DataFrame) -> DataFrame:
+    """The raw rows that are no cells of their board. Only the few blocks with a cell outside are joined back to them."""
+    strays = packed.select(*BOARD, *blocks.BLOCK, (blocks.BITS & ~blocks.inside_bits()).column.alias("outside"))
+    outside = (
+        rows.select("*", *blocks.block_of())
+        .join(strays.where("outside != 0"), [*BOARD, *blocks.BLOCK])
+        .where((Word("outside") & blocks.OWN_BIT).column != 0)
+    )
+    reasons = {"null_coordinate": rows.where(~has_position()), "outside": outside}
+    return union_all(part.select(*rows.columns, F.lit(reason).alias("reason")) for reason, part in reasons.items())
+
+
+def _publish_timings(spark: SparkSession, readings: Sequence[float], output: str) -> None:
+    """Write ``timings`` from a job's four clock readings."""
+    seconds = [*(end - start for start, end in pairwise(readings)), readings[-1] - readings[0]]
+    timings = spark.range(1, numPartitions=1).select(*map(F.lit, seconds))
+    publish(timings.toDF("init_s", "comp_s", "finish_s", "total_s"), f"{output}/timings")
+
+
 def _pass_report(passed: DataFrame, rejected: DataFrame, declared: DataFrame, boards: DataFrame) -> DataFrame:
     """For each board with any raw or declared row: its cells before and after the pass, and those not as declared."""
     layers = ("before", "bits", "expected")
@@ -87,17 +104,39 @@ def run_dense_pass(
     spark: SparkSession, rows: str, boards: str, output: str, keep: Sequence[int], fill: Sequence[int]
 ) -> DataFrame:
     """Apply a rule once to dense boards. Writes ``rows``, one array of 0 and 1 per row, and ``rejected_rows``."""
-    listed = read_files(spark, boards, "boards")
-    checked = join_on(read_files(spark, rows, "board_rows"), listed.select("board_id", "side"), BOARD, how="left")
-    checked = checked.withColumn("reason", dense_row_fault())
-    valid = checked.where("reason IS NULL")
-    passed = clean_mask(array_entries(valid, "i", "vals", by=BOARD).where("w != 0"), keep, fill, by=BOARD)
-    result, _ = run_together(
+    packed = load_dense_boards(spark, rows, boards, output)
+    passed = unpack_dense_rows(pass_dense_blocks(packed, keep, fill), packed)
+    vals = F.split("digits", "").cast("array<long>").alias("vals")
+    return publish(passed.select(*BOARD, "i", vals), f"{output}/rows")
+
+
+def report_dense_pass(
+    spark: SparkSession, rows: str, boards: str, output: str, low: int = 2, high: int = 3, fill: Sequence[int] = (3,)
+) -> DataFrame:
+    """Count each dense board's cells before and after one pass, and tell why they changed.
+
+    Cells stay with ``low`` to ``high`` neighbours. Writes ``rejected_rows``, ``report``, and ``timings`` with the
+    seconds that loading, counting and writing took.
+    """
+    readings = [time.monotonic()]
+    packed = load_dense_boards(spark, rows, boards, output)
+    readings.append(time.monotonic())
+    changes = materialize(pass_changes(packed, low, high, fill), "pass-changes")
+    readings.append(time.monotonic())
+    report = publish(changes, f"{output}/report")
+    _publish_timings(spark, [*readings, time.monotonic()], output)
+    return report
+
+
+def load_dense_boards(spark: SparkSession, rows: str, boards: str, output: str) -> DataFrame:
+    """The valid dense rows as saved blocks. The others go to ``rejected_rows``, with the reason."""
+    checked = check_dense_rows(read_files(spark, rows, "board_rows"), read_files(spark, boards, "boards"))
+    packed, _ = run_together(
         spark,
-        lambda: publish(cells_to_rows(passed, extents_in_use(listed, valid), BOARD), f"{output}/rows"),
+        lambda: materialize(pack_dense_rows(checked), "dense-blocks"),
         lambda: publish(checked.where("reason IS NOT NULL"), f"{output}/rejected_rows"),
     )
-    return result
+    return packed
 
 
 def repeat_rule(
@@ -131,11 +170,11 @@ def repeat_rule(
         state = blocks.clip_blocks(blocks.pack(read_files(spark, cells, "board_cells"), BOARD), extents, BOARD)
     for start in range(done, n_passes, save_every):
         n_now = min(save_every, n_passes - start)
-        state = publish(apply_rules(state, [rule] * n_now, BOARD), f"{output}/saved/pass_{start + n_now}")
-        totals = [
-            F.struct(F.lit(start + k + 1).alias("pass"), blocks.count_bits(Word(f"pass_{k}")).alias("n_cells"))
-            for k in range(n_now)
-        ]
+        # Of the boards in between, only each block's number of cells is saved.
+        sizes = {f"pass_{k}": F.bit_count(f"pass_{k}") for k in range(n_now)}
+        passed = apply_rules(state, [rule] * n_now, BOARD).withColumns(sizes)
+        state = publish(passed, f"{output}/saved/pass_{start + n_now}")
+        totals = [F.expr(f"struct({start + k + 1} AS pass, nvl(sum(pass_{k}), 0) AS n_cells)") for k in range(n_now)]
         counts.upsert(state.agg(F.array(*totals).alias("totals")).select(F.inline("totals")), keys=["pass"])
     return publish(blocks.unpack(state, BOARD), f"{output}/cells")
 

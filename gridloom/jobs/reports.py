@@ -1,24 +1,34 @@
-"""Stored reports on runs and traffic."""
+"""Stored reports on runs, traffic and boards."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridloom.operators.boards import BOARD
+from gridloom.operators.objects import nest_regions
 from gridloom.operators.runs import timing_report
 from gridloom.operators.traffic import daily_client_sketches
 from gridloom.sources.stored import publish
 from gridloom.sources.tables import read_files
 
-MAX_FOLDER_NAME = 100
+PLAIN_NAME = r"\A[a-z0-9_-]{1,64}\z"
 
 
 def write_timing_report(spark: SparkSession, runs: str, marks: str, output: str) -> DataFrame:
-    """Write every run's init, compute, finish and total time, with one folder per engine."""
+    """Write every run's init, compute, finish and total time, with one folder per engine.
+
+    A folder's ``engine_key`` is the engine's name or, where that isn't fit for a folder, a tilde and its SHA-256.
+    """
     report = timing_report(read_files(spark, runs, "runs"), read_files(spark, marks, "run_marks"))
-    # Not every name is fit for a folder, so the rows keep the exact one as engine_name.
-    folder_name = F.substring(F.regexp_replace("engine", r"[^\w.-]", "_"), 1, MAX_FOLDER_NAME)
-    named = report.withColumns({"engine": folder_name, "engine_name": F.col("engine")})
-    written = publish(named, output, partition_by=["engine"])
-    return written.withColumn("engine", F.col("engine_name")).drop("engine_name")
+    engine = F.col("engine")
+    key = F.when(engine.rlike(PLAIN_NAME), engine).otherwise(F.concat(F.lit("~"), F.sha2(engine, 256)))
+    return publish(report.withColumn("engine_key", key), output, partition_by=["engine_key"]).drop("engine_key")
+
+
+def write_region_nesting(spark: SparkSession, cells: str, output: str) -> DataFrame:
+    """Write the boards' ``holes``, each with the region around it, and their ``regions``, each with the hole it lies in."""
+    nesting = nest_regions(read_files(spark, cells, "board_cells"), BOARD)
+    publish(nesting.holes, f"{output}/holes")
+    return publish(nesting.regions, f"{output}/regions")
 
 
 def write_client_sketches(spark: SparkSession, requests: str, output: str) -> DataFrame:

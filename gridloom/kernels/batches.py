@@ -15,12 +15,6 @@ def run_kernel(kernel, grid_keys, tile_keys, inputs, outputs, batches):
         yield pa.record_batch(columns, names=[*grid_keys, *outputs])
 
 
-def distinct_per_batch(batches):
-    """Drop the rows that repeat within a batch."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-
 def _whole_tiles(batches, keys):
     """Cut the batches anew, holding each one's last tile back until it is complete."""
     held = []

@@ -20,19 +20,22 @@ from gridloom.operators.tiles import TILE, Tiling
 BLOCK = ("bi", "bj")
 BLOCK_TILES = Tiling(bits=5, axes=BLOCK)
 BITS = Word("bits")
+# The bit of the position (i, j) within its block.
+OWN_BIT = Word("shiftleft(1L, int((i & 7) * 8 + (j & 7)))")
 # The binary digits of each position's neighbour count, lowest first, as :func:`count_neighbors` names them.
 DIGITS = tuple(Word(f"digit_{k}") for k in range(4))
 
 
+def block_of() -> list[Column]:
+    """The columns ``bi`` and ``bj`` of the block that holds a position."""
+    return [F.shiftright(F.col(axis).cast("long"), 3).alias(name) for axis, name in zip("ij", BLOCK)]
+
+
 def pack_layers(layers: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Pack several masks side by side in one shuffle, with one column of bits named after each."""
-    bit = "shiftleft(1L, int((i & 7) * 8 + (j & 7)))"
     rows = union_all(
         mask.where(has_position()).select(
-            *by,
-            F.shiftright(F.col("i").cast("long"), 3).alias("bi"),
-            F.shiftright(F.col("j").cast("long"), 3).alias("bj"),
-            *(F.expr(bit if layer == name else "0L").alias(layer) for layer in layers),
+            *by, *block_of(), *(F.expr(OWN_BIT.sql if layer == name else "0L").alias(layer) for layer in layers)
         )
         for name, mask in layers.items()
     )
@@ -90,7 +93,12 @@ def inside_bits() -> Word:
 
 def clip_blocks(blocks: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFrame:
     """Clear the bits outside the extent, and add each grid's bounds as columns."""
-    return with_bounds(blocks, extent, by).withColumn("bits", (BITS & inside_bits()).column)
+    return clear_outside(with_bounds(blocks, extent, by))
+
+
+def clear_outside(bounded: DataFrame) -> DataFrame:
+    """Clear the bits outside the bounds that the blocks carry."""
+    return bounded.withColumn("bits", (BITS & inside_bits()).column)
 
 
 def around(layer: str = "bits") -> dict[tuple[int, int], Word]:

@@ -9,11 +9,15 @@ from gridloom.operators.extent import BOUNDS, bounding_box, is_inside, with_boun
 BOARD = ("board_id",)
 
 
-def board_extents(boards: DataFrame) -> DataFrame:
-    """The extent ``0..side-1`` of each board with a side. A side below 1 leaves nothing inside."""
+def board_bounds() -> list[Column]:
+    """The bounds ``0..side-1`` of a row that has its board's ``side``. A side below 1 leaves nothing inside."""
     first, last = F.lit(0).cast("long"), F.col("side") - 1
-    bounds = (bound.alias(name) for name, bound in zip(BOUNDS, (first, last, first, last)))
-    return boards.where("side IS NOT NULL").select("board_id", *bounds)
+    return [bound.alias(name) for name, bound in zip(BOUNDS, (first, last, first, last))]
+
+
+def board_extents(boards: DataFrame) -> DataFrame:
+    """The extent of each board with a side."""
+    return boards.where("side IS NOT NULL").select("board_id", *board_bounds())
 
 
 def extents_in_use(boards: DataFrame, rows: DataFrame) -> DataFrame:
@@ -21,6 +25,11 @@ def extents_in_use(boards: DataFrame, rows: DataFrame) -> DataFrame:
     return board_extents(boards).join(rows.select("board_id").distinct(), "board_id", "left_semi")
 
 
+def cell_rows(rows: DataFrame) -> DataFrame:
+    """The raw rows that have a position, with 1 for a null weight, for operators that add up repeats themselves."""
+    return rows.where(has_position()).withColumn("w", F.coalesce("w", F.lit(1)))
+
+
 def sum_cell_rows(rows: DataFrame) -> DataFrame:
     """Cells from raw rows, each of which adds its weight, or 1 for a null, to its position."""
     return bin_cells(rows, F.col("i"), F.col("j"), F.col("w"), BOARD).drop("n_points")

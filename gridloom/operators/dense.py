@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import each_between
 from gridloom.operators.cells import weighted
-from gridloom.operators.extent import BOUNDS, Extent, clip, has_area, is_inside, with_bounds
-from gridloom.operators.joins import join_on, spread, union_all
+from gridloom.operators.extent import BOUNDS, Extent, has_area, with_bounds
+from gridloom.operators.joins import spread, union_all
 
 SEGMENT = "_segment"
 SEGMENT_BITS = 12
@@ -31,8 +31,9 @@ def cells_from_rows(
 def densify(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFrame:
     """``(by..., i, j, w)`` for every position of a finite extent, with 0 where there is no cell.
 
-    A fixed rectangle applies to every grid with a cell; a table of extents names the grids itself. Rows are cut into
-    segments. A segment's start and each cell in it then emit the positions up to the next cell.
+    The weights of rows at one position add up. A fixed rectangle applies to every grid with a cell; a table of extents
+    names the grids itself. Rows are cut into segments, to which the cells move once. A segment's start and each cell in
+    it then emit the positions up to the next cell.
     """
     starts = row_segments(_boxes(cells, extent, by), by, SEGMENT_BITS).select(*by, "i", SEGMENT, "j_first", "j_last")
     entries = weighted(cells, by).withColumn(SEGMENT, F.shiftright("j", SEGMENT_BITS))
@@ -42,6 +43,8 @@ def densify(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFra
     first, last = F.greatest("j", "j_first"), F.least(F.col("_next") - 1, "j_last")
     return (
         spread(union_all([starts, entries]), *by, "i", SEGMENT)
+        .groupBy(*by, "i", SEGMENT, "j")
+        .agg(F.sum("w").alias("w"), *(F.max(name).alias(name) for name in ends))
         .withColumns({**ends, "_next": F.lead("j").over(segment)})
         .where(F.col("j_first").isNotNull() & (first <= last))
         .withColumn("_j", each_between(first, last))
@@ -52,24 +55,27 @@ def densify(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFra
 def cells_to_rows(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFrame:
     """The positions of :func:`densify` as ``(by..., i, vals)``, with one array per row in column order.
 
-    Only cells inside the extent are gathered, so no group is larger than the array that it becomes.
+    The cells move once, to their row, where they meet a marker with its bounds. Only those inside are gathered, so no
+    group is larger than the array that it becomes.
     """
     cells = weighted(cells, by)
-    boxes = _boxes(cells, extent, by)
-    inside = join_on(cells, boxes, by).where(is_inside()) if isinstance(extent, DataFrame) else clip(cells, extent)
-    # Lists that are begun before the shuffle would be no smaller, only costlier to build.
-    by_row = inside.repartition(*by, "i").groupBy(*by, "i")
-    found = by_row.agg(F.sort_array(F.collect_list(F.struct("j", "w"))).alias("_found"))
-    rows = spread(join_on(each_row(boxes, by), found, by, ["i"], "left"), *by, "i")
-    zero, entries = F.lit(0).cast(cells.schema["w"].dataType), F.coalesce("_found", F.array())
-
-    def zeros_before(j: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get(entries, index - 1)["j"], F.col("j_min") - 1)
-        return F.array_repeat(zero, (j - previous - 1).cast("int"))
-
-    up_to_last = F.transform(entries, lambda entry, k: F.concat(zeros_before(entry["j"], k), F.array(entry["w"])))
-    vals = F.concat(F.flatten(up_to_last), zeros_before(F.col("j_max") + 1, F.size(entries)))
-    return rows.select(*by, "i", vals.alias("vals"))
+    markers = each_row(_boxes(cells, extent, by), by).select(*by, "i", "j_min", "j_max")
+    row = Window.partitionBy(*by, "i").orderBy(F.asc_nulls_first("j"))
+    bounds = {name: F.first(name).over(row.rowsBetween(Window.unboundedPreceding, 0)) for name in ("j_min", "j_max")}
+    # A piece is a cell's weight, or nothing for the marker, and the zeros up to the next cell. Pieces on the left of
+    # the extent keep only their zeros within it.
+    n_zeros = F.expr("int(greatest(least(_next, j_max + 1) - greatest(j + 1, j_min), 0))")
+    zeros = F.array_repeat(F.lit(0).cast(cells.schema["w"].dataType), n_zeros)
+    piece = F.when(F.expr("j >= j_min"), F.array_prepend(zeros, F.col("w"))).otherwise(zeros)
+    return (
+        spread(union_all([markers, cells]), *by, "i")
+        .groupBy(*by, "i", "j")
+        .agg(F.sum("w").alias("w"), *(F.max(name).alias(name) for name in bounds))
+        .withColumns({**bounds, "_next": F.lead("j").over(row)})
+        .where("coalesce(j, j_min) <= j_max AND coalesce(_next > j_min, true)")
+        .groupBy(*by, "i")
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("j", piece.alias("piece"))))["piece"]).alias("vals"))
+    )
 
 
 def each_row(boxes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,9 +1,12 @@
 """A feed of ``set`` and ``clear`` edits to boards. At one position, edits count by ``edited_at``, then ``edit_id``."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridloom.functions.times import time_slot
+from gridloom.functions.times import instant, time_slot
+from gridloom.operators.boards import sum_cell_rows
 from gridloom.operators.cells import has_position
 from gridloom.operators.ordered import TIME_SLICE_US, with_preceding
 
@@ -34,6 +37,20 @@ def last_edits(edits: DataFrame) -> DataFrame:
     return latest.select(*EDITED_POSITION, "last.*")
 
 
+def cells_as_of(rows: DataFrame, edits: DataFrame, moment: datetime) -> DataFrame:
+    """``(board_id, i, j, w, edit_id)``: the cells of raw rows after all edits up to and including ``moment``.
+
+    ``edit_id`` is the deciding edit's, null for an unedited cell. Each side is merged per position and shuffled once.
+    """
+    edited = last_edits(edits.where(F.col("edited_at") <= instant(moment))).withColumnRenamed("w", "new_w")
+    return (
+        sum_cell_rows(rows)
+        .join(edited, list(EDITED_POSITION), "full")
+        .where("edit_id IS NULL OR new_w IS NOT NULL")
+        .select(*EDITED_POSITION, F.coalesce("new_w", "w").alias("w"), "edit_id")
+    )
+
+
 def edit_history(edits: DataFrame) -> DataFrame:
     """The periods in which a position held one weight: ``(edit_id, board_id, i, j, w, valid_from, valid_to)``.
 

@@ -18,6 +18,8 @@ from gridloom.operators.tiles import CELL_TILES, TILE, Tiling, map_tiles
 from gridloom.sources.scratch import materialize
 
 POSITION = ("i", "j")
+# A tile on the first level has at most 2 to the power of this many nodes.
+FIRST_TILE_BITS = 15
 LEVEL_BITS = 2
 # Once no grid has more links left than this, each grid is finished as a single tile.
 FINISH_LINKS = 100_000
@@ -25,8 +27,11 @@ WHOLE_GRID_BITS = 62
 
 
 def connected_components(links: DataFrame, node: Sequence[str] = POSITION, by: Sequence[str] = ()) -> DataFrame:
-    """One row per node that has a link, pointing to the lowest node of its component."""
-    return _components(links, node, by, CELL_TILES.bits)
+    """One row per node that has a link, pointing to the lowest node of its component.
+
+    Tiles are cut along every column of ``node``, and with more columns they start smaller.
+    """
+    return _components(links, node, by, FIRST_TILE_BITS // len(node))
 
 
 def join_pieces(pieces: DataFrame, shared: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +57,7 @@ def follow_pointers(
 
 def _components(links: DataFrame, node: Sequence[str], by: Sequence[str], tile_bits: int) -> DataFrame:
     columns = [*node, *_targets(node)]
-    tiled = _in_tiles(links, ("greatest(i, to_i)", "greatest(j, to_j)"), tile_bits)
+    tiled = _in_tiles(links, [f"greatest({name}, to_{name})" for name in node], tile_bits)
     labels = map_tiles(tiled, partial(label_links, node), columns, _declared(links, columns), by)
     if tile_bits >= WHOLE_GRID_BITS:
         return labels
@@ -115,10 +120,13 @@ def _next_level(rows: DataFrame, by: Sequence[str], tile_bits: int) -> int | Non
     return WHOLE_GRID_BITS if largest <= FINISH_LINKS else tile_bits + LEVEL_BITS
 
 
-def _in_tiles(rows: DataFrame, place: tuple[str, str], tile_bits: int) -> DataFrame:
+def _in_tiles(rows: DataFrame, place: Sequence[str], tile_bits: int) -> DataFrame:
+    """Add each row's tile. Coordinates beyond the second are hashed into ``ti``; a collision only merges two tiles."""
     if tile_bits >= WHOLE_GRID_BITS:
         return rows.withColumns(dict.fromkeys(TILE, F.lit(0)))
-    return Tiling(tile_bits, place).assign(rows)
+    tiling = Tiling(tile_bits, (place[0], place[1]))
+    further = [F.expr(tiling.index(axis)) for axis in place[2:]]
+    return tiling.assign(rows).withColumn("ti", F.xxhash64("ti", *further) if further else F.col("ti"))
 
 
 def _as_continuation(rows: DataFrame, node: Sequence[str], by: Sequence[str], *more: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridloom.kernels import bitboard
 from gridloom.operators import blocks
 from gridloom.operators.blocks import BITS, BLOCK, DIGITS
-from gridloom.operators.extent import BOUNDS, Extent
+from gridloom.operators.extent import BOUNDS, Extent, with_bounds
 from gridloom.operators.joins import union_all
 from gridloom.operators.neighbors import checked_counts
 
@@ -27,15 +27,13 @@ def clean_mask(
 
     All counts are taken on the input. ``keep=4..8, fill=5..8`` is the 3 by 3 majority filter.
     """
-    return blocks.unpack(pass_blocks(mask, keep, fill, extent, by), by)
+    return blocks.unpack(pass_blocks(with_bounds(blocks.pack(mask, by), extent, by), keep, fill, by), by)
 
 
-def pass_blocks(
-    mask: DataFrame, keep: Iterable[int], fill: Iterable[int], extent: Extent = None, by: Sequence[str] = ()
-) -> DataFrame:
-    """The result of :func:`clean_mask` as packed blocks, with the bits of the clipped input beside it as ``before``."""
+def pass_blocks(bounded: DataFrame, keep: Iterable[int], fill: Iterable[int], by: Sequence[str] = ()) -> DataFrame:
+    """:func:`clean_mask` on packed blocks that carry their bounds. The clipped input stays beside it as ``before``."""
     after = bitboard.apply_rule(BITS, DIGITS, checked_counts(keep, 0), checked_counts(fill, 1)) & blocks.inside_bits()
-    return _counted(mask, extent, by).select(*by, *BLOCK, BITS.column.alias("before"), after.column.alias("bits"))
+    return _counted(bounded, by).select(*by, *BLOCK, BITS.column.alias("before"), after.column.alias("bits"))
 
 
 def classify_cells(
@@ -58,11 +56,11 @@ def classify_cells(
     empty_label = F.when(n.isin(checked_counts(gap, 1)), "gap").otherwise("fringe")
     label = F.when(blocks.bit_at(BITS) == 1, cell_label).otherwise(empty_label)
     reached = (BITS | ~bitboard.count_in(DIGITS, {0})) & blocks.inside_bits()
-    positions = blocks.each_position(_counted(mask, extent, by), reached).withColumn("n", blocks.bit_at(*DIGITS))
+    counted = _counted(with_bounds(blocks.pack(mask, by), extent, by), by)
+    positions = blocks.each_position(counted, reached).withColumn("n", blocks.bit_at(*DIGITS))
     return positions.select(*by, "i", "j", "n", label.alias("label"))
 
 
-def _counted(mask: DataFrame, extent: Extent, by: Sequence[str]) -> DataFrame:
+def _counted(bounded: DataFrame, by: Sequence[str]) -> DataFrame:
     """The blocks in and next to the clipped mask, with their bounds and neighbour counts."""
-    clipped = blocks.clip_blocks(blocks.pack(mask, by), extent, by)
-    return blocks.count_neighbors(blocks.surround(clipped, by, carry=BOUNDS))
+    return blocks.count_neighbors(blocks.surround(blocks.clear_outside(bounded), by, carry=BOUNDS))

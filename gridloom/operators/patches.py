@@ -24,12 +24,12 @@ FRAME_SIDE = PATCH_SIDE + 2
 def each_block(cells: DataFrame, extent: Extent = None, by: Sequence[str] = ()) -> DataFrame:
     """A row ``(by..., i, j, bounds...)`` for every position in the extent whose block holds a cell.
 
-    Read the block with :func:`weight_at` and :func:`cells_at`. The cells are shuffled once, by tile; the aggregate
-    follows in the same stage, because the tile is part of its key.
+    Read the block with :func:`weight_at` and :func:`cells_at`. The weights of rows at one position add up, so raw rows
+    need no merging first. They are shuffled once, by tile; the aggregate follows in the same stage, because the tile is
+    part of its key.
     """
     in_extent = F.lit(True) if extent is None else is_inside()
-    bounded = with_bounds(weighted(cells, by), extent, by).where(in_extent)
-    tiled = CELL_TILES.with_halo(bounded, 1).repartition(*by, *TILE)
+    tiled = _in_bounded_tiles(weighted(cells, by), extent, by).where(in_extent)
     origin, patches_bits = CELL_TILES.origin, CELL_TILES.bits - PATCH_BITS
 
     def patch(axis: str, step: int) -> str:
@@ -38,12 +38,12 @@ def each_block(cells: DataFrame, extent: Extent = None, by: Sequence[str] = ())
     def frame_start(axis: str) -> str:
         return f"(p{axis} * {PATCH_SIDE} - {origin + 1})"
 
-    slots = ", ".join(f"max(w) FILTER (WHERE _slot = {slot})" for slot in range(FRAME_SIDE**2))
+    slots = ", ".join(f"sum(w) FILTER (WHERE _slot = {slot})" for slot in range(FRAME_SIDE**2))
     frames = (
         tiled.selectExpr("*", *(f"explode(sequence({patch(axis, -1)}, {patch(axis, 1)})) AS p{axis}" for axis in "ij"))
         .where(f"shiftright(pi, {patches_bits}) = ti AND shiftright(pj, {patches_bits}) = tj")
         .withColumn("_slot", F.expr(f"int((i - {frame_start('i')}) * {FRAME_SIDE} + j - {frame_start('j')})"))
-        .groupBy(*by, *TILE, "pi", "pj")
+        .groupBy("_tile", *by, "pi", "pj")
         .agg(
             F.expr(f"array({slots}) AS frame_weights"),
             F.expr("bit_or(shiftleft(1L, _slot)) AS frame_bits"),
@@ -84,6 +84,23 @@ def is_cell() -> Column:
     return cells_at([(0, 0)]) == 1
 
 
+def _in_bounded_tiles(cells: DataFrame, extent: Extent, by: Sequence[str]) -> DataFrame:
+    """Shuffle cells and their halo copies on ``_tile``, a hash of their grid and tile, and add their grid's bounds.
+
+    A table of extents is joined to the tiles in use, and these meet the cells where they already are. So no exchange of
+    cells is keyed on the grid alone, however many grids there are.
+    """
+    copies = CELL_TILES.with_halo(cells, 1).withColumn("_tile", F.xxhash64(*by, *TILE))
+    tiled = copies.repartition("_tile")
+    if not isinstance(extent, DataFrame):
+        return with_bounds(tiled, extent)
+    tiles = with_bounds(copies.select("_tile", *by).distinct(), extent, by)
+    tiles = tiles.withColumnsRenamed({name: f"_tile_{name}" for name in by})
+    # Hashes may collide. Written as an equality, this test would become a join key and cost another shuffle.
+    same_grid = [f"coalesce({k} BETWEEN _tile_{k} AND _tile_{k}, {k} IS NULL AND _tile_{k} IS NULL)" for k in by]
+    return tiled.join(tiles.hint("shuffle_hash"), "_tile").where(" AND ".join(["true", *same_grid]))
+
+
 def _weight(di: int, dj: int) -> str:
     return f"frame_weights[_corner + {_slot(di, dj)}]"
 

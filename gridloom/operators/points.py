@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import BLOCK_OFFSETS, is_usable
 from gridloom.operators.graphs import POSITION, connected_components
-from gridloom.operators.joins import join_on
+from gridloom.operators.joins import join_on, join_salted
 from gridloom.operators.neighbors import filter_by_neighbors
 from gridloom.operators.patches import each_block, is_cell, weight_at
 from gridloom.operators.regions import REGION, label_regions
@@ -45,8 +45,9 @@ def point_totals() -> list[Column]:
 def isolated_points(readings: DataFrame, width: float) -> DataFrame:
     """``(point_id, grid, i, j, n_points)`` for the points in cells that no other occupied cell touches."""
     points = distinct_points(readings, *cell_of(width))
-    alone = filter_by_neighbors(points.groupBy(*CELL).agg(F.count("*").alias("w")), {0}, by=GRID)
-    return join_on(points, alone.withColumnRenamed("w", "n_points"), CELL)
+    counts = materialize(points.groupBy(*CELL).count(), "cell-counts")
+    alone = filter_by_neighbors(counts.withColumnRenamed("count", "w"), {0}, by=GRID)
+    return join_salted(points, alone.withColumnRenamed("w", "n_points"), CELL, ["point_id"], counts=counts)
 
 
 def thin_points(readings: DataFrame, width: float, per_cell: int, seed: int = 0) -> DataFrame:
@@ -79,22 +80,26 @@ def cluster_points(readings: DataFrame, width: float, min_points: int) -> DataFr
     ``core``. Points in a cell next to clusters are ``border`` points of the lowest of them; the rest is ``noise``.
     """
     points = distinct_points(readings, *cell_of(width))
-    cells = points.groupBy(*CELL).agg(F.count("*").alias("n_points"), F.min("point_id").alias("first_id"))
-    dense = materialize(cells.where(F.col("n_points") >= min_points), "dense-cells")
-    labelled = join_on(label_regions(dense, GRID).select(*CELL, *REGION), dense, GRID, POSITION)
+    cells = points.groupBy(*CELL).agg(F.count("*").alias("count"), F.min("point_id").alias("first_id"))
+    cells = materialize(cells, "cell-counts")
+    dense = cells.where(F.col("count") >= min_points)
+    labelled = join_on(label_regions(dense, GRID).select(*CELL, *REGION), dense.drop("count"), GRID, POSITION)
+    labelled = materialize(labelled, "dense-cells")
     names = labelled.groupBy(*GRID, *REGION).agg(F.min("first_id").alias("w"))
     lowest_near = F.least(*(weight_at(di, dj) for di, dj in BLOCK_OFFSETS))
-    reached = each_block(join_on(labelled, names, GRID, REGION), by=GRID)
+    reached = each_block(join_salted(labelled, names, [*GRID, *REGION], POSITION), by=GRID)
     reached = reached.select(*CELL, lowest_near.alias("cluster_id"), is_cell().alias("is_dense"))
     role = F.when(F.col("is_dense"), "core").when(~F.col("is_dense"), "border").otherwise("noise")
-    return join_on(points, reached, GRID, POSITION, "left").select("point_id", "cluster_id", role.alias("role"))
+    placed = join_salted(points, reached, CELL, ["point_id"], "left", counts=cells)
+    return placed.select("point_id", "cluster_id", role.alias("role"))
 
 
 def track_regions(readings: DataFrame, width: float) -> DataFrame:
     """Follow patches of activity through time: ``(track_id, grid, first_date, last_date, n_points, n_cells)``.
 
     Points are linked if their cells and their dates of ``observed_at`` are equal or adjacent. A track is named by its
-    lowest point id. The graph's nodes are cell-days, not points, so a crowded cell adds no links.
+    lowest point id. The graph's nodes are cell-days, not points, so a crowded cell adds no links, and tiles cut time as
+    they cut space.
     """
     node = (*POSITION, "day")
     day = F.unix_date(F.col("observed_at").cast("date")).cast("long").alias("day")

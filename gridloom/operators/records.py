@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.json_values import VARIANT_TYPES, has_type, is_object, member, parse_once, typed_member
-from gridloom.sources.stored import publish
+from gridloom.sources.exported import export_parquet
 
 REJECTED = "rejected"
 ADDED_COLUMNS = ("parsed", "route", "status", "bad_fields", "dest")
@@ -75,8 +75,11 @@ def with_destination(validated: DataFrame, payload: str) -> DataFrame:
 
 
 def route_records(validated: DataFrame, path: str, payload: str = "payload") -> DataFrame:
-    """Publish validated records with one folder per ``dest``, without a shuffle, and read them back."""
-    return publish(with_destination(validated, payload), path, partition_by=["dest"])
+    """Write validated records as plain Parquet with one folder per ``dest``, without a shuffle, and read them back.
+
+    A rerun adds only the records that the folders lack; see :func:`~gridloom.sources.exported.export_once`.
+    """
+    return export_parquet(with_destination(validated, payload), path, partition_by="dest")
 
 
 def _uses(routes: Routes, field: str) -> Column:

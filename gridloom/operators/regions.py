@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from gridloom.functions.fingerprints import set_fingerprint
+from gridloom.kernels.bitboard import BLOCK_SIDE
 from gridloom.kernels.graphs import label_cells
+from gridloom.operators import blocks
 from gridloom.operators.cells import weighted
+from gridloom.operators.digests import mask_digests
 from gridloom.operators.graphs import join_pieces
 from gridloom.operators.joins import join_on
 from gridloom.operators.masks import merge_cells
@@ -16,6 +18,8 @@ from gridloom.operators.tiles import CELL_TILES, map_tiles
 from gridloom.sources.scratch import materialize
 
 REGION = ("region_i", "region_j")
+ROOT = ("to_i", "to_j")
+PIECE = ("piece_i", "piece_j")
 # How each measure of a region follows from the same measure of its parts.
 MEASURES = {"region_cells": F.sum, "region_w": F.sum, "i_max": F.max, "j_min": F.min, "j_max": F.max}
 
@@ -27,57 +31,71 @@ def label_regions(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     tile are finished there. Only the pieces that a seam cuts are joined, and their cells are matched by piece and not
     by region, so that a giant region is no hot key.
     """
-    cells = weighted(cells, by)
-    weight = "long" if isinstance(cells.schema["w"].dataType, IntegralType) else "double"
-    tiled = CELL_TILES.with_halo(cells, 1).withColumns(
-        {"own": CELL_TILES.is_own(), "w": F.coalesce(F.col("w").cast(weight), F.lit(0))}
-    )
-    outputs = (
-        f"i long, j long, w {weight}, own boolean, is_cut boolean, to_i long, to_j long, "
-        f"region_cells long, region_w {weight}, i_max long, j_min long, j_max long"
-    )
-    local = materialize(map_tiles(tiled, label_cells, ["i", "j", "w", "own"], outputs, by), "pieces")
-
-    root, piece = ["to_i", "to_j"], ["piece_i", "piece_j"]
-    merged = [combine(name).alias(name) for name, combine in MEASURES.items()]
-    cut = local.where("own AND is_cut").select(*by, "i", "j", "w", *root).withColumnsRenamed(dict(zip(root, piece)))
-    of_one_cell = dict(zip(MEASURES, (F.lit(1), F.col("w"), F.col("i"), F.col("j"), F.col("j"))))
-    pieces = cut.withColumns(of_one_cell).groupBy(*by, *piece).agg(*merged)
-    shared = local.where(F.col("is_cut") & CELL_TILES.at_seam())
-    pieces = join_pieces(pieces.withColumns(dict(zip(root, map(F.col, piece)))), shared, by)
-    pieces = materialize(pieces, "joined-pieces")
-    regions = join_on(pieces.select(*by, *piece, *root), pieces.groupBy(*by, *root).agg(*merged), by, root)
-
-    columns = [*by, "i", "j", *root, *MEASURES]
-    labelled = local.where("NOT is_cut").select(*columns).unionByName(join_on(cut, regions, by, piece).select(*columns))
-    return labelled.withColumnsRenamed(dict(zip(root, REGION)))
+    whole, cut, pieces = _pieces(cells, by)
+    regions = join_on(pieces.select(*by, *PIECE, *ROOT), pieces.groupBy(*by, *ROOT).agg(*_merged()), by, ROOT)
+    labelled = whole.unionByName(join_on(cut, regions, by, PIECE).select(*whole.columns))
+    return labelled.withColumnsRenamed(dict(zip(ROOT, REGION)))
 
 
 def region_summary(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per region: ``(by..., i, j, n_cells, w_total, i_min, i_max, j_min, j_max)``, at its first cell."""
-    firsts = label_regions(cells, by).where("i = region_i AND j = region_j")
+    whole, _, pieces = _pieces(cells, by)
+    regions = whole.where("i = to_i AND j = to_j").drop("i", "j").unionByName(pieces.groupBy(*by, *ROOT).agg(*_merged()))
     totals = ["region_cells AS n_cells", "region_w AS w_total"]
-    return firsts.selectExpr(*by, "i", "j", *totals, "i AS i_min", "i_max", "j_min", "j_max")
+    return regions.selectExpr(*by, "to_i AS i", "to_j AS j", *totals, "to_i AS i_min", "i_max", "j_min", "j_max")
 
 
 def shape_census(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the regions of each shape, however shifted, turned or mirrored, over all grids.
 
     Gives ``(by..., i, j, n_cells, n_regions, n_grids)``, where the position is the first cell of the first such region.
-    A shape is the least of the fingerprints of a region's eight orientations.
+    A shape is the least of a region's eight orientations: as its bits if it fits in one block, or else as its digest.
     """
+    region = [*by, *REGION]
     rows = (F.expr("i - region_i"), F.expr("i_max - i"))
     columns = (F.expr("j - j_min"), F.expr("j_max - j"))
     orientations = [pair for u in rows for v in columns for pair in ((u, v), (v, u))]
-    shape = F.least(*(set_fingerprint(u, v) for u, v in orientations))
+    cells = label_regions(merge_cells(mask, by=by), by)
+    fits = F.expr(f"greatest(i_max - region_i, j_max - j_min) < {BLOCK_SIDE}")
+
+    bitmaps = (F.bit_or(F.call_function("shiftleft", F.expr("1L"), (u * 8 + v).cast("int"))) for u, v in orientations)
+    small = cells.where(fits).groupBy(*region).agg(F.count("*"), F.hex(F.least(*bitmaps)))
+    places = F.array(*(F.struct(u.alias("i"), v.alias("j")) for u, v in orientations))
+    turned = cells.where(~fits).select(*region, F.posexplode(places).alias("_turn", "_place"))
+    turned = blocks.pack(turned.select(*region, "_turn", "_place.*"), [*region, "_turn"])
+    large = mask_digests(turned, [*region, "_turn"]).groupBy(*region).agg(F.max("n_cells"), F.min("digest"))
     return (
-        label_regions(merge_cells(mask, by=by), by)
-        .groupBy(*by, *REGION)
-        .agg(F.count("*").alias("n_cells"), shape.alias("_shape"))
+        small.union(large)
+        .toDF(*region, "n_cells", "_shape")
         .groupBy(*by, "n_cells", "_shape")
-        .agg(F.count("*").alias("n_regions"), F.min(F.struct(*by, *REGION)).alias("first"))
+        .agg(F.count("*").alias("n_regions"), F.min(F.struct(*region)).alias("first"))
         .groupBy("n_cells", "_shape")
         .agg(F.sum("n_regions").alias("n_regions"), F.count("*").alias("n_grids"), F.min("first").alias("first"))
         .select("first.*", "n_cells", "n_regions", "n_grids")
         .withColumnsRenamed(dict(zip(REGION, ("i", "j"))))
     )
+
+
+def _pieces(cells: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The labelled cells of regions within one tile, the other cells with their piece, and those pieces with a root."""
+    cells = weighted(cells, by)
+    weight = "long" if isinstance(cells.schema["w"].dataType, IntegralType) else "double"
+    tiled = CELL_TILES.with_halo(cells, 1).withColumns(
+        {"own": CELL_TILES.is_own(), "w": F.coalesce(F.col("w").cast(weight), F.lit(0))}
+    )
+    outputs = (
+        f"i long, j long, w {weight}, own boolean, is_cut boolean, to_i long, to_j long, "
+        f"region_cells long, region_w {weight}, i_max long, j_min long, j_max long"
+    )
+    local = materialize(map_tiles(tiled, label_cells, ["i", "j", "w", "own"], outputs, by), "pieces")
+
+    cut = local.where("own AND is_cut").select(*by, "i", "j", "w", *ROOT).withColumnsRenamed(dict(zip(ROOT, PIECE)))
+    of_one_cell = dict(zip(MEASURES, (F.lit(1), F.col("w"), F.col("i"), F.col("j"), F.col("j"))))
+    pieces = cut.withColumns(of_one_cell).groupBy(*by, *PIECE).agg(*_merged())
+    shared = local.where(F.col("is_cut") & CELL_TILES.at_seam())
+    pieces = join_pieces(pieces.withColumns(dict(zip(ROOT, map(F.col, PIECE)))), shared, by)
+    return local.where("NOT is_cut").select(*by, "i", "j", *ROOT, *MEASURES), cut, materialize(pieces, "joined-pieces")
+
+
+def _merged() -> list[Column]:
+    return [combine(name).alias(name) for name, combine in MEASURES.items()]

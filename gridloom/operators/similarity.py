@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import each_between
-from gridloom.functions.fingerprints import set_fingerprint
 from gridloom.functions.words import Word
 from gridloom.operators import blocks
 from gridloom.operators.blocks import BITS, BLOCK
+from gridloom.operators.digests import mask_digests
 from gridloom.operators.joins import join_on, never_broadcast, spread
 from gridloom.operators.tiles import TILE
 from gridloom.sources.scratch import materialize
 
-CONTENT = ("n_cells", "fingerprint")
-# The Jaccard similarity of two unrelated, half-filled grids of one size.
-CHANCE_SIMILARITY = 1 / 3
-MISS_CHANCE = 0.01
-# Bands cost little while they are few, and make a miss rarer still in small collections.
-MIN_BANDS = 48
 # A signature is computed in parts, each few enough hashes for one generated aggregate.
-SIGNATURE_PARTS, PART_HASHES = 16, 16
+SIGNATURE_PARTS, PART_HASHES = 24, 16
 SIGNATURE_HASHES = SIGNATURE_PARTS * PART_HASHES
+N_BANDS = 384
+# In how many bands a pair at the threshold is expected to meet.
+MEETINGS_AT_THRESHOLD = 4
+# A sketch keeps this many bits of each hash, so that a part fits in one long.
+SKETCH_BITS = 64 // PART_HASHES
+# By how many standard deviations two sketches may fall short of the threshold and still be compared in full.
+SKETCH_TOLERANCE = 3.5
 BUCKET_CHUNK = 1000
 
 
@@ -31,27 +32,27 @@ def duplicate_grids(mask: DataFrame, key: str) -> DataFrame:
     packed = _spread_by_tile(blocks.pack(mask, [key]), key)
     corners = blocks.unpack(packed, [key]).groupBy(key).agg(F.min("i").alias("top"), F.min("j").alias("left"))
     moved = blocks.each_position(join_on(packed, corners, [key])).selectExpr(key, "i - top AS i", "j - left AS j")
-    return _group_equal(moved, key)
+    return _group_equal(blocks.pack(moved, [key]), key)
 
 
 def similar_grids(mask: DataFrame, key: str, threshold: float) -> DataFrame:
     """``(grid_a, grid_b, n_shared, similarity)`` for pairs whose Jaccard similarity is in ``[threshold, 1)``.
 
-    MinHash bands propose the pairs and miss at most about 1% of them; every value returned is exact. Equal grids are
-    represented by one of them until the very end, so that a flood of copies adds no candidates.
+    :func:`candidate_pairs` proposes the pairs, and every value returned is exact. Equal grids are represented by one of
+    them until the very end, so that a flood of copies adds no candidates.
     """
     if not 0.5 <= threshold < 1:
         raise ValueError(f"the threshold must be at least 0.5 and below 1, not {threshold}")
     packed = materialize(_spread_by_tile(blocks.pack(mask, [key]), key), "blocks")
-    grids = _group_equal(blocks.unpack(packed, [key]), key)
-    distinct = grids.where(F.col(key) == F.col("first_grid")).select(key, "n_cells")
-    kept = _spread_by_tile(join_on(packed, distinct, [key]), key)
-    candidates = _candidates(_band_buckets(kept, key, *band_layout(distinct.count(), threshold)), key, threshold)
+    grids = _group_equal(packed, key)
+    distinct = grids.where(F.col(key) == F.col("first_grid")).select(key)
+    signatures = materialize(minhash_signatures(join_on(packed, distinct, [key]), key), "signatures")
+    likely = _with_close_sketches(candidate_pairs(signatures, key, threshold), signatures, key, threshold)
 
     def blocks_of(side: str, bits: str) -> DataFrame:
         return packed.withColumnsRenamed({key: side, "bits": bits})
 
-    overlaid = join_on(join_on(candidates, blocks_of("a", "bits"), ["a"]), blocks_of("b", "other"), ["b"], BLOCK)
+    overlaid = join_on(join_on(likely, blocks_of("a", "bits"), ["a"]), blocks_of("b", "other"), ["b"], BLOCK)
     pairs = (
         overlaid.groupBy("a", "b", "n_both")
         .agg(blocks.count_bits(BITS & Word("other")).alias("n_shared"))
@@ -64,56 +65,41 @@ def similar_grids(mask: DataFrame, key: str, threshold: float) -> DataFrame:
     return pairs.select(*ends, "n_shared", "similarity")
 
 
-def band_layout(n_grids: int, threshold: float) -> tuple[int, int]:
-    """The number of bands, and how many hashes each draws at random from a grid's MinHash signature.
-
-    Bands lengthen with the number of grids, so that a grid meets about one unrelated grid per band and the candidates
-    stay far below all pairs. There are as many bands as it takes to catch a pair at the threshold.
-    """
-    n_hashes = max(2, math.ceil(math.log(max(n_grids, 1), 1 / CHANCE_SIMILARITY)))
-    n = SIGNATURE_HASHES
-    agreements = {k / n: math.comb(n, k) * threshold**k * (1 - threshold) ** (n - k) for k in range(n + 1)}
-    n_bands = MIN_BANDS
-    while sum(chance * (1 - share**n_hashes) ** n_bands for share, chance in agreements.items()) > MISS_CHANCE:
-        n_bands += n_bands // 16
-    return n_bands, n_hashes
-
-
-def _spread_by_tile(packed: DataFrame, key: str) -> DataFrame:
-    return spread(blocks.BLOCK_TILES.assign(packed), key, *TILE).drop(*TILE)
-
-
-def _group_equal(cells: DataFrame, key: str) -> DataFrame:
-    prints = cells.groupBy(key).agg(
-        F.count("*").alias("n_cells"), set_fingerprint(F.col("i"), F.col("j")).alias("fingerprint")
-    )
-    prints = materialize(prints, "fingerprints")
-    groups = prints.groupBy(*CONTENT).agg(F.min(key).alias("first_grid"), F.count("*").alias("n_grids"))
-    return join_on(prints, groups, CONTENT).drop("fingerprint")
-
-
-def _band_buckets(packed: DataFrame, key: str, n_bands: int, n_hashes: int) -> DataFrame:
-    """``(key, n_cells, bucket)`` per grid and band."""
+def minhash_signatures(packed: DataFrame, key: str) -> DataFrame:
+    """``(key, n_cells, signature, sketch)``: each grid's MinHash values, and their lowest bits packed into longs."""
     minima = ", ".join(f"min(xxhash64(seed ^ {k}))" for k in range(PART_HASHES))
-    drawn = ", ".join(f"signature[int(pmod(xxhash64(_band, {k}), {SIGNATURE_HASHES}))]" for k in range(n_hashes))
+    lowest = [f"shiftleft(minima[{k}] & {(1 << SKETCH_BITS) - 1}, {k * SKETCH_BITS})" for k in range(PART_HASHES)]
     return (
-        blocks.each_position(packed)
+        blocks.each_position(_spread_by_tile(packed, key))
         .withColumn("_part", each_between(F.lit(1), F.lit(SIGNATURE_PARTS)))
         .withColumn("seed", F.xxhash64("i", "j", "_part"))
-        .groupBy(key, "n_cells", "_part")
-        .agg(F.expr(f"array({minima}) AS minima"))
+        .groupBy(key, "_part")
+        .agg(F.count("*").alias("n_cells"), F.expr(f"array({minima}) AS minima"))
         .groupBy(key, "n_cells")
-        .agg(F.expr("flatten(sort_array(collect_list(struct(_part, minima))).minima) AS signature"))
-        .withColumn("_band", each_between(F.lit(1), F.lit(n_bands)))
-        .select(key, "n_cells", F.expr(f"xxhash64(_band, {drawn}) AS bucket"))
+        .agg(F.expr(f"sort_array(collect_list(struct(_part, minima, {' | '.join(lowest)} AS sketch))) AS parts"))
+        .selectExpr(key, "n_cells", "flatten(parts.minima) AS signature", "parts.sketch AS sketch")
     )
 
 
-def _candidates(members: DataFrame, key: str, threshold: float) -> DataFrame:
-    """``(a, b, n_both)`` for the grids of fitting sizes that share a bucket. Full buckets are split into chunks."""
-    members = materialize(members, "buckets")
+def band_length(threshold: float) -> int:
+    """How many hashes each band draws at random from a signature: 20 at a threshold of 0.8."""
+    return min(int(math.log(MEETINGS_AT_THRESHOLD / N_BANDS, threshold)), SIGNATURE_HASHES // 4)
+
+
+def candidate_pairs(signatures: DataFrame, key: str, threshold: float) -> DataFrame:
+    """``(a, b, n_both)`` for the grids of fitting sizes that agree on a whole band. Full buckets are split into chunks.
+
+    The bands depend on the threshold alone, so a pair's chance is the same in any table. At a threshold of 0.8, it is
+    97% for a similarity of 0.8, 99.7% for 0.83, 2% for 0.6, and 0.1% for 0.5.
+    """
+    n_hashes = band_length(threshold)
+    drawn = ", ".join(f"signature[int(pmod(xxhash64(_band, {k}), {SIGNATURE_HASHES}))]" for k in range(n_hashes))
+    members = spread(signatures, key).withColumn("_band", each_between(F.lit(1), F.lit(N_BANDS)))
+    members = members.select(key, "n_cells", F.expr(f"xxhash64(_band, {drawn}) AS bucket"))
     chunks = members.groupBy("bucket").count().where("count > 1")
     members = join_on(members, chunks.select("bucket", F.ceil(F.col("count") / BUCKET_CHUNK).alias("n")), ["bucket"])
+    members = materialize(members, "shared-buckets")
+
     one_chunk, all_chunks = F.pmod(F.xxhash64(key), "n"), each_between(F.lit(0), F.col("n") - 1)
     first = members.select("bucket", F.col(key).alias("a"), F.col("n_cells").alias("n_a"), one_chunk.alias("chunk"))
     second = members.select("bucket", F.col(key).alias("b"), F.col("n_cells").alias("n_b"), all_chunks.alias("chunk"))
@@ -124,3 +110,26 @@ def _candidates(members: DataFrame, key: str, threshold: float) -> DataFrame:
         .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n_both"))
         .distinct()
     )
+
+
+def _with_close_sketches(pairs: DataFrame, signatures: DataFrame, key: str, threshold: float) -> DataFrame:
+    """Drop the pairs whose sketches differ in too many hashes, before any of their cells is moved."""
+    lowest_bits = sum(1 << k * SKETCH_BITS for k in range(PART_HASHES))
+    differing = " | ".join(f"shiftright(x ^ y, {bit})" for bit in range(SKETCH_BITS))
+    per_part = f"zip_with(sketch_a, sketch_b, (x, y) -> bit_count(({differing}) & {lowest_bits}))"
+    expected = SIGNATURE_HASHES * (1 - threshold)
+    for side in ("a", "b"):
+        pairs = join_on(pairs, signatures.select(key, "sketch").toDF(side, f"sketch_{side}"), [side])
+    n_differing = F.expr(f"aggregate({per_part}, 0, (total, n) -> total + n)")
+    close = pairs.where(n_differing <= expected + SKETCH_TOLERANCE * math.sqrt(expected * threshold))
+    return close.drop("sketch_a", "sketch_b")
+
+
+def _spread_by_tile(packed: DataFrame, key: str) -> DataFrame:
+    return spread(blocks.BLOCK_TILES.assign(packed), key, *TILE).drop(*TILE)
+
+
+def _group_equal(packed: DataFrame, key: str) -> DataFrame:
+    digests = materialize(mask_digests(packed, [key]), "digests")
+    groups = digests.groupBy("digest").agg(F.min(key).alias("first_grid"), F.count("*").alias("n_grids"))
+    return join_on(digests, groups, ["digest"]).drop("digest")

@@ -13,6 +13,7 @@ from gridloom.operators.joins import join_on
 from gridloom.operators.ordered import with_preceding
 from gridloom.sources.scratch import materialize
 
+HOLE = ("hole_i", "hole_j")
 WORD_BITS = 5
 WORD_WIDTH = 1 << WORD_BITS
 ROW_SLICE_BITS = 16
@@ -46,9 +47,22 @@ def run_lengths(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def enclosed_holes(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(by..., i, j, n_positions)``: the first position and the size of every finite set of empty positions.
 
-    Empty positions connect through sides only. The work is on the gaps between stretches, each named by its first
-    position, so it follows the number of cells however large the holes are. The endless gaps at both ends of a row have
-    no length, and a component that contains one is no hole.
+    Empty positions connect through sides only. The work is on the gaps between stretches, so it follows the number of
+    cells however large the holes are.
+    """
+    return hole_sizes(labelled_gaps(mask, by), by).withColumnsRenamed(dict(zip(HOLE, POSITION)))
+
+
+def hole_sizes(gaps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., hole_i, hole_j, n_positions)`` for the components of :func:`labelled_gaps` without an endless gap."""
+    totals = [F.sum("length").alias("n_positions"), F.bool_and(F.col("length").isNotNull()).alias("is_finite")]
+    return gaps.groupBy(*by, *HOLE).agg(*totals).where("is_finite").drop("is_finite")
+
+
+def labelled_gaps(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., i, j, length, hole_i, hole_j)``: each gap in a row, with the first position of the gaps that it reaches.
+
+    The endless gaps at both ends of a row have no length.
     """
     sweep = materialize(_sweep_row_pairs(_word_stretches(mask, by), by), "row-pairs")
     gaps = sweep.where("in_upper AND j_first > upper_gap").select(
@@ -61,13 +75,8 @@ def enclosed_holes(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         (F.col("i") + 1).alias("to_i"),
         F.coalesce("lower_gap", F.lit(ENDLESS.j_min)).alias("to_j"),
     )
-    return (
-        join_on(gaps, connected_components(openings, by=by), by, POSITION, "full")
-        .groupBy(*by, F.coalesce("to_i", "i").alias("i"), F.coalesce("to_j", "j").alias("j"))
-        .agg(F.sum("length").alias("n_positions"), F.bool_and(F.col("length").isNotNull()).alias("is_finite"))
-        .where("is_finite")
-        .drop("is_finite")
-    )
+    labelled = join_on(gaps, connected_components(openings, by=by), by, POSITION, "full")
+    return labelled.selectExpr(*by, *POSITION, "length", "coalesce(to_i, i) AS hole_i", "coalesce(to_j, j) AS hole_j")
 
 
 def _word_stretches(mask: DataFrame, by: Sequence[str]) -> DataFrame:

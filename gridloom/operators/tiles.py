@@ -34,12 +34,12 @@ class Tiling:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the tile ``(ti, tj)`` that holds each row."""
-        return rows.withColumns({tile: F.expr(self._index(axis)) for tile, axis in zip(TILE, self.axes)})
+        return rows.withColumns({tile: F.expr(self.index(axis)) for tile, axis in zip(TILE, self.axes)})
 
     def with_halo(self, rows: DataFrame, halo: int) -> DataFrame:
         """One copy of each row for every tile ``(ti, tj)`` that lies within ``halo`` steps of it."""
         copies = [
-            f"explode(sequence({self._index(axis, -halo)}, {self._index(axis, halo)})) AS {tile}"
+            f"explode(sequence({self.index(axis, -halo)}, {self.index(axis, halo)})) AS {tile}"
             for tile, axis in zip(TILE, self.axes)
         ]
         return rows.selectExpr("*", *copies)
@@ -47,16 +47,17 @@ class Tiling:
     def is_own(self, margin: int = 0) -> Column:
         """Whether a copy lies in the tile itself, or at most ``margin`` steps into its halo."""
         within = [
-            f"{self._index(axis, -margin)} <= {tile} AND {tile} <= {self._index(axis, margin)}"
+            f"{self.index(axis, -margin)} <= {tile} AND {tile} <= {self.index(axis, margin)}"
             for tile, axis in zip(TILE, self.axes)
         ]
         return F.expr(" AND ".join(within))
 
     def at_seam(self) -> Column:
         """Whether a position touches another tile than the one that holds it."""
-        return F.expr(" OR ".join(f"{self._index(axis, -1)} != {self._index(axis, 1)}" for axis in self.axes))
+        return F.expr(" OR ".join(f"{self.index(axis, -1)} != {self.index(axis, 1)}" for axis in self.axes))
 
-    def _index(self, axis: str, step: int = 0) -> str:
+    def index(self, axis: str, step: int = 0) -> str:
+        """The SQL for the number of the tile that lies ``step`` from a coordinate."""
         return f"shiftright({axis} + {self.origin + step}L, {self.bits})"
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.operators import masks, reconcile, similarity
+from gridloom.operators import masks, objects, reconcile, similarity
 from gridloom.operators.boards import BOARD
 from gridloom.plans.inputs import board_mask
 from gridloom.sources.tables import read_table
@@ -30,6 +30,11 @@ def board_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reconcile.best_shift(*_stored_and_declared(spark, sf_dir), reach=2, by=BOARD)
 
 
+def region_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stored and each declared region with its best partner on the other side, and how well the two overlap."""
+    return objects.match_regions(dict(zip(("actual", "expected"), _stored_and_declared(spark, sf_dir))), BOARD)
+
+
 def duplicate_boards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each board with the first and the number of the boards that hold the same pattern, wherever it lies."""
     groups = similarity.duplicate_grids(board_mask(spark, sf_dir), "board_id")

@@ -1,13 +1,17 @@
 """Boards under a feed of edits."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.jobs.edits import apply_edits, write_edit_history
+from gridloom.jobs.edits import apply_edits, read_boards_as_of, write_edit_history
 from gridloom.operators.edits import daily_population
 from gridloom.plans.inputs import BACKFILL_LOADS, board_cells, paths
 from gridloom.sources.scratch import scratch_folder
 from gridloom.sources.tables import read_table
 
+SNAPSHOT_TIME = datetime(2025, 3, 18, 12)
+
 
 def apply_cell_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored cells after all edits were merged into them, load by load, each with its deciding edit."""
@@ -16,6 +20,11 @@ def apply_cell_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cells.select("board_id", "i", "j", "w", "edit_id")
 
 
+def boards_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every board as it stood at noon on 18 March 2025, each cell with its deciding edit."""
+    return read_boards_as_of(spark, *paths(sf_dir, "board_cells", "cell_edits"), SNAPSHOT_TIME)
+
+
 def cell_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The periods in which each edited position held one weight."""
     return write_edit_history(spark, *paths(sf_dir, "cell_edits"), scratch_folder(spark, "edit-history"))

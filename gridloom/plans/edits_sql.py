@@ -7,6 +7,9 @@ WITH {CELLS}, {EDITS}
 SELECT board_id, i, j, coalesce(e.w, c.w) AS w, edit_id
 FROM cells c FULL JOIN last_edits e USING (board_id, i, j) WHERE edit_id IS NULL OR e.w IS NOT NULL"""
 
+BOARDS_AS_OF = f"""
+WITH cell_edits AS (FROM main.cell_edits WHERE edited_at <= '2025-03-18 12:00:00') FROM ({APPLY_CELL_EDITS})"""
+
 CELL_HISTORY = f"""
 WITH {EDITS},
 changes AS (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.operators.boards import board_extents, sum_cell_rows
+from gridloom.operators.boards import board_extents, cell_rows, sum_cell_rows
 from gridloom.sources.tables import read_table, table_path
 
 CELL_WIDTH = 10.0
@@ -20,6 +20,11 @@ def board_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "board_cells")
 
 
+def board_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows of the sparse boards with their weights, for operators that add up a position's rows themselves."""
+    return cell_rows(board_mask(spark, data_dir))
+
+
 def board_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse boards with one row and one summed weight per position."""
     return sum_cell_rows(board_mask(spark, data_dir))

@@ -8,6 +8,16 @@ CELLS = """cells AS (
 
 DECLARED = "declared AS (SELECT DISTINCT * FROM expected_cells WHERE i IS NOT NULL AND j IS NOT NULL)"
 
+DENSE_POSITIONS = """valid AS (
+    SELECT * FROM board_rows JOIN boards USING (board_id) WHERE i BETWEEN 0 AND side - 1 AND len(vals) = side),
+occupied AS (
+    SELECT DISTINCT board_id, i, j, 1 AS state
+    FROM (SELECT board_id, i, unnest(range(side)) AS j, unnest(vals) AS val FROM valid) WHERE val <> 0),
+places AS (
+    SELECT board_id, k // side AS i, k % side AS j
+    FROM (SELECT *, unnest(range(side * side)) AS k FROM (SELECT DISTINCT board_id, side FROM valid))),
+positions AS (FROM places LEFT JOIN occupied USING (board_id, i, j))"""
+
 POINTS = """points AS (
     SELECT DISTINCT *, floor(y / 10)::BIGINT AS i, floor(x / 10)::BIGINT AS j
     FROM grid_points WHERE abs(x) < 1e15 AND abs(y) < 1e15)"""

@@ -6,7 +6,7 @@ from gridloom.functions.text import comma_separated
 from gridloom.jobs import exports
 from gridloom.operators import boards, cells, dense, extent, rectangles
 from gridloom.operators.boards import BOARD
-from gridloom.plans.inputs import board_cells, board_mask, paths
+from gridloom.plans.inputs import board_cells, board_mask, board_weights, paths
 from gridloom.sources.scratch import scratch_folder
 from gridloom.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def cells_from_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def densify(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every position of each bounded board in use, with weight 0 where it is empty."""
     in_use = boards.extents_in_use(read_table(spark, sf_dir, "boards"), board_mask(spark, sf_dir))
-    return dense.densify(board_cells(spark, sf_dir), in_use, BOARD)
+    return dense.densify(board_weights(spark, sf_dir), in_use, BOARD)
 
 
 def cells_to_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,6 +58,12 @@ def window_text_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exports.export_window_text(spark, *paths(sf_dir, "board_windows", "board_cells"), output)
 
 
+def dense_text_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each dense board drawn whole into text files; gives the rows as read back from them."""
+    inputs = paths(sf_dir, "board_rows", "boards")
+    return exports.export_dense_text(spark, *inputs, scratch_folder(spark, "dense-text"))
+
+
 def run_length_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The boards exported as maximal horizontal stretches of cells."""
     return exports.export_stretches(spark, *paths(sf_dir, "board_cells"), scratch_folder(spark, "stretches"))

@@ -1,6 +1,6 @@
 """The queries of :mod:`gridloom.plans.layouts` in DuckDB SQL."""
 
-from gridloom.plans.inputs_sql import CELLS, inside
+from gridloom.plans.inputs_sql import CELLS, DENSE_POSITIONS, inside
 
 CELLS_FROM_ROWS = """
 SELECT board_id, i, j, max(w) AS w
@@ -53,6 +53,10 @@ positions AS (SELECT *, unnest(range(j_min, j_max + 1)) AS j FROM window_rows)
 SELECT window_id, i, board_id, string_agg(CASE WHEN w IS NULL THEN '.' ELSE 'X' END, '' ORDER BY j) AS picture
 FROM positions LEFT JOIN cells USING (board_id, i, j) GROUP BY ALL"""
 
+DENSE_TEXT_EXPORT = f"""
+WITH {DENSE_POSITIONS}
+SELECT board_id, i, string_agg(if(state = 1, 'X', '.'), '' ORDER BY j) AS picture FROM positions GROUP BY ALL"""
+
 RUN_LENGTH_EXPORT = f"""
 WITH {CELLS}
 SELECT board_id, i, min(j) AS j_first, max(j) AS j_last

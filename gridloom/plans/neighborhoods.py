@@ -8,7 +8,7 @@ from gridloom.jobs import passes
 from gridloom.operators import dense, masks, neighbors, patterns, surfaces
 from gridloom.operators.boards import BOARD
 from gridloom.operators.morphology import MAJORITY, Rule
-from gridloom.plans.inputs import board_cells, board_mask, extents, paths
+from gridloom.plans.inputs import board_cells, board_mask, board_weights, extents, paths
 from gridloom.sources.scratch import scratch_folder
 from gridloom.sources.tables import read_table
 
@@ -24,22 +24,22 @@ def expand_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def neighbor_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number and weight of the occupied neighbours of every position that has any."""
-    return neighbors.neighbor_sum(board_cells(spark, sf_dir), extents(spark, sf_dir), BOARD)
+    return neighbors.neighbor_sum(board_weights(spark, sf_dir), extents(spark, sf_dir), BOARD)
 
 
 def with_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cell with the number and weight of its occupied neighbours."""
-    return neighbors.with_neighbors(board_cells(spark, sf_dir), extents(spark, sf_dir), BOARD)
+    return neighbors.with_neighbors(board_weights(spark, sf_dir), extents(spark, sf_dir), BOARD)
 
 
 def filter_by_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cells with two or three occupied neighbours."""
-    return neighbors.filter_by_neighbors(board_cells(spark, sf_dir), ENGINE_RULE.keep, extents(spark, sf_dir), BOARD)
+    return neighbors.filter_by_neighbors(board_weights(spark, sf_dir), ENGINE_RULE.keep, extents(spark, sf_dir), BOARD)
 
 
 def frontier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The empty positions that touch exactly three cells."""
-    return neighbors.frontier(board_cells(spark, sf_dir), extents(spark, sf_dir), ENGINE_RULE.fill, BOARD)
+    return neighbors.frontier(board_weights(spark, sf_dir), extents(spark, sf_dir), ENGINE_RULE.fill, BOARD)
 
 
 def classify_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,6 +66,12 @@ def dense_board_pass(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.withColumns({"vals": comma_separated("vals"), "n_cells": n_cells})
 
 
+def dense_pass_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each dense board's cells before and after one pass of the engines' rule, and why they changed."""
+    inputs = paths(sf_dir, "board_rows", "boards")
+    return passes.report_dense_pass(spark, *inputs, scratch_folder(spark, "dense-report"), 2, 3, ENGINE_RULE.fill)
+
+
 def pattern_census(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many positions, and how many boards, show each 3 by 3 pattern."""
     return patterns.pattern_census(board_mask(spark, sf_dir), BOARD).withColumnRenamed("n_grids", "n_boards")
@@ -78,12 +84,12 @@ def shape_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def heatmap_smooth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weighted boards smoothed with a 3 by 3 mean that doesn't darken at their edges."""
-    return surfaces.smooth(board_cells(spark, sf_dir), extents(spark, sf_dir), BOARD)
+    return surfaces.smooth(board_weights(spark, sf_dir), extents(spark, sf_dir), BOARD)
 
 
 def top_peaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three local peaks of each board with the heaviest surroundings."""
-    return surfaces.top_peaks(board_cells(spark, sf_dir), 3, BOARD)
+    return surfaces.top_peaks(board_weights(spark, sf_dir), 3, BOARD)
 
 
 def hotspot_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The queries of :mod:`gridloom.plans.neighborhoods` in DuckDB SQL."""
 
-from gridloom.plans.inputs_sql import CELLS, DECLARED, OFFSETS, focal, inside
+from gridloom.plans.inputs_sql import CELLS, DECLARED, DENSE_POSITIONS, OFFSETS, focal, inside
 
 BOUNDED = f"""{OFFSETS}, {CELLS},
 on_board AS (SELECT cells.*, side FROM cells LEFT JOIN boards USING (board_id) WHERE {inside()}),
@@ -42,26 +42,28 @@ FROM (SELECT board_id FROM board_cells UNION SELECT board_id FROM expected_cells
 LEFT JOIN boards USING (board_id) LEFT JOIN states USING (board_id)
 GROUP BY 1, 2"""
 
-DENSE_BOARD_PASS = """
-WITH valid AS (
-    SELECT * FROM board_rows JOIN boards USING (board_id) WHERE i BETWEEN 0 AND side - 1 AND len(vals) = side),
-occupied AS (
-    SELECT DISTINCT board_id, i, j, 1 AS state
-    FROM (SELECT board_id, i, unnest(range(side)) AS j, unnest(vals) AS val FROM valid) WHERE val <> 0),
-positions AS (
-    SELECT board_id, k // side AS i, k % side AS j
-    FROM (SELECT *, unnest(range(side * side)) AS k FROM (SELECT DISTINCT board_id, side FROM valid))),
+DENSE_PASS = f"""{DENSE_POSITIONS},
 across AS (
-    SELECT board_id, i, j, state,
-        count(state) OVER (PARTITION BY board_id, i ORDER BY j ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS three
-    FROM positions LEFT JOIN occupied USING (board_id, i, j)),
+    SELECT *, count(state) OVER (PARTITION BY board_id, i ORDER BY j ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS three
+    FROM positions),
 passed AS (
     SELECT *, sum(three) OVER (PARTITION BY board_id, j ORDER BY i ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING) AS nine,
         if(nine = 3 OR (nine = 4 AND state = 1), 1, 0) AS result
-    FROM across)
+    FROM across)"""
+
+DENSE_BOARD_PASS = f"""
+WITH {DENSE_PASS}
 SELECT board_id, i, string_agg(result::VARCHAR, ',' ORDER BY j) AS vals, sum(result)::BIGINT AS n_cells
 FROM passed GROUP BY ALL"""
 
+DENSE_PASS_REPORT = f"""
+WITH {DENSE_PASS}
+SELECT board_id, side, side - n_rows AS n_missing_rows, count(state) AS n_before,
+    count(state) FILTER (nine < 3) AS n_sparse, count(state) FILTER (nine > 4) AS n_crowded,
+    count(*) FILTER (state IS NULL AND nine = 3) AS n_born, sum(result)::BIGINT AS n_after
+FROM passed JOIN (SELECT board_id, side, count(DISTINCT i) AS n_rows FROM valid GROUP BY ALL) USING (board_id)
+GROUP BY ALL"""
+
 PATTERN_CENSUS = f"""
 WITH {OFFSETS}, {CELLS}
 SELECT code, count(*) AS n_positions, count(DISTINCT board_id) AS n_boards

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.functions.text import polygon_text
-from gridloom.jobs import passes
-from gridloom.operators import morphology, outlines, regions, stretches, surfaces
+from gridloom.jobs import passes, reports
+from gridloom.operators import morphology, objects, outlines, regions, stretches, surfaces
 from gridloom.operators.boards import BOARD
-from gridloom.plans.inputs import board_cells, board_mask, paths
+from gridloom.plans.inputs import board_cells, board_mask, board_weights, paths
+from gridloom.plans.neighborhoods import ENGINE_RULE
 from gridloom.sources.scratch import scratch_folder
 
 
@@ -56,6 +57,16 @@ def enclosed_holes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stretches.enclosed_holes(board_mask(spark, sf_dir), BOARD)
 
 
+def region_nesting(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each region with the hole that it lies in, the region around that hole, its depth and its own number of holes."""
+    return reports.write_region_nesting(spark, *paths(sf_dir, "board_cells"), scratch_folder(spark, "nesting"))
+
+
+def region_motion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each region, taken alone through four passes of the engines' rule, stays, oscillates, moves or vanishes."""
+    return objects.region_motion(board_mask(spark, sf_dir), ENGINE_RULE, 4, BOARD)
+
+
 def region_outlines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outlines of all regions and holes as polygons."""
     return outlines.trace_outlines(board_mask(spark, sf_dir), BOARD).withColumn("corners", polygon_text("corners"))
@@ -63,4 +74,4 @@ def region_outlines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def peak_basins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cell with the peak that it reaches by walking uphill."""
-    return surfaces.peak_basins(board_cells(spark, sf_dir), BOARD)
+    return surfaces.peak_basins(board_weights(spark, sf_dir), BOARD)

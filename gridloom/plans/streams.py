@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gridloom.jobs.ledger import ID_RANGE
 from gridloom.plans.gateway import ROUTED_COLUMNS
 from gridloom.plans.inputs import paths
 from gridloom.sources.scratch import scratch_folder
@@ -48,7 +49,13 @@ def stream_reply_timeouts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_client_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each client's working sessions, which end after a pause of more than 30 minutes."""
-    return _final_table(spark, gateway.follow_client_sessions, paths(sf_dir, "requests"), "sessions").drop("slot")
+    return _final_table(spark, gateway.follow_client_sessions, paths(sf_dir, "requests"), "sessions").drop("days")
+
+
+def stream_gateway_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the gateway answers to each request: the engine's JSON with the duration added, or its own error."""
+    inputs = paths(sf_dir, "requests", "replies")
+    return _final_table(spark, gateway.follow_responses, inputs, "responses").drop(ID_RANGE)
 
 
 def stream_run_progress(spark: SparkSession, sf_dir: str) -> DataFrame:

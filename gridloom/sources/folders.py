@@ -1,5 +1,7 @@
 """Small files on whatever storage Spark itself can reach, through Hadoop's file system API."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,6 +11,7 @@ class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -25,6 +28,10 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self.has(name) and self._files.getFileStatus(self._to_path(self._path, name)).isFile()
 
+    def n_bytes(self) -> int:
+        """The size of everything in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self._path, name))
         try:
@@ -43,9 +50,33 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._to_path(self._path, name)):
             raise FileExistsError(f"another writer has published {self._path}/{name}")
 
+    def move_into(self, target: "Folder") -> None:
+        """Move this folder's files to the same places under ``target``. Names that are taken there stay as they are."""
+        if not self._files.exists(target._path):
+            self._move(self._path, target._path)
+            return
+        for name in self.names():
+            if not target.has(name):
+                self._move(self._to_path(self._path, name), self._to_path(target._path, name))
+            elif not self.has_file(name):
+                Folder(self._spark, f"{self._path}/{name}").move_into(Folder(self._spark, f"{target._path}/{name}"))
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._files.exists(self._path):
             raise FileExistsError(str(self._path))
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    @contextmanager
+    def temporary(self) -> Iterator[None]:
+        """Create the folder, which must be new, and remove it after the enclosed block."""
+        self.create_temporary()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+
+    def _move(self, source, destination) -> None:
+        if not self._files.rename(source, destination):
+            raise OSError(f"can't move {source} to {destination}")

@@ -1,6 +1,7 @@
 """Cutting a backlog into loads, so that a long backfill commits its progress step by step."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,20 +9,24 @@ from pyspark.sql import functions as F
 from gridloom.functions.times import instant
 from gridloom.operators.joins import union_all
 
+# For feeds whose files are in arrival order but that have no column with the time of arrival.
+PLACE_IN_FILE = "_metadata.row_index"
 
-def split_by_time(feeds: Sequence[tuple[DataFrame, str]], n_loads: int) -> list[list[DataFrame]]:
-    """Cut feeds, each given with its non-null arrival time, into equal spans of time. A load has one part per feed.
 
-    The parts are plain range filters, which skip the files of other spans.
+def split_into_loads(feeds: Sequence[tuple[DataFrame, str]], n_loads: int) -> list[list[DataFrame]]:
+    """Cut feeds, each given with a non-null column that orders its arrivals, into loads with one part per feed.
+
+    The cuts lie at quantiles, so the loads are about equally large whatever stray values there are. The parts are plain
+    range filters, which on a stored column skip the files of other loads.
     """
     if n_loads < 1:
         raise ValueError(f"at least one load is needed, not {n_loads}")
     loads, rest = [], [rows for rows, _ in feeds]
     if n_loads > 1:
-        times = union_all(rows.select(F.col(ts).alias("at")) for rows, ts in feeds)
-        first, last = times.agg(F.min("at"), F.max("at")).first()
-        for k in range(1, n_loads if first != last else 1):
-            cut = instant(first + (last - first) / n_loads * k)
-            loads.append([rows.where(F.col(ts) < cut) for rows, (_, ts) in zip(rest, feeds)])
-            rest = [rows.where(F.col(ts) >= cut) for rows, ts in feeds]
+        arrivals = union_all(rows.select(F.col(order).alias("arrival")) for rows, order in feeds)
+        quantiles = arrivals.agg(F.approx_percentile("arrival", [k / n_loads for k in range(1, n_loads)])).first()[0]
+        for quantile in sorted(set(quantiles or ())):
+            cut = instant(quantile) if isinstance(quantile, datetime) else F.lit(quantile)
+            loads.append([rows.where(F.col(order) <= cut) for rows, (_, order) in zip(rest, feeds)])
+            rest = [rows.where(F.col(order) > cut) for rows, order in feeds]
     return [*loads, rest]

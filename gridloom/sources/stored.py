@@ -6,11 +6,13 @@ deleted. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,26 +20,41 @@ from gridloom.sources.folders import Folder
 
 VERSION = "_version"
 DELETED = "_deleted"
-# Upserts compact a table beyond this many folders, unless it is split into partitions that they should leave alone.
-MAX_FOLDERS = 64
+# The session setting for how many folders a partition may have before an upsert folds its newest ones.
+MAX_FOLDERS_SETTING = "spark.gridloom.maxFoldersPerPartition"
+MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One published state of a table."""
+    """One published state of a table. Upserts list the folder of each partition that they write."""
 
     version: int = 0
     folders: Sequence[str] = ()
     schema: dict | None = None
-    file_format: str = "parquet"
     partition_by: Sequence[str] = ()
     keys: Sequence[str] = ()
     order_by: Sequence[str] = ()
+    batch_id: int | None = None
 
     @property
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    def by_partition(self) -> dict[str, list[str]]:
+        """The folders under each partition's value, oldest first. A table without partitions has one, the empty text."""
+        partitions = defaultdict(list)
+        for folder in self.folders:
+            partitions[folder.partition("=")[2]].append(folder)
+        return partitions
+
+
+class Change(NamedTuple):
+    """The rows of an upsert as they were written, and the partitions that they touched."""
+
+    rows: DataFrame
+    partitions: list[str]
+
 
 class StoredTable:
     """The table kept under ``path``."""
@@ -52,95 +69,128 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The folders that hold the current table, for readers other than Spark."""
-        return [f"{self.path}/{name}" for name in self._current().folders]
+        return [f"{self.path}/{name}" for name in self.manifest().folders]
 
     def stale_folders(self) -> list[str]:
         """The folders of earlier versions and failed attempts, which a retention policy may remove."""
-        current = self._current()
-        names = (name for name in Folder(self.spark, self.path).names() if name not in current.folders)
+        current = self.manifest()
+        in_use = {folder.partition("/")[0] for folder in current.folders}
+        names = (name for name in Folder(self.spark, self.path).names() if name not in in_use)
         return [f"{self.path}/{name}" for name in names if "v0" <= name < f"v{current.version + 1:010d}"]
 
-    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows.
+    def manifest(self) -> Manifest:
+        """The newest manifest. Versions are consecutive, so a search finds it without listing them all."""
+        version, step = 0, 1
+        while step:
+            if self._manifests.has(_manifest_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        saved = json.loads(self._manifests.read_text(_manifest_name(version))) if version else {}
+        return Manifest(**{name: value for name, value in saved.items() if name in Manifest.__annotations__})
+
+    def read(self, matching: DataFrame | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows; of an upserted table, optionally just some.
 
-        ``where`` and ``matching``, which keeps the rows that equal one of its own in its columns, narrow the scan
-        before upserts are resolved. They may use any column that an upsert never changes.
+        Only the folders of ``partitions`` are opened. ``matching`` keeps the rows that equal one of its own in its
+        columns, before upserts are resolved; it may use any column that an upsert never changes.
         """
-        manifest = self._current()
-        wanted = F.lit(True) if where is None else where
+        manifest = self.manifest()
+        if not manifest.keys:
+            return self._scan(manifest, manifest.folders)
+        if partitions is not None:
+            manifest = replace(manifest, folders=[f for f in manifest.folders if f.partition("=")[2] in partitions])
         if matching is None:
-            rows = self._resolve(manifest).where(wanted)
+            rows = self._resolve(manifest)
         else:
-            rows = _winners(_match(self._scan(manifest).where(wanted), matching, "left_semi"), manifest)
-        return rows.where(~F.col(DELETED)).drop(VERSION, DELETED) if manifest.keys else rows
+            rows = _winners(_match(self._scan(manifest, manifest.folders), matching, "left_semi"), manifest)
+        return rows.where(~F.col(DELETED)).drop(VERSION, DELETED)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows, Manifest(self._current().version, partition_by=partition_by, file_format=file_format))
+        self._publish(rows, Manifest(self.manifest().version, partition_by=partition_by))
 
     def upsert(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         order_by: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> DataFrame:
+        partition_by: str | None = None,
+        batch_id: int | None = None,
+    ) -> Change:
         """Insert or update ``rows``, which are unique on ``keys``; a row with a true ``_deleted`` deletes its key.
 
-        Only these rows are written, so the cost follows the change and not the table. Of a key's rows, the greatest
-        in ``order_by`` wins, then the one written last. Deletions take part in that order like any other row.
-        Returns the rows as written, which spares a caller that needs them again from computing them twice.
+        Only these rows are written, so the cost follows the change and not the table. Of a key's rows in a partition,
+        the greatest in ``order_by`` wins, then the one written last. Deletions take part in that order like any other
+        row. ``batch_id`` is recorded in the manifest, for writers that must not apply a batch twice.
+
+        A partition that now has more folders than ``MAX_FOLDERS_SETTING`` allows gets its newest ones folded.
         """
-        current = self._current()
+        current, partition_columns = self.manifest(), [partition_by] if partition_by else []
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         changes = rows.withColumns({DELETED: deleted, VERSION: F.lit(current.version + 1)})
-        wanted = replace(current, keys=list(keys), order_by=list(order_by), partition_by=list(partition_by))
+        wanted = replace(current, keys=list(keys), order_by=list(order_by), partition_by=partition_columns)
         if current.version and (wanted != current or _types(changes.schema) != _types(current.struct)):
             raise ValueError(f"{self.path} was created with other keys, order, partitions or columns")
-        published = self._publish(changes, wanted)
-        if len(published.folders) > MAX_FOLDERS and not partition_by:
-            self.compact()
-        return self._scan(replace(published, folders=published.folders[-1:])).select(*rows.columns)
+        if not current.folders:
+            changes = _without_spent_deletions(changes, wanted)
+        published = self._publish(changes, replace(wanted, batch_id=batch_id))
+
+        limit = max(int(self.spark.conf.get(MAX_FOLDERS_SETTING, str(MAX_FOLDERS))), 1)
+        crowded = [folders for folders in published.by_partition().values() if len(folders) > limit]
+        runs = [(folders, self._newest_worth_folding(folders)) for folders in crowded]
+        for whole in (True, False):
+            self._fold([folder for folders, run in runs if (run == folders) == whole for folder in run], whole)
+        written = replace(published, folders=published.folders[len(current.folders) :])
+        return Change(self._scan(written, written.folders).select(*rows.columns), list(written.by_partition()))
 
     def compact(self) -> None:
-        """Fold the upserts into one folder, so that reading needs no shuffle."""
-        current = self._current()
-        if len(current.folders) > 1:
-            self._publish(self._resolve(current), replace(current, folders=()))
-
-    def _current(self) -> Manifest:
-        """The newest manifest. Versions are consecutive, so a search finds it without listing them all."""
-        version, step = 0, 1
-        while step:
-            if self._manifests.has(_manifest_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return Manifest(**json.loads(self._manifests.read_text(_manifest_name(version)))) if version else Manifest()
+        """Fold every partition that has several folders into one, so that reading needs no shuffle."""
+        partitions = self.manifest().by_partition().values()
+        self._fold([folder for folders in partitions if len(folders) > 1 for folder in folders], whole=True)
+
+    def _newest_worth_folding(self, folders: list[str]) -> list[str]:
+        """Leave out old folders that outweigh all newer ones, so that a row is rewritten only a few times in its life."""
+        sizes = [Folder(self.spark, f"{self.path}/{folder}").n_bytes() for folder in folders]
+        return folders[next((k for k, size in enumerate(sizes[:-2]) if size <= sum(sizes[k + 1 :])), -2) :]
+
+    def _fold(self, folders: list[str], whole: bool) -> None:
+        """Replace the newest folders of some partitions by one each. ``whole`` tells that none older remains."""
+        if folders:
+            current, folded = self.manifest(), set(folders)
+            rows = self._resolve(replace(current, folders=folders))
+            others = replace(current, folders=[folder for folder in current.folders if folder not in folded])
+            self._publish(_without_spent_deletions(rows, current) if whole else rows, others)
 
     def _resolve(self, manifest: Manifest) -> DataFrame:
-        """The deciding row of every key. The first folder holds the bulk, and only its changed rows are sorted."""
-        bulk = self._scan(replace(manifest, folders=manifest.folders[:1]))
-        if len(manifest.folders) == 1:
+        """The deciding row of every key. A partition's first folder holds its bulk, of which only changed rows are sorted."""
+        partitions = manifest.by_partition().values()
+        bulk = self._scan(manifest, [folders[0] for folders in partitions])
+        if len(partitions) == len(manifest.folders):
             return bulk
-        changes = self._scan(replace(manifest, folders=manifest.folders[1:]))
-        changed_keys = changes.select(*manifest.keys)
+        changes = self._scan(manifest, [folder for folders in partitions for folder in folders[1:]])
+        changed_keys = changes.select(*_identity(manifest))
         contested = _match(bulk, changed_keys, "left_semi").unionByName(changes)
         return _match(bulk, changed_keys, "left_anti").unionByName(_winners(contested, manifest))
 
-    def _scan(self, manifest: Manifest) -> DataFrame:
+    def _scan(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
         if not manifest.version:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        reader = self.spark.read.schema(manifest.struct).format(manifest.file_format)
-        # Without this option Spark refuses partition folders that lie under several parents.
-        reader = reader.option("ignoreInvalidPartitionPaths", True)
-        return reader.load([f"{self.path}/{name}" for name in manifest.folders])
+        # Without the second option Spark refuses partition folders that lie under several parents.
+        reader = self.spark.read.schema(manifest.struct).options(basePath=self.path, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _publish(self, rows: DataFrame, base: Manifest) -> Manifest:
         version = base.version + 1
         folder = f"v{version:010d}-{uuid4().hex[:8]}"
-        rows.write.partitionBy(*base.partition_by).format(base.file_format).save(f"{self.path}/{folder}")
-        manifest = replace(base, version=version, folders=[*base.folders, folder], schema=rows.schema.jsonValue())
+        lists_partitions = base.keys and base.partition_by
+        if lists_partitions:
+            rows = rows.hint("rebalance", *base.partition_by)
+        rows.write.partitionBy(*base.partition_by).parquet(f"{self.path}/{folder}")
+        added = [folder]
+        if lists_partitions:
+            added = [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names() if "=" in name]
+        manifest = replace(base, version=version, folders=[*base.folders, *added], schema=rows.schema.jsonValue())
         self._manifests.publish_text(_manifest_name(version), json.dumps(asdict(manifest)))
         return manifest
 
@@ -160,6 +210,15 @@ def _types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
+def _identity(manifest: Manifest) -> list[str]:
+    return list(dict.fromkeys([*manifest.keys, *manifest.partition_by]))
+
+
+def _without_spent_deletions(rows: DataFrame, manifest: Manifest) -> DataFrame:
+    """Drop deletions that have no older row left to hide. Under an order they stay, to outrank late rows."""
+    return rows if manifest.order_by else rows.where(~F.col(DELETED))
+
+
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of ``keys``, in which null equals null."""
     same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
@@ -168,7 +227,7 @@ def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 def _winners(rows: DataFrame, manifest: Manifest) -> DataFrame:
     """The deciding row of each key. A key has at most one row per folder, so no group is large."""
-    if len(manifest.folders) == 1:
+    if len(manifest.folders) == len(manifest.by_partition()):
         return rows
-    newest_first = Window.partitionBy(*manifest.keys).orderBy(*map(F.desc, [*manifest.order_by, VERSION]))
+    newest_first = Window.partitionBy(*_identity(manifest)).orderBy(*map(F.desc, [*manifest.order_by, VERSION]))
     return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")

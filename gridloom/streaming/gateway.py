@@ -1,18 +1,25 @@
 """Live views of a gateway's traffic."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from bisect import bisect_left, bisect_right
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridloom.functions.times import MINUTE_US, time_slot
-from gridloom.operators.joins import join_on, union_all
-from gridloom.operators.ordered import chain_slots, slot_totals
+from gridloom.functions.coordinates import each_between, floor_div
+from gridloom.functions.times import DAY_US, MINUTE_US, epoch_micros, micros_between, time_slot
+from gridloom.jobs.ledger import ID_RANGE, id_range, record_messages
+from gridloom.operators.joins import union_all
 from gridloom.operators.requests import ENGINE_ROUTES, TIME_LIMIT_US, TIME_LIMITED_ENGINE, with_engine
+from gridloom.operators.responses import exchange_messages, responses
+from gridloom.sources.scratch import materialize
 from gridloom.sources.stored import DELETED, StoredTable
 from gridloom.sources.tables import stream_files
-from gridloom.streaming.copies import drop_copies
 from gridloom.streaming.sinks import start_batches, start_upserts
 
+SESSION = ("client", "started_at", "ended_at", "n_requests")
+
 
 def follow_request_rates(
     spark: SparkSession, requests: str, output: str, window_minutes: int = 5, interval: str | None = None
@@ -22,7 +29,7 @@ def follow_request_rates(
     rates = (
         with_engine(stream_files(spark, requests, "requests"))
         .select("record_id", "gateway", "received_at", "engine")
-        .transform(drop_copies, "record_id")
+        .dropDuplicates(["record_id"])
         .groupBy("gateway", F.window("received_at", f"{window_minutes} minutes")["start"].alias("window_start"))
         .agg(*counts, F.count_if(F.col("engine").isNull()).alias("n_rejected"))
     )
@@ -71,36 +78,79 @@ def follow_reply_timeouts(
 def follow_client_sessions(
     spark: SparkSession, requests: str, output: str, gap_minutes: int = 30, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``sessions``: each client's runs of requests with no pause above the gap, and the ``slots`` behind them.
+    """Keep ``sessions``: each client's runs of requests with no pause above the gap.
 
-    The state sums a client's requests per slot as long as the gap. Each batch chains the slots of the clients that it
-    touches, so a late request can extend a session or join two, and a busy client costs no more than any other.
+    Each batch sums its new requests per slot as long as the gap and merges these with the stored sessions that they
+    reach, so a late request can extend a session or join two, and a busy client costs no more than any other. Sessions
+    are stored by the days on which they start and end, and a batch opens only the days near its own requests.
     """
-    gap_us = gap_minutes * MINUTE_US
-    slots = (
+    new = (
         stream_files(spark, requests, "requests")
         .where("client IS NOT NULL")
         .select("record_id", "client", "received_at")
-        .transform(drop_copies, "record_id")
-        .groupBy("client", time_slot(F.col("received_at"), gap_us).alias("slot"))
-        .agg(*slot_totals("received_at"))
+        .dropDuplicates(["record_id"])
+    )
+    return start_batches(new, partial(_update_sessions, output, gap_minutes * MINUTE_US), output, interval)
+
+
+def follow_responses(
+    spark: SparkSession, requests: str, replies: str, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep ``responses``: what the gateway answers to each request, as far as the replies have come.
+
+    Both feeds are kept in ``messages``, split by ranges of ``record_id``, and each batch answers anew the requests that
+    it touches. So the stream has no state, and a reply reaches its request whichever is delivered first.
+    """
+    feed = exchange_messages(stream_files(spark, requests, "requests"), stream_files(spark, replies, "replies"))
+
+    def update(batch: DataFrame, _: int) -> None:
+        _, touched = record_messages(batch, f"{output}/messages")
+        table = StoredTable(batch.sparkSession, f"{output}/responses")
+        table.upsert(responses(touched).withColumn(ID_RANGE, id_range()), ["record_id"], partition_by=ID_RANGE)
+
+    return start_batches(feed, update, output, interval)
+
+
+def _update_sessions(output: str, gap_us: int, requests: DataFrame, batch_id: int) -> None:
+    """Replace the sessions that a batch reaches by their unions with it. Counts add up, so a replay must be skipped."""
+    table = StoredTable(requests.sparkSession, f"{output}/sessions")
+    spans = requests.selectExpr("client", "received_at AS started_at", "received_at AS ended_at", "1L AS n_requests")
+    spans = spans.groupBy("client", time_slot(F.col("started_at"), gap_us)).agg(*_span_totals()).select(*SESSION)
+    spans = materialize(spans, "new-spans").withColumn("is_new", F.lit(True))
+    if table.manifest().batch_id == batch_id:
+        return
+    if table.exists():
+        near = table.read(spans.select("client").distinct(), _partitions_near(table, spans, gap_us))
+        spans = spans.unionByName(near.select(*SESSION, F.lit(False).alias("is_new")))
+
+    timeline = Window.partitionBy("client").orderBy("started_at", "is_new")
+    reached = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(micros_between(reached, F.col("started_at")) <= gap_us, None).otherwise(F.col("started_at"))
+    changed = (
+        spans.withColumn("opened_at", opens)
+        .withColumn("opened_at", F.max("opened_at").over(timeline))
+        .withColumn("is_changed", F.bool_or("is_new").over(Window.partitionBy("client", "opened_at")))
+        .where("is_changed")
     )
-    return start_batches(slots, lambda changed: _update_sessions(changed, output, gap_us), output, interval)
-
-
-def _update_sessions(changed: DataFrame, output: str, gap_us: int) -> None:
-    """Rewrite the sessions with a changed slot. A session is kept under its first slot; its other slots are deleted."""
-    spark, key = changed.sparkSession, ["client", "slot"]
-    slots = StoredTable(spark, f"{output}/slots")
-    changed = slots.upsert(changed, key).select(*key, F.lit(True).alias("changed"))
-    history = join_on(slots.read(matching=changed.select("client").distinct()), changed, key, how="left")
-    session = Window.partitionBy("client", "first_slot")
-    sessions = chain_slots(history, ["client"], gap_us).select(
-        *key,
-        F.col("first_at").alias("started_at"),
-        F.max("last_at").over(session).alias("ended_at"),
-        F.sum("n_rows").over(session).alias("n_requests"),
-        F.bool_or("changed").over(session).alias("changed"),
-        (F.col("slot") != F.col("first_slot")).alias(DELETED),
+    merged = changed.groupBy("client", "opened_at").agg(*_span_totals()).select(*SESSION, F.lit(False).alias(DELETED))
+    replaced = changed.where("NOT is_new").select(*SESSION, F.lit(True).alias(DELETED))
+    days = F.concat_ws("_", *(time_slot(F.col(end), DAY_US) for end in ("started_at", "ended_at")))
+    changes = (
+        merged.union(replaced)
+        .groupBy("client", "started_at", days.alias("days"))
+        .agg(F.max("ended_at").alias("ended_at"), F.max("n_requests").alias("n_requests"), F.min(DELETED).alias(DELETED))
     )
-    StoredTable(spark, f"{output}/sessions").upsert(sessions.where("changed").drop("changed"), key)
+    table.upsert(changes, ["client", "started_at"], partition_by="days", batch_id=batch_id)
+
+
+def _span_totals() -> list[Column]:
+    return [combine(name).alias(name) for name, combine in zip(SESSION[1:], (F.min, F.max, F.sum))]
+
+
+def _partitions_near(table: StoredTable, spans: DataFrame, gap_us: int) -> list[str]:
+    """The partitions whose range of days includes a day within the gap of some span."""
+    first = floor_div(epoch_micros(F.col("started_at")) - gap_us, DAY_US)
+    last = floor_div(epoch_micros(F.col("ended_at")) + gap_us, DAY_US)
+    days = spans.select(each_between(first, last).alias("day")).agg(F.sort_array(F.collect_set("day"))).first()[0]
+    ranges = {name: [int(day) for day in name.split("_")] for name in table.manifest().by_partition()}
+    return [name for name, (start, end) in ranges.items() if bisect_left(days, start) < bisect_right(days, end)]

@@ -10,7 +10,6 @@ from gridloom.operators.edits import EDIT_ORDER, EDITED_POSITION, usable_edits
 from gridloom.operators.points import CELL, cell_of, has_location, point_totals
 from gridloom.sources.stored import DELETED
 from gridloom.sources.tables import stream_files
-from gridloom.streaming.copies import drop_copies
 from gridloom.streaming.sinks import start_batches, start_upserts
 
 
@@ -22,7 +21,7 @@ def follow_heatmap(
         stream_files(spark, points, "grid_points")
         .where(has_location())
         .select("point_id", "grid", *cell_of(width), "w", "observed_at")
-        .transform(drop_copies, "point_id")
+        .dropDuplicates(["point_id"])
         .groupBy(*CELL)
         .agg(*point_totals(), F.max("observed_at").alias("last_observed_at"))
     )
@@ -35,7 +34,7 @@ def follow_cell_state(spark: SparkSession, edits: str, output: str, interval: st
     The table itself lets the newest edit win, so the stream needs no state.
     """
     arriving = stream_files(spark, edits, "cell_edits")
-    return start_batches(arriving, lambda batch: merge_edits(batch, output, keep_cleared=True), output, interval)
+    return start_batches(arriving, lambda batch, _: merge_edits(batch, output, keep_cleared=True), output, interval)
 
 
 def follow_isolated_cells(spark: SparkSession, edits: str, output: str, interval: str | None = None) -> StreamingQuery:

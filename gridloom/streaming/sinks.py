@@ -34,12 +34,12 @@ def resumable(stream: DataFrame, checkpoint: str, interval: str | None) -> DataS
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame], None], output: str, interval: str | None
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, interval: str | None
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``handle``, which upserts tables under ``output``."""
+    """Hand each batch of new or changed rows, and its number, to ``handle``, which upserts tables under ``output``."""
     writer = resumable(stream, f"{output}/checkpoint", interval).outputMode("update")
     with _state_settings(stream.sparkSession):
-        return writer.foreachBatch(lambda batch, _: handle(batch)).start()
+        return writer.foreachBatch(handle).start()
 
 
 def start_upserts(
@@ -47,7 +47,7 @@ def start_upserts(
 ) -> StreamingQuery:
     """Upsert the rows that each batch changes in a streaming aggregate into one table under ``output``."""
 
-    def upsert(batch: DataFrame) -> None:
+    def upsert(batch: DataFrame, _: int) -> None:
         StoredTable(batch.sparkSession, f"{output}/{table}").upsert(batch, keys)
 
     return start_batches(changes, upsert, output, interval)

@@ -95,6 +95,10 @@ def depths(cells):
 
 
 def holes(cells):
+    return [(*first, size) for first, size, _ in _squeezed_holes(cells)]
+
+
+def _squeezed_holes(cells):
     """Flood a grid in which each run of unoccupied rows or columns is squeezed into one."""
     cells = set(cells)
     rows, columns = (sorted({cell[axis] + step for cell in cells for step in (-1, 0, 1)}) for axis in (0, 1))
@@ -103,7 +107,7 @@ def holes(cells):
         if all(0 < r < len(rows) - 1 and 0 < c < len(columns) - 1 for r, c in part):
             top, left = min(part)
             size = sum((rows[r + 1] - rows[r]) * (columns[c + 1] - columns[c]) for r, c in part)
-            yield rows[top], columns[left], size
+            yield (rows[top], columns[left]), size, [(rows[r], columns[c]) for r, c in part]
 
 
 def outlines(cells):
@@ -171,3 +175,39 @@ def near_points(points, radius):
         squares = (((x - u) * (x - u) + (y - v) * (y - v), other) for other, u, v in points if other != point_id)
         near = [pair for pair in squares if pair[0] <= radius * radius]
         yield (point_id, len(near), min(near)[1], math.sqrt(min(near)[0])) if near else (point_id, 0, None, None)
+
+
+def nesting(cells):
+    """Follow each region's chain of parents, with the holes flooded on a squeezed grid."""
+    region_of = {}
+    for region in components(cells):
+        region_of |= dict.fromkeys(region, min(region))
+    hole_of = {place: first for first, _, places in _squeezed_holes(cells) for place in places}
+    owner = {hole: region_of[hole[0] - 1, hole[1]] for hole in hole_of.values()}
+    n_holes, depth = Counter(owner.values()), {None: -1}
+    for region in sorted(set(region_of.values())):
+        hole = hole_of.get((region[0] - 1, region[1]))
+        depth[region] = depth[owner.get(hole)] + 1
+        yield *region, *(hole or (None, None)), *owner.get(hole, (None, None)), depth[region], n_holes[region]
+
+
+def motions(cells):
+    for region in components(cells):
+        state, (top, left), returns = region, min(region), []
+        for period in range(1, 5):
+            state = rule_pass(state, (2, 3), (3,))
+            di, dj = (min(state)[0] - top, min(state)[1] - left) if state else (0, 0)
+            if state == {(i + di, j + dj) for i, j in region}:
+                returns.append((period, di, dj))
+        period, di, dj = min(returns, default=(None, None, None))
+        kinds = {"vanished": not state, "changing": not period, "moving": di or dj, "still": period == 1}
+        yield top, left, len(region), len(state), period, di, dj, next(filter(kinds.get, kinds), "oscillating")
+
+
+def matches(cells, others):
+    named = [(min(region), len(region), region) for region in components(others)]
+    partner_of = {cell: (first, size) for first, size, region in named for cell in region}
+    for region in components(cells):
+        shared = Counter(partner_of[cell] for cell in region if cell in partner_of)
+        options = [(-n, *first, n / (len(region) + size - n)) for (first, size), n in shared.items()]
+        yield *min(region), len(region), len(shared), *min(options, default=(None,) * 4)[1:]

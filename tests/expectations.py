@@ -1,5 +1,6 @@
 """What each ready-made query must return on any data folder: its SQL, a brute-force result or an error bound."""
 
+import json
 import math
 from collections import Counter
 from importlib import import_module
@@ -10,7 +11,7 @@ import numpy as np
 
 from gridloom.plans import comparisons_sql, gateway_sql, runs_sql
 from gridloom.plans.catalog import all_queries
-from gridloom.plans.inputs_sql import CELLS, POINTS, REPLIES, REQUESTS
+from gridloom.plans.inputs_sql import CELLS, DECLARED, POINTS, REPLIES, REQUESTS
 from gridloom.plans.models import CUTOFF
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_rows, grouped, rows_of, sql_rows
@@ -51,6 +52,50 @@ def check_shape_census(result, data_dir):
     assert_rows(result, brute_force.shape_census(board_weights(data_dir)))
 
 
+def check_region_matching(result, data_dir):
+    stored, declared = board_weights(data_dir), grouped(sql_rows(data_dir, f"WITH {DECLARED} FROM declared"))
+    expected = [
+        (board, layer, *row)
+        for layer, own, other in (("actual", stored, declared), ("expected", declared, stored))
+        for board, cells in own.items()
+        for row in brute_force.matches(cells, other.get(board, ()))
+    ]
+    assert_rows(result, expected)
+
+
+def check_responses(result, data_dir):
+    errors = {"mpi_failed": "falha ao contatar a engine mpi", "invalid_json": "json invalido"}
+    errors |= {"unknown_route": "engine invalido", "not_object": "json nao e um objeto"}
+
+    def parsed(text):
+        try:
+            return json.loads(text)
+        except (TypeError, ValueError):
+            return ValueError
+
+    replies, expected = grouped(sql_rows(data_dir, "SELECT record_id, sent_at, reply_id, body FROM replies")), []
+    requests = sql_rows(data_dir, "SELECT DISTINCT record_id, received_at, payload FROM requests WHERE payload <> ''")
+    for record_id, received_at, payload in sorted(requests):
+        request = parsed(payload)
+        engine = request.get("engine") if isinstance(request, dict) else None
+        limit = 300 if engine == "mpi" else math.inf if engine == "spark" else -1
+        timed = [((sent_at - received_at).total_seconds(), *reply) for sent_at, *reply in replies[record_id]]
+        duration, reply_id, body = min((reply for reply in timed if 0 <= reply[0] <= limit), default=(None,) * 3)
+        judged = request if reply_id is None else parsed(body)
+        holds = {
+            "mpi_failed": engine == "mpi" and (reply_id is None or judged is ValueError),
+            "invalid_json": judged is ValueError,
+            "not_object": not isinstance(judged, dict),
+            "relayed": reply_id is not None,
+            "waiting": engine == "spark",
+        }
+        status = next(filter(holds.get, holds), "unknown_route")
+        error = {"error": errors[status]} if status in errors else None
+        response = {**judged, "duration": duration} if status == "relayed" else error
+        expected.append((record_id, status, reply_id, duration, response))
+    assert [(*row[:4], row[4] and json.loads(row[4])) for row in rows_of(result)] == expected
+
+
 def check_clusters(result, data_dir):
     grids = grouped(sql_rows(data_dir, f"WITH {POINTS} SELECT grid, point_id, i, j FROM points"))
     assert_rows(result, [row for points in grids.values() for row in brute_force.clusters(points, 3)])
@@ -171,6 +216,10 @@ CHECKS = {
     "region_summary": per_board(brute_force.region_summaries),
     "enclosed_holes": per_board(brute_force.holes),
     "region_outlines": per_board(brute_force.outlines),
+    "region_nesting": per_board(brute_force.nesting),
+    "region_motion": per_board(brute_force.motions),
+    "region_matching": check_region_matching,
+    "stream_gateway_responses": check_responses,
     "region_shape_census": check_shape_census,
     "point_clusters": check_clusters,
     "region_tracks": check_tracks,

@@ -117,6 +117,19 @@ def stop_before_writing(table):
         yield
 
 
+@contextmanager
+def opened_partitions():
+    """Collect the names of the partitions of stored tables that the enclosed code opens."""
+    names, scan = set(), StoredTable._scan
+
+    def recorded(self, manifest, folders):
+        names.update(folder.partition("/")[2] for folder in folders if "/" in folder)
+        return scan(self, manifest, folders)
+
+    with patch.object(StoredTable, "_scan", recorded):
+        yield names
+
+
 def grouped(rows):
     """The rest of each row, listed under its first value."""
     groups = defaultdict(list)

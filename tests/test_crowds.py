@@ -1,14 +1,17 @@
 """Operators on data in which one key, place or group of copies holds a large share of the rows."""
 
 import random
+from collections import Counter
+from functools import partial
 from itertools import accumulate, combinations
 from statistics import median
 
+import pytest
 from pyspark.sql import functions as F
 
-from gridloom.operators import proximity, similarity
+from gridloom.operators import graphs, proximity, similarity
 from gridloom.operators.ordered import exact_medians, with_preceding
-from gridloom.operators.points import thin_points
+from gridloom.operators.points import cluster_points, isolated_points, thin_points, track_regions
 from gridloom.operators.timing import phase_durations
 from tests import brute_force
 from tests.figures import noise
@@ -73,11 +76,30 @@ def test_near_copies_in_full_buckets_and_among_exact_copies(spark, monkeypatch):
     assert len(set(found)) == len(found) >= 0.97 * len(qualifying) and set(found) <= qualifying
 
 
-def test_bands_lengthen_with_the_number_of_grids():
-    for n_grids in (10, 10**4, 10**10):
-        n_bands, n_hashes = similarity.band_layout(n_grids, 0.8)
-        assert n_grids * similarity.CHANCE_SIMILARITY**n_hashes <= 1
-        assert (1 - 0.8**n_hashes) ** n_bands <= similarity.MISS_CHANCE
+@pytest.mark.parametrize("operator", [isolated_points, partial(cluster_points, min_points=3)])
+def test_no_task_gets_all_points_of_a_crowded_cell(spark, settings, operator):
+    readings = spark.range(20_000).selectExpr("id AS point_id", "'g' AS grid", "if(id % 10 < 3, 0D, id * 20) AS x", "0D AS y")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(shuffled):
+        placed = rows_of(operator(readings, 10.0).select("point_id", F.spark_partition_id()))
+    per_task = Counter(task for point_id, task in placed if point_id % 10 < 3)
+    assert per_task.total() == 6000 and max(per_task.values()) < 2400
+
+
+def test_a_track_of_a_thousand_days_is_solved_in_many_tiles(spark, monkeypatch):
+    tile_sizes, map_tiles = [], graphs.map_tiles
+
+    def measured(rows, *arguments):
+        tile_sizes.append([n for *_, n in rows_of(rows.groupBy("ti", "tj").count())])
+        return map_tiles(rows, *arguments)
+
+    monkeypatch.setattr(graphs, "map_tiles", measured)
+    monkeypatch.setattr(graphs, "FINISH_LINKS", 0)
+    rows = [(day, "g", 10.0 * (day % 2), 0.0, at(86_400 * day)) for day in (*range(1000), 1001)]
+    readings = frame(spark, "point_id long, grid string, x double, y double, observed_at timestamp_ntz", rows)
+    expected = brute_force.tracks("g", [(day, 0, day % 2, moment.date()) for day, *_, moment in rows])
+    assert_rows(track_regions(readings, 10.0), expected)
+    assert len(tile_sizes[0]) > 30 and max(map(max, tile_sizes)) <= 32
 
 
 def test_a_sample_is_the_same_however_the_rows_are_partitioned(spark):

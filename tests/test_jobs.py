@@ -2,7 +2,7 @@
 
 import json
 from datetime import date
-from pathlib import Path
+from functools import partial
 
 import pytest
 
@@ -12,7 +12,17 @@ from gridloom.plans import edits_sql, gateway_sql, heatmaps_sql
 from gridloom.plans.inputs import paths
 from gridloom.sources.stored import StoredTable
 from tests.figures import MOVER, moved
-from tests.helpers import assert_matches_sql, assert_rows, at, deliver, rows_of, stop_before_writing, stored
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    deliver,
+    frame,
+    opened_partitions,
+    rows_of,
+    stop_before_writing,
+    stored,
+)
 from tests.odd_tables import DAY, odd_tables
 
 
@@ -22,20 +32,23 @@ def parts(tmp_path, table, n_parts):
     return [deliver(tmp_path / f"part{k}", table, rows[k::n_parts]) for k in range(n_parts)]
 
 
-def subfolders(spark, path):
-    return {entry.name for entry in Path(StoredTable(spark, str(path)).folders()[-1]).iterdir() if entry.is_dir()}
+def test_routing_again_leaves_every_row_once_in_plain_folders(spark, tmp_path):
+    payloads = ['{"to":"big"}', '{"to":"big"}', '{"to":"nowhere"}', '{"to":"small","n":2}', '{"to":"big"}']
+    rows = [(0, "gw", None, at(0), None, text) for text in payloads]
 
-
-def test_routing_from_the_command_line(spark, tmp_path):
-    payloads = ['{"to":"big"}', '{"to":"small","n":2}', '{"to":"nowhere"}']
-    requests = deliver(tmp_path, "requests", [(k, "gw", None, at(0), None, text) for k, text in enumerate(payloads)])
-    routes = json.dumps({"big": {"n": ["long", 64]}, "small": {"n": ["long", 1]}})
-    options = ["--requests", requests, "--output", f"{tmp_path}/out", "--routes", routes, "--route-key", "to"]
-    for _ in range(2):
+    def route(requests, default=64):
+        routes = json.dumps({"big": {"n": ["long", default]}, "small": {"n": ["long", 1]}})
+        options = ["--requests", requests, "--output", f"{tmp_path}/out", "--routes", routes, "--route-key", "to"]
         cli.run(spark, cli.build_parser().parse_args(["--show", "0", "route-requests", *options]))
-    expected = [("big", "ok", 64, None), ("small", "ok", 2, None), ("rejected", "unknown_route", None, payloads[2])]
-    assert_rows(stored(spark, tmp_path / "out").select("dest", "status", "n", "payload"), expected)
-    assert subfolders(spark, tmp_path / "out") == {"dest=big", "dest=small", "dest=rejected"}
+
+    for arrived in (rows[:3], [], rows[3:], []):
+        route(deliver(tmp_path, "requests", arrived))
+    with pytest.raises(FileExistsError):
+        route(deliver(tmp_path, "requests", []), default=8)
+    expected = [("big", "ok", 64, None)] * 3 + [("small", "ok", 2, None), ("rejected", "unknown_route", None, payloads[2])]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/routed").select("dest", "status", "n", "payload"), expected)
+    folders = {entry.name for entry in (tmp_path / "out").rglob("*") if entry.is_dir()}
+    assert folders == {"routed", "dest=big", "dest=small", "dest=rejected"}
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
@@ -83,10 +96,29 @@ def test_points_count_once_whatever_loads_they_come_in(spark, odd_dir, tmp_path)
     assert_matches_sql(result, odd_dir, heatmaps_sql.HEATMAP_INCREMENTAL_LOAD)
     assert stored(spark, output / "rejected_points").count() == 12
 
-    late = deliver(tmp_path / "late", "grid_points", [(-1, "new", 5.0, 5.0, 2, at(DAY), at(9 * DAY))])
-    with_late = [*rows_of(result), ("new", date(2025, 3, 10), 0, 0, 1, 2)]
-    assert_rows(heatmaps.update_heatmap(spark, late, str(output)), with_late)
-    assert subfolders(spark, output / "heatmap") == {"obs_date=2025-03-10"}
+    before, late = rows_of(result), frame(spark, "grid_points", [(-1, "new", 5.0, 5.0, 2, at(DAY), at(9 * DAY))])
+    for table in ("points", "heatmap"):
+        StoredTable(spark, str(output / table)).compact()
+    with opened_partitions() as opened:
+        heatmaps.merge_points(late, str(output), 10.0)
+    assert opened == {"obs_date=2025-03-10"}
+    after = stored(spark, output / "heatmap").select(*result.columns)
+    assert_rows(after, [*before, ("new", date(2025, 3, 10), 0, 0, 1, 2)])
+
+
+def test_a_ledger_load_opens_only_its_own_range_of_ids(spark, tmp_path):
+    def merge(requests, replies):
+        ledger.merge_round_trips(frame(spark, "requests", requests), frame(spark, "replies", replies), str(tmp_path))
+
+    ids = [k << ledger.ID_RANGE_BITS for k in range(4)]
+    merge([(key, "gw", None, at(0), None, '{"engine":"mpi"}') for key in ids], [])
+    merge([], [(0, ids[0], at(1), "{}"), (1, ids[1] + 1, at(1), "{}")])
+    StoredTable(spark, f"{tmp_path}/messages").compact()
+    with opened_partitions() as opened:
+        merge([], [(2, ids[2], at(1), '{"error":1}')])
+    assert opened == {"id_range=2"}
+    outcomes = stored(spark, tmp_path / "ledger").select("record_id", "outcome")
+    assert_rows(outcomes, zip(ids, ["ok", "unanswered", "error", "unanswered"]))
 
 
 def test_replies_load_twice_alike_and_keep_what_they_cannot_read(spark, tmp_path):
@@ -103,9 +135,13 @@ def test_replies_load_twice_alike_and_keep_what_they_cannot_read(spark, tmp_path
     assert_rows(stored(spark, tmp_path / "stray_lines"), [(0, 2, 7, "warning")])
 
 
-def test_the_timing_report_has_a_folder_per_engine(spark, odd_dir, tmp_path):
-    reports.write_timing_report(spark, *paths(odd_dir, "runs", "run_marks"), str(tmp_path))
-    assert {"engine=mpi", "engine=serial"} < subfolders(spark, tmp_path)
+def test_the_stored_timing_report_keeps_every_engine_exact_and_apart(spark, tmp_path):
+    engines = ["mpi", "mpi+omp", "mpi omp", "x" * 100 + "a", "x" * 100 + "b", ""]
+    runs = deliver(tmp_path, "runs", [(k, name, *[None] * 5, at(0)) for k, name in enumerate(engines)])
+    reports.write_timing_report(spark, runs, deliver(tmp_path, "run_marks", []), f"{tmp_path}/out")
+    assert_rows(stored(spark, tmp_path / "out").select("run_id", "engine"), enumerate(engines))
+    folders = {folder.name for folder in tmp_path.glob("out/*/engine_key=*")}
+    assert len(folders) == len(engines) and "engine_key=mpi" in folders
 
 
 def test_a_sparse_pass_writes_its_cells_rejects_and_timings(spark, odd_dir, tmp_path):
@@ -120,8 +156,11 @@ def test_a_sparse_pass_writes_its_cells_rejects_and_timings(spark, odd_dir, tmp_
     assert min(phases) > 0 and sum(phases) == pytest.approx(total)
 
 
-def test_a_dense_pass_gives_a_reason_for_each_invalid_row(spark, odd_dir, tmp_path):
-    passes.run_dense_pass(spark, *paths(odd_dir, "board_rows", "boards"), str(tmp_path), keep=[2, 3], fill=[3])
+@pytest.mark.parametrize(
+    "job", [partial(passes.run_dense_pass, keep=[2, 3], fill=[3]), passes.report_dense_pass, exports.export_dense_text]
+)
+def test_dense_jobs_give_a_reason_for_each_invalid_row(spark, odd_dir, tmp_path, job):
+    job(spark, *paths(odd_dir, "board_rows", "boards"), str(tmp_path))
     reasons = {"no_side": 3, "null_index": 1, "index_outside": 2, "null_values": 1, "wrong_length": 1}
     assert_rows(stored(spark, tmp_path / "rejected_rows").groupBy("reason").count(), reasons.items())
 
@@ -153,29 +192,29 @@ def file_per_partition(settings):
         yield
 
 
-def text_files(spark, output):
-    folder = Path(StoredTable(spark, f"{output}/text").folders()[0])
-    return [text for file in sorted(folder.glob("part-*")) if (text := file.read_text())]
+def text_files(output):
+    return [text for file in sorted(output.glob("text/**/part-*")) if (text := file.read_text())]
 
 
-def test_windows_are_drawn_between_a_heading_and_rules(spark, tmp_path, file_per_partition):
+def test_windows_are_drawn_once_between_a_heading_and_rules(spark, tmp_path, file_per_partition):
     cells = deliver(tmp_path, "board_cells", [(1, *cell, 1) for cell in MOVER])
-    rows = [(8, 1, 2, 2, -1, 0, None), (7, 1, 0, 2, 0, 2, "two\nlines"), (9, 1, 1, 0, 0, 0, "inverted")]
-    windows = deliver(tmp_path, "board_windows", rows)
-    for _ in range(2):
-        exports.export_window_text(spark, windows, cells, str(tmp_path))
-    assert text_files(spark, tmp_path) == [
-        "two lines; window 7 of board 1 [0:2, 0:2]\n====\n.X.\n..X\nXXX\n====\n",
-        "window 8 of board 1 [2:2, -1:0]\n===\n.X\n===\n",
+    rows = [(8, 1, 2, 2, -1, 0, None), (7, 1, 0, 2, 0, 2, "two\nlines; window 3 [9:"), (9, 1, 1, 0, 0, 0, "inverted")]
+    for arrived in (rows[:1], rows[1:], []):
+        exports.export_window_text(spark, deliver(tmp_path, "board_windows", arrived), cells, str(tmp_path))
+    assert sorted(text_files(tmp_path)) == [
+        "two lines; window 3 [9:; window 7 of board 1 [0:2, 0:2], 3 by 3\n====\n.X.\n..X\nXXX\n====\n\n",
+        "window 8 of board 1 [2:2, -1:0], 1 by 2\n===\n.X\n===\n\n",
     ]
     assert_rows(stored(spark, tmp_path / "rejected_windows"), rows[2:])
 
 
-def test_a_huge_window_runs_on_through_several_files(spark, tmp_path, monkeypatch, file_per_partition):
-    monkeypatch.setattr(exports, "TEXT_PART_BITS", 9)
-    cells = deliver(tmp_path, "board_cells", [(1, k, k, 1) for k in range(50)])
-    windows = deliver(tmp_path, "board_windows", [(7, 1, 0, 49, 0, 49, None)])
-    exports.export_window_text(spark, windows, cells, str(tmp_path))
-    files = text_files(spark, tmp_path)
-    assert len(files) > 1
-    assert [line.find("X") for line in "".join(files).splitlines()] == [-1, -1, *range(50), -1]
+def test_a_huge_board_is_cut_into_numbered_parts(spark, tmp_path, file_per_partition):
+    rows = deliver(tmp_path, "board_rows", [(-7, i, [int(i == j) for j in range(50)]) for i in range(50)])
+    boards = deliver(tmp_path, "boards", [(-7, 50, None, at(0))])
+    for _ in range(2):
+        result = exports.export_dense_text(spark, rows, boards, str(tmp_path), part_bytes=20 * 51)
+    pictures = ["." * i + "X" + "." * (49 - i) for i in range(50)]
+    assert_rows(result, [(-7, *row) for row in enumerate(pictures)])
+    headings = [f"board -7 [0:49, 0:49], 50 by 50, part {k + 1} of 3 from row {20 * k}" for k in range(3)]
+    parts = [[heading, "=" * 51, *pictures[20 * k :][:20], "=" * 51, ""] for k, heading in enumerate(headings)]
+    assert [text.splitlines() for text in text_files(tmp_path)] == parts

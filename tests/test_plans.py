@@ -3,12 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from gridloom.jobs.passes import run_dense_pass
+from gridloom.operators.boards import BOARD, extents_in_use
+from gridloom.operators.dense import cells_to_rows, densify
 from gridloom.operators.joins import join_on
 from gridloom.operators.neighbors import neighbor_sum
+from gridloom.operators.surfaces import smooth
 from gridloom.operators.tiles import CELL_TILES, TILE
 from gridloom.plans.catalog import all_queries
+from gridloom.plans.inputs import board_mask, board_weights, paths
+from gridloom.sources.tables import read_table
 from tests.helpers import final_plan
 
 
@@ -25,9 +32,7 @@ def test_a_neighbour_pass_over_cells_is_one_shuffle(spark):
     assert len(shuffles(final_plan(neighbor_sum(cells, (0, 99, 0, 99))))) == 1
 
 
-@pytest.mark.parametrize(
-    "name", ["isolated_event_cells", "with_neighbors", "clean_mask", "classify_cells", "cell_diff"]
-)
+@pytest.mark.parametrize("name", ["isolated_event_cells", "clean_mask", "classify_cells", "cell_diff"])
 def test_single_passes_stay_in_the_jvm_with_one_more_shuffle_to_merge_raw_rows(spark, data_dir, name):
     plan = plan_of(spark, data_dir, name)
     assert len(shuffles(plan)) == 2
@@ -43,6 +48,30 @@ def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, data_dir
     assert sizes and all(0 < size < 8000 for size in sizes)
 
 
+@pytest.mark.parametrize("operator", [neighbor_sum, smooth, densify, cells_to_rows])
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_raw_rows_move_once_and_never_by_their_board_alone(spark, data_dir, settings, operator, broadcast_bytes):
+    in_use = extents_in_use(read_table(spark, data_dir, "boards"), board_mask(spark, data_dir))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        result = operator(board_weights(spark, data_dir), in_use, BOARD)
+        plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    (keys,) = re.findall(r"\) Exchange\nInput .*\b(?:w|sum)#.*\nArguments: hashpartitioning\((.*), \d+\)", plan)
+    assert not re.fullmatch(r"board_id#\w+", keys)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
+
+
+def test_a_dense_pass_scans_its_rows_twice(spark, data_dir, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    run_dense_pass(spark, *paths(data_dir, "board_rows", "boards"), str(tmp_path), (2, 3), (3,))
+    assert len(re.findall(r"Relation \[.*vals#", "\n".join(plans))) == 2
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_dir, settings):
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         assert "GreaterThanOrEqual(i,10), LessThanOrEqual(i,29)" in plan_of(spark, data_dir, "clip")

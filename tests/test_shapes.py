@@ -3,7 +3,7 @@
 import pytest
 
 from gridloom.functions.text import polygon_text
-from gridloom.operators import graphs, morphology
+from gridloom.operators import graphs, morphology, objects
 from gridloom.operators.blocks import BLOCK
 from gridloom.operators.outlines import trace_outlines
 from gridloom.operators.regions import label_regions, shape_census
@@ -59,6 +59,21 @@ def test_holes(spark, all_levels):
     assert_rows(enclosed_holes(mask_frame(spark, SPRAWLING), ["grid"]), per_grid(SPRAWLING, brute_force.holes))
 
 
+def test_deep_and_sprawling_nests(spark):
+    onion = set().union(*(moved(ring(161 - 4 * k, 161 - 4 * k), 2 * k, 2 * k) for k in range(41)))
+    grids = {**SPRAWLING, "onion": onion, "islands": noise(90, 90, 0.42, seed=1) | moved(ring(94, 94), -2, -2)}
+    nesting = objects.nest_regions(mask_frame(spark, grids), ["grid"])
+    assert_rows(nesting.regions, per_grid(grids, brute_force.nesting))
+    assert_rows(nesting.holes.drop(*objects.OWNER), per_grid(grids, brute_force.holes))
+
+
+def test_a_still_figure_that_spans_many_tiles(spark):
+    barge = {cell for k in range(900) for cell in ((k, k + 1), (k + 1, k))}
+    grids = {None: barge, "chipped": barge - {(700, 701)}, "noise": noise(60, 60, 0.25, seed=3)}
+    result = objects.region_motion(mask_frame(spark, grids), morphology.Rule((2, 3), (3,)), 4, ["grid"])
+    assert_rows(result, per_grid(grids, brute_force.motions))
+
+
 def test_outlines(spark, all_levels):
     result = trace_outlines(mask_frame(spark, SPRAWLING), ["grid"]).withColumn("corners", polygon_text("corners"))
     assert_rows(result, per_grid(SPRAWLING, brute_force.outlines))

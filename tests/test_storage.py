@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridloom.sources.folders import Folder
-from gridloom.sources.loads import split_by_time
+from gridloom.sources.loads import PLACE_IN_FILE, split_into_loads
 from gridloom.sources.scratch import checkpoint_root, materialize
-from gridloom.sources.stored import StoredTable, publish
+from gridloom.sources.stored import MAX_FOLDERS_SETTING, StoredTable, publish
 from gridloom.sources.tables import read_files, stream_files
-from tests.helpers import assert_rows, at, frame, rows_of
+from tests.helpers import assert_rows, at, deliver, frame, rows_of
 
 CHANGES = "key string, seq long, value long, _deleted boolean"
 
@@ -89,10 +89,38 @@ def test_a_cluster_gets_no_machine_local_checkpoint_folder():
     assert checkpoint_root(cluster) == "hdfs:///shared"
 
 
-def test_loads_hold_every_row_once(spark):
-    feed = frame(spark, "id long, ts timestamp_ntz", [(k, at(3600 * k)) for k in range(7)])
-    loads = [[row[0] for row in rows_of(load)] for (load,) in split_by_time([(feed, "ts")], 3)]
-    assert loads == [[0, 1], [2, 3], [4, 5, 6]]
+def test_loads_hold_every_row_once_and_stay_balanced_despite_a_stray_time(spark):
+    feed = frame(spark, "id long, ts timestamp_ntz", [(k, at(3600 * k if k else -1.7e9)) for k in range(9)])
+    loads = [[row[0] for row in rows_of(load)] for (load,) in split_into_loads([(feed, "ts")], 3)]
+    assert loads == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
+
+
+def test_loads_can_follow_the_order_of_a_file(spark, tmp_path):
+    feed = read_files(spark, deliver(tmp_path, "run_marks", [(k, 0, "x", None) for k in (3, 1, 2, 0)]), "run_marks")
+    loads = [[row[0] for row in rows_of(load)] for (load,) in split_into_loads([(feed, PLACE_IN_FILE)], 2)]
+    assert loads == [[1, 3], [0, 2]]
+
+
+def test_only_crowded_partitions_are_folded_and_their_bulk_is_left_alone(spark, tmp_path, settings):
+    table = StoredTable(spark, str(tmp_path))
+    table.upsert(spark.range(20_000).selectExpr("id", "id % 2 AS half", "0L AS n"), ["id"], partition_by="half")
+    bulk = table.folders()
+    with settings({MAX_FOLDERS_SETTING: "2"}):
+        for row in [(0, 0, 1, True), (2, 0, 1, False), (2, 0, 2, False)]:
+            changes = frame(spark, "id long, half long, n long, _deleted boolean", [row])
+            assert table.upsert(changes, ["id"], partition_by="half").partitions == ["0"]
+    assert table.folders()[:2] == bulk and len(table.folders()) == 3
+    assert_rows(table.read().where("id < 3").select("id", "n"), [(1, 0), (2, 2)])
+    assert all("half=1" in name for name in table.read(partitions=["1"]).inputFiles())
+
+
+def test_deletions_are_dropped_once_nothing_older_is_left(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.upsert(spark.range(10).selectExpr("id", "id >= 6 AS _deleted"), ["id"])
+    assert spark.read.parquet(*table.folders()).count() == 6
+    table.upsert(spark.range(4).selectExpr("id", "true AS _deleted"), ["id"])
+    table.compact()
+    assert_rows(spark.read.parquet(*table.folders()).select("id"), [(4,), (5,)])
 
 
 def test_partition_folders_add_no_columns(spark, tmp_path):

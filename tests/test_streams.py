@@ -1,13 +1,26 @@
 """Streams that get their rows out of order, in several batches, and are stopped in between."""
 
+from contextlib import contextmanager
+from unittest.mock import patch
+
 import pytest
 
 from gridloom.plans import gateway_sql, streams_sql
 from gridloom.plans.gateway import ROUTED_COLUMNS
 from gridloom.sources.stored import StoredTable
 from gridloom.streaming import gateway, grids, routing, runs, sinks
-from tests.helpers import assert_matches_sql, assert_rows, at, deliver, rows_of, stop_before_writing, stored
-from tests.odd_tables import odd_tables
+from tests.expectations import check_responses
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    deliver,
+    opened_partitions,
+    rows_of,
+    stop_before_writing,
+    stored,
+)
+from tests.odd_tables import DAY, odd_tables
 
 CELL_STATE = f"SELECT board_id, i, j, edited_at, edit_id, w FROM ({streams_sql.STREAM_CELL_STATE})"
 STREAMS = {
@@ -17,6 +30,7 @@ STREAMS = {
     "rates": (gateway.follow_request_rates, ["requests"], streams_sql.STREAM_REQUEST_RATES),
     "overdue": (gateway.follow_reply_timeouts, ["requests", "replies"], streams_sql.STREAM_REPLY_TIMEOUTS),
     "sessions": (gateway.follow_client_sessions, ["requests"], streams_sql.STREAM_CLIENT_SESSIONS),
+    "responses": (gateway.follow_responses, ["requests", "replies"], None),
     "progress": (runs.follow_run_progress, ["run_marks"], streams_sql.STREAM_RUN_PROGRESS),
 }
 
@@ -32,20 +46,29 @@ def test_batches_and_a_crash_do_not_change_the_result(spark, odd_dir, tmp_path,
             with stop_before_writing(table):
                 job(spark, *sources, str(output)).awaitTermination()
         job(spark, *sources, str(output)).awaitTermination()
-    assert_matches_sql(stored(spark, output / table).drop("slot"), odd_dir, sql)
-    assert len(StoredTable(spark, str(output / table)).folders()) == 1
+    result = stored(spark, output / table).drop("days", "id_range")
+    if sql:
+        assert_matches_sql(result, odd_dir, sql)
+    else:
+        check_responses(result, odd_dir)
+    assert max(map(len, StoredTable(spark, str(output / table)).manifest().by_partition().values())) <= 2
 
 
-def test_a_batch_that_is_replayed_after_its_write_changes_nothing(spark, tmp_path, monkeypatch):
+@contextmanager
+def stop_after_upsert():
     upsert = StoredTable.upsert
 
-    def upsert_and_stop(*arguments):
-        upsert(*arguments)
+    def upsert_and_stop(*arguments, **options):
+        upsert(*arguments, **options)
         raise RuntimeError("stopped for the test")
 
+    with patch.object(StoredTable, "upsert", upsert_and_stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
+def test_a_batch_that_is_replayed_after_its_write_changes_nothing(spark, tmp_path):
     points = deliver(tmp_path, "grid_points", [(1, "g", 1.0, 1.0, 5, None, at(0))])
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(StoredTable, "upsert", upsert_and_stop)
+    with stop_after_upsert():
         grids.follow_heatmap(spark, points, str(tmp_path)).awaitTermination()
     query = grids.follow_heatmap(spark, points, str(tmp_path))
     query.awaitTermination()
@@ -91,3 +114,17 @@ def test_a_late_request_joins_two_sessions(spark, tmp_path):
 
     assert_rows(sessions_after(100, 3700), [(at(100), at(100), 1), (at(3700), at(3700), 1)])
     assert_rows(sessions_after(1900, 100), [(at(100), at(3700), 3)])
+
+
+def test_a_batch_opens_only_the_days_near_it_and_counts_once_when_replayed(spark, tmp_path):
+    def follow(*seconds):
+        requests = deliver(tmp_path, "requests", [(s, "gw", "ana", at(s), None, None) for s in seconds])
+        gateway.follow_client_sessions(spark, requests, str(tmp_path)).awaitTermination()
+
+    follow(0, *range(2 * DAY, 4 * DAY + 1, 1800), 9 * DAY)
+    with opened_partitions() as opened, stop_after_upsert():
+        follow(3 * DAY + 40_000)
+    follow()
+    assert opened == {"days=20158_20160"}
+    expected = [(at(0), at(0), 1), (at(2 * DAY), at(4 * DAY), 98), (at(9 * DAY), at(9 * DAY), 1)]
+    assert_rows(stored(spark, tmp_path / "sessions").select("started_at", "ended_at", "n_requests"), expected)
