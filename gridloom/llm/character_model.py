@@ -1,46 +1,54 @@
-"""A character language model of words, counted over a whole corpus."""
+"""A character language model of words, estimated from the word counts of a whole corpus."""
 
 import math
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Mapping
+from itertools import accumulate, pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.columns import clean_text, slices
-
-# Four UTF-16 code units fill one long.
-ORDER = 4
 BOUNDARY = " "
-MAX_GRAMS = 200_000
-COUNT_SLICE_BYTES = 2 << 20
-MAX_CACHED_COSTS = 200_000
+LAST_CHARACTER = chr(0x10FFFF)
+MAX_WORDS = 100_000
+MAX_WORD_LETTERS = 40
+# The length of the character n-grams that spell unknown words, and the weight that they have beside known words.
+ORDER = 3
+NGRAM_WEIGHT = 0.01
+MAX_CACHED_STEPS = 200_000
 
 
 class CharacterModel:
-    """The chance of a letter, or of a word's end, given up to three characters before it in the same word.
+    """The chance of a letter, or of a word's end, given the letters before it in the word.
 
-    Orders are interpolated after Witten and Bell, so unseen sequences are unlikely but never impossible.
+    While those letters begin known words, the next one mostly follows the counts of these words. N-grams, interpolated
+    after Witten and Bell, keep every other spelling possible. A *context* is the word so far after a ``BOUNDARY``, or
+    only its last letters once no known word begins like it.
     """
 
-    def __init__(self, gram_counts: Mapping[str, int]):
-        self._counts = Counter()
-        for gram, count in gram_counts.items():
-            for start in range(max(gram.rfind(BOUNDARY, 0, -1), 0), len(gram)):
-                self._counts[gram[start:]] += count
-        self._totals, self._n_followers = Counter(), Counter()
-        for gram, count in self._counts.items():
+    def __init__(self, word_counts: Mapping[str, int]):
+        self._words = sorted(word_counts)
+        self._cumulative = [0, *accumulate(word_counts[word] for word in self._words)]
+        text = BOUNDARY.join(["", *self._words, ""])
+        self._grams, self._totals, self._n_followers = Counter(), Counter(), Counter()
+        for gram, count in Counter(map("".join, zip(*(text[k:] for k in range(ORDER))))).items():
+            for start in range(ORDER):
+                self._grams[gram[start:]] += count
+        for gram, count in self._grams.items():
             self._totals[gram[:-1]] += count
             self._n_followers[gram[:-1]] += 1
         self._steps = {}
 
+    def words_by_count(self) -> list[str]:
+        """The known words, the rarest first."""
+        counts = (after - before for before, after in pairwise(self._cumulative))
+        return [word for _, word in sorted(zip(counts, self._words))]
+
     def step(self, context: str, text: str) -> tuple[float, str]:
         """The cost of ``text`` after ``context`` in nats, and the next context. Non-letters count as one boundary."""
         if (known := self._steps.get((context, text))) is None:
-            if len(self._steps) >= MAX_CACHED_COSTS:
+            if len(self._steps) >= MAX_CACHED_STEPS:
                 self._steps.clear()
             known = self._steps[context, text] = self._step(context, text)
         return known
@@ -50,50 +58,45 @@ class CharacterModel:
         for character in text:
             if character.isalpha():
                 cost -= math.log(self._probability(context, character))
-                context = (context + character)[1 - ORDER :]
+                context += character
+                context = context if self._n_words(context) else context[1 - ORDER :]
             elif context != BOUNDARY:
                 cost -= math.log(self._probability(context, BOUNDARY))
                 context = BOUNDARY
         return cost, context
 
     def _probability(self, context: str, character: str) -> float:
-        probability = 1 / (self._n_followers[""] + 1)
-        for start in range(len(context), -1, -1):
-            if n_followers := self._n_followers[context[start:]]:
-                seen = self._counts[context[start:] + character]
-                probability = (seen + n_followers * probability) / (self._totals[context[start:]] + n_followers)
+        probability = 1 / (self._n_followers[""] + 2)
+        for length in range(min(ORDER, len(context) + 1)):
+            recent = context[len(context) - length :]
+            if n_followers := self._n_followers[recent]:
+                seen = self._grams[recent + character]
+                probability = (seen + n_followers * probability) / (self._totals[recent] + n_followers)
+        if n_words := self._n_words(context):
+            return (1 - NGRAM_WEIGHT) * self._n_words(context + character) / n_words + NGRAM_WEIGHT * probability
         return probability
 
+    def _n_words(self, context: str) -> int:
+        """How many of the corpus' words begin like a context, or equal one that a boundary closes."""
+        if not context.startswith(BOUNDARY):
+            return 0
+        first = bisect_left(self._words, context.strip(BOUNDARY))
+        last = bisect_left(self._words, context[1:] + LAST_CHARACTER, first)
+        return self._cumulative[last] - self._cumulative[first]
+
+
+def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(word, count)`` for the lower-cased runs of letters in all texts. Null and empty texts add nothing."""
+    # Splitting at spaces is cheap, and leaves only the distinct tokens for the slower rest.
+    tokens = docs.select(F.explode(F.split(text_col, " ")).alias("token")).groupBy("token").count()
+    words = F.regexp_extract_all(F.lower("token"), F.lit(r"\p{L}+"), 0)
+    return tokens.select(F.explode(words).alias("word"), "count").groupBy("word").agg(F.sum("count").alias("count"))
+
 
-def count_character_grams(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(gram, count)`` over all lower-cased texts, in which every run of non-letters stands as one boundary.
+def train_character_model(docs: DataFrame, max_words: int = MAX_WORDS, text_col: str = "text") -> CharacterModel:
+    """The model of a corpus. It knows the ``max_words`` commonest words, which bounds its size, and spells the rest.
 
-    Tasks count slice by slice, so only partial sums are shuffled. Null and empty texts add nothing.
+    A word that occurs only once may itself be a disguise, and isn't taken as known.
     """
-    symbols = np.array([unit if chr(unit).isalpha() else ord(BOUNDARY) for unit in range(1 << 16)], np.uint16)
-    partial_sums = docs.select(clean_text(text_col)).mapInArrow(partial(_count_grams, symbols), "units long, count long")
-    counts = partial_sums.groupBy("units").agg(F.sum("count").alias("count"))
-    return counts.select(F.decode(F.unhex(F.lpad(F.hex("units"), 16, "0")), "UTF-16BE").alias("gram"), "count")
-
-
-def train_character_model(docs: DataFrame, max_grams: int = MAX_GRAMS, text_col: str = "text") -> CharacterModel:
-    """The model of a corpus. It keeps the ``max_grams`` commonest grams, which bounds its size; rarer ones back off."""
-    commonest = count_character_grams(docs, text_col).orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
-    return CharacterModel(dict(zip(*commonest.to_pydict().values())))
-
-
-def _count_grams(symbols: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch[0], COUNT_SLICE_BYTES):
-            text = BOUNDARY.join(["", *batch[0][part].to_pylist(), ""]).lower()
-            units = np.pad(symbols[np.frombuffer(text.encode("utf-16-le"), "<u2")], (ORDER - 2, 0), mode="edge")
-            overlapping = np.ndarray(len(units) - ORDER + 1, "<u8", units.astype("<u2"), strides=2)
-            grams, counts = np.unique(overlapping, return_counts=True)
-
-            # What precedes a word is no part of its grams, and a boundary after a boundary isn't one.
-            grams = grams.view("<u2").reshape(-1, ORDER)
-            is_boundary = grams == ord(BOUNDARY)
-            grams[:, :-1][np.logical_or.accumulate(is_boundary[:, -2::-1], axis=1)[:, ::-1]] = ord(BOUNDARY)
-            in_word = ~is_boundary[:, -2:].all(axis=1)
-            packed = grams[in_word].astype(">u2").view(">i8").ravel().astype(np.int64)
-            yield pa.record_batch({"units": packed, "count": counts[in_word]})
+    words = count_words(docs, text_col).where((F.col("count") > 1) & (F.length("word") <= MAX_WORD_LETTERS))
+    return CharacterModel(dict(words.orderBy(F.desc("count"), "word").limit(max_words).repartition(1).collect()))

@@ -9,53 +9,72 @@ import re
 from collections.abc import Iterator
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from gridloom.llm.character_model import BOUNDARY, CharacterModel
+from gridloom.llm.text import binary_array, flat_bytes
 
 # Signs and the letters that they can stand for.
 LEETSPEAK = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "tl", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e", "£": "l", "¢": "c", "*": "aeiou",
 }
-SPACERS = " .-_*/~"
-MIN_SPACED_LETTERS = 3
+# What gets put between the letters of a word, invisible characters included.
+SPACERS = " .-_*/~\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 
-# The channel's costs in nats.
-SIGN_KEPT = 4.0
+# The channel's costs in nats. Among single letters a spacer is more likely inserted than meant; elsewhere it is not.
+SIGN_KEPT = 6.0
 SIGN_FOR_LETTER = 2.0
-SPACER_INSERTED = 0.5
+SPACER_KEPT_AMONG_SINGLES = 1.5
+SPACER_INSERTED = 4.0
 LETTER_REPEATED = 1.0
-LETTER_DOUBLED = 4.0
+LETTER_DOUBLED = 6.0
 
-MAX_CACHED_STRETCHES = 50_000
+MAX_CACHED_CHUNKS = 200_000
 MAX_CACHED_LENGTH = 64
 
 _LETTER = r"[^\W\d_]"
 _SIGN = f"[{re.escape(''.join(LEETSPEAK))}]"
 _PART = f"(?:{_LETTER}|{_SIGN})"
-_SPACER = f"[{re.escape(SPACERS)}]"
+_INNER_SPACER = f"[{re.escape(SPACERS.strip(' '))}]"
 _SINGLE = rf"(?!\*){_PART}(?![^\W_])"
-# Exclamation marks and asterisks at a word's end are punctuation.
-_DISGUISE = rf"(?![!*]){_SIGN}|[!*][^\W_]|(?P<repeated>{_LETTER})(?P=repeated){{2}}"
-SUSPECT = re.compile(
-    rf"(?<!{_PART})(?:"
-    rf"(?P<spaced>{_SINGLE}(?:{_SPACER}{{1,3}}{_SINGLE}){{{MIN_SPACED_LETTERS - 1},}})"
-    rf"|(?={_SIGN}*+{_LETTER})(?={_PART}*?(?:{_DISGUISE})){_PART}+(?<![!*]))"
+# Three or more single characters with spacers between them, or else a word.
+STRETCH = re.compile(
+    rf"(?P<singles>{_SINGLE}(?:(?: |{_INNER_SPACER}){{1,3}}{_SINGLE}){{2,}})"
+    rf"|{_PART}++(?:{_INNER_SPACER}{_PART}++)*+"
 )
+REPEATS = re.compile(r"(.)(?=\1)")
 
 # The number of characters read, what they stand for, and the channel's cost.
 Arc = tuple[int, str, float]
 
 
 class Deobfuscator:
-    """Restores texts under one character model, and remembers the short stretches that it has decoded."""
+    """Restores texts under one character model, and remembers the short chunks that it has restored."""
 
     def __init__(self, model: CharacterModel):
         self._model = model
-        self._decoded = {}
-
-    def restore(self, text: str) -> str:
-        """The text in lower case, with each suspect stretch replaced by its likeliest reading."""
-        return SUSPECT.sub(self._replacement, text.lower())
+        words = model.words_by_count()
+        self._usual_spelling = {REPEATS.sub("", word): word for word in words}
+        doubles = [2 * letter for letter in sorted(set("".join(words)))]
+        self._any_disguise = "|".join([_SIGN, f"(?: |{_INNER_SPACER})[^\\s]", *doubles])
+        self._restored = {}
+
+    def restore(self, texts: pa.Array) -> pa.Array:
+        """The texts in lower case, with each suspect stretch replaced by its likeliest reading.
+
+        Texts are cut into chunks, mostly single words, and only the distinct chunks that show a disguise are decoded.
+        """
+        data, bounds = flat_bytes(pc.utf8_lower(texts))
+        cuts = _chunk_cuts(data, bounds)
+        chunks = binary_array(data, cuts).view(pa.large_string()).dictionary_encode()
+        is_suspect = pc.match_substring_regex(chunks.dictionary, self._any_disguise)
+        readings = [self._restore_chunk(chunk) for chunk in chunks.dictionary.filter(is_suspect).to_numpy(False)]
+        restored = pc.replace_with_mask(chunks.dictionary, is_suspect, pa.array(readings, pa.large_string()))
+        data, new_cuts = flat_bytes(restored.take(chunks.indices))
+        return binary_array(data, new_cuts[np.searchsorted(cuts, bounds)]).view(pa.large_string())
 
     def decode(self, arcs: list[list[Arc]]) -> str:
         """The cheapest path through a lattice. A state is a position together with the language model's context."""
@@ -75,34 +94,54 @@ class Deobfuscator:
             readings.append(reading)
         return "".join(reversed(readings))
 
-    def _replacement(self, match: re.Match) -> str:
-        stretch = match[0]
-        if (reading := self._decoded.get(stretch)) is None:
-            reading = self.decode(lattice(stretch, bool(match["spaced"])))
-            if len(self._decoded) >= MAX_CACHED_STRETCHES:
-                self._decoded.clear()
-            if len(stretch) <= MAX_CACHED_LENGTH:
-                self._decoded[stretch] = reading
+    def _restore_chunk(self, chunk: str) -> str:
+        if (reading := self._restored.get(chunk)) is None:
+            reading = STRETCH.sub(self._restore_stretch, chunk)
+            if len(self._restored) >= MAX_CACHED_CHUNKS:
+                self._restored.clear()
+            if len(chunk) <= MAX_CACHED_LENGTH:
+                self._restored[chunk] = reading
         return reading
 
+    def _restore_stretch(self, match: re.Match) -> str:
+        """Numbers and closing punctuation stay, and so do plain words unless a commoner one differs only in repeats."""
+        stretch = match[0].rstrip("!*")
+        if stretch.isalpha():
+            is_suspect = self._usual_spelling.get(REPEATS.sub("", stretch), stretch) != stretch
+        else:
+            is_suspect = any(map(str.isalpha, stretch))
+        reading = self.decode(lattice(stretch, bool(match["singles"]))) if is_suspect else stretch
+        return reading + match[0][len(stretch) :]
+
 
-def lattice(stretch: str, is_spaced: bool) -> list[list[Arc]]:
+def lattice(stretch: str, among_singles: bool) -> list[list[Arc]]:
     """The arcs that leave each position. A run of equal characters is read as a whole."""
     arcs = []
     for character, run in groupby(stretch):
         length = len(list(run))
-        arcs.append([(length, reading, cost) for reading, cost in _readings(character, length, is_spaced)])
+        arcs.append([(length, reading, cost) for reading, cost in _readings(character, length, among_singles)])
         arcs += [[]] * (length - 1)
     return arcs
 
 
-def _readings(character: str, length: int, is_spaced: bool) -> Iterator[tuple[str, float]]:
-    if is_spaced and character in SPACERS:
-        yield from ((character * length, 0.0), ("", SPACER_INSERTED))
+def _readings(character: str, length: int, among_singles: bool) -> Iterator[tuple[str, float]]:
+    is_sign, is_spacer = character in LEETSPEAK, character in SPACERS
+    if is_spacer and among_singles:
+        yield from ((character * length, SPACER_KEPT_AMONG_SINGLES), ("", 0.0))
         return
-    is_sign = character in LEETSPEAK
     yield character * length, SIGN_KEPT * is_sign
-    for letter in LEETSPEAK.get(character, character):
+    if is_spacer:
+        yield "", SPACER_INSERTED
+    for letter in filter(str.isalpha, LEETSPEAK.get(character, character)):
         for n_meant in range(1, min(length - (not is_sign), 2) + 1):
             repetition = 0.0 if n_meant == length else LETTER_DOUBLED if length == 2 else LETTER_REPEATED
             yield letter * n_meant, SIGN_FOR_LETTER * is_sign + repetition
+
+
+def _chunk_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where texts start and end, and the places after a space that borders on two letters and so lies in no stretch."""
+    is_letter = np.pad((data >= ord("a")) & (data <= ord("z")), 2)
+    two_letters = is_letter[:-1] & is_letter[1:]
+    is_cut = np.r_[False, (data == ord(" ")) & (two_letters[:-3] | two_letters[3:])]
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)

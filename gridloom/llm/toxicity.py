@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.character_model import MAX_GRAMS, train_character_model
+from gridloom.llm.character_model import MAX_WORDS, train_character_model
 from gridloom.llm.columns import apply_to_texts, computed_once
 from gridloom.llm.deobfuscation import Deobfuscator
 from gridloom.operators.joins import broadcast_if_small, spread
@@ -40,11 +40,14 @@ RIVALRY = 0.25
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """Chances are fitted on at most ``max_examples`` labelled rows, for the ``max_terms`` terms most tied to label 1."""
+    """Chances are fitted on at most ``max_examples`` labelled rows, for the ``max_terms`` terms most tied to label 1.
+
+    The character model knows the corpus' ``max_words`` commonest words.
+    """
 
     max_examples: int = 20_000
     max_terms: int = 2_000
-    max_grams: int = MAX_GRAMS
+    max_words: int = MAX_WORDS
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,7 @@ def train_toxicity_model(
     ``labels`` has the id and ``toxic``, 0 or 1. Other labels, null ones and those of unknown ids are ignored, and 1
     wins if an id has both. Copies of a text count once. Without a toxic example, no score exceeds 0.01.
     """
-    deobfuscator = Deobfuscator(train_character_model(docs, training.max_grams, text_col))
+    deobfuscator = Deobfuscator(train_character_model(docs, training.max_words, text_col))
     texts, marks = docs.select(id_col, text_col).toDF("id", "text"), labels.select(id_col, "toxic").toDF("id", "toxic")
     terms = apply_to_texts(partial(_restored_terms, deobfuscator), "text", "array<string>")
     examples = _labelled_sample(texts, marks, training.max_examples).select("toxic", terms.alias("terms"))
@@ -92,7 +95,7 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
 
 def restored_text(text: Column | str, model: ToxicityModel) -> Column:
     """The text as it is scored: in lower case and with its disguises undone. Null gives the empty text."""
-    return apply_to_texts(lambda texts: list(map(model.deobfuscator.restore, texts.to_pylist())), text, "string")
+    return apply_to_texts(model.deobfuscator.restore, text, "string")
 
 
 def score_toxicity(
@@ -106,7 +109,9 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
+) -> DataFrame:
     """The rows whose :func:`toxicity` is below ``threshold``, with all their columns unchanged."""
     return docs.where(toxicity(text_col, model) < threshold)
 
@@ -114,8 +119,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _restored_terms(deobfuscator: Deobfuscator, texts: pa.Array) -> list[set[str]]:
     """The distinct words and stems of each restored text."""
     result = []
-    for text in texts.to_pylist():
-        words = set(WORD.findall(deobfuscator.restore(text)))
+    for text in deobfuscator.restore(texts).to_pylist():
+        words = set(WORD.findall(text))
         result.append(words.union([word[:n] + "-" for n in STEM_LETTERS for word in words if len(word) > n]))
     return result
 

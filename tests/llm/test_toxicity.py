@@ -1,10 +1,12 @@
+import math
 import random
 from collections import Counter
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
-from gridloom.llm.character_model import CharacterModel, count_character_grams
+from gridloom.llm.character_model import CharacterModel, count_words
 from gridloom.llm.deobfuscation import Deobfuscator, lattice
 from gridloom.llm.toxicity import drop_toxic, restored_text, score_toxicity, train_toxicity_model
 from tests.helpers import assert_rows, frame
@@ -16,28 +18,31 @@ INSULTS = ["idiot", "loser", "stupid", "fool"]
 HARMLESS = "you are a i the good list idea studio lost closer food cool hello world what an is so total".split()
 
 
-def gram_counts(texts):
-    words = "".join(c if c.isalpha() and c <= "￿" else " " for c in " ".join(filter(None, texts)).lower()).split()
-    return Counter(f"   {word} "[k : k + 4] for word in words for k in range(len(word) + 1))
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(0)
     texts = [" ".join(draw.choices(HARMLESS, k=12) + [draw.choice(INSULTS)] * (k % 5 == 0)) for k in range(500)]
     labels = [(k, int(k % 5 == 0)) for k in range(500)] + [(1, None), (None, 1), (900, 1), (0, 0)]
-    return train_toxicity_model(with_clashing_columns(docs_frame(spark, texts + ODD_TEXTS)), frame(spark, LABELS, labels))
+    docs = with_clashing_columns(docs_frame(spark, texts + ODD_TEXTS))
+    return train_toxicity_model(docs, frame(spark, LABELS, labels))
+
+
+def test_words_are_counted_over_all_texts(spark):
+    counts = count_words(docs_frame(spark, [None, "", "Hello,\nhello  WÖRLD", "x2x 語 hello"]))
+    assert_rows(counts, [("hello", 3), ("wörld", 1), ("x", 2), ("語", 1)])
 
 
-def test_gram_counts_equal_brute_force(spark):
-    texts = [*ODD_TEXTS, "Hello, hello  world", "a b", "한국어 語 ǅ 𝐀x"]
-    assert_rows(count_character_grams(docs_frame(spark, texts)), gram_counts(texts).items())
+@pytest.mark.parametrize("context", [" ", " lo", " idea", "zq"])
+def test_the_chances_of_the_next_character_add_up_to_nearly_one(context):
+    characters = CharacterModel(Counter(INSULTS + HARMLESS * 3))
+    alphabet = set(" ".join(INSULTS + HARMLESS)) - {context}
+    assert 0.98 < sum(math.exp(-characters.step(context, character)[0]) for character in alphabet) <= 1
 
 
-@pytest.mark.parametrize(("stretch", "is_spaced"), [("1d10t", False), ("l000$$3r", False), ("a f 0 0 1", True)])
-def test_viterbi_finds_the_cheapest_of_all_paths(stretch, is_spaced):
-    characters = CharacterModel(gram_counts(INSULTS + HARMLESS))
-    arcs = lattice(stretch, is_spaced)
+@pytest.mark.parametrize(("stretch", "among_singles"), [("1d10t", False), ("l000$$3r", False), ("a f 0 0 1", True)])
+def test_viterbi_finds_the_cheapest_of_all_paths(stretch, among_singles):
+    characters = CharacterModel(Counter(INSULTS + HARMLESS))
+    arcs = lattice(stretch, among_singles)
 
     def cost(path):
         return sum(arc[2] for arc in path) + characters.step(" ", "".join(arc[1] for arc in path) + " ")[0]
@@ -54,18 +59,20 @@ def test_disguised_insults_are_restored_and_caught(spark, model):
         "an i.d.i.o.t": "an idiot",
         "you are a f o o l": "you are a fool",
         "stuuuupiiiid": "stupid",
+        "idioot, lo.ser, stu\N{ZERO WIDTH SPACE}pid": "idiot, loser, stupid",
         "f00000l": "fool",
         "5-t-u-p-1-d": "stupid",
         "id!ot and st*pid": "idiot and stupid",
     }
     scored = score_toxicity(docs_frame(spark, restored), model)
-    assert_rows(scored.select("text", restored_text("text", model), "predicted"), [(*row, 1) for row in restored.items()])
+    expected = [(*row, 1) for row in restored.items()]
+    assert_rows(scored.select("text", restored_text("text", model), "predicted"), expected)
 
 
 def test_harmless_texts_stay_harmless(model):
-    for text in ("a good idea!!", "room 101 costs $5.", "1 2 3 4", "the studio is closer"):
-        assert model.deobfuscator.restore(text) == text
-    assert model.deobfuscator.restore("h3ll0 w0rld, c0000l") == "hello world, cool"
+    plain = ["a good idea!!", "", "room 101 costs $5.", "1 2 3 4", "the  studio\nis so-so", "hello.world"]
+    restored = model.deobfuscator.restore(pa.array([*plain, "h3ll0 w0rld, c0000l"]))
+    assert restored.to_pylist() == [*plain, "hello world, cool"]
 
 
 def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
