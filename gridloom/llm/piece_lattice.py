@@ -16,8 +16,8 @@ import numpy as np
 
 from gridloom.llm.piece_vocabulary import NO_PIECE, PieceVocabulary
 
-# A segment's first and last node, and the pieces of a path through it.
-Detour = tuple[int, int, list[int]]
+# What a path loses against the best one, and which ranges of that one's pieces it replaces by which others.
+Variant = tuple[float, list[tuple[int, int, list[int]]]]
 
 
 class PieceLattice:
@@ -43,8 +43,8 @@ class PieceLattice:
         self.best_ends = np.flatnonzero(is_on_path)
         self.best_pieces = self._ending[last_length[self.best_ends] - 1, self.best_ends]
 
-    def runners_up(self, start: int, end: int, n: int) -> list[tuple[float, list[Detour]]]:
-        """The ``n`` next best paths between two cuts: what each loses against the best one, and where it differs.
+    def runners_up(self, start: int, end: int, n: int, n_before: int = 0) -> list[Variant]:
+        """The ``n`` next best paths between two cuts. The best pieces are numbered from ``n_before``.
 
         Leaving the best path in any segment loses at least that segment's margin. So with the ``n`` lowest margins
         there are ``n`` paths that no detour through another segment can beat.
@@ -56,8 +56,9 @@ class PieceLattice:
         if not segments:
             return []
         (_, best), *others = islice(self._a_star(segments), n + 1)
+        places = (n_before + np.searchsorted(self.best_ends, segments, "right")).tolist()
         return [
-            (loss, [(*segment, own) for segment, own, usual in zip(segments, path, best) if own != usual])
+            (loss, [(*place, own) for place, own, usual in zip(places, path, best) if own != usual])
             for loss, path in others
         ]
 

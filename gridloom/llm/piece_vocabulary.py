@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -47,9 +48,13 @@ class PieceVocabulary:
         self._piece_of_state = np.full(256 + len(edges), NO_PIECE, np.int32)
         self._piece_of_state[list(piece_of_state)] = list(piece_of_state.values())
 
+        self._is_inner_pair = np.zeros((256, 256), bool)
+        for pair in {pair for piece in scores for pair in pairwise(surfaces[piece])}:
+            self._is_inner_pair[pair] = True
+
     @classmethod
     def load(cls, model_path: str | None = None) -> "PieceVocabulary":
-        """Read a model with byte fallback; by default ``DEFAULT_MODEL_FILE`` in the folder that ``TOKENIZER_DIR`` names.
+        """Read a model with byte fallback; by default ``DEFAULT_MODEL_FILE`` in the folder ``$TOKENIZER_DIR``.
 
         A unigram model's scores are log probabilities and are used as they are. A BPE model has only the order of its
         merges, so its piece of rank r gets the log probability of rank r under Zipf's law.
@@ -70,8 +75,14 @@ class PieceVocabulary:
         prefix = b" " if model.normalize("a").startswith(SPACE_MARK) else b""
         return cls([surfaces.get(piece, b"") for piece in range(len(model))], dict(zip(ids, scores)), byte_ids, prefix)
 
+    def stretches(self, data: np.ndarray, n_bytes: int) -> list[tuple[int, int]]:
+        """Cut UTF-8 bytes about every ``n_bytes``, at places that no piece can reach across."""
+        is_safe = ~self._is_inner_pair[data[:-1], data[1:]] & (data[1:] & 0xC0 != 0x80)
+        safe = np.flatnonzero(np.r_[True, is_safe, True])
+        return list(pairwise(np.unique(safe[np.searchsorted(safe, [*range(0, len(data), n_bytes), len(data)])])))
+
     def pieces_in(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``[length - 1, end]`` of all pieces in UTF-8 bytes, and for each byte the end of the longest that it starts."""
+        """``[length - 1, end]`` of all pieces in UTF-8 bytes, and where the longest from each byte ends."""
         starts, states = np.arange(len(data)), data.astype(np.int64)
         opens_character = data & 0xC0 != 0x80
         next_bytes = np.append(data, np.uint8(0xFF))

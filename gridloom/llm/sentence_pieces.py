@@ -6,6 +6,7 @@ in a few words, and are stored as edits to it: n of them cost a few ids each ins
 
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.llm.columns import SLICE_ROWS, apply_to_texts, struct_array, with_fields
-from gridloom.llm.piece_lattice import PieceLattice
+from gridloom.llm.piece_lattice import PieceLattice, Variant
 from gridloom.llm.piece_vocabulary import PieceVocabulary
 
 N_BEST = 4
-LATTICE_BYTES = 1 << 17
+LATTICE_BYTES = 1 << 18
+UNCHANGED: Variant = (0.0, [])
 # Follows each text in a lattice. UTF-8 never holds this byte, so no piece reaches across it.
 END_OF_TEXT = b"\xff"
 
@@ -43,7 +45,8 @@ def encode_pieces(
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
-    return with_fields(docs, apply_to_texts(partial(_encode, vocabulary, n_best), text_col, ENCODING, LATTICE_BYTES))
+    encode = partial(_encode, vocabulary, n_best)
+    return with_fields(docs, apply_to_texts(encode, text_col, ENCODING, LATTICE_BYTES // 2))
 
 
 def decode_pieces(ids: Column | str, vocabulary: PieceVocabulary) -> Column:
@@ -61,7 +64,8 @@ def apply_edits(ids: Column, edits: Column) -> Column:
     """The ids of an alternative segmentation, from those of the best one."""
 
     def edited(so_far: Column, edit: Column) -> Column:
-        return F.concat(F.slice(so_far, 1, edit["start"]), edit["ids"], F.slice(so_far, edit["end"] + 1, F.size(so_far)))
+        before, after = F.slice(so_far, 1, edit["start"]), F.slice(so_far, edit["end"] + 1, F.size(so_far))
+        return F.concat(before, edit["ids"], after)
 
     return F.aggregate(F.reverse(edits), ids, edited)
 
@@ -70,22 +74,38 @@ def _encode(vocabulary: PieceVocabulary, n_best: int, texts: pa.Array) -> pa.Str
     originals = texts.to_pylist()
     framed = [(vocabulary.prefix + text.encode() if text else b"") + END_OF_TEXT for text in originals]
     bounds = np.r_[0, np.cumsum([len(text) for text in framed])]
-    lattice = PieceLattice(vocabulary, np.frombuffer(b"".join(framed), np.uint8))
+    pieces, ends, variants = _segment(vocabulary, np.frombuffer(b"".join(framed), np.uint8), bounds, n_best)
 
-    n_pieces_before = partial(lattice.best_ends.searchsorted, side="right")
-    offsets = n_pieces_before(bounds)
-    ids = pa.ListArray.from_arrays(offsets - np.arange(len(offsets)), np.delete(lattice.best_pieces, offsets[1:] - 1))
-    totals = np.r_[0, np.cumsum(vocabulary.scores[lattice.best_pieces])]
+    offsets = np.searchsorted(ends, bounds, "right")
+    ids = pa.ListArray.from_arrays(offsets - np.arange(len(offsets)), np.delete(pieces, offsets[1:] - 1))
+    totals = np.r_[0, np.cumsum(vocabulary.scores[pieces])]
     scores = totals[offsets[1:] - 1] - totals[offsets[:-1]]
-
     alternatives = [
-        [
-            (score - loss, [(*(n_pieces_before(nodes) - first).tolist(), pieces) for *nodes, pieces in detours])
-            for loss, detours in lattice.runners_up(start, end, n_best - 1)
-        ]
-        for start, end, first, score in zip(bounds, bounds[1:], offsets, scores.tolist())
+        [(score - loss, [(start - first, end - first, new) for start, end, new in edits]) for loss, edits in own[1:]]
+        for score, first, own in zip(scores, offsets, variants)
     ]
     round_trips = [decoded == text for decoded, text in zip(vocabulary.decode(ids), originals)]
     return struct_array(
         ids=ids, score=scores, round_trips=pa.array(round_trips), alternatives=pa.array(alternatives, _ALTERNATIVES)
     )
+
+
+def _segment(
+    vocabulary: PieceVocabulary, data: np.ndarray, bounds: np.ndarray, n_best: int
+) -> tuple[np.ndarray, np.ndarray, list[list[Variant]]]:
+    """The best pieces of all texts, the byte at which each ends, and each text's ``n_best`` variants.
+
+    A long text gets a lattice per stretch, which bounds the memory. No piece joins two stretches, so the text's best
+    variants are the best combinations of theirs.
+    """
+    pieces, ends, variants = [], [], [[UNCHANGED] for _ in bounds[1:]]
+    for start, end in vocabulary.stretches(data, LATTICE_BYTES):
+        lattice, n_before = PieceLattice(vocabulary, data[start:end]), sum(map(len, pieces))
+        own_bounds = np.clip(bounds, start, end) - start
+        for text in np.flatnonzero(np.diff(own_bounds)):
+            runners_up = lattice.runners_up(*own_bounds[text : text + 2], n_best - 1, n_before)
+            combined = ((a + b, x + y) for a, x in variants[text] for b, y in (UNCHANGED, *runners_up))
+            variants[text] = sorted(combined, key=itemgetter(0))[:n_best]
+        pieces.append(lattice.best_pieces)
+        ends.append(start + lattice.best_ends)
+    return np.concatenate(pieces), np.concatenate(ends), variants

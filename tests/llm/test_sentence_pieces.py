@@ -1,6 +1,5 @@
 import os
 import random
-from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -35,11 +34,13 @@ def all_segmentations(text):
 
 
 def with_whole_alternatives(encoded):
-    return encoded.withColumn("others", F.transform("alternatives", lambda own: apply_edits(F.col("ids"), own["edits"])))
+    others = F.transform("alternatives", lambda own: apply_edits(F.col("ids"), own["edits"]))
+    return encoded.withColumn("others", others)
 
 
-@pytest.mark.parametrize("n_best", [1, 3, 12])
-def test_the_n_best_equal_brute_force(spark, n_best):
+@pytest.mark.parametrize(("n_best", "lattice_bytes"), [(1, 1000), (3, 1000), (12, 1000), (5, 6)])
+def test_the_n_best_equal_brute_force(spark, monkeypatch, n_best, lattice_bytes):
+    monkeypatch.setattr("gridloom.llm.sentence_pieces.LATTICE_BYTES", lattice_bytes)
     surfaces = [bytes([byte]) for byte in range(256)] + [piece.encode() for piece in PIECES]
     small = PieceVocabulary(surfaces, dict(enumerate(PIECES.values(), start=256)), range(256))
     draw = random.Random(n_best)
@@ -61,7 +62,7 @@ def test_every_segmentation_of_odd_and_long_texts_decodes_to_the_text(spark, voc
 
 
 def test_the_ids_are_those_of_the_model(spark, vocabulary):
-    library = sentencepiece.SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)))
+    library = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE))
     texts = ["The quick brown dog is over there.\n", "Größere Städte, 2024 🦊", None, ""]
     plain, mixed, *blank = by_id(encode_pieces(docs_frame(spark, texts), vocabulary))
     assert plain["ids"] == library.encode(texts[0])
