@@ -25,12 +25,12 @@ IP_ADDRESS = r"^(\[.*|[\d.]+)$"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """``(list_name, pattern, action, valid_from, valid_to)`` for every period in which a list blocks or allows a pattern.
+    """``(list_name, pattern, action, valid_from, valid_to)`` for each period in which a list holds a pattern.
 
     A period runs from an entry up to, but not including, its expiry or the list's next entry for that pattern;
-    ``valid_to`` is null if there is neither. Among simultaneous entries, ``block`` beats ``allow`` beats ``remove``, and
-    then the later expiry wins. Entries without a host, a time or a known action are ignored, repeated ones count once,
-    and null is a list's name like any other.
+    ``valid_to`` is null if there is neither. Among simultaneous entries, ``block`` beats ``allow`` beats ``remove``,
+    and then the later expiry wins. Entries without a host, a time or a known action are ignored, repeated ones count
+    once, and null is a list's name like any other.
     """
     labels, segments = _url_parts(F.col("pattern"))
     expiry = F.col("expires_at") if "expires_at" in entries.columns else F.lit(None)
@@ -50,9 +50,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     day = time_slot(F.col("valid_from"), DAY_US)
     next_entry = {"replaced_at": (F.min, F.col("valid_from"))}
     periods = with_preceding(changes, ["list_name", "pattern"], [F.desc("valid_from")], -day, next_entry)
-    return periods.select(
-        "list_name", "pattern", "entry.action", "valid_from", F.least("replaced_at", "entry.expires_at").alias("valid_to")
-    ).where("action != 'remove' AND (valid_to IS NULL OR valid_from < valid_to)")
+    valid_to = F.least("replaced_at", "entry.expires_at").alias("valid_to")
+    intervals = periods.select("list_name", "pattern", "entry.action", "valid_from", valid_to)
+    return intervals.where("action != 'remove' AND (valid_to IS NULL OR valid_from < valid_to)")
 
 
 def judge_captures(
@@ -105,8 +105,8 @@ def _active_intervals(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     long the list's history, and a busy host is spread over its days and salts.
     """
     slot = ["pattern", "day", "salt"]
-    n_slashes = F.regexp_count("pattern", F.lit("/"))
-    probes = _probes(fetches, max_segments=intervals.agg(F.max(n_slashes)).first()[0] or 0)
+    longest = intervals.agg(*(F.nvl(F.max(F.size(part)), F.lit(0)) for part in _url_parts(F.col("pattern")))).first()
+    probes = _probes(fetches, *longest)
     first_day, last_day = (time_slot(F.col(bound), DAY_US) for bound in ("valid_from", "valid_to"))
     copies = (
         probes.groupBy("pattern", "day")
@@ -119,20 +119,20 @@ def _active_intervals(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     return probes.join(never_broadcast(copies), slot).where(in_force)
 
 
-def _probes(fetches: DataFrame, max_segments: int) -> DataFrame:
+def _probes(fetches: DataFrame, max_labels: int, max_segments: int) -> DataFrame:
     """A row for each fetch and each of its parent domains with each beginning of its path that a pattern could have."""
     labels, segments = _url_parts(F.col("fetch.url"))
     parts = fetches.select(
         "fetch",
-        labels.alias("labels"),
-        segments.alias("segments"),
+        F.reverse(F.slice(F.reverse(labels), 1, max_labels)).alias("labels"),
+        F.slice(segments, 1, max_segments).alias("segments"),
         time_slot(F.col("fetch.at"), DAY_US).alias("day"),
         F.pmod(F.xxhash64("fetch"), F.lit(N_SALTS)).alias("salt"),
     )
     domain, path = F.slice("labels", -F.col("n_labels"), "n_labels"), F.slice("segments", 1, "n_segments")
     return (
         parts.withColumn("n_labels", F.explode(F.transform("labels", lambda _, place: place + 1)))
-        .withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(max_segments)))))
+        .withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.size("segments"))))
         .select("fetch", "day", "salt", "n_labels", "n_segments", _pattern(domain, path).alias("pattern"))
     )
 
@@ -142,14 +142,15 @@ def _url_parts(url: Column) -> tuple[Column, Column]:
     host, path = (_decoded(F.regexp_extract(F.coalesce(url, F.lit("")), URL, group)) for group in (1, 2))
     host = F.btrim(F.lower(host), F.lit("*."))
     labels = F.when(host.rlike(IP_ADDRESS), F.array(host)).otherwise(F.array_remove(F.split(host, r"\."), ""))
-    return labels, F.aggregate(F.split(F.rtrim(path), r"[/\\]"), F.array().cast("array<string>"), _descend)
+    steps = F.filter(F.split(F.rtrim(path), r"[/\\]"), lambda step: ~step.isin("", "."))
+    resolved = F.aggregate(steps, F.array().cast("array<string>"), _descend)
+    return labels, F.when(F.array_contains(steps, ".."), resolved).otherwise(steps)
 
 
 def _descend(segments: Column, segment: Column) -> Column:
-    """One step along a path: ``..`` goes back, and ``.`` and the empty segment stay."""
+    """One step along a path: ``..`` goes back."""
     parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
-    stay_or_go = F.when(segment.isin("", "."), segments).when(segment == "..", parent)
-    return stay_or_go.otherwise(F.array_append(segments, segment))
+    return F.when(segment == "..", parent).otherwise(F.array_append(segments, segment))
 
 
 def _decoded(text: Column) -> Column:

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 from gridloom.llm.url_filters import ACTIONS, drop_blocked, judge_captures, validity_intervals
 from tests.helpers import assert_rows, at, final_plan, frame
@@ -56,7 +57,7 @@ def test_verdicts_equal_a_replay_of_the_log(spark):
         + (draw.choice(ACTIONS), draw.choice(moments), draw.choice([None, draw.choice(moments)]))
         for _ in range(120)
     ]
-    fetches = [(host, path, moment + step) for host in hosts for path in paths for moment in moments for step in (-1, 0)]
+    fetches = [(host, path, moment + step) for host, path, moment, step in product(hosts, paths, moments, (-1, 0))]
     fetches += fetches[-1:] * 300
     judged = judge_captures(
         frame(spark, CAPTURES, [(f"http://{host}/{path}", at(moment)) for host, path, moment in fetches]),
@@ -64,7 +65,7 @@ def test_verdicts_equal_a_replay_of_the_log(spark):
     )
     assert_rows(
         judged.select("url", "fetched_at", "blocked", "n_active"),
-        [(f"http://{host}/{path}", at(moment), *replayed(host, path, moment, entries)) for host, path, moment in fetches],
+        [(f"http://{host}/{path}", at(time), *replayed(host, path, time, entries)) for host, path, time in fetches],
     )
     assert not any(node in final_plan(judged) for node in ("Python", "Cartesian", "NestedLoop"))
 
@@ -75,7 +76,8 @@ def test_spellings_of_a_url_do_not_evade_the_list(spark):
         "bad.example:80//./other/../a b",
         "//bad%2Eexample\\a b",
         "http://10.0.0.1/",
-        "http://[::1]:80/" + "deep/" * 20_000,
+        "http://[::1]:80/" + "deep/" * 300_000,
+        "deep." * 300_000 + "bad.example/a b",
     ]
     free = ["http://bad.example/A b", "http://bad.example@good.example/a b", "http://9.10.0.0.1", "%", "", None]
     entries = [("list", pattern, "block", at(0), None) for pattern in ("bad.example/a b", "10.0.0.1", "[::1]")]
