@@ -6,9 +6,11 @@ from collections import Counter
 from collections.abc import Mapping
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridloom.sources.scratch import materialize
+
 BOUNDARY = " "
 LAST_CHARACTER = chr(0x10FFFF)
 MAX_WORDS = 100_000
@@ -99,4 +101,10 @@ def train_character_model(docs: DataFrame, max_words: int = MAX_WORDS, text_col:
     A word that occurs only once may itself be a disguise, and isn't taken as known.
     """
     words = count_words(docs, text_col).where((F.col("count") > 1) & (F.length("word") <= MAX_WORD_LETTERS))
-    return CharacterModel(dict(words.orderBy(F.desc("count"), "word").limit(max_words).repartition(1).collect()))
+    words = materialize(words, "word-counts")
+    # The count that the last known word has keeps every task from sending its own commonest words to be ranked.
+    n_reaching = F.sum("n_words").over(Window.orderBy(F.desc("count")))
+    histogram = words.groupBy("count").agg(F.count("*").alias("n_words")).withColumn("n_reaching", n_reaching)
+    lowest = histogram.where(F.col("n_reaching") >= max_words).agg(F.max("count")).first()[0] or 0
+    commonest = words.where(F.col("count") >= lowest).orderBy(F.desc("count"), "word").limit(max_words)
+    return CharacterModel(dict(commonest.collect()))

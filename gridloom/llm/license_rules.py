@@ -91,7 +91,7 @@ TEXTS = (
     ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
     ("php-3.01", "php", "the name php must not be used to endorse or promote products"),
     ("fair", "instrument", "usage of the works is permitted provided that this instrument is retained"),
-    ("tcl", "authors", f"the authors hereby grant permission to use copy modify distribute and {LICENSE} this software"),
+    ("tcl", "authors", f"authors hereby grant permission to use copy modify distribute and {LICENSE} this software"),
 )
 
 # Grants that leave the choice of a later version open, and exceptions that change a licence's terms.

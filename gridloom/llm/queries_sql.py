@@ -46,7 +46,8 @@ WITH docs AS (
 ), items AS (
     SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words, least(len(words), 10) AS n FROM benchmark
 ), windows AS (
-    SELECT item_id, n, unnest([array_to_string(words[k : k + n - 1], ' ') FOR k IN range(1, len(words) - n + 2)]) AS phrase
+    SELECT item_id, n,
+           unnest([array_to_string(words[k : k + n - 1], ' ') FOR k IN range(1, len(words) - n + 2)]) AS phrase
     FROM items
     WHERE n > 0
 ), places AS (

@@ -5,7 +5,7 @@ and bit count over all their pairs, unless their population counts lie more than
 link between them.
 
 On its own that is quadratic in the corpus, so tiles are formed within buckets that no link can escape. Fingerprints
-that differ in at most r bits agree on two of r + 2 blocks of bits; each choice of two blocks gives one table of buckets.
+that differ in at most r bits agree on two of r + 2 blocks of bits; each choice of two gives one table of buckets.
 """
 
 from collections.abc import Iterator

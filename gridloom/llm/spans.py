@@ -1,4 +1,4 @@
-"""Arrays of spans: structs with a ``start`` and an exclusive ``end``, counted from 0. They may overlap, in any order."""
+"""Arrays of spans: structs with a ``start`` and an exclusive ``end``, counted from 0. Spans may overlap."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

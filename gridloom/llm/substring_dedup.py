@@ -102,7 +102,9 @@ def _shared_seeds(rows: DataFrame, settings: PassageSettings) -> DataFrame:
     to be shared and are dealt by document, so a frequent seed never crowds a partition.
     """
     schema = StructType([rows.schema["id"], *StructType.fromDDL(SEEDS)])
-    seeds = rows.withColumn("text", clean_text("text")).mapInArrow(partial(_seed_batches, settings), schema)
+    # In a fixed order, a task that is run again forms the same batches and sends each seed the same way.
+    texts = rows.withColumn("text", clean_text("text")).sortWithinPartitions("id", "text")
+    seeds = texts.mapInArrow(partial(_seed_batches, settings), schema)
     equals = Window.partitionBy("seed", F.when(~F.col("is_envoy"), F.col("id")))
     shared = seeds.withColumn("is_shared", F.col("is_shared") | (F.count("*").over(equals) > 1))
     return shared.where("is_shared").drop("is_shared", "is_envoy")
@@ -123,7 +125,7 @@ def _matches(seeds: DataFrame, settings: PassageSettings) -> DataFrame:
 
 
 def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """``(id, source_id, chain)``. A pair has at most two matches per seed of the document, however popular the source."""
+    """``(id, source_id, chain)``. A pair has at most two matches per seed, however popular the source is."""
     pairs = matches.groupBy("id", "source_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "source_start", "length"))).alias("matches"),
         (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("reach"),

@@ -1,17 +1,16 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder.
+
+* ``documents (doc_id, text, lang)``: the corpus; ``lang`` is known for some or all of it.
+* ``labels (doc_id, toxic)``: 0 or 1 for some of the documents.
+* ``benchmark (item_id, text)``: test items that must not be trained on.
+* ``pages (page_id, url)``: web captures.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridloom.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "pages": "page_id long, url string, html string",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table as it is stored. It needs the columns that ``SCHEMAS`` names for it, and may have more."""
+    """Read a table as it is stored, with any further columns that it has."""
     return spark.read.parquet(table_path(data_dir, table))

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridloom.llm import queries, queries_sql
-from gridloom.llm.tables import SCHEMAS, read_corpus_table
+from gridloom.llm.tables import read_corpus_table
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import (
     ODD_TEXTS,
+    SCHEMAS,
     assert_columns_unchanged,
     assert_starts_like_sql,
     by_id,
@@ -75,7 +76,8 @@ def test_the_columns_that_queries_derive(spark, planted_dir):
 
 
 def test_held_out_languages_are_predicted(spark, data_dir):
-    rows = by_id(queries.document_languages(spark, data_dir).join(read_corpus_table(spark, data_dir, "documents"), "doc_id"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    rows = by_id(queries.document_languages(spark, data_dir).join(docs, "doc_id"))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in rows)
     right = [row["lang_pred"] == row["lang"] for row in rows if row["held_out"] and row["lang"] and row["text"]]
     assert sum(right) >= 0.95 * len(right)

@@ -14,7 +14,15 @@ from gridloom.llm.decontamination import (
 )
 from gridloom.llm.fm_index import FmIndex, suffix_array
 from tests.helpers import assert_rows, final_plan, frame
-from tests.llm.corpus import DOCS, ODD_TEXTS, assert_columns_unchanged, by_id, docs_frame, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    DOCS,
+    ODD_TEXTS,
+    assert_columns_unchanged,
+    by_id,
+    docs_frame,
+    with_clashing_columns,
+    words_of,
+)
 
 ITEMS = "item_id long, text string"
 
@@ -58,7 +66,8 @@ def test_hits_equal_brute_force_in_any_shards_and_blocks(spark, chosen):
     items += [items[0], (2, text(12)), (None, text(6)), (20, None), (21, ""), (22, "..."), (23, "X"), (24, "not here")]
     texts = [*ODD_TEXTS, *(text(draw.randint(0, 60)) for _ in range(80)), text(20_000), "a " * 5000]
     found = find_contamination(docs_frame(spark, texts), frame(spark, ITEMS, items), chosen).drop("text")
-    assert by_id(found) == [{"doc_id": k, **expected_hits(own, items, chosen.window_words)} for k, own in enumerate(texts)]
+    expected = [{"doc_id": k, **expected_hits(own, items, chosen.window_words)} for k, own in enumerate(texts)]
+    assert by_id(found) == expected
 
 
 def test_no_window_reaches_across_two_documents_and_nothing_is_shuffled(spark):

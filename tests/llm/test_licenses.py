@@ -57,7 +57,7 @@ def test_priority_containment_and_order_settle_overlaps(spark):
     rules = [LicenseRule(label, ("a",), pattern, int(label == "strong"), 0.5) for label, pattern in patterns.items()]
     gated, ungated = by_id(scan_licenses(docs_frame(spark, ["A, b; c d e f g", "b c d e f g"]), rules))
     assert gated["licenses"] == ["astride", "outer", "strong"]
-    suppressed = [(found["label"], found["start"], found["end"]) for found in gated["detections"] if found["suppressed"]]
+    suppressed = [(own["label"], own["start"], own["end"]) for own in gated["detections"] if own["suppressed"]]
     assert suppressed == [("twin", 0, 3), ("inner", 1, 3), ("weak", 4, 6)]
     assert ungated["detections"] == []
 
