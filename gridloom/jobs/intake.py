@@ -10,6 +10,6 @@ from gridloom.sources.tables import read_files
 def route_requests(
     spark: SparkSession, requests: str, output: str, routes: Routes = ENGINE_ROUTES, route_key: str = ENGINE_KEY
 ) -> DataFrame:
-    """Validate raw requests, fill in defaults, and write each to ``routed/dest=<route>`` or ``routed/dest=rejected``."""
+    """Validate raw requests, fill in defaults, and write each to its route's folder in ``routed``, or the rejects'."""
     validated = validate_records(read_files(spark, requests, "requests"), "payload", route_key, routes)
     return route_records(validated, f"{output}/routed")

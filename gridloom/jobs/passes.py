@@ -57,7 +57,7 @@ def run_sparse_pass(
 
 
 def _rejected_rows(rows: DataFrame, packed: DataFrame) -> DataFrame:
-    """The raw rows that are no cells of their board. Only the few blocks with a cell outside are joined back to them."""
+    """The raw rows that are no cells of their board. Only the few blocks with a cell outside are joined to them."""
     strays = packed.select(*BOARD, *blocks.BLOCK, (blocks.BITS & ~blocks.inside_bits()).column.alias("outside"))
     outside = (
         rows.select("*", *blocks.block_of())

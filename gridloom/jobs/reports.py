@@ -25,7 +25,7 @@ def write_timing_report(spark: SparkSession, runs: str, marks: str, output: str)
 
 
 def write_region_nesting(spark: SparkSession, cells: str, output: str) -> DataFrame:
-    """Write the boards' ``holes``, each with the region around it, and their ``regions``, each with the hole it lies in."""
+    """Write ``holes``, each with the region around it, and ``regions``, each with the hole it lies in."""
     nesting = nest_regions(read_files(spark, cells, "board_cells"), BOARD)
     publish(nesting.holes, f"{output}/holes")
     return publish(nesting.regions, f"{output}/regions")

@@ -87,8 +87,9 @@ def region_motion(mask: DataFrame, rule: Rule, n_passes: int, by: Sequence[str]
     states = materialize(states, "later-figures")
 
     # A figure can only have come back if it has as many cells again, and then its first cell tells the shift.
-    before = start.groupBy(*figure).agg(blocks.count_bits(blocks.BITS).alias("n_cells"))
-    after = states.groupBy(*figure, "period").agg(blocks.count_bits(blocks.BITS).alias("n"), _first_cell().alias("first"))
+    n_cells = blocks.count_bits(blocks.BITS)
+    before = start.groupBy(*figure).agg(n_cells.alias("n_cells"))
+    after = states.groupBy(*figure, "period").agg(n_cells.alias("n"), _first_cell().alias("first"))
     outcomes = join_on(before, after, by, REGION, "left")
     outcomes = outcomes.selectExpr("* EXCEPT (first)", "first.i - region_i AS di", "first.j - region_j AS dj")
     outcomes = materialize(outcomes, "outcomes")
@@ -121,8 +122,8 @@ def region_motion(mask: DataFrame, rule: Rule, n_passes: int, by: Sequence[str]
 def match_regions(layers: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Pair each region of two named masks with the region of the other that shares the most positions with it.
 
-    Gives ``(by..., layer, region_i, region_j, n_cells, n_partners, match_i, match_j, overlap)``. Partners share at least
-    one position, a tie goes to the first of them, and ``overlap`` is the match's Jaccard similarity.
+    Gives ``(by..., layer, region_i, region_j, n_cells, n_partners, match_i, match_j, overlap)``. Partners share
+    a position, a tie goes to the first of them, and ``overlap`` is the match's Jaccard similarity.
     """
     first, second = layers
     grid = [*by, "layer"]

@@ -40,7 +40,8 @@ def label_regions(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def region_summary(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per region: ``(by..., i, j, n_cells, w_total, i_min, i_max, j_min, j_max)``, at its first cell."""
     whole, _, pieces = _pieces(cells, by)
-    regions = whole.where("i = to_i AND j = to_j").drop("i", "j").unionByName(pieces.groupBy(*by, *ROOT).agg(*_merged()))
+    joined = pieces.groupBy(*by, *ROOT).agg(*_merged())
+    regions = whole.where("i = to_i AND j = to_j").drop("i", "j").unionByName(joined)
     totals = ["region_cells AS n_cells", "region_w AS w_total"]
     return regions.selectExpr(*by, "to_i AS i", "to_j AS j", *totals, "to_i AS i_min", "i_max", "j_min", "j_max")
 

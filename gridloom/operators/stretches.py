@@ -60,7 +60,7 @@ def hole_sizes(gaps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def labelled_gaps(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., i, j, length, hole_i, hole_j)``: each gap in a row, with the first position of the gaps that it reaches.
+    """``(by..., i, j, length, hole_i, hole_j)``: each gap in a row, with the first position that it reaches.
 
     The endless gaps at both ends of a row have no length.
     """

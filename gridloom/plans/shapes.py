@@ -63,7 +63,7 @@ def region_nesting(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def region_motion(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each region, taken alone through four passes of the engines' rule, stays, oscillates, moves or vanishes."""
+    """Whether each region, alone for four passes of the engines' rule, stays, oscillates, moves or vanishes."""
     return objects.region_motion(board_mask(spark, sf_dir), ENGINE_RULE, 4, BOARD)
 
 

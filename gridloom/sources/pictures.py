@@ -23,8 +23,8 @@ HEADING_END = r"(?:^|; )[a-z]+ (-?\d+)[^;]* \[(-?\d+):[^;]*?(?: from row (-?\d+)
 def export_pictures(frames: DataFrame, rows: DataFrame, key: str, path: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """Write pictures under ``path``, in parts of about ``part_bytes`` at most, and read back ``(key, i, picture)``.
 
-    ``rows`` has those columns, and ``frames`` has ``(key, title, bounds...)`` once per picture. A title is one line that
-    ends in a noun, the key and optionally more words, such as ``north gate; window 7 of board 1``.
+    ``rows`` has those columns, and ``frames`` has ``(key, title, bounds...)`` once per picture. A title is one line
+    that ends in a noun, the key and optionally more words, such as ``north gate; window 7 of board 1``.
     """
     lines = _lines(*(side.withColumnRenamed(key, "key") for side in (frames, rows)), part_bytes)
     written = export_once(lines, path, _write_lines, partial(_read_lines, rows.sparkSession))

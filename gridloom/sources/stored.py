@@ -42,7 +42,7 @@ class Manifest:
         return StructType.fromJson(self.schema)
 
     def by_partition(self) -> dict[str, list[str]]:
-        """The folders under each partition's value, oldest first. A table without partitions has one, the empty text."""
+        """The folders under each partition's value, oldest first. Without partitions, that value is empty."""
         partitions = defaultdict(list)
         for folder in self.folders:
             partitions[folder.partition("=")[2]].append(folder)
@@ -150,7 +150,7 @@ class StoredTable:
         self._fold([folder for folders in partitions if len(folders) > 1 for folder in folders], whole=True)
 
     def _newest_worth_folding(self, folders: list[str]) -> list[str]:
-        """Leave out old folders that outweigh all newer ones, so that a row is rewritten only a few times in its life."""
+        """Leave out old folders that outweigh all newer ones, so that a row is rewritten only a few times."""
         sizes = [Folder(self.spark, f"{self.path}/{folder}").n_bytes() for folder in folders]
         return folders[next((k for k, size in enumerate(sizes[:-2]) if size <= sum(sizes[k + 1 :])), -2) :]
 
@@ -163,7 +163,7 @@ class StoredTable:
             self._publish(_without_spent_deletions(rows, current) if whole else rows, others)
 
     def _resolve(self, manifest: Manifest) -> DataFrame:
-        """The deciding row of every key. A partition's first folder holds its bulk, of which only changed rows are sorted."""
+        """The deciding row of every key. Of each partition's first folder, only the changed rows are sorted."""
         partitions = manifest.by_partition().values()
         bulk = self._scan(manifest, [folders[0] for folders in partitions])
         if len(partitions) == len(manifest.folders):

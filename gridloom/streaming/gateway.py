@@ -138,7 +138,7 @@ def _update_sessions(output: str, gap_us: int, requests: DataFrame, batch_id: in
     changes = (
         merged.union(replaced)
         .groupBy("client", "started_at", days.alias("days"))
-        .agg(F.max("ended_at").alias("ended_at"), F.max("n_requests").alias("n_requests"), F.min(DELETED).alias(DELETED))
+        .agg(*(F.max(name).alias(name) for name in ("ended_at", "n_requests")), F.min(DELETED).alias(DELETED))
     )
     table.upsert(changes, ["client", "started_at"], partition_by="days", batch_id=batch_id)
 

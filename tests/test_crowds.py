@@ -78,7 +78,8 @@ def test_near_copies_in_full_buckets_and_among_exact_copies(spark, monkeypatch):
 
 @pytest.mark.parametrize("operator", [isolated_points, partial(cluster_points, min_points=3)])
 def test_no_task_gets_all_points_of_a_crowded_cell(spark, settings, operator):
-    readings = spark.range(20_000).selectExpr("id AS point_id", "'g' AS grid", "if(id % 10 < 3, 0D, id * 20) AS x", "0D AS y")
+    place = ["if(id % 10 < 3, 0D, id * 20) AS x", "0D AS y"]
+    readings = spark.range(20_000).selectExpr("id AS point_id", "'g' AS grid", *place)
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(shuffled):
         placed = rows_of(operator(readings, 10.0).select("point_id", F.spark_partition_id()))

@@ -45,7 +45,8 @@ def test_routing_again_leaves_every_row_once_in_plain_folders(spark, tmp_path):
         route(deliver(tmp_path, "requests", arrived))
     with pytest.raises(FileExistsError):
         route(deliver(tmp_path, "requests", []), default=8)
-    expected = [("big", "ok", 64, None)] * 3 + [("small", "ok", 2, None), ("rejected", "unknown_route", None, payloads[2])]
+    expected = [("big", "ok", 64, None)] * 3 + [("small", "ok", 2, None)]
+    expected += [("rejected", "unknown_route", None, payloads[2])]
     assert_rows(spark.read.parquet(f"{tmp_path}/out/routed").select("dest", "status", "n", "payload"), expected)
     folders = {entry.name for entry in (tmp_path / "out").rglob("*") if entry.is_dir()}
     assert folders == {"routed", "dest=big", "dest=small", "dest=rejected"}

@@ -43,7 +43,8 @@ def test_heatmap_smooth(run):
 
 def test_shape_matches(run):
     free, touched, upright = {(5, 5), (5, 6)}, {(9, 0), (9, 1), (10, 2)}, {(20, 0), (21, 0)}
-    result = run("shape_matches", board_cells=board(free | touched | upright), shape_cells=[("pair", 1, 0), ("pair", 1, 1)])
+    shapes = [("pair", 1, 0), ("pair", 1, 1)]
+    result = run("shape_matches", board_cells=board(free | touched | upright), shape_cells=shapes)
     assert_rows(result, [(1, "pair", 4, 5)])
 
 
