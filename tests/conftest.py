@@ -1,9 +1,9 @@
 import os
-from functools import partial
+from contextlib import contextmanager
 
 import pytest
 
-from gridloom.session import build_session, changed_settings
+from gridloom.session import build_session
 from tests.odd_tables import write_odd_tables
 
 
@@ -40,4 +40,19 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for a while."""
-    return partial(changed_settings, spark)
+
+    @contextmanager
+    def changed(values):
+        before = {name: spark.conf.get(name, None) for name in values}
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+    return changed
