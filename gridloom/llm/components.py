@@ -1,6 +1,6 @@
 """Connected components of a graph whose nodes are 64-bit integers, by repeated contraction inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     links = materialize(links.toDF("node", "root").where("node != root").distinct(), "links")
     n_links = links.count()
     if n_links <= links_per_task:
-        return materialize(links.coalesce(1).mapInArrow(_contract, LINKS), "components")
+        return materialize(links.coalesce(1).mapInArrow(contract, LINKS), "components")
 
     both_ways = links.union(links.select("root", "node"))
-    local = both_ways.repartitionByRange(2 * n_links // links_per_task + 1, "node", "root").mapInArrow(_contract, LINKS)
+    local = both_ways.repartitionByRange(2 * n_links // links_per_task + 1, "node", "root").mapInArrow(contract, LINKS)
     local = materialize(local.withColumn("lowest", F.min("root").over(Window.partitionBy("node"))), "local-roots")
     merged = connected_components(local.select("root", "lowest"), links_per_task).toDF("lowest", "root")
     nodes = join_salted(local.select("node", "lowest").distinct(), merged, ["lowest"], ["node"], "left")
@@ -42,6 +42,7 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "root": nodes[roots]})
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The :func:`spanning_links` of all batches together; nothing if there are none."""
     if batches := list(batches):
         yield spanning_links(*(column.to_numpy() for column in pa.Table.from_batches(batches).columns))

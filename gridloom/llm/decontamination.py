@@ -55,6 +55,7 @@ def find_contamination(
 
     A null text has no words, on either side. An item with a null id marks words but isn't listed. Repeated documents
     each get their result, repeated items count once, and an empty benchmark hits nothing.
+    Texts of any length are read whole, and an empty table gives an empty one.
     """
     rows, hits = _with_hits(docs, benchmark, settings, text_col)
     return with_fields(rows, F.col(hits)).withColumn("n_hit", total_length(F.col("spans"))).drop(hits)

@@ -29,9 +29,10 @@ def group_equal_texts(
 ) -> DataFrame:
     """``(id, keep_id, group_size, kept, text_sha256)`` for every row of ``docs``.
 
-    Texts are equal if they are identical once A to Z are lower-cased, and null equals the empty text. Exactly one row
-    of each group is ``kept``: the one with the ``"smallest"`` or ``"largest"`` id. A null id loses to any other, and
-    repeated rows each count and are each returned. Other columns are ignored; an empty table gives an empty one.
+    Texts of any length are equal if they are identical once A to Z are lower-cased, and null equals the empty text.
+    Exactly one row of each group is ``kept``: the one with the ``"smallest"`` or ``"largest"`` id. A null id loses to
+    any other, and repeated rows each count and are each returned. Other columns are ignored, and an empty table gives
+    an empty one.
     """
     rows = docs.select(F.col(id_col).alias("id"), _normalised(F.col(text_col)).alias("content"))
     groups = _groups(rows, F.col("content"), keep)

@@ -32,6 +32,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] = RULES, text_co
     sorted, distinct labels of those that stand, and ``score`` is their highest confidence, or 0 without any.
 
     Null and empty texts have no words and no detections. Repeated rows get the same result.
+    Texts of any length are read whole, and an empty table gives an empty one.
     """
     scanned = with_fields(docs, apply_to_texts(_Scanner(rules).scan, text_col, SCAN))
     standing = F.filter("detections", lambda found: ~found["suppressed"] & found["label"].isNotNull())

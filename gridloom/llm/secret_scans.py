@@ -40,7 +40,10 @@ def find_secrets(text: Column | str, rules: Sequence[SecretRule] = RULES) -> Col
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, text_col: str = "text") -> DataFrame:
-    """Add :func:`find_secrets` as ``secrets``, replacing a column of that name. Repeated rows get the same result."""
+    """Add :func:`find_secrets` as ``secrets``, replacing a column of that name.
+
+    Repeated rows get the same result. Texts of any length are read whole, and an empty table gives an empty one.
+    """
     return docs.withColumn("secrets", computed_once(find_secrets(text_col, rules)))
 
 

@@ -42,6 +42,7 @@ def encode_pieces(
     ranges of ``ids``, which :func:`apply_edits` carries out.
 
     Null and empty texts have no ids, the score 0 and no alternatives. Repeated rows get the same result.
+    Texts of any length are read whole, and an empty table gives an empty one.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridloom.llm.columns import apply_to_texts
-from gridloom.llm.components import LINKS, connected_components, spanning_links
+from gridloom.llm.components import LINKS, connected_components, contract, spanning_links
 from gridloom.operators.joins import join_salted, spread
 from gridloom.sources.scratch import materialize
 
@@ -58,8 +58,8 @@ def group_near_copies(
 
     Documents are linked if their fingerprints differ in at most ``settings.radius`` bits, and ``component_id`` is the
     smallest id that a chain of links reaches. The fingerprint 0 of null and empty texts links like any other. Rows
-    with a null id carry links but never name a component. Repeated rows are each returned, other columns are ignored,
-    and an empty table gives an empty one.
+    with a null id carry links but never name a component. Texts of any length count whole. Repeated rows are each
+    returned, other columns are ignored, and an empty table gives an empty one.
     """
     rows = docs.select(F.col(id_col).alias("id"), simhash(text_col, settings.shingle_words).alias("node"))
     rows = materialize(rows, "fingerprints")
@@ -94,7 +94,7 @@ def drop_near_copies(
 def fingerprint_links(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Links that connect a column of distinct fingerprints just as all pairs within the radius would.
 
-    Each pair of tiles returns a spanning forest of its matches, so a dense cluster never yields all its pairs.
+    Each batch of tile pairs returns a spanning forest of its matches, so a dense cluster never yields all its pairs.
     """
     pairs = tile_pairs(materialize(_tiles(fingerprints.toDF("fingerprint"), settings), "tiles"), settings.radius)
     return pairs.mapInArrow(partial(_compare_tiles, settings.radius), LINKS)
@@ -152,8 +152,7 @@ def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             rows, columns = np.divmod(np.flatnonzero((distances <= radius) & (distances > 0)), len(right))
             if len(rows):
                 forests.append(spanning_links(left[rows], right[columns]))
-        if forests:
-            yield pa.concat_batches(forests)
+        yield from contract(forests)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> np.ndarray:

@@ -104,6 +104,7 @@ def score_toxicity(
     """Add :func:`toxicity` as ``score``, and ``predicted``, which is 1 from ``threshold`` on and otherwise 0.
 
     Columns of those names are replaced. Every row is judged by its own text alone, so repeated rows score the same.
+    Texts of any length are read whole, and an empty table gives an empty one.
     """
     scored = docs.withColumn("score", computed_once(toxicity(text_col, model)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

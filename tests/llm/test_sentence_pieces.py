@@ -1,5 +1,6 @@
 import os
 import random
+import struct
 
 import pytest
 import sentencepiece
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from gridloom.llm.piece_vocabulary import DEFAULT_MODEL_FILE, FALLBACK_PENALTY, PieceVocabulary
 from gridloom.llm.sentence_pieces import apply_edits, decode_pieces, encode_pieces
 from tests.helpers import assert_rows, frame
-from tests.llm.corpus import ODD_TEXTS, by_id, docs_frame, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, by_id, docs_frame, random_words, with_clashing_columns
 
 # Ids 0 to 255 are the bytes. Scores tie, one piece spans two words, and "c" has a piece only together with "a".
 PIECES = {"a": -2, "b": -2, " ": -3, "é": -4, "ab": -4, "ba": -3.5, " a": -2.5, "aba": -5.25, "b a": -6, "ca": -1}
@@ -19,6 +20,11 @@ def vocabulary():
     return PieceVocabulary.load()
 
 
+@pytest.fixture(scope="module")
+def library():
+    return sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE))
+
+
 def all_segmentations(text):
     if not text:
         return {(): 0.0}
@@ -33,6 +39,22 @@ def all_segmentations(text):
     }
 
 
+def unigram_model(bpe, scores):
+    """The file of a unigram model with a BPE model's pieces and the given scores, written field by field."""
+
+    def field(number, payload):
+        return bytes([number << 3 | 2, len(payload)]) + payload
+
+    def piece(k):
+        kind = 2 if bpe.is_unknown(k) else 3 if bpe.is_control(k) else 6 if bpe.is_byte(k) else 1
+        score = struct.pack("<f", scores[k] if kind == 1 else 0)
+        return field(1, field(1, bpe.id_to_piece(k).encode()) + b"\x15" + score + bytes([0x18, kind]))
+
+    unigram_with_byte_fallback = field(2, b"\x18\x01\x98\x02\x01")
+    prefix_and_all_spaces = field(3, field(1, b"identity") + b"\x18\x01\x20\x00")
+    return b"".join(map(piece, range(len(bpe)))) + unigram_with_byte_fallback + prefix_and_all_spaces
+
+
 def with_whole_alternatives(encoded):
     others = F.transform("alternatives", lambda own: apply_edits(F.col("ids"), own["edits"]))
     return encoded.withColumn("others", others)
@@ -61,8 +83,17 @@ def test_every_segmentation_of_odd_and_long_texts_decodes_to_the_text(spark, voc
     assert_rows(paths.select("doc_id", same).distinct(), [(k, True) for k in range(len(texts))])
 
 
-def test_the_ids_are_those_of_the_model(spark, vocabulary):
-    library = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE))
+def test_a_unigram_model_gives_the_n_best_of_the_sentencepiece_library(spark, vocabulary, library, tmp_path):
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model(library, vocabulary.scores))
+    unigram = sentencepiece.SentencePieceProcessor(str(path))
+    texts = [" ".join(random_words(seed, 4)) + ", größer" for seed in range(100)]
+    for row in by_id(encode_pieces(docs_frame(spark, texts), PieceVocabulary.load(str(path)), n_best=8)):
+        expected = [vocabulary.scores[ids].sum() for ids in unigram.nbest_encode(row["text"], nbest_size=8)]
+        assert [row["score"], *(own["score"] for own in row["alternatives"])] == pytest.approx(expected, abs=1e-4)
+
+
+def test_the_ids_are_those_of_the_model(spark, vocabulary, library):
     texts = ["The quick brown dog is over there.\n", "Größere Städte, 2024 🦊", None, ""]
     plain, mixed, *blank = by_id(encode_pieces(docs_frame(spark, texts), vocabulary))
     assert plain["ids"] == library.encode(texts[0])
