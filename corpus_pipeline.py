@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder with the other tables. The
 four filters return their rows with all columns unchanged, whatever these are called. A null text counts as empty
-throughout, and an empty table passes through as one.
+throughout, texts of any length are read whole, and an empty table passes through as one. Of a repeated row, the two
+deduplication stages keep one copy; the other stages treat all copies alike.
 
     python corpus_pipeline.py DATA_DIR OUTPUT
 """
