@@ -39,16 +39,13 @@ def fixed_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the enclosed block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+def filled_in(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Fill in, for the enclosed block, those of the settings that the session leaves open."""
+    added = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in added:
+            spark.conf.unset(name)

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.session import changed_settings, is_local
+from gridloom.session import filled_in, is_local
 from gridloom.sources.folders import Folder
 
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -38,6 +38,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     local disk of its largest step only.
     """
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    with changed_settings(rows.sparkSession, RELEASE_SHUFFLES):
+    with filled_in(rows.sparkSession, RELEASE_SHUFFLES):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,14 +7,13 @@ Rows count however late they come, so there are no watermarks and state grows wi
 the heap, unless the session has chosen a state store itself.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridloom.session import SHUFFLE_PARTITIONS, fixed_partitions
+from gridloom.session import SHUFFLE_PARTITIONS, filled_in, fixed_partitions
 from gridloom.sources.stored import StoredTable
 
 STATE_SETTINGS = {
@@ -38,7 +37,9 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand each batch of new or changed rows, and its number, to ``handle``, which upserts tables under ``output``."""
     writer = resumable(stream, f"{output}/checkpoint", interval).outputMode("update")
-    with _state_settings(stream.sparkSession):
+    spark = stream.sparkSession
+    # A query copies the session's settings when it starts, so they are needed only that long.
+    with _STARTING, filled_in(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: fixed_partitions(spark)}):
         return writer.foreachBatch(handle).start()
 
 
@@ -51,18 +52,3 @@ def start_upserts(
         StoredTable(batch.sparkSession, f"{output}/{table}").upsert(batch, keys)
 
     return start_batches(changes, upsert, output, interval)
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just long enough for a starting query to copy them."""
-    with _STARTING:
-        wanted = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: fixed_partitions(spark)}
-        added = [name for name in wanted if spark.conf.get(name, None) is None]
-        for name in added:
-            spark.conf.set(name, wanted[name])
-        try:
-            yield
-        finally:
-            for name in added:
-                spark.conf.unset(name)
