@@ -101,7 +101,7 @@ def _in_ranges(rows: DataFrame, content: Column, splitters: list[str]) -> DataFr
         F.lit(0),
         lambda at, step: F.when(F.get(lower_bounds, at + step) <= F.col("row_key"), at + step).otherwise(at),
     )
-    own_bounds = F.slice(lower_bounds, F.col("range") + 1, 2)
+    own_bounds = F.array(*(F.get(lower_bounds, F.col("range") + side) for side in (0, 1)))
     is_cut = F.exists(own_bounds, lambda bound: bound.startswith(F.col("text_key")))
     return (
         _with_keys(rows, content)

@@ -88,7 +88,7 @@ class FmIndex:
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by prefix doubling. The last symbol must be the only lowest one.
 
-    Each round sorts only the suffixes that are still tied, so long repeats cost little.
+    Each doubling sorts only the suffixes that are still tied, so long repeats cost little.
     """
     n = len(symbols)
     rank, order, tied, depth = symbols.astype(np.int64), np.arange(n), np.arange(n), 1

@@ -39,7 +39,6 @@ SELECT doc_id,
 FROM documents
 """
 
-# The columns of benchmark_overlap up to contaminated.
 BENCHMARK_OVERLAP = f"""
 WITH docs AS (
     SELECT doc_id, {_WORDS} AS words FROM documents
@@ -56,10 +55,15 @@ WITH docs AS (
     FROM docs, (SELECT DISTINCT n FROM windows)
 ), hits AS (
     SELECT doc_id, item_id, unnest(range(place, place + n)) AS word FROM places JOIN windows USING (phrase)
+), stretches AS (
+    SELECT doc_id, {{'start': min(word) - 1, 'end': max(word)}} AS span
+    FROM (SELECT *, word - dense_rank() OVER (PARTITION BY doc_id ORDER BY word) AS n_missed FROM hits)
+    GROUP BY doc_id, n_missed
 )
 SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
-       n_hit > 0 AS contaminated
-FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id)
-GROUP BY doc_id, n_words
+       n_hit > 0 AS contaminated,
+       coalesce((SELECT list(span ORDER BY span) FROM stretches s WHERE s.doc_id = d.doc_id), []) AS spans
+FROM (SELECT doc_id, len(words) AS n_words FROM docs) d LEFT JOIN hits USING (doc_id)
+GROUP BY d.doc_id, n_words
 """
