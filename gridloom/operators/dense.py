@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.functions.coordinates import each_between
@@ -11,7 +11,7 @@ from gridloom.operators.extent import BOUNDS, Extent, has_area, with_bounds
 from gridloom.operators.joins import spread, union_all
 
 SEGMENT = "_segment"
-SEGMENT_BITS = 12
+SEGMENT_BITS = 5
 BAND_BITS = 6
 
 
@@ -32,50 +32,20 @@ def densify(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFra
     """``(by..., i, j, w)`` for every position of a finite extent, with 0 where there is no cell.
 
     The weights of rows at one position add up. A fixed rectangle applies to every grid with a cell; a table of extents
-    names the grids itself. Rows are cut into segments, to which the cells move once. A segment's start and each cell in
-    it then emit the positions up to the next cell.
+    names the grids itself.
     """
-    starts = row_segments(_boxes(cells, extent, by), by, SEGMENT_BITS).select(*by, "i", SEGMENT, "j_first", "j_last")
-    entries = weighted(cells, by).withColumn(SEGMENT, F.shiftright("j", SEGMENT_BITS))
-    segment = Window.partitionBy(*by, "i", SEGMENT).orderBy(F.asc_nulls_first("j"))
-    so_far = segment.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ends = {name: F.first(name).over(so_far) for name in ("j_first", "j_last")}
-    first, last = F.greatest("j", "j_first"), F.least(F.col("_next") - 1, "j_last")
-    return (
-        spread(union_all([starts, entries]), *by, "i", SEGMENT)
-        .groupBy(*by, "i", SEGMENT, "j")
-        .agg(F.sum("w").alias("w"), *(F.max(name).alias(name) for name in ends))
-        .withColumns({**ends, "_next": F.lead("j").over(segment)})
-        .where(F.col("j_first").isNotNull() & (first <= last))
-        .withColumn("_j", each_between(first, last))
-        .select(*by, "i", F.expr("_j AS j"), F.expr("if(_j = j, w, 0) AS w"))
-    )
+    segments = _filled_segments(cells, extent, by, together=["i", SEGMENT])
+    positions = segments.select(*by, "i", "j_first", F.posexplode("vals").alias("_place", "w"))
+    return positions.select(*by, "i", F.expr("j_first + _place AS j"), "w")
 
 
 def cells_to_rows(cells: DataFrame, extent: Extent, by: Sequence[str] = ()) -> DataFrame:
     """The positions of :func:`densify` as ``(by..., i, vals)``, with one array per row in column order.
 
-    The cells move once, to their row, where they meet a marker with its bounds. Only those inside are gathered, so no
-    group is larger than the array that it becomes.
+    Only segments inside the extent are gathered, so no group is larger than the array that it becomes.
     """
-    cells = weighted(cells, by)
-    markers = each_row(_boxes(cells, extent, by), by).select(*by, "i", "j_min", "j_max")
-    row = Window.partitionBy(*by, "i").orderBy(F.asc_nulls_first("j"))
-    bounds = {name: F.first(name).over(row.rowsBetween(Window.unboundedPreceding, 0)) for name in ("j_min", "j_max")}
-    # A piece is a cell's weight, or nothing for the marker, and the zeros up to the next cell. Pieces on the left of
-    # the extent keep only their zeros within it.
-    n_zeros = F.expr("int(greatest(least(_next, j_max + 1) - greatest(j + 1, j_min), 0))")
-    zeros = F.array_repeat(F.lit(0).cast(cells.schema["w"].dataType), n_zeros)
-    piece = F.when(F.expr("j >= j_min"), F.array_prepend(zeros, F.col("w"))).otherwise(zeros)
-    return (
-        spread(union_all([markers, cells]), *by, "i")
-        .groupBy(*by, "i", "j")
-        .agg(F.sum("w").alias("w"), *(F.max(name).alias(name) for name in bounds))
-        .withColumns({**bounds, "_next": F.lead("j").over(row)})
-        .where("coalesce(j, j_min) <= j_max AND coalesce(_next > j_min, true)")
-        .groupBy(*by, "i")
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("j", piece.alias("piece"))))["piece"]).alias("vals"))
-    )
+    vals = F.flatten(F.sort_array(F.collect_list(F.struct("j_first", "vals")))["vals"])
+    return _filled_segments(cells, extent, by, together=["i"]).groupBy(*by, "i").agg(vals.alias("vals"))
 
 
 def each_row(boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,6 +59,26 @@ def row_segments(boxes: DataFrame, keys: Sequence[str], segment_bits: int) -> Da
     return _cut(each_row(boxes, keys), "j", SEGMENT, segment_bits)
 
 
+def _filled_segments(cells: DataFrame, extent: Extent, by: Sequence[str], together: Sequence[str]) -> DataFrame:
+    """``(by..., i, j_first, vals)`` for every segment of every row of the extent.
+
+    The cells move once, on the grid and the columns ``together``, and meet a marker with their segment's bounds. One
+    aggregate in that stage sums each position into its slot.
+    """
+    cells = weighted(cells, by)
+    markers = row_segments(_boxes(cells, extent, by), by, SEGMENT_BITS).select(*by, "i", SEGMENT, "j_first", "j_last")
+    width = 1 << SEGMENT_BITS
+    entries = cells.selectExpr(*by, "i", f"j >> {SEGMENT_BITS} AS {SEGMENT}", f"int(j & {width - 1}) AS _slot", "w")
+    slots = ", ".join(f"coalesce(sum(w) FILTER (WHERE _slot = {slot}), 0)" for slot in range(width))
+    vals = f"slice(array({slots}), int(max(j_first) & {width - 1}) + 1, int(max(j_last) - max(j_first)) + 1)"
+    return (
+        spread(union_all([markers, entries]), *by, *together)
+        .groupBy(*by, "i", SEGMENT)
+        .agg(F.max("j_first").alias("j_first"), F.expr(vals).alias("vals"))
+        .where("j_first IS NOT NULL")
+    )
+
+
 def _cut(boxes: DataFrame, axis: str, piece: str, bits: int) -> DataFrame:
     """One row per piece of each rectangle along an axis, with the piece's number and its first and last coordinate."""
     numbers = each_between(F.shiftright(f"{axis}_min", bits), F.shiftright(f"{axis}_max", bits))

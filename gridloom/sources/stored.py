@@ -75,8 +75,10 @@ class StoredTable:
         """The folders of earlier versions and failed attempts, which a retention policy may remove."""
         current = self.manifest()
         in_use = {folder.partition("/")[0] for folder in current.folders}
-        names = (name for name in Folder(self.spark, self.path).names() if name not in in_use)
-        return [f"{self.path}/{name}" for name in names if "v0" <= name < f"v{current.version + 1:010d}"]
+        unpublished = f"v{current.version + 1:010d}"
+        names = [name for name in Folder(self.spark, self.path).names() if "v0" <= name < unpublished]
+        entries = (entry for name in names for entry in (self._entries(name, current) if name in in_use else [name]))
+        return [f"{self.path}/{entry}" for entry in sorted(set(entries) - set(current.folders))]
 
     def manifest(self) -> Manifest:
         """The newest manifest. Versions are consecutive, so a search finds it without listing them all."""
@@ -180,17 +182,20 @@ class StoredTable:
         reader = self.spark.read.schema(manifest.struct).options(basePath=self.path, ignoreInvalidPartitionPaths=True)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
+    def _entries(self, folder: str, manifest: Manifest) -> list[str]:
+        """What a manifest lists for the folder of one write: its partitions if they are upserted, or else itself."""
+        if not (manifest.keys and manifest.partition_by):
+            return [folder]
+        return [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names() if "=" in name]
+
     def _publish(self, rows: DataFrame, base: Manifest) -> Manifest:
         version = base.version + 1
         folder = f"v{version:010d}-{uuid4().hex[:8]}"
-        lists_partitions = base.keys and base.partition_by
-        if lists_partitions:
+        if base.keys and base.partition_by:
             rows = rows.hint("rebalance", *base.partition_by)
         rows.write.partitionBy(*base.partition_by).parquet(f"{self.path}/{folder}")
-        added = [folder]
-        if lists_partitions:
-            added = [f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/{folder}").names() if "=" in name]
-        manifest = replace(base, version=version, folders=[*base.folders, *added], schema=rows.schema.jsonValue())
+        folders = [*base.folders, *self._entries(folder, base)]
+        manifest = replace(base, version=version, folders=folders, schema=rows.schema.jsonValue())
         self._manifests.publish_text(_manifest_name(version), json.dumps(asdict(manifest)))
         return manifest
 
