@@ -47,6 +47,10 @@ class CharacterModel:
         counts = (after - before for before, after in pairwise(self._cumulative))
         return [word for _, word in sorted(zip(counts, self._words))]
 
+    def context_of(self, letters: str) -> str:
+        """The context after the first letters of a word."""
+        return self._shortened(BOUNDARY + letters)
+
     def step(self, context: str, text: str) -> tuple[float, str]:
         """The cost of ``text`` after ``context`` in nats, and the next context. Non-letters count as one boundary."""
         if (known := self._steps.get((context, text))) is None:
@@ -60,13 +64,15 @@ class CharacterModel:
         for character in text:
             if character.isalpha():
                 cost -= math.log(self._probability(context, character))
-                context += character
-                context = context if self._n_words(context) else context[1 - ORDER :]
+                context = self._shortened(context + character)
             elif context != BOUNDARY:
                 cost -= math.log(self._probability(context, BOUNDARY))
                 context = BOUNDARY
         return cost, context
 
+    def _shortened(self, context: str) -> str:
+        return context if self._n_words(context) else context[1 - ORDER :]
+
     def _probability(self, context: str, character: str) -> float:
         probability = 1 / (self._n_followers[""] + 2)
         for length in range(min(ORDER, len(context) + 1)):

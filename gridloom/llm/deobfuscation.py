@@ -45,6 +45,7 @@ STRETCH = re.compile(
     rf"(?P<singles>{_SINGLE}(?:(?: |{_INNER_SPACER}){{1,3}}{_SINGLE}){{2,}})"
     rf"|{_PART}++(?:{_INNER_SPACER}{_PART}++)*+"
 )
+PLAIN_LETTERS = re.compile(rf"(?:({_LETTER})(?!\1))*")
 REPEATS = re.compile(r"(.)(?=\1)")
 
 # The number of characters read, what they stand for, and the channel's cost.
@@ -76,9 +77,9 @@ class Deobfuscator:
         data, new_cuts = flat_bytes(restored.take(chunks.indices))
         return binary_array(data, new_cuts[np.searchsorted(cuts, bounds)]).view(pa.large_string())
 
-    def decode(self, arcs: list[list[Arc]]) -> str:
+    def decode(self, arcs: list[list[Arc]], first_context: str = BOUNDARY) -> str:
         """The cheapest path through a lattice. A state is a position together with the language model's context."""
-        reached = {0: {BOUNDARY: (0.0, None)}}
+        reached = {0: {first_context: (0.0, None)}}
         for position, leaving in enumerate(arcs):
             for context, (cost, path) in reached.pop(position, {}).items():
                 for length, reading, channel_cost in leaving:
@@ -110,8 +111,12 @@ class Deobfuscator:
             is_suspect = self._usual_spelling.get(REPEATS.sub("", stretch), stretch) != stretch
         else:
             is_suspect = any(map(str.isalpha, stretch))
-        reading = self.decode(lattice(stretch, bool(match["singles"]))) if is_suspect else stretch
-        return reading + match[0][len(stretch) :]
+        if not is_suspect:
+            return match[0]
+        # All paths share the letters before the first choice, which therefore only set the context.
+        plain = PLAIN_LETTERS.match(stretch)[0]
+        reading = self.decode(lattice(stretch[len(plain) :], bool(match["singles"])), self._model.context_of(plain))
+        return plain + reading + match[0][len(stretch) :]
 
 
 def lattice(stretch: str, among_singles: bool) -> list[list[Arc]]:

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,9 +25,10 @@ from gridloom.operators.joins import broadcast_if_small, spread
 from gridloom.sources.scratch import materialize
 
 THRESHOLD = 0.5
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]+")
 # A long word is also known by its beginning, so that what is learned about it carries over to its other forms.
 STEM_LETTERS = (5, 7)
+STEM_MARK = "-"
 
 N_ITERATIONS = 200
 # The prior that keeps the lexicon small: a term must explain more than DISCOUNT documents to keep any chance, and is
@@ -59,8 +61,20 @@ class ToxicityModel:
     background: float
 
     def scores(self, texts: pa.Array) -> list[float]:
-        found = (sorted(self.chances.keys() & terms) for terms in _restored_terms(self.deobfuscator, texts))
-        return [1 - (1 - self.background) * math.prod(1 - self.chances[term] for term in terms) for terms in found]
+        """The chance that each text is toxic."""
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for term in self.chances:
+            automaton.add_word(term.removesuffix(STEM_MARK))
+        automaton.make_automaton()
+
+        def score(text: str) -> float:
+            # Only the few words that begin like a known term need a look.
+            starts = (last + 1 - length for last, length in automaton.iter(text)) if self.chances else ()
+            words = {match[0] for start in starts if (match := WORD.match(text, start))}
+            found = sorted(self.chances.keys() & _terms(words))
+            return 1 - (1 - self.background) * math.prod(1 - self.chances[term] for term in found)
+
+        return [score(text) for text in self.deobfuscator.restore(texts).to_pylist()]
 
 
 def train_toxicity_model(
@@ -118,12 +132,12 @@ def drop_toxic(
 
 
 def _restored_terms(deobfuscator: Deobfuscator, texts: pa.Array) -> list[set[str]]:
-    """The distinct words and stems of each restored text."""
-    result = []
-    for text in deobfuscator.restore(texts).to_pylist():
-        words = set(WORD.findall(text))
-        result.append(words.union([word[:n] + "-" for n in STEM_LETTERS for word in words if len(word) > n]))
-    return result
+    return [_terms(set(WORD.findall(text))) for text in deobfuscator.restore(texts).to_pylist()]
+
+
+def _terms(words: set[str]) -> set[str]:
+    """The words and their stems."""
+    return words.union([word[:n] + STEM_MARK for n in STEM_LETTERS for word in words if len(word) > n])
 
 
 def _labelled_sample(texts: DataFrame, marks: DataFrame, max_examples: int) -> DataFrame:
