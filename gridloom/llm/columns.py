@@ -48,7 +48,7 @@ def apply_to_rows(step: Callable, columns: Sequence[Column | str], returns: str)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
             for start in range(0, len(rows), SLICE_ROWS):
-                part = rows[start : start + SLICE_ROWS].to_pylist()
+                part = rows[start : start + SLICE_ROWS].to_numpy(zero_copy_only=False)
                 yield pa.array([step(*row.values()) for row in part], arrow_type)
 
     return F.arrow_udf(apply, spark_type)(F.struct(*columns))

@@ -9,7 +9,7 @@ A short k-mer may first occur in an unrelated document. Each seed is therefore j
 ``min_words`` words from its position on, and those can only occur in a true source.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -64,8 +64,8 @@ def find_repeated_passages(
     Words are parted by ASCII whitespace, with A to Z lower-cased. Positions count words from 0, and ends are exclusive.
     Passages from different sources may overlap. Repeats within one document don't count.
 
-    Null and short texts have no passages. Rows with a null id take no part, rows that share an id count as copies of
-    one document, other columns are ignored, and an empty table gives an empty one.
+    Null and short texts have no passages, and long ones are searched whole. Rows with a null id take no part, rows that
+    share an id count as copies of one document, other columns are ignored, and an empty table gives an empty one.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     seeds = materialize(_shared_seeds(rows, settings), "shared-seeds")
@@ -167,7 +167,7 @@ def _aligned(excerpts: DataFrame, settings: PassageSettings) -> DataFrame:
     )
 
 
-def _long_chains(settings: PassageSettings, matches: list[dict]) -> list[list[Match]]:
+def _long_chains(settings: PassageSettings, matches: Iterable[dict]) -> list[list[Match]]:
     chains = chain_matches((tuple(match.values()) for match in matches), max_gap=2 * settings.min_words)
     return [chain for chain in chains if chain[-1][0] + chain[-1][2] - chain[0][0] >= settings.min_chain_words]
 
