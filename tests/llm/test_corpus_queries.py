@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridloom.llm import queries, queries_sql
+from gridloom.llm.__main__ import build_parser
 from gridloom.llm.tables import read_corpus_table
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import (
@@ -75,6 +76,11 @@ def test_the_columns_that_queries_derive(spark, planted_dir):
     assert_rows(repeats.select("doc_id", "n_removed_words"), [(104, 2000)])
 
 
+def test_a_query_is_chosen_on_the_command_line(spark, planted_dir):
+    arguments = build_parser().parse_args(["piece-encodings", "--data", planted_dir, "--output", "unused"])
+    assert_rows(arguments.query(spark, arguments.data).groupBy("round_trips").count(), [(True, 71)])
+
+
 def test_held_out_languages_are_predicted(spark, data_dir):
     docs = read_corpus_table(spark, data_dir, "documents")
     rows = by_id(queries.document_languages(spark, data_dir).join(docs, "doc_id"))
