@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridloom.functions.words import Word
 from gridloom.operators import blocks
+from gridloom.operators.blocks import BITS, BLOCK
 from gridloom.operators.graphs import POSITION
 from gridloom.operators.joins import join_on, join_salted, union_all
 from gridloom.operators.masks import merge_cells
@@ -83,22 +84,23 @@ def region_motion(mask: DataFrame, rule: Rule, n_passes: int, by: Sequence[str]
     start = materialize(blocks.pack(cells, figure), "figures")
     passed = apply_rules(blocks.clip_blocks(start, None), [rule] * n_passes, figure)
     later = F.array(*(F.expr(f"struct({k + 1}L AS period, pass_{k} AS bits)") for k in range(n_passes)))
-    states = passed.select(*figure, *blocks.BLOCK, F.inline(later)).where("bits != 0")
+    states = passed.select(*figure, *BLOCK, F.inline(later)).where("bits != 0")
     states = materialize(states, "later-figures")
 
     # A figure can only have come back if it has as many cells again, and then its first cell tells the shift.
-    n_cells = blocks.count_bits(blocks.BITS)
+    n_cells = blocks.count_bits(BITS)
     before = start.groupBy(*figure).agg(n_cells.alias("n_cells"))
     after = states.groupBy(*figure, "period").agg(n_cells.alias("n"), _first_cell().alias("first"))
     outcomes = join_on(before, after, by, REGION, "left")
     outcomes = outcomes.selectExpr("* EXCEPT (first)", "first.i - region_i AS di", "first.j - region_j AS dj")
     outcomes = materialize(outcomes, "outcomes")
-    shifted = blocks.each_position(join_on(states, outcomes.where("n = n_cells"), figure, ["period"]))
-    shifted_back = blocks.pack(shifted.withColumns({"i": F.expr("i - di"), "j": F.expr("j - dj")}), [*figure, "period"])
+    state, sizes = [*figure, "period"], outcomes.withColumnRenamed("n", "count")
+    shifted = blocks.each_position(join_salted(states, outcomes.where("n = n_cells"), state, BLOCK, counts=sizes))
+    shifted_back = blocks.pack(shifted.withColumns({"i": F.expr("i - di"), "j": F.expr("j - dj")}), state)
     shared = (
-        join_on(shifted_back, start.withColumnRenamed("bits", "original"), figure, blocks.BLOCK)
+        join_on(shifted_back, start.withColumnRenamed("bits", "original"), figure, BLOCK)
         .groupBy(*figure, "period")
-        .agg(blocks.count_bits(blocks.BITS & Word("original")).alias("n_shared"))
+        .agg(blocks.count_bits(BITS & Word("original")).alias("n_shared"))
     )
     kind = (
         F.when(F.col("n_after") == 0, "vanished")
@@ -153,5 +155,6 @@ def match_regions(layers: Mapping[str, DataFrame], by: Sequence[str] = ()) -> Da
 
 def _first_cell() -> Column:
     """An aggregate over non-empty blocks: their first position in reading order."""
+    # The zeros below the lowest set bit. The highest bit alone is replaced, since taking 1 from it would overflow.
     bit = "bit_count(~bits & (if(bits = shiftleft(1L, 63), 0, bits) - 1))"
     return F.expr(f"min(struct(bi * 8 + {bit} div 8 AS i, bj * 8 + {bit} % 8 AS j))")

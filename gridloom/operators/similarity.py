@@ -10,7 +10,7 @@ from gridloom.functions.words import Word
 from gridloom.operators import blocks
 from gridloom.operators.blocks import BITS, BLOCK
 from gridloom.operators.digests import mask_digests
-from gridloom.operators.joins import join_on, never_broadcast, spread
+from gridloom.operators.joins import join_on, join_salted, never_broadcast, spread
 from gridloom.operators.tiles import TILE
 from gridloom.sources.scratch import materialize
 
@@ -132,4 +132,4 @@ def _spread_by_tile(packed: DataFrame, key: str) -> DataFrame:
 def _group_equal(packed: DataFrame, key: str) -> DataFrame:
     digests = materialize(mask_digests(packed, [key]), "digests")
     groups = digests.groupBy("digest").agg(F.min(key).alias("first_grid"), F.count("*").alias("n_grids"))
-    return join_on(digests, groups, ["digest"]).drop("digest")
+    return join_salted(digests, groups, ["digest"], [key]).drop("digest")
