@@ -4,7 +4,7 @@ Spark draws a bounded, balanced sample of labelled excerpts, on which the networ
 in consecutive windows and labels every byte, and a document's probabilities are the means over all its bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,8 @@ from gridloom.llm.text import flat_bytes, ranges
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 MAX_LANGUAGES = 1000
+# More rows are drawn than needed, since copies and texts without a letter drop out.
+SPARE_RANKS = 1.25
 WINDOW_BYTES = 64
 WINDOWS_PER_PASS = 512
 
@@ -127,7 +129,7 @@ def _balanced_excerpts(rows: DataFrame, training: LanguageTraining) -> list[tupl
     rank = (F.xxhash64("text", F.lit(training.seed)) / 2.0**64 + 0.5) * size
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - training.excerpt_chars, F.lit(1))) + 1
     sample = (
-        rows.where((rank < training.max_examples) & F.col("text").rlike(LETTER))
+        rows.where((rank < SPARE_RANKS * _quota(sizes.values(), training.max_examples)) & F.col("text").rlike(LETTER))
         .select(rank.alias("rank"), "lang", F.substr("text", start, F.lit(training.excerpt_chars)).alias("excerpt"))
         .distinct()
         .orderBy("rank", "lang")
@@ -136,6 +138,16 @@ def _balanced_excerpts(rows: DataFrame, training: LanguageTraining) -> list[tupl
     return [(lang, excerpt) for _, lang, excerpt in sample.collect()]
 
 
+def _quota(sizes: Iterable[int], n_examples: int) -> float:
+    """How many rows each language may give, so that the larger ones make up for what the smaller ones lack."""
+    ascending = sorted(sizes)
+    for n_left, size in zip(range(len(ascending), 0, -1), ascending):
+        if size * n_left >= n_examples:
+            return n_examples / n_left
+        n_examples -= size
+    return ascending[-1]
+
+
 def _random_batches(
     texts: pa.Array, labels: np.ndarray, batch_size: int, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
