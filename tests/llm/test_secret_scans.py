@@ -82,7 +82,7 @@ def test_bech32_on_its_published_examples(example):
 def test_the_prefilter_loses_nothing_against_scanning_whole_texts(spark):
     parts = ["token", "PassWord", "api_key", "apiKEY", "toKen", "ſecret", "=", " : ", '"', "'", " ", "\n"]
     parts += ["AKIA", "akia", "MADEUP00", "0123456789abcdef", "://me:", "@host", "Authorization: Bearer "]
-    parts += ["é", "😀", "abc", *VALID.values()]
+    parts += ["é", "😀", "abc", "MADEUP00" * 2, *VALID.values()]
     draw = random.Random(1)
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=40)) for _ in range(400))]
     texts += ["token=token: abcdefgh", "f" * 300_000, "text " * 300_000 + "secret=at-the-end", "eyJ" * 100_000]
