@@ -90,7 +90,7 @@ def candidate_pairs(signatures: DataFrame, key: str, threshold: float) -> DataFr
     """``(a, b, n_both)`` for the grids of fitting sizes that agree on a whole band. Full buckets are split into chunks.
 
     The bands depend on the threshold alone, so a pair's chance is the same in any table. At a threshold of 0.8, it is
-    97% for a similarity of 0.8, 99.7% for 0.83, 2% for 0.6, and 0.1% for 0.5.
+    96% for a similarity of 0.8, 99.7% for 0.83, 2% for 0.6, and 0.1% for 0.5.
     """
     n_hashes = band_length(threshold)
     drawn = ", ".join(f"signature[int(pmod(xxhash64(_band, {k}), {SIGNATURE_HASHES}))]" for k in range(n_hashes))
