@@ -81,7 +81,8 @@ def cluster_textures(spark: SparkSession, cells: str, output: str, n_clusters: i
     if profiles.isEmpty():
         assigned = profiles.withColumn("prediction", F.lit(0))
     else:
-        starts = [KMeans(k=n_clusters, seed=seed) for seed in CLUSTERING_SEEDS]
+        # The block solver fails where there are fewer different profiles than clusters.
+        starts = [KMeans(k=n_clusters, seed=seed, solver="row") for seed in CLUSTERING_SEEDS]
         models = run_together(spark, *(lambda start=start: start.fit(examples) for start in starts))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(examples)
     assigned = assigned.withColumn("cluster_id", F.col("prediction").cast("long"))

@@ -68,3 +68,11 @@ def test_clusters_are_written_with_their_size_and_mean_profile(spark, odd_dir, t
     clusters = rows_of(stored(spark, tmp_path / "clusters"))
     assert_rows(assigned.groupBy("cluster_id").count(), [row[:2] for row in clusters])
     assert all(sum(profile) == pytest.approx(1) for _, _, profile in clusters)
+
+
+@pytest.mark.parametrize("n_textures", [1, 2, 4])
+def test_fewer_textures_than_clusters_each_get_their_own(spark, tmp_path, n_textures):
+    lines = [(board, 0, j, 1) for board in range(2 * n_textures) for j in range(board // 2 + 1)]
+    result = textures.cluster_textures(spark, deliver(tmp_path, "board_cells", lines), f"{tmp_path}/out")
+    assert result.select("cluster_id").distinct().count() == n_textures
+    assert result.select("cluster_id", "n_cells").distinct().count() == n_textures
