@@ -1,4 +1,8 @@
-"""A character language model of words, estimated from the word counts of a whole corpus."""
+"""A character language model of words, estimated from all the words of a corpus.
+
+Every word counts in the character n-grams, and those with a large enough share of the corpus are also known whole. Both
+parts are bounded by construction: the n-grams by their alphabet, and the known words by the inverse of that share.
+"""
 
 import math
 from bisect import bisect_left
@@ -6,18 +10,22 @@ from collections import Counter
 from collections.abc import Mapping
 from itertools import accumulate, pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridloom.sources.scratch import materialize
 
 BOUNDARY = " "
 LAST_CHARACTER = chr(0x10FFFF)
-MAX_WORDS = 100_000
+MIN_WORD_SHARE = 1e-6
 MAX_WORD_LETTERS = 40
 # The length of the character n-grams that spell unknown words, and the weight that they have beside known words.
 ORDER = 3
 NGRAM_WEIGHT = 0.01
+# In n-grams, letters beyond ASCII share this many symbols by code point, which keeps those of one alphabet apart.
+# With a to z and the boundary that makes 64 symbols, and so at most 262,144 n-grams.
+N_SHARED_SYMBOLS = 37
+N_ASCII = 128
 MAX_CACHED_STEPS = 200_000
 
 
@@ -29,12 +37,11 @@ class CharacterModel:
     only its last letters once no known word begins like it.
     """
 
-    def __init__(self, word_counts: Mapping[str, int]):
+    def __init__(self, word_counts: Mapping[str, int], ngram_counts: Mapping[str, int]):
         self._words = sorted(word_counts)
         self._cumulative = [0, *accumulate(word_counts[word] for word in self._words)]
-        text = BOUNDARY.join(["", *self._words, ""])
         self._grams, self._totals, self._n_followers = Counter(), Counter(), Counter()
-        for gram, count in Counter(map("".join, zip(*(text[k:] for k in range(ORDER))))).items():
+        for gram, count in ngram_counts.items():
             for start in range(ORDER):
                 self._grams[gram[start:]] += count
         for gram, count in self._grams.items():
@@ -76,9 +83,9 @@ class CharacterModel:
     def _probability(self, context: str, character: str) -> float:
         probability = 1 / (self._n_followers[""] + 2)
         for length in range(min(ORDER, len(context) + 1)):
-            recent = context[len(context) - length :]
+            recent = _symbols(context[len(context) - length :])
             if n_followers := self._n_followers[recent]:
-                seen = self._grams[recent + character]
+                seen = self._grams[recent + _symbols(character)]
                 probability = (seen + n_followers * probability) / (self._totals[recent] + n_followers)
         if n_words := self._n_words(context):
             return (1 - NGRAM_WEIGHT) * self._n_words(context + character) / n_words + NGRAM_WEIGHT * probability
@@ -101,16 +108,32 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return tokens.select(F.explode(words).alias("word"), "count").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def train_character_model(docs: DataFrame, max_words: int = MAX_WORDS, text_col: str = "text") -> CharacterModel:
-    """The model of a corpus. It knows the ``max_words`` commonest words, which bounds its size, and spells the rest.
+def count_ngrams(words: DataFrame) -> DataFrame:
+    """``(ngram, count)`` over a column ``word``, with an n-gram ending at each letter and each word's end."""
+    framed = F.concat(F.lit(BOUNDARY * (ORDER - 1)), "word", F.lit(BOUNDARY))
+    overlapping = F.regexp_extract_all(framed, F.lit(rf"(?=([\p{{L}}{BOUNDARY}]{{{ORDER}}}))"))
+    spelled = words.select(F.explode(overlapping).alias("letters")).groupBy("letters").count()
+    codes = (F.ascii(F.substring("letters", place + 1, 1)) for place in range(ORDER))
+    symbols = (F.char(F.when(code < N_ASCII, code).otherwise(N_ASCII + code % N_SHARED_SYMBOLS)) for code in codes)
+    return spelled.groupBy(F.concat(*symbols).alias("ngram")).agg(F.sum("count").alias("count"))
+
+
+def train_character_model(
+    docs: DataFrame, min_word_share: float = MIN_WORD_SHARE, text_col: str = "text"
+) -> CharacterModel:
+    """The model of a corpus. It knows the words that make up ``min_word_share`` of it or more, and spells the rest.
 
-    A word that occurs only once may itself be a disguise, and isn't taken as known.
+    A word that occurs only once may itself be a disguise, and isn't taken as known. In the n-grams, which stand for the
+    rare words, every distinct word counts once.
     """
-    words = count_words(docs, text_col).where((F.col("count") > 1) & (F.length("word") <= MAX_WORD_LETTERS))
-    words = materialize(words, "word-counts")
-    # The count that the last known word has keeps every task from sending its own commonest words to be ranked.
-    n_reaching = F.sum("n_words").over(Window.orderBy(F.desc("count")))
-    histogram = words.groupBy("count").agg(F.count("*").alias("n_words")).withColumn("n_reaching", n_reaching)
-    lowest = histogram.where(F.col("n_reaching") >= max_words).agg(F.max("count")).first()[0] or 0
-    commonest = words.where(F.col("count") >= lowest).orderBy(F.desc("count"), "word").limit(max_words)
-    return CharacterModel(dict(commonest.collect()))
+    if not 0 < min_word_share <= 1:
+        raise ValueError("min_word_share must be above 0 and at most 1")
+    words = materialize(count_words(docs, text_col), "word-counts")
+    n_words = words.agg(F.sum("count")).first()[0] or 0
+    known = words.where((F.col("count") >= max(2, min_word_share * n_words)) & (F.length("word") <= MAX_WORD_LETTERS))
+    return CharacterModel(dict(known.collect()), dict(count_ngrams(words).collect()))
+
+
+def _symbols(letters: str) -> str:
+    """Letters as :func:`count_ngrams` writes them."""
+    return "".join(letter if letter.isascii() else chr(N_ASCII + ord(letter) % N_SHARED_SYMBOLS) for letter in letters)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.llm.character_model import MAX_WORDS, train_character_model
+from gridloom.llm.character_model import MIN_WORD_SHARE, train_character_model
 from gridloom.llm.columns import apply_to_texts, computed_once
 from gridloom.llm.deobfuscation import Deobfuscator
 from gridloom.operators.joins import broadcast_if_small, spread
@@ -44,12 +44,12 @@ RIVALRY = 0.25
 class ToxicityTraining:
     """Chances are fitted on at most ``max_examples`` labelled rows, for the ``max_terms`` terms most tied to label 1.
 
-    The character model knows the corpus' ``max_words`` commonest words.
+    The character model is counted over all words, and knows those with a share of ``min_word_share`` or more whole.
     """
 
     max_examples: int = 20_000
     max_terms: int = 2_000
-    max_words: int = MAX_WORDS
+    min_word_share: float = MIN_WORD_SHARE
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ def train_toxicity_model(
     ``labels`` has the id and ``toxic``, 0 or 1. Other labels, null ones and those of unknown ids are ignored, and 1
     wins if an id has both. Copies of a text count once. Without a toxic example, no score exceeds 0.01.
     """
-    deobfuscator = Deobfuscator(train_character_model(docs, training.max_words, text_col))
+    deobfuscator = Deobfuscator(train_character_model(docs, training.min_word_share, text_col))
     texts, marks = docs.select(id_col, text_col).toDF("id", "text"), labels.select(id_col, "toxic").toDF("id", "toxic")
     terms = apply_to_texts(partial(_restored_terms, deobfuscator), "text", "array<string>")
     examples = _labelled_sample(texts, marks, training.max_examples).select("toxic", terms.alias("terms"))

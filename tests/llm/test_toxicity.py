@@ -6,7 +6,7 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
-from gridloom.llm.character_model import CharacterModel, count_words
+from gridloom.llm.character_model import CharacterModel, count_ngrams, count_words, train_character_model
 from gridloom.llm.deobfuscation import Deobfuscator, lattice
 from gridloom.llm.toxicity import drop_toxic, restored_text, score_toxicity, train_toxicity_model
 from tests.helpers import assert_rows, frame
@@ -18,6 +18,14 @@ INSULTS = ["idiot", "loser", "stupid", "fool"]
 HARMLESS = "you are a i the good list idea studio lost closer food cool hello world what an is so total".split()
 
 
+def trigrams(words):
+    return Counter(f"  {word} "[start : start + 3] for word in set(words) for start in range(len(word) + 1))
+
+
+def character_model(words):
+    return CharacterModel(Counter(words), trigrams(words))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(0)
@@ -32,16 +40,34 @@ def test_words_are_counted_over_all_texts(spark):
     assert_rows(counts, [("hello", 3), ("wörld", 1), ("x", 2), ("語", 1)])
 
 
+def test_ngrams_are_counted_over_whole_words(spark):
+    words = [*HARMLESS, "ab" * 100_000]
+    assert dict(count_ngrams(frame(spark, "word string", [(word,) for word in words])).collect()) == trigrams(words)
+
+
+@pytest.mark.parametrize("n_copies", [2, 50])
+def test_known_words_go_by_their_share_at_any_size(spark, n_copies):
+    docs = docs_frame(spark, ["the the the the the good good good rare word"] * n_copies)
+    assert train_character_model(docs, min_word_share=0.25).words_by_count() == ["good", "the"]
+
+
+@pytest.mark.parametrize("rare", ["quartz", "привет", "\U00020000\U00020001\U00020002"])
+def test_words_too_rare_to_be_known_still_teach_their_spelling(spark, rare):
+    characters = train_character_model(docs_frame(spark, ["good good", rare]))
+    assert characters.words_by_count() == ["good"]
+    assert characters.step(" ", rare)[0] < characters.step(" ", rare[::-1])[0] / 2
+
+
 @pytest.mark.parametrize("context", [" ", " lo", " idea", "zq"])
 def test_the_chances_of_the_next_character_add_up_to_nearly_one(context):
-    characters = CharacterModel(Counter(INSULTS + HARMLESS * 3))
+    characters = character_model(INSULTS + HARMLESS * 3)
     alphabet = set(" ".join(INSULTS + HARMLESS)) - {context}
     assert 0.98 < sum(math.exp(-characters.step(context, character)[0]) for character in alphabet) <= 1
 
 
 @pytest.mark.parametrize(("stretch", "among_singles"), [("1d10t", False), ("l000$$3r", False), ("a f 0 0 1", True)])
 def test_viterbi_finds_the_cheapest_of_all_paths(stretch, among_singles):
-    characters = CharacterModel(Counter(INSULTS + HARMLESS))
+    characters = character_model(INSULTS + HARMLESS)
     arcs = lattice(stretch, among_singles)
 
     def cost(path):
