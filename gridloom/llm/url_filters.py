@@ -9,16 +9,16 @@ each capture.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridloom.functions.times import DAY_US, time_slot
+from gridloom.functions.times import time_slot
 from gridloom.llm.columns import spare_name, with_fields
-from gridloom.operators.joins import join_salted, never_broadcast
-from gridloom.operators.ordered import with_preceding
+from gridloom.operators.joins import join_salted, union_all
+from gridloom.operators.ordered import TIME_SLICE_US, with_preceding
 from gridloom.sources.scratch import materialize
 
 # When entries for one pattern of one list take effect together, the later action here wins.
 ACTIONS = ("remove", "allow", "block")
-# The captures of one host and day are dealt over this many tasks.
-N_SALTS = 64
+# What has a timeline of its own: the intervals of one pattern in one list never overlap.
+LISTING = ("list_name", "pattern")
 
 URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#\\]*@)?(\[[^\]]*\]|[^/:?#\\\s]*)(?::\d*)?([^?#]*)"
 IP_ADDRESS = r"^(\[.*|[\d.]+)$"
@@ -44,14 +44,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ).where((F.col("n_labels") > 0) & F.col("valid_from").isNotNull() & F.col("action").isin(*ACTIONS))
     precedence = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
     winner = F.max(F.struct(precedence, F.isnull("expires_at"), "expires_at", "action"))
-    changes = changes.groupBy("list_name", "pattern", "valid_from").agg(winner.alias("entry"))
+    changes = changes.groupBy(*LISTING, "valid_from").agg(winner.alias("entry"))
 
     # In descending order of time, the earliest of the preceding entries is the next one.
-    day = time_slot(F.col("valid_from"), DAY_US)
+    time_slice = time_slot(F.col("valid_from"), TIME_SLICE_US)
     next_entry = {"replaced_at": (F.min, F.col("valid_from"))}
-    periods = with_preceding(changes, ["list_name", "pattern"], [F.desc("valid_from")], -day, next_entry)
+    periods = with_preceding(changes, LISTING, [F.desc("valid_from")], -time_slice, next_entry)
     valid_to = F.least("replaced_at", "entry.expires_at").alias("valid_to")
-    intervals = periods.select("list_name", "pattern", "entry.action", "valid_from", valid_to)
+    intervals = periods.select(*LISTING, "entry.action", "valid_from", valid_to)
     return intervals.where("action != 'remove' AND (valid_to IS NULL OR valid_from < valid_to)")
 
 
@@ -87,7 +87,7 @@ def _with_verdict(captures: DataFrame, entries: DataFrame, url_col: str, time_co
     fetches = materialize(captures.groupBy(fetch.alias("fetch")).count(), "fetches")
     active = _active_intervals(fetches, materialize(validity_intervals(entries), "list-intervals"))
 
-    interval = ["list_name", "pattern", "action", "valid_from", "valid_to"]
+    interval = [*LISTING, "action", "valid_from", "valid_to"]
     precedence = F.struct("n_labels", "n_segments", F.col("action") == "allow", "valid_from", "list_name")
     deciding = F.max_by(F.struct(*interval), precedence).withField("n_active", F.count("*"))
     key, verdict = spare_name(), spare_name()
@@ -98,42 +98,48 @@ def _with_verdict(captures: DataFrame, entries: DataFrame, url_col: str, time_co
 
 
 def _active_intervals(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join: each fetch with every interval that covers its URL at its time.
+    """Each fetch with every interval that covers its URL at its time.
 
-    The patterns that could cover a URL are spelled out, which makes this an equi-join. Intervals are first copied to
-    the days and salts in which their pattern was fetched. A fetch then meets only the intervals of its own day, however
-    long the list's history, and a busy host is spread over its days and salts.
+    The patterns that could cover a URL are spelled out, so that they can be looked up by equality. A pattern is looked
+    up once per moment, however many URLs were fetched then, and the joins on busy patterns and moments are salted.
     """
-    slot = ["pattern", "day", "salt"]
     longest = intervals.agg(*(F.nvl(F.max(F.size(part)), F.lit(0)) for part in _url_parts(F.col("pattern")))).first()
     probes = _probes(fetches, *longest)
-    first_day, last_day = (time_slot(F.col(bound), DAY_US) for bound in ("valid_from", "valid_to"))
-    copies = (
-        probes.groupBy("pattern", "day")
-        .agg(F.collect_set("salt").alias("salts"))
-        .join(intervals, "pattern")
-        .where(F.col("day").between(first_day, F.coalesce(last_day, "day")))
-        .select(*intervals.columns, "day", F.explode("salts").alias("salt"))
+    moments = materialize(probes.groupBy("pattern", "at").count(), "pattern-moments")
+    lookups = join_salted(moments.drop("count"), intervals.select(*LISTING).distinct(), ["pattern"], ["at"])
+    in_force = _as_of(materialize(lookups, "list-lookups"), intervals)
+    return join_salted(probes, in_force, ["pattern", "at"], ["fetch"], counts=moments)
+
+
+def _as_of(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The as-of join: each ``(list_name, pattern, at)`` with the latest interval begun by then, unless it has ended.
+
+    Lookups and intervals are sorted into one timeline, a slice of time per task, so no lookup is compared with the rest
+    of its pattern's history and the work follows the sum of both sides.
+    """
+    interval = F.struct("valid_from", "valid_to", "action").alias("interval")
+    timeline = union_all([lookups, intervals.select(*LISTING, F.col("valid_from").alias("at"), interval)])
+    is_lookup, time_slice = F.isnull("interval"), time_slot(F.col("at"), TIME_SLICE_US)
+    return (
+        with_preceding(timeline, LISTING, ["at", is_lookup], time_slice, {"latest": (F.max, F.col("interval"))})
+        .where(is_lookup & F.expr("latest IS NOT NULL AND (latest.valid_to IS NULL OR at < latest.valid_to)"))
+        .select(*LISTING, "at", "latest.*")
     )
-    in_force = "valid_from <= fetch.at AND (valid_to IS NULL OR fetch.at < valid_to)"
-    return probes.join(never_broadcast(copies), slot).where(in_force)
 
 
 def _probes(fetches: DataFrame, max_labels: int, max_segments: int) -> DataFrame:
     """A row for each fetch and each of its parent domains with each beginning of its path that a pattern could have."""
     labels, segments = _url_parts(F.col("fetch.url"))
-    parts = fetches.select(
+    parts = fetches.where("fetch.at IS NOT NULL").select(
         "fetch",
         F.reverse(F.slice(F.reverse(labels), 1, max_labels)).alias("labels"),
         F.slice(segments, 1, max_segments).alias("segments"),
-        time_slot(F.col("fetch.at"), DAY_US).alias("day"),
-        F.pmod(F.xxhash64("fetch"), F.lit(N_SALTS)).alias("salt"),
     )
     domain, path = F.slice("labels", -F.col("n_labels"), "n_labels"), F.slice("segments", 1, "n_segments")
     return (
         parts.withColumn("n_labels", F.explode(F.transform("labels", lambda _, place: place + 1)))
         .withColumn("n_segments", F.explode(F.sequence(F.lit(0), F.size("segments"))))
-        .select("fetch", "day", "salt", "n_labels", "n_segments", _pattern(domain, path).alias("pattern"))
+        .select("fetch", "fetch.at", "n_labels", "n_segments", _pattern(domain, path).alias("pattern"))
     )
 
 

@@ -70,6 +70,18 @@ def test_verdicts_equal_a_replay_of_the_log(spark):
     assert not any(node in final_plan(judged) for node in ("Python", "Cartesian", "NestedLoop"))
 
 
+def test_a_burst_of_entries_and_fetches_for_one_host(spark):
+    # Comparing each fetch with each interval would take ten billion steps.
+    ticks = spark.range(100_000).selectExpr("id", "TIMESTAMP_NTZ '2025-03-09' + id * INTERVAL 1 SECOND / 10 AS time")
+    entries = ticks.selectExpr(
+        "'list' AS list_name", "'a.example' AS pattern", "if(id % 3 = 0, 'block', 'allow') AS action", "time"
+    )
+    captures = ticks.selectExpr("id", "'a.example/' || id AS url", "time AS fetched_at")
+    judged = judge_captures(captures, entries.withColumnRenamed("time", "effective_at"))
+    is_right = "blocked = (id % 3 = 0) AND n_active = 1 AND valid_from = fetched_at"
+    assert_rows(judged.selectExpr("count(*)", f"count_if({is_right})"), [(100_000, 100_000)])
+
+
 def test_spellings_of_a_url_do_not_evade_the_list(spark):
     blocked = [
         " HTTPS://user:word@WWW.Bad.Example.:8080/a%20b/c?x=1#y",
