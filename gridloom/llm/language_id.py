@@ -102,7 +102,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """Add ``lang_pred`` and its pooled probability ``score`` to ``docs``, replacing columns of those names.
 
     A text that is null or has no letter gets ``und`` with the score 0. A tie goes to the language that sorts first.
-    Every row is judged by its own text alone, so repeated rows get the same result.
+    Every row is judged by its own text alone, so repeated rows get the same result. Texts of any length are read whole,
+    and an empty table gives an empty one.
     """
     text = F.when(F.col(text_col).rlike(LETTER), F.col(text_col))
     return with_fields(docs, apply_to_texts(model.pool, text, "lang_pred string, score double"))
