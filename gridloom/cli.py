@@ -49,6 +49,7 @@ JOBS = (
     edits.apply_edits,
     edits.write_edit_history,
     edits.read_boards_as_of,
+    edits.read_board_changes,
     heatmaps.update_heatmap,
     exports.export_dense_rows,
     exports.export_stretches,

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from gridloom.jobs.steps import run_together
 from gridloom.operators.boards import sum_cell_rows
-from gridloom.operators.edits import EDIT_ORDER, EDITED_POSITION, cells_as_of, edit_history, faulty_edits, last_edits
+from gridloom.operators.edits import (
+    EDIT_ORDER,
+    EDITED_POSITION,
+    cells_as_of,
+    changes_between,
+    edit_history,
+    faulty_edits,
+    last_edits,
+)
 from gridloom.sources.loads import PLACE_IN_FILE, split_into_loads
 from gridloom.sources.stored import DELETED, StoredTable, publish
 from gridloom.sources.tables import read_files
@@ -56,3 +64,9 @@ def write_edit_history(spark: SparkSession, edits: str, output: str) -> DataFram
 def read_boards_as_of(spark: SparkSession, cells: str, edits: str, moment: datetime) -> DataFrame:
     """Read every board as it stood at a time, in UTC unless it has a zone. Nothing is written."""
     return cells_as_of(read_files(spark, cells, "board_cells"), read_files(spark, edits, "cell_edits"), moment)
+
+
+def read_board_changes(spark: SparkSession, cells: str, edits: str, since: datetime, until: datetime) -> DataFrame:
+    """Read the cells gained, lost and reweighted between two times, in UTC unless they have a zone."""
+    rows = read_files(spark, cells, "board_cells")
+    return changes_between(rows, read_files(spark, edits, "cell_edits"), since, until)

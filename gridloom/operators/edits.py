@@ -51,6 +51,29 @@ def cells_as_of(rows: DataFrame, edits: DataFrame, moment: datetime) -> DataFram
     )
 
 
+def changes_between(rows: DataFrame, edits: DataFrame, since: datetime, until: datetime) -> DataFrame:
+    """``(board_id, i, j, change, w_before, w_after, edit_id)`` wherever :func:`cells_as_of` differs at the two times.
+
+    ``change`` is ``gained``, ``lost`` or ``reweighted``, an empty position has a null weight, and ``edit_id`` is the
+    last edit up to ``until``. Edits that undo each other are no change, and the result is empty unless ``until`` is the
+    later time. No snapshot is built: one aggregate finds both states of the positions that were edited in between.
+    """
+    edit = F.struct(*EDIT_ORDER, "w")
+    states = (
+        usable_edits(edits.where(F.col("edited_at") <= instant(until)))
+        .groupBy(*EDITED_POSITION)
+        .agg(F.max(F.when(F.col("edited_at") <= instant(since), edit)).alias("before"), F.max(edit).alias("after"))
+        .where(F.col("after.edited_at") > instant(since))
+    )
+    change = F.when(F.isnull("w_before"), "gained").when(F.isnull("w_after"), "lost").otherwise("reweighted")
+    return (
+        states.join(sum_cell_rows(rows), list(EDITED_POSITION), "left")
+        .withColumns({"w_before": F.expr("if(before IS NULL, w, before.w)"), "w_after": F.col("after.w")})
+        .where("w_before IS DISTINCT FROM w_after")
+        .select(*EDITED_POSITION, change.alias("change"), "w_before", "w_after", "after.edit_id")
+    )
+
+
 def edit_history(edits: DataFrame) -> DataFrame:
     """The periods in which a position held one weight: ``(edit_id, board_id, i, j, w, valid_from, valid_to)``.
 

@@ -1,10 +1,10 @@
 """Boards under a feed of edits."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridloom.jobs.edits import apply_edits, read_boards_as_of, write_edit_history
+from gridloom.jobs.edits import apply_edits, read_board_changes, read_boards_as_of, write_edit_history
 from gridloom.operators.edits import daily_population
 from gridloom.plans.inputs import BACKFILL_LOADS, board_cells, paths
 from gridloom.sources.scratch import scratch_folder
@@ -25,6 +25,12 @@ def boards_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_boards_as_of(spark, *paths(sf_dir, "board_cells", "cell_edits"), SNAPSHOT_TIME)
 
 
+def board_changes_between(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cells that were gained, lost or reweighted in the week up to noon on 18 March 2025."""
+    inputs = paths(sf_dir, "board_cells", "cell_edits")
+    return read_board_changes(spark, *inputs, SNAPSHOT_TIME - timedelta(weeks=1), SNAPSHOT_TIME)
+
+
 def cell_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The periods in which each edited position held one weight."""
     return write_edit_history(spark, *paths(sf_dir, "cell_edits"), scratch_folder(spark, "edit-history"))

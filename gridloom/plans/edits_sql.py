@@ -10,6 +10,19 @@ FROM cells c FULL JOIN last_edits e USING (board_id, i, j) WHERE edit_id IS NULL
 BOARDS_AS_OF = f"""
 WITH cell_edits AS (FROM main.cell_edits WHERE edited_at <= '2025-03-18 12:00:00') FROM ({APPLY_CELL_EDITS})"""
 
+BOARD_CHANGES_BETWEEN = f"""
+WITH earlier AS (
+    WITH cell_edits AS (FROM main.cell_edits WHERE edited_at <= '2025-03-11 12:00:00') FROM ({APPLY_CELL_EDITS})),
+later AS ({BOARDS_AS_OF}),
+deciding AS (
+    SELECT board_id, i, j, last(edit_id ORDER BY edited_at, edit_id) AS edit_id FROM cell_edits
+    WHERE op IN ('set', 'clear') AND edited_at <= '2025-03-18 12:00:00' GROUP BY ALL)
+SELECT board_id, i, j,
+    CASE WHEN earlier.w IS NULL THEN 'gained' WHEN later.w IS NULL THEN 'lost' ELSE 'reweighted' END AS change,
+    earlier.w AS w_before, later.w AS w_after, deciding.edit_id
+FROM earlier FULL JOIN later USING (board_id, i, j) LEFT JOIN deciding USING (board_id, i, j)
+WHERE earlier.w IS DISTINCT FROM later.w"""
+
 CELL_HISTORY = f"""
 WITH {EDITS},
 changes AS (

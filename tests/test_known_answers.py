@@ -186,3 +186,23 @@ def test_region_matching(run):
             (2, "expected", 0, 0, 1, 0, None, None, None),
         ],
     )
+
+
+def test_board_changes_between(run):
+    since, during, until, later = (datetime(2025, 3, day, 12) for day in (11, 14, 18, 19))
+    cells = [(1, 0, j, 5) for j in (0, 1, 1, 2, 3)]
+    edits = [
+        (1, 1, 0, 0, "clear", None, until),
+        (2, 1, 0, 1, "set", 7, during),
+        (3, 1, 0, 1, "set", 8, later),
+        # Cleared and set again to its old weight.
+        (4, 1, 0, 2, "clear", None, during),
+        (5, 1, 0, 2, "set", 5, during),
+        # Already empty at the start.
+        (6, 1, 0, 3, "clear", None, since),
+        (7, 1, 0, 3, "set", None, during),
+        (8, 1, 0, 4, "set", 2, since),
+        (9, 1, 0, 5, "clear", None, during),
+    ]
+    expected = [(1, 0, 0, "lost", 5, None, 1), (1, 0, 1, "reweighted", 10, 7, 2), (1, 0, 3, "gained", None, 1, 7)]
+    assert_rows(run("board_changes_between", board_cells=cells, cell_edits=edits * 2), expected)
