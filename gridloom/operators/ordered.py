@@ -13,6 +13,8 @@ from gridloom.functions.times import MINUTE_US, micros_between
 from gridloom.operators.joins import join_on, union_all
 
 TIME_SLICE_US = 10 * MINUTE_US
+# A slice of summaries spans 2 to the power of this many slices of the level below.
+SLICE_LEVEL_BITS = 8
 MEDIAN_BUCKETS_PER_DOUBLING = 256
 SMALLEST_EXPONENT = -1074
 
@@ -26,11 +28,13 @@ def with_preceding(
     order: Sequence[Column | str],
     slice_of: Column,
     folds: Mapping[str, Fold],
+    n_levels: int = 1,
 ) -> DataFrame:
     """Add, under each name in ``folds``, the fold over all earlier rows of the key; null where there are none.
 
     ``slice_of`` must never decrease along ``order``. Each slice starts with an extra row that holds the fold of all
-    slices before it, so a window over the slice alone gives the result for the whole key.
+    slices before it, so a window over the slice alone gives the result for the whole key. Where one key may have very
+    many slices, further ``n_levels`` slice their summaries in turn.
     """
 
     def folded_over(window: Window) -> dict[str, Column]:
@@ -38,12 +42,15 @@ def with_preceding(
         return {name: fold(name).over(earlier) for name, (fold, _) in folds.items()}
 
     sliced = rows.withColumns({"_slice": slice_of, **{name: value for name, (_, value) in folds.items()}})
-    openings = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
-        .withColumns(folded_over(Window.partitionBy(*keys).orderBy("_slice")))
-        .dropna(how="all", subset=list(folds))
-    )
+    summaries = sliced.groupBy(*keys, "_slice").agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
+    if n_levels > 1:
+        again = {name: (fold, F.col(name)) for name, (fold, _) in folds.items()}
+        placed, coarser = summaries.withColumnRenamed("_slice", "_place"), F.shiftright("_place", SLICE_LEVEL_BITS)
+        openings = with_preceding(placed, keys, ["_place"], coarser, again, n_levels - 1)
+        openings = openings.withColumnRenamed("_place", "_slice")
+    else:
+        openings = summaries.withColumns(folded_over(Window.partitionBy(*keys).orderBy("_slice")))
+    openings = openings.dropna(how="all", subset=list(folds))
     return (
         union_all([sliced.withColumn("_is_row", F.lit(True)), openings.withColumn("_is_row", F.lit(False))])
         .withColumns(folded_over(Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order)))
