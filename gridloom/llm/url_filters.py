@@ -49,7 +49,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     # In descending order of time, the earliest of the preceding entries is the next one.
     time_slice = time_slot(F.col("valid_from"), TIME_SLICE_US)
     next_entry = {"replaced_at": (F.min, F.col("valid_from"))}
-    periods = with_preceding(changes, LISTING, [F.desc("valid_from")], -time_slice, next_entry)
+    periods = with_preceding(changes, LISTING, [F.desc("valid_from")], -time_slice, next_entry, n_levels=2)
     valid_to = F.least("replaced_at", "entry.expires_at").alias("valid_to")
     intervals = periods.select(*LISTING, "entry.action", "valid_from", valid_to)
     return intervals.where("action != 'remove' AND (valid_to IS NULL OR valid_from < valid_to)")
@@ -120,8 +120,9 @@ def _as_of(lookups: DataFrame, intervals: DataFrame) -> DataFrame:
     interval = F.struct("valid_from", "valid_to", "action").alias("interval")
     timeline = union_all([lookups, intervals.select(*LISTING, F.col("valid_from").alias("at"), interval)])
     is_lookup, time_slice = F.isnull("interval"), time_slot(F.col("at"), TIME_SLICE_US)
+    latest = {"latest": (F.max, F.col("interval"))}
     return (
-        with_preceding(timeline, LISTING, ["at", is_lookup], time_slice, {"latest": (F.max, F.col("interval"))})
+        with_preceding(timeline, LISTING, ["at", is_lookup], time_slice, latest, n_levels=2)
         .where(is_lookup & F.expr("latest IS NOT NULL AND (latest.valid_to IS NULL OR at < latest.valid_to)"))
         .select(*LISTING, "at", "latest.*")
     )
