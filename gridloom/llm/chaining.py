@@ -1,13 +1,17 @@
 """Collinear chaining and alignment of the seeds that one document shares with one source.
 
-A *match* ``(start, source_start, length)`` says that ``length`` words are the same in both. Spark gathers the matches
+A *match* ``(start, source_start, length)`` says that ``length`` words are the same in both. Spark gathers the words
 of each pair of documents; these steps see one pair at a time.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
+import numpy as np
+import xxhash
+
 Match = tuple[int, int, int]
 
 # What a chain pays for each word that it skips in either document. A matched word earns 1.
@@ -42,6 +46,32 @@ class PrefixMaxima:
         return best
 
 
+def anchor_words(min_words: int, min_identity: float) -> int:
+    """How many equal words every passage begins and ends with, since fewer can't pay for the edit next to them."""
+    return min(math.ceil(min_identity / (1 - min_identity) - 1e-9), min_words) if min_identity < 1 else min_words
+
+
+def window_limits(min_words: int, min_identity: float) -> tuple[int, int]:
+    """How many words of the source a passage's first ``min_words`` can span, and how many of them it can lack."""
+    return int(min_words / min_identity + 1e-6), int(min_words * (1 - min_identity) + 1e-6)
+
+
+def kmer_hashes(words: np.ndarray, k: int) -> np.ndarray:
+    """A 64-bit hash of the ``k`` coded words from each position on."""
+    words, n = words.astype(np.uint64), max(len(words) - k + 1, 0)
+    return sum(words[place : place + n] * np.uint64(xxhash.xxh64_intdigest(b"", place) | 1) for place in range(k))
+
+
+def align_documents(words: np.ndarray, source: np.ndarray, min_words: int, min_identity: float) -> list[Passage]:
+    """The passages that a document shares with a source. Both are seeded whole, with all their k-mers."""
+    matches = _maximal_matches(words, source, anchor_words(min_words, min_identity))
+    words, source, passages = words.tolist(), source.tolist(), []
+    for chain in chain_matches(matches, max_gap=2 * min_words) if matches else ():
+        if _end(chain[-1]) - chain[0][0] >= min_words:
+            passages += _align_around(chain, words, source, min_words, min_identity)
+    return passages
+
+
 def chain_matches(matches: Iterable[Match], max_gap: int) -> Iterator[list[Match]]:
     """Part matches, given in order of their starts, into chains that advance in both documents, the best one first.
 
@@ -98,6 +128,46 @@ def align_chain(
     ]
 
 
+def _align_around(
+    chain: Sequence[Match], words: Sequence[int], source: Sequence[int], min_words: int, min_identity: float
+) -> list[Passage]:
+    """The passages in the excerpts around a chain."""
+    (first_x, first_y, _), (last_x, last_y, n), margin = chain[0], chain[-1], min_words
+    x, y = max(first_x - margin, 0), max(first_y - margin, 0)
+    excerpts = words[x : last_x + n + margin], source[y : last_y + n + margin]
+    found = align_chain([(a - x, b - y, length) for a, b, length in chain], *excerpts, min_words, min_identity)
+    return [Passage(x + p.start, x + p.end, y + p.source_start, y + p.source_end, p.identity) for p in found]
+
+
+def _maximal_matches(words: np.ndarray, source: np.ndarray, k: int) -> list[Match]:
+    """All matches of ``k`` words or more that can't be extended, in order of their starts and the longest first."""
+    if min(len(words), len(source)) < k:
+        return []
+    _, kmers = np.unique(np.concatenate([kmer_hashes(words, k), kmer_hashes(source, k)]), return_inverse=True)
+    own, theirs = kmers[: len(words) - k + 1], kmers[len(words) - k + 1 :]
+    x, y = _match_starts(words, source, own, theirs)
+    x_back, y_back = _match_starts(words[::-1], source[::-1], own[::-1], theirs[::-1])
+    # Along a diagonal, starts and ends take turns.
+    starts, ends = np.lexsort((x, y - x)), np.lexsort((-x_back, x_back - y_back))
+    x, y, n = x[starts], y[starts], len(words) - x_back[ends] - x[starts]
+    order = np.lexsort((y, -n, x))
+    return list(zip(x[order].tolist(), y[order].tolist(), n[order].tolist()))
+
+
+def _match_starts(
+    words: np.ndarray, source: np.ndarray, own: np.ndarray, theirs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of equally numbered k-mers that follow different words. Pairs inside a match are never listed."""
+    x, y = np.flatnonzero(np.isin(own, theirs, kind="table")), np.flatnonzero(np.isin(theirs, own, kind="table"))
+    own = own[x] << 33 | np.where(x > 0, words[x - 1].astype(np.int64), 1 << 32)
+    theirs = theirs[y] << 33 | np.where(y > 0, source[y - 1].astype(np.int64), (1 << 32) + 1)
+    order = np.argsort(theirs)
+    lows = np.searchsorted(theirs[order], np.concatenate([own >> 33 << 33, own + 1]))
+    counts = np.searchsorted(theirs[order], np.concatenate([own, ((own >> 33) + 1) << 33])) - lows
+    partners = np.arange(counts.sum()) + np.repeat(lows - np.cumsum(counts) + counts, counts)
+    return np.repeat(np.concatenate([x, x]), counts), y[order[partners]]
+
+
 def _covering(matches: Iterable[Match]) -> tuple[list[Match], list[Match]]:
     """The fewest matches that cover the same words of the document, and the part of each beyond the one before it."""
     kept, own_parts = [], []

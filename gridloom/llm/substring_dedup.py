@@ -1,15 +1,16 @@
 """Finding passages that repeat across documents, word for word or with small edits, by collinear chaining.
 
-1. Every document is seeded where a k-mer of words has the lowest hash of a window, so equal text gets equal seeds.
-2. Each shared seed is joined to its first occurrence in the corpus. A passage in n documents thus gives n - 1 pairs.
-3. The matches of each pair of documents are chained in order, with a cost for the gaps between them.
-4. The words around each chain are fetched from both documents and aligned, which finds the passages' exact ends.
-
-A short k-mer may first occur in an unrelated document. Each seed is therefore joined a second time, as the
-``min_words`` words from its position on, and those can only occur in a true source.
+1. Every document is seeded where a k-mer of words has the lowest hash of a window, so equal text gets equal seeds. Each
+   seed, and the ``min_words`` words from it on, is joined to its first occurrence. That settles plain copies cheaply: a
+   passage in n documents gives n - 1 pairs.
+2. All k-mers of the corpus then tell where further passages can lie. There, each k-mer that no passage covers yet meets
+   all its earlier holders. The first one with enough of the surrounding words is tried, and if the k-mer still isn't
+   covered, all the others are.
+3. Each pair of documents is seeded again in full. Its matches are chained in order, with a cost for the gaps between
+   them, and the words around each chain are aligned, which finds the passages' exact ends.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,20 +18,21 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridloom.llm.chaining import Match, align_chain, chain_matches
+from gridloom.llm.chaining import align_documents
 from gridloom.llm.columns import apply_to_rows, apply_to_texts, clean_text, slices, spare_name
+from gridloom.llm.passage_windows import meetings, open_stretches, open_windows, source_windows
+from gridloom.llm.shared_stretches import CODE_BYTES, coded_texts, shared_stretches
 from gridloom.llm.spans import cut_words, merge_spans, total_length
 from gridloom.llm.text import WHITESPACE, flat_bytes
 from gridloom.operators.joins import join_salted, never_broadcast
 from gridloom.sources.scratch import materialize
 
-CODE_BYTES = 4
+PAIR = ["id", "source_id"]
 SEEDS = "start int, seed long, long_seed int, is_shared boolean, is_envoy boolean"
-CHAINS = "array<array<struct<start: int, source_start: int, length: int>>>"
 PASSAGES = "array<struct<start: int, end: int, source_start: int, source_end: int, identity: double>>"
 
 
@@ -38,9 +40,10 @@ PASSAGES = "array<struct<start: int, end: int, source_start: int, source_end: in
 class PassageSettings:
     """A passage has at least ``min_words`` words, and ``min_identity`` of its alignment's columns hold equal words.
 
-    Seeds are ``seed_words`` long, and at most ``seed_spacing`` words apart. An exact repeat of ``min_words +
-    seed_spacing - 1`` words, 50 by default, is always found. A shorter or edited one is found if the seeds that survive
-    in it span ``min_chain_words``.
+    Every beginning and every end of a passage reaches that identity too, so edits at its edges are left out of it.
+
+    The other settings shape the first, cheap search, whose misses the later ones make up for. Its seeds are
+    ``seed_words`` long and at most ``seed_spacing`` words apart, and those of a pair must span ``min_chain_words``.
     """
 
     min_words: int = 40
@@ -62,16 +65,32 @@ def find_repeated_passages(
     """``(id, start, end, source_id, source_start, source_end, identity)`` for passages that a smaller id holds too.
 
     Words are parted by ASCII whitespace, with A to Z lower-cased. Positions count words from 0, and ends are exclusive.
-    Passages from different sources may overlap. Repeats within one document don't count.
+    Passages from different sources may overlap, but no further sources are sought for words that have one. Repeats
+    within one document don't count.
 
     Null and short texts have no passages, and long ones are searched whole. Rows with a null id take no part, rows that
     share an id count as copies of one document, other columns are ignored, and an empty table gives an empty one.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     seeds = materialize(_shared_seeds(rows, settings), "shared-seeds")
-    chains = materialize(_chains(_matches(seeds, settings), settings), "chains")
-    passages = _aligned(_with_excerpts(chains, rows, settings), settings)
-    return materialize(passages.distinct(), "passages").withColumnRenamed("id", id_col)
+    tried = materialize(_first_pairs(_matches(seeds, settings), settings), "pairs")
+    passages = materialize(_aligned(tried, rows, settings), "passages")
+
+    limits = settings.min_words, settings.min_identity
+    stretches, sources = materialize(shared_stretches(rows, *limits), "shared-stretches"), None
+    for first_only in (True, False):
+        unsettled = materialize(open_stretches(stretches, passages), "open-stretches")
+        if unsettled.isEmpty():
+            break
+        windows = materialize(open_windows(rows, unsettled, *limits), "open-windows")
+        if sources is None:
+            sources = materialize(source_windows(rows, stretches, windows, *limits), "source-windows")
+        met = meetings(windows, sources, *limits)
+        if first_only:
+            met = met.groupBy("id", "window").agg(F.min("source_id").alias("source_id"))
+        pairs = materialize(met.select(*PAIR).distinct().join(tried, PAIR, "left_anti"), "pairs")
+        tried, passages = tried.union(pairs), passages.union(materialize(_aligned(pairs, rows, settings), "passages"))
+    return passages.withColumnRenamed("id", id_col)
 
 
 def cut_repeated_passages(
@@ -124,66 +143,27 @@ def _matches(seeds: DataFrame, settings: PassageSettings) -> DataFrame:
     )
 
 
-def _chains(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """``(id, source_id, chain)``. A pair has at most two matches per seed, however popular the source is."""
-    pairs = matches.groupBy("id", "source_id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "source_start", "length"))).alias("matches"),
-        (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("reach"),
-    )
-    chains = apply_to_rows(partial(_long_chains, settings), ["matches"], CHAINS)
-    promising = pairs.where(F.col("reach") >= settings.min_chain_words)
-    return promising.select("id", "source_id", F.explode(chains).alias("chain"))
-
+def _first_pairs(matches: DataFrame, settings: PassageSettings) -> DataFrame:
+    """``(id, source_id)`` for the pairs whose matches span ``min_chain_words``."""
+    pairs = matches.groupBy(*PAIR).agg((F.max(F.col("start") + F.col("length")) - F.min("start")).alias("reach"))
+    return pairs.where(F.col("reach") >= settings.min_chain_words).select(*PAIR)
 
-def _with_excerpts(chains: DataFrame, rows: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Give each chain the coded words of both documents, from ``min_words`` before it to as many after it.
-
-    Both sides are fetched in one join, so the corpus moves once, and only the excerpts move on.
-    """
-    first, last = F.col("chain")[0], F.element_at("chain", -1)
-
-    def request(holder: str, start: str, chain: Column) -> Column:
-        origin = F.greatest(first[start] - settings.min_words, F.lit(0))
-        n_words = last[start] + last["length"] + settings.min_words - origin
-        return F.struct(F.col(holder).alias("holder"), origin.alias("origin"), n_words.alias("n"), chain.alias("chain"))
-
-    both = F.array(request("id", "start", F.col("chain")), request("source_id", "source_start", F.lit(None)))
-    requests = chains.select("id", "source_id", first["start"].alias("chain_start"), F.inline(both))
-    coded = rows.select(F.col("id").alias("holder"), apply_to_texts(_coded_texts, "text", "binary").alias("codes"))
-    codes = F.substr("codes", CODE_BYTES * F.col("origin") + 1, CODE_BYTES * F.col("n")).alias("codes")
-    excerpt, is_own = F.col("excerpt"), F.col("holder") == F.col("id")
-    return (
-        join_salted(requests, never_broadcast(coded), ["holder"], ["id", "chain_start"])
-        .withColumn("excerpt", F.struct("origin", codes, "chain"))
-        .groupBy("id", "source_id", "chain_start")
-        .agg(F.max(F.when(is_own, excerpt)).alias("own"), F.max(F.when(~is_own, excerpt)).alias("source"))
-    )
 
-
-def _aligned(excerpts: DataFrame, settings: PassageSettings) -> DataFrame:
+def _aligned(pairs: DataFrame, rows: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The passages of each pair of documents. Only the documents of these pairs move, as coded words."""
+    both = pairs
+    for holder, other, name in (("source_id", "id", "source"), ("id", "source_id", "own")):
+        texts = rows.withColumnRenamed("id", holder).join(pairs.select(holder), holder, "left_semi")
+        coded = texts.select(holder, apply_to_texts(coded_texts, "text", "binary").alias(name))
+        both = join_salted(both, never_broadcast(coded), [holder], [other], counts=pairs.groupBy(holder).count())
     passages = apply_to_rows(partial(_passages, settings), ["own", "source"], PASSAGES)
-    return excerpts.select("id", "source_id", F.inline(passages)).select(
-        "id", "start", "end", "source_id", "source_start", "source_end", "identity"
-    )
-
-
-def _long_chains(settings: PassageSettings, matches: Iterable[dict]) -> list[list[Match]]:
-    chains = chain_matches((tuple(match.values()) for match in matches), max_gap=2 * settings.min_words)
-    return [chain for chain in chains if chain[-1][0] + chain[-1][2] - chain[0][0] >= settings.min_chain_words]
-
-
-def _passages(settings: PassageSettings, own: dict, source: dict) -> list[tuple]:
-    x, y = own["origin"], source["origin"]
-    chain = [(match["start"] - x, match["source_start"] - y, match["length"]) for match in own["chain"]]
-    words, source_words = (np.frombuffer(side["codes"], np.uint32).tolist() for side in (own, source))
-    found = align_chain(chain, words, source_words, settings.min_words, settings.min_identity)
-    return [(x + p.start, x + p.end, y + p.source_start, y + p.source_end, p.identity) for p in found]
+    found = both.select(*PAIR, F.inline(passages))
+    return found.select("id", "start", "end", "source_id", "source_start", "source_end", "identity").distinct()
 
 
-def _coded_texts(texts: pa.Array) -> pa.Array:
-    """Each text as the 32-bit hashes of its words."""
-    words = (text.lower().split() for text in texts.cast(pa.large_binary()).to_pylist())
-    return pa.array([b"".join(map(xxhash.xxh32_digest, own)) for own in words], pa.binary())
+def _passages(settings: PassageSettings, own: bytes, source: bytes) -> list[tuple]:
+    words, source_words = (np.frombuffer(codes, np.uint32) for codes in (own, source))
+    return list(map(tuple, align_documents(words, source_words, settings.min_words, settings.min_identity)))
 
 
 def _seed_batches(settings: PassageSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +177,7 @@ def _seed_batches(settings: PassageSettings, batches: Iterator[pa.RecordBatch])
 
 def _seeds(settings: PassageSettings, docs: pa.RecordBatch) -> pa.RecordBatch:
     """The lowest k-mer of every window, with the hash of ``min_words`` words from there if the text has as many."""
-    data, offsets = flat_bytes(_coded_texts(docs["text"]))
+    data, offsets = flat_bytes(coded_texts(docs["text"]))
     bounds = offsets // CODE_BYTES
     doc = np.repeat(np.arange(len(docs)), np.diff(bounds))
     words_left = bounds[doc + 1] - np.arange(len(doc))

@@ -84,6 +84,15 @@ def test_every_repeat_of_fifty_words_is_covered_and_every_passage_is_true(spark)
             assert own == source or edit_distance(own, source) <= len(own) / 4
 
 
+def test_an_edited_copy_is_found_although_all_its_phrases_occur_earlier(spark):
+    passage = random_words("scattered", 100)
+    # The edits are made up for the test.
+    edited = ["changed" if k % 25 == 12 else word for k, word in enumerate(passage)]
+    parts = [words[k : k + 36] for words in (passage, edited) for k in range(65)] + [passage, edited]
+    found = find_repeated_passages(docs_frame(spark, [" ".join(words) for words in parts]))
+    assert_rows(found, [(131, 0, 100, 130, 0, 100, 0.96)])
+
+
 def test_a_passage_of_many_documents_stays_only_in_the_first(spark):
     passage, long = " ".join(random_words("hot", 60)), " ".join(random_words("long", 100_000))
     rows = [(k, f"head{k}\n{passage}  tail{k}") for k in range(300)]
