@@ -63,12 +63,35 @@ def kmer_hashes(words: np.ndarray, k: int) -> np.ndarray:
 
 
 def align_documents(words: np.ndarray, source: np.ndarray, min_words: int, min_identity: float) -> list[Passage]:
-    """The passages that a document shares with a source. Both are seeded whole, with all their k-mers."""
-    matches = _maximal_matches(words, source, anchor_words(min_words, min_identity))
-    words, source, passages = words.tolist(), source.tolist(), []
+    """The passages that a document shares with a source. Both are seeded whole, with all their k-mers.
+
+    Where the source repeats itself, chaining may prefer a match that leads nowhere. A match that the chains' passages
+    leave out is therefore extended on its own, if enough of the words after it or before it are shared.
+    """
+    k = anchor_words(min_words, min_identity)
+    matches = _maximal_matches(words, source, k)
+    words, source, passages, is_found = words.tolist(), source.tolist(), [], bytearray(len(words))
+    backwards = words[::-1], source[::-1]
+
+    def align(chain: Sequence[Match]) -> None:
+        if _end(chain[-1]) - chain[0][0] < min_words:
+            return
+        for passage in _align_around(chain, words, source, min_words, min_identity):
+            if is_found.find(0, passage.start, passage.end) >= 0:
+                is_found[passage.start : passage.end] = b"\1" * (passage.end - passage.start)
+                passages.append(passage)
+
     for chain in chain_matches(matches, max_gap=2 * min_words) if matches else ():
-        if _end(chain[-1]) - chain[0][0] >= min_words:
-            passages += _align_around(chain, words, source, min_words, min_identity)
+        align(chain)
+    for x, y, n in matches:
+        x_back, y_back = len(words) - x - n, len(source) - y - n
+        if is_found.find(0, x, x + n) >= 0 and (
+            _may_begin_passage((words, source), x, y, k, min_words, min_identity)
+            or _may_begin_passage(backwards, x_back, y_back, k, min_words, min_identity)
+        ):
+            before = _extension(backwards, x_back, y_back, min_words, min_identity)
+            chain = [(len(words) - a - length, len(source) - b - length, length) for a, b, length in before[:0:-1]]
+            align(chain + _extension((words, source), x, y, min_words, min_identity))
     return passages
 
 
@@ -131,12 +154,73 @@ def align_chain(
 def _align_around(
     chain: Sequence[Match], words: Sequence[int], source: Sequence[int], min_words: int, min_identity: float
 ) -> list[Passage]:
-    """The passages in the excerpts around a chain."""
+    """The passages in the excerpts around a chain, which grow until they reach ``min_words`` beyond all passages."""
     (first_x, first_y, _), (last_x, last_y, n), margin = chain[0], chain[-1], min_words
-    x, y = max(first_x - margin, 0), max(first_y - margin, 0)
-    excerpts = words[x : last_x + n + margin], source[y : last_y + n + margin]
-    found = align_chain([(a - x, b - y, length) for a, b, length in chain], *excerpts, min_words, min_identity)
-    return [Passage(x + p.start, x + p.end, y + p.source_start, y + p.source_end, p.identity) for p in found]
+    while True:
+        x, y = max(first_x - margin, 0), max(first_y - margin, 0)
+        excerpts = words[x : last_x + n + margin], source[y : last_y + n + margin]
+        found = align_chain([(a - x, b - y, length) for a, b, length in chain], *excerpts, min_words, min_identity)
+        found = [Passage(x + p.start, x + p.end, y + p.source_start, y + p.source_end, p.identity) for p in found]
+        overhangs = (
+            max(first_x - p.start, first_y - p.source_start, p.end - last_x - n, p.source_end - last_y - n)
+            for p in found
+        )
+        if max(overhangs, default=0) + min_words <= margin:
+            return found
+        margin *= 2
+
+
+def _may_begin_passage(
+    texts: tuple[list[int], list[int]], x: int, y: int, k: int, min_words: int, min_identity: float
+) -> bool:
+    """Whether enough of the next ``min_words`` words are shared, and then either a closing k-mer or further words."""
+    words, source = texts
+
+    def has_enough(n_words: int) -> bool:
+        n_source_words, n_spare = window_limits(n_words, min_identity)
+        own, theirs = words[x : x + n_words], source[y : y + n_source_words]
+        for word in set(own):
+            n_spare -= max(own.count(word) - theirs.count(word), 0)
+            if n_spare < 0:
+                return False
+        return len(own) == n_words
+
+    if not has_enough(min_words):
+        return False
+    longer, _ = window_limits(min_words, min_identity)
+    own, theirs = words[x + min_words - k : x + longer], source[y : y + window_limits(longer, min_identity)[0]]
+    own_kmers, their_kmers = (zip(*(side[place:] for place in range(k))) for side in (own, theirs))
+    return not set(own_kmers).isdisjoint(their_kmers) or has_enough(longer)
+
+
+def _extension(texts: tuple[list[int], list[int]], x: int, y: int, min_words: int, min_identity: float) -> list[Match]:
+    """The matches of the best alignment from the start of a match on, by the furthest reach of each number of edits.
+
+    A path ends where it falls below ``min_identity``, or behind the best one by a gap that would part a chain.
+    """
+    words, source = texts
+    best, best_path, n_edits, reached = -1.0, None, 0, {y - x: (x, 0, None)}
+    while reached:
+        following = {}
+        for diagonal, (start, n_equal, path) in reached.items():
+            end, limit = start, min(len(words), len(source) - diagonal)
+            while end < limit and words[end] == source[end + diagonal]:
+                end += 1
+            if end > start:
+                n_equal, path = n_equal + end - start, (path, (start, start + diagonal, end - start))
+            score = n_equal - min_identity * (n_equal + n_edits)
+            if end > start and score >= best - 1e-6:
+                best, best_path = score, path
+            if end < limit and score - min_identity >= max(best - 2 * min_words * min_identity, -1e-6):
+                for other, place in ((diagonal, end + 1), (diagonal - 1, end + 1), (diagonal + 1, end)):
+                    if other not in following or (place, n_equal) > following[other][:2]:
+                        following[other] = (place, n_equal, path)
+        reached, n_edits = following, n_edits + 1
+    matches = []
+    while best_path:
+        best_path, match = best_path
+        matches.append(match)
+    return matches[::-1]
 
 
 def _maximal_matches(words: np.ndarray, source: np.ndarray, k: int) -> list[Match]:

@@ -1,18 +1,19 @@
 """Meeting every earlier document that may hold a passage, wherever words aren't accounted for yet.
 
 A passage begins and ends with a shared k-mer, and its first and last ``min_words`` words reach ``min_identity`` on
-their own. A *window* is a k-mer with a bitmap of the words after it, or of those before it. Windows meet on the k-mer,
-and the bitmaps rule out the holders that lack too many of the words.
+their own. Soon after these it either closes with another shared k-mer or still reaches that identity. A *window* is a
+k-mer with bitmaps of the words and closing k-mers after it, or of those before it. Windows meet on the k-mer, and the
+bitmaps rule out the holders that fail these tests. Bits that collide only let more holders through.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
-from operator import add
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,12 +23,22 @@ from gridloom.llm.shared_stretches import coded_texts
 from gridloom.llm.spans import merge_spans
 from gridloom.operators.joins import join_salted, never_broadcast
 
-BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
-WINDOWS = ", ".join(f"{name} long" for name in ("key", "context", *BITMAP))
+BITMAP_BITS = 256
+BITMAPS = [f"{name}_{part}" for name in ("near", "far", "closing") for part in range(BITMAP_BITS // 64)]
+WINDOWS = ", ".join(f"{name} long" for name in ("key", "context", *BITMAPS))
 KEY_FILTER_BITS = 1 << 26
 WINDOWS_PER_STEP = 10_000
 
 
+class Reach(NamedTuple):
+    """The words in a k-mer and in a window's two bitmaps of words. Closing k-mers end from ``shortest`` to ``far``."""
+
+    k: int
+    shortest: int
+    near: int
+    far: int
+
+
 def open_stretches(stretches: DataFrame, passages: DataFrame) -> DataFrame:
     """``(id, stretches, found)`` for the documents with later stretches that the passages found don't cover."""
     found = passages.groupBy("id").agg(merge_spans(F.collect_list(F.struct("start", "end"))).alias("found"))
@@ -39,8 +50,8 @@ def open_stretches(stretches: DataFrame, passages: DataFrame) -> DataFrame:
 
 def open_windows(rows: DataFrame, stretches: DataFrame, min_words: int, min_identity: float) -> DataFrame:
     """The windows in :func:`open_stretches` whose k-mer isn't covered, or which bridge words that aren't."""
-    k = anchor_words(min_words, min_identity)
-    return _windows(rows, stretches, k, min_words, partial(_is_open, k, min_words))
+    k, (far, _) = anchor_words(min_words, min_identity), window_limits(min_words, min_identity)
+    return _windows(rows, stretches, Reach(k, min_words, min_words, far), partial(_is_open, k, min_words))
 
 
 def source_windows(
@@ -54,19 +65,27 @@ def source_windows(
     key_filter[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
 
     listed = stretches.where("NOT is_later").groupBy("id").agg(F.expr("collect_list(struct(start, end)) AS stretches"))
-    k, (n_words, _) = anchor_words(min_words, min_identity), window_limits(min_words, min_identity)
-    windows = _windows(rows, listed, k, n_words, partial(_is_wanted, key_filter))
-    return windows.groupBy("key", "context", *BITMAP).agg(F.min("id").alias("source_id")).drop("context")
+    near, _ = window_limits(min_words, min_identity)
+    far, _ = window_limits(near, min_identity)
+    reach = Reach(anchor_words(min_words, min_identity), int(min_identity * min_words), near, far)
+    windows = _windows(rows, listed, reach, partial(_is_wanted, key_filter))
+    return windows.groupBy("key", "context", *BITMAPS).agg(F.min("id").alias("source_id")).drop("context")
 
 
 def meetings(windows: DataFrame, sources: DataFrame, min_words: int, min_identity: float) -> DataFrame:
     """``(id, window, source_id)`` for every earlier holder of a window's k-mer that has enough of its words."""
-    sources = sources.withColumnsRenamed({name: f"source_{name}" for name in BITMAP})
-    n_missing = reduce(add, (F.expr(f"bit_count({name} & ~source_{name})") for name in BITMAP))
-    _, max_missing = window_limits(min_words, min_identity)
+
+    def has_enough(bitmap: str, n_words: int) -> Column:
+        missing = " + ".join(f"bit_count({name} & ~source_{name})" for name in BITMAPS if name.startswith(bitmap))
+        return F.expr(missing) <= window_limits(n_words, min_identity)[1]
+
+    common = [F.expr(f"{name} & source_{name}") != 0 for name in BITMAPS if name.startswith("closing")]
+    may_close = (common[0] | common[1]) & (common[2] | common[3])
+    may_go_on = has_enough("far", window_limits(min_words, min_identity)[0])
+    sources = sources.withColumnsRenamed({name: f"source_{name}" for name in BITMAPS})
     met = join_salted(windows, never_broadcast(sources), ["key"], ["id"])
-    met = met.where((F.col("source_id") < F.col("id")) & (n_missing <= max_missing))
-    return met.select("id", F.xxhash64("key", *BITMAP).alias("window"), "source_id")
+    met = met.where((F.col("source_id") < F.col("id")) & has_enough("near", min_words) & (may_close | may_go_on))
+    return met.select("id", F.xxhash64("key", *BITMAPS).alias("window"), "source_id")
 
 
 def _is_open(k: int, n_words: int, keys: np.ndarray, is_found: np.ndarray) -> np.ndarray:
@@ -78,15 +97,13 @@ def _is_wanted(key_filter: np.ndarray, keys: np.ndarray, is_found: np.ndarray) -
     return key_filter[(keys & (KEY_FILTER_BITS - 1)) >> 6] >> (keys & 63) & 1
 
 
-def _windows(rows: DataFrame, stretches: DataFrame, k: int, n_words: int, choose: Callable) -> DataFrame:
+def _windows(rows: DataFrame, stretches: DataFrame, reach: Reach, choose: Callable) -> DataFrame:
     schema = StructType([rows.schema["id"], *StructType.fromDDL(WINDOWS)])
     docs = rows.join(stretches, "id").withColumn("text", clean_text("text"))
-    return docs.mapInArrow(partial(_window_batches, k, n_words, choose), schema)
+    return docs.mapInArrow(partial(_window_batches, reach, choose), schema)
 
 
-def _window_batches(
-    k: int, n_words: int, choose: Callable, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _window_batches(reach: Reach, choose: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in (batch[part] for batch in batches for part in slices(batch["text"])):
         texts, parts = coded_texts(docs["text"]).to_pylist(), []
         for number, (text, doc) in enumerate(zip(texts, docs.drop_columns(["id", "text"]).to_pylist())):
@@ -95,32 +112,43 @@ def _window_batches(
             for span in doc.get("found", ()):
                 is_found[span["start"] : span["end"]] = True
             for span in (slice(span["start"], span["end"]) for span in doc["stretches"]):
-                parts += [(number, part) for part in _stretch_windows(k, n_words, choose, words[span], is_found[span])]
+                parts += [(number, part) for part in _stretch_windows(reach, choose, words[span], is_found[span])]
         if parts:
             owners = np.repeat([number for number, _ in parts], [len(part) for _, part in parts])
             columns = np.concatenate([part for _, part in parts]).T
-            yield pa.record_batch([docs["id"].take(owners), *columns], names=["id", "key", "context", *BITMAP])
+            yield pa.record_batch([docs["id"].take(owners), *columns], names=["id", "key", "context", *BITMAPS])
 
 
-def _stretch_windows(
-    k: int, n_words: int, choose: Callable, words: np.ndarray, is_found: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Rows of key, context and bitmap for the chosen windows of a stretch, which is read forwards and backwards."""
+def _stretch_windows(reach: Reach, choose: Callable, words: np.ndarray, is_found: np.ndarray) -> Iterator[np.ndarray]:
+    """Rows of key, context and bitmaps for the distinct chosen windows of a stretch, read forwards and backwards."""
     context = xxhash.xxh64_intdigest(words) >> 1
     for step in (1, -1):
-        keys = kmer_hashes(words[::step], k).view(np.int64) + step
-        chosen = np.flatnonzero(choose(keys, is_found[::step]))
+        keys = kmer_hashes(words[::step], reach.k).view(np.int64) + step
+        chosen = np.flatnonzero(choose(keys, is_found[::step])).tolist()
+        chosen = list({words[::step][at : at + reach.far].tobytes(): at for at in chosen}.values())
         for first in range(0, len(chosen), WINDOWS_PER_STEP):
-            at = chosen[first : first + WINDOWS_PER_STEP]
-            yield np.column_stack([keys[at], np.full(len(at), context), _bitmaps(words[::step], at, n_words)])
-
-
-def _bitmaps(words: np.ndarray, at: np.ndarray, n_words: int) -> np.ndarray:
-    """A bit for each of the ``n_words`` words from each position on. Every repeat of a word gets a bit of its own."""
-    n_bits, places = 64 * len(BITMAP), np.arange(n_words)
-    following = np.sort(np.r_[words.astype(np.int64), np.full(n_words, -1)][at[:, None] + places])
-    n_before = places - np.maximum.accumulate(places * (np.diff(following, prepend=-1) > 0), axis=1)
-    numbers = (following + n_before * (following // n_bits | 1)) % n_bits
-    bits = np.zeros((len(at), n_bits + 1), bool)
-    bits[np.arange(len(at))[:, None], np.where(following < 0, n_bits, numbers)] = True
-    return np.packbits(bits[:, :n_bits], axis=1).view(np.int64)
+            at, beyond = np.array(chosen[first : first + WINDOWS_PER_STEP]), np.full(reach.far, -1)
+            following = np.concatenate([words[::step], beyond])[at[:, None] + np.arange(reach.far)]
+            places = np.arange(max(reach.shortest - reach.k, 0), reach.far - reach.k + 1)
+            closing = np.concatenate([keys >> 32 & 0xFFFFFFFF, beyond])[at[:, None] + places]
+            bitmaps = _word_bitmaps(following[:, : reach.near]), _word_bitmaps(following), _kmer_bitmaps(closing)
+            yield np.column_stack([keys[at], np.full(len(at), context), *bitmaps])
+
+
+def _word_bitmaps(words: np.ndarray) -> np.ndarray:
+    """A bit for each word of a row. Every repeat of a word gets a bit of its own."""
+    words, places = np.sort(words), np.arange(words.shape[1])
+    n_before = places - np.maximum.accumulate(places * (np.diff(words, prepend=-1) > 0), axis=1)
+    return _bitmaps((words + n_before * (words // BITMAP_BITS | 1)) % BITMAP_BITS, words >= 0)
+
+
+def _kmer_bitmaps(kmers: np.ndarray) -> np.ndarray:
+    """A bit in each half of the bitmap for each k-mer of a row."""
+    half = BITMAP_BITS // 2
+    return _bitmaps(np.hstack([kmers % half, half + kmers // half % half]), np.hstack([kmers, kmers]) >= 0)
+
+
+def _bitmaps(numbers: np.ndarray, is_set: np.ndarray) -> np.ndarray:
+    bits = np.zeros((len(numbers), BITMAP_BITS + 1), bool)
+    bits[np.arange(len(numbers))[:, None], np.where(is_set, numbers, BITMAP_BITS)] = True
+    return np.packbits(bits[:, :BITMAP_BITS], axis=1).view(np.int64)

@@ -28,7 +28,7 @@ from gridloom.llm.passage_windows import meetings, open_stretches, open_windows,
 from gridloom.llm.shared_stretches import CODE_BYTES, coded_texts, shared_stretches
 from gridloom.llm.spans import cut_words, merge_spans, total_length
 from gridloom.llm.text import WHITESPACE, flat_bytes
-from gridloom.operators.joins import join_salted, never_broadcast
+from gridloom.operators.joins import join_salted, never_broadcast, spread
 from gridloom.sources.scratch import materialize
 
 PAIR = ["id", "source_id"]
@@ -157,7 +157,7 @@ def _aligned(pairs: DataFrame, rows: DataFrame, settings: PassageSettings) -> Da
         coded = texts.select(holder, apply_to_texts(coded_texts, "text", "binary").alias(name))
         both = join_salted(both, never_broadcast(coded), [holder], [other], counts=pairs.groupBy(holder).count())
     passages = apply_to_rows(partial(_passages, settings), ["own", "source"], PASSAGES)
-    found = both.select(*PAIR, F.inline(passages))
+    found = spread(both, *PAIR).select(*PAIR, F.inline(passages))
     return found.select("id", "start", "end", "source_id", "source_start", "source_end", "identity").distinct()
 
 

@@ -1,11 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from gridloom.llm.chaining import GAP_COST, Passage, align_chain, chain_matches
+from gridloom.llm.chaining import GAP_COST, Passage, align_chain, align_documents, chain_matches
 from gridloom.llm.substring_dedup import PassageSettings, cut_repeated_passages, find_repeated_passages
 from tests.helpers import assert_rows, frame, grouped, rows_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, docs_frame, random_words, with_clashing_columns
@@ -93,6 +94,27 @@ def test_an_edited_copy_is_found_although_all_its_phrases_occur_earlier(spark):
     assert_rows(found, [(131, 0, 100, 130, 0, 100, 0.96)])
 
 
+def test_edited_passages_are_found_whole_down_to_the_least_identity(spark):
+    parts, expected = [], []
+    for period in (5, 6, 7, 10, 20):
+        for n_words in (40, 50, 60, 70, 300):
+            passage = random_words(f"dense {period} {n_words}", (n_words // period + 1) * period - 1)
+            # The edits are made up for the test.
+            edited = [word if k % period else "changed" for k, word in enumerate(passage, start=1)]
+            expected.append((len(parts) + 1, 9, 9 + len(passage), len(parts)))
+            for words in (passage, edited):
+                parts.append([*random_words(f"head {len(parts)}", 9), *words, *random_words(f"tail {len(parts)}", 9)])
+    found = find_repeated_passages(docs_frame(spark, [" ".join(words) for words in parts]))
+    assert_rows(found.select("doc_id", "start", "end", "source_id"), expected)
+
+
+def test_longer_matches_elsewhere_in_the_source_hide_no_passage():
+    passage = np.arange(299, dtype=np.uint32)
+    edited = np.where(passage % 10 == 9, passage + 1000, passage)
+    phrases = [edited[k : k + 12] for k in reversed(range(290))]
+    assert align_documents(edited, np.concatenate([passage, *phrases]), 40, 0.8) == [Passage(0, 299, 0, 299, 270 / 299)]
+
+
 def test_a_passage_of_many_documents_stays_only_in_the_first(spark):
     passage, long = " ".join(random_words("hot", 60)), " ".join(random_words("long", 100_000))
     rows = [(k, f"head{k}\n{passage}  tail{k}") for k in range(300)]
