@@ -2,12 +2,13 @@
 
 Every word counts in the character n-grams, and those with a large enough share of the corpus are also known whole. Both
 parts are bounded by construction: the n-grams by their alphabet, and the known words by the inverse of that share.
+Words that matter however rare they are can be added to the known ones.
 """
 
 import math
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from gridloom.sources.scratch import materialize
 BOUNDARY = " "
 LAST_CHARACTER = chr(0x10FFFF)
 MIN_WORD_SHARE = 1e-6
+MIN_WORD_COUNT = 2
 MAX_WORD_LETTERS = 40
 # The length of the character n-grams that spell unknown words, and the weight that they have beside known words.
 ORDER = 3
@@ -37,7 +39,8 @@ class CharacterModel:
     only its last letters once no known word begins like it.
     """
 
-    def __init__(self, word_counts: Mapping[str, int], ngram_counts: Mapping[str, int]):
+    def __init__(self, word_counts: Mapping[str, int], ngram_counts: Mapping[str, int], least: int = MIN_WORD_COUNT):
+        self._ngram_counts, self._least = ngram_counts, least
         self._words = sorted(word_counts)
         self._cumulative = [0, *accumulate(word_counts[word] for word in self._words)]
         self._grams, self._totals, self._n_followers = Counter(), Counter(), Counter()
@@ -51,8 +54,11 @@ class CharacterModel:
 
     def words_by_count(self) -> list[str]:
         """The known words, the rarest first."""
-        counts = (after - before for before, after in pairwise(self._cumulative))
-        return [word for _, word in sorted(zip(counts, self._words))]
+        return [word for _, word in sorted((count, word) for word, count in self._word_counts().items())]
+
+    def knowing(self, words: Iterable[str]) -> "CharacterModel":
+        """The model that also knows these words. New ones get the ``least`` count that makes a word known."""
+        return CharacterModel(dict.fromkeys(words, self._least) | self._word_counts(), self._ngram_counts, self._least)
 
     def context_of(self, letters: str) -> str:
         """The context after the first letters of a word."""
@@ -66,6 +72,9 @@ class CharacterModel:
             known = self._steps[context, text] = self._step(context, text)
         return known
 
+    def _word_counts(self) -> dict[str, int]:
+        return {word: after - before for word, (before, after) in zip(self._words, pairwise(self._cumulative))}
+
     def _step(self, context: str, text: str) -> tuple[float, str]:
         cost = 0.0
         for character in text:
@@ -130,8 +139,9 @@ def train_character_model(
         raise ValueError("min_word_share must be above 0 and at most 1")
     words = materialize(count_words(docs, text_col), "word-counts")
     n_words = words.agg(F.sum("count")).first()[0] or 0
-    known = words.where((F.col("count") >= max(2, min_word_share * n_words)) & (F.length("word") <= MAX_WORD_LETTERS))
-    return CharacterModel(dict(known.collect()), dict(count_ngrams(words).collect()))
+    least = max(MIN_WORD_COUNT, math.ceil(min_word_share * n_words))
+    known = words.where((F.col("count") >= least) & (F.length("word") <= MAX_WORD_LETTERS))
+    return CharacterModel(dict(known.collect()), dict(count_ngrams(words).collect()), least)
 
 
 def _symbols(letters: str) -> str:

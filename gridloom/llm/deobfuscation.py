@@ -6,7 +6,7 @@ literal reading is always one of the paths, so numbers and names survive where n
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -47,20 +47,29 @@ STRETCH = re.compile(
 )
 PLAIN_LETTERS = re.compile(rf"(?:({_LETTER})(?!\1))*")
 REPEATS = re.compile(r"(.)(?=\1)")
+LONG_RUN = re.compile(r"(.)\1\1")
 
 # The number of characters read, what they stand for, and the channel's cost.
 Arc = tuple[int, str, float]
 
 
 class Deobfuscator:
-    """Restores texts under one character model, and remembers the short chunks that it has restored."""
+    """Restores texts under one character model, and remembers the short chunks that it has restored.
 
-    def __init__(self, model: CharacterModel):
-        self._model = model
-        words = model.words_by_count()
+    The words of ``lexicon``, and the beginnings of words in ``stems``, are known however rare they are in the corpus.
+    """
+
+    def __init__(self, model: CharacterModel, lexicon: Collection[str] = (), stems: Collection[str] = ()):
+        self._model = model.knowing([*lexicon, *stems])
+        words = self._model.words_by_count()
         self._usual_spelling = {REPEATS.sub("", word): word for word in words}
-        doubles = [2 * letter for letter in sorted(set("".join(words)))]
-        self._any_disguise = "|".join([_SIGN, f"(?: |{_INNER_SPACER})[^\\s]", *doubles])
+        self._stems, self._stem_letters = {}, max(map(len, stems), default=0)
+        for stem in stems:
+            self._stems.setdefault(REPEATS.sub("", stem), []).append(stem)
+        letters = "".join(sorted(set("".join(words))))
+        # Arrow's expressions can't refer back, so any letter beyond the known words' is taken as a possible repeat.
+        repeats = [*(2 * letter for letter in letters), f"[^\\P{{L}}{letters}]{{3}}"]
+        self._any_disguise = "|".join([_SIGN, f"(?: |{_INNER_SPACER})[^\\s]", *repeats])
         self._restored = {}
 
     def restore(self, texts: pa.Array) -> pa.Array:
@@ -105,10 +114,10 @@ class Deobfuscator:
         return reading
 
     def _restore_stretch(self, match: re.Match) -> str:
-        """Numbers and closing punctuation stay, and so do plain words unless a commoner one differs only in repeats."""
+        """Numbers and closing punctuation stay, and so do plain words whose repeated letters look meant."""
         stretch = match[0].rstrip("!*")
         if stretch.isalpha():
-            is_suspect = self._usual_spelling.get(REPEATS.sub("", stretch), stretch) != stretch
+            is_suspect = self._has_odd_repeats(stretch)
         else:
             is_suspect = any(map(str.isalpha, stretch))
         if not is_suspect:
@@ -118,6 +127,16 @@ class Deobfuscator:
         reading = self.decode(lattice(stretch[len(plain) :], bool(match["singles"])), self._model.context_of(plain))
         return plain + reading + match[0][len(stretch) :]
 
+    def _has_odd_repeats(self, word: str) -> bool:
+        """Whether a letter comes three times in a row, or a commoner word or a stem differs only in repeats."""
+        collapsed = REPEATS.sub("", word)
+        if collapsed == word:
+            return False
+        if LONG_RUN.search(word) or self._usual_spelling.get(collapsed, word) != word:
+            return True
+        stems = (stem for n in range(1, self._stem_letters + 1) for stem in self._stems.get(collapsed[:n], ()))
+        return not all(map(word.startswith, stems))
+
 
 def lattice(stretch: str, among_singles: bool) -> list[list[Arc]]:
     """The arcs that leave each position. A run of equal characters is read as a whole."""

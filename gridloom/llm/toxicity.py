@@ -45,6 +45,7 @@ class ToxicityTraining:
     """Chances are fitted on at most ``max_examples`` labelled rows, for the ``max_terms`` terms most tied to label 1.
 
     The character model is counted over all words, and knows those with a share of ``min_word_share`` or more whole.
+    It also knows every learned term, whatever its share.
     """
 
     max_examples: int = 20_000
@@ -89,9 +90,9 @@ def train_toxicity_model(
     ``labels`` has the id and ``toxic``, 0 or 1. Other labels, null ones and those of unknown ids are ignored, and 1
     wins if an id has both. Copies of a text count once. Without a toxic example, no score exceeds 0.01.
     """
-    deobfuscator = Deobfuscator(train_character_model(docs, training.min_word_share, text_col))
+    characters = train_character_model(docs, training.min_word_share, text_col)
     texts, marks = docs.select(id_col, text_col).toDF("id", "text"), labels.select(id_col, "toxic").toDF("id", "toxic")
-    terms = apply_to_texts(partial(_restored_terms, deobfuscator), "text", "array<string>")
+    terms = apply_to_texts(partial(_restored_terms, Deobfuscator(characters)), "text", "array<string>")
     examples = _labelled_sample(texts, marks, training.max_examples).select("toxic", terms.alias("terms"))
     examples = materialize(examples, "toxicity-examples")
 
@@ -99,7 +100,9 @@ def train_toxicity_model(
     present = examples.mapInArrow(partial(_term_numbers, candidates), "toxic boolean, terms array<int>").toArrow()
     chances, background = _fit_noisy_or(present["terms"].combine_chunks(), present["toxic"].to_numpy(), len(candidates))
     lexicon = {term: chance for term, chance in zip(candidates.to_pylist(), chances.tolist()) if chance > 0}
-    return ToxicityModel(deobfuscator, lexicon, background)
+    words = [term for term in lexicon if not term.endswith(STEM_MARK)]
+    stems = [term.removesuffix(STEM_MARK) for term in lexicon if term.endswith(STEM_MARK)]
+    return ToxicityModel(Deobfuscator(characters, words, stems), lexicon, background)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:

@@ -8,7 +8,7 @@ import pytest
 
 from gridloom.llm.character_model import CharacterModel, count_ngrams, count_words, train_character_model
 from gridloom.llm.deobfuscation import Deobfuscator, lattice
-from gridloom.llm.toxicity import drop_toxic, restored_text, score_toxicity, train_toxicity_model
+from gridloom.llm.toxicity import ToxicityTraining, drop_toxic, restored_text, score_toxicity, train_toxicity_model
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import DOCS, ODD_TEXTS, assert_columns_unchanged, by_id, docs_frame, with_clashing_columns
 
@@ -95,6 +95,22 @@ def test_disguised_insults_are_restored_and_caught(spark, model):
     assert_rows(scored.select("text", restored_text("text", model), "predicted"), expected)
 
 
+def test_an_insult_too_rare_to_be_known_is_still_restored(spark):
+    # The insults and their disguises are made up for the test.
+    texts = [" ".join([*HARMLESS, str(k)] + ["stupid"] * (k < 4)) for k in range(200)]
+    labels = frame(spark, LABELS, [(k, int(k < 4)) for k in range(200)])
+    model = train_toxicity_model(docs_frame(spark, texts), labels, ToxicityTraining(min_word_share=0.002))
+    disguised = pa.array(["stuuupid", "sstupid", "stuupid", "stuuupidly"])
+    assert model.deobfuscator.restore(disguised).to_pylist() == ["stupid", "stupid", "stupid", "stupidly"]
+    assert min(model.scores(disguised)) > 0.5
+
+
+def test_a_long_run_is_decoded_although_no_word_is_known():
+    deobfuscator = Deobfuscator(CharacterModel({}, trigrams(["quartz", "привет"])))
+    # The stretched spellings are made up for the test.
+    assert deobfuscator.restore(pa.array(["quaaaartz", "приииивет"])).to_pylist() == ["quartz", "привет"]
+
+
 def test_harmless_texts_stay_harmless(model):
     plain = ["a good idea!!", "", "room 101 costs $5.", "1 2 3 4", "the  studio\nis so-so", "hello.world"]
     restored = model.deobfuscator.restore(pa.array([*plain, "h3ll0 w0rld, c0000l"]))
