@@ -42,14 +42,13 @@ RIVALRY = 0.25
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """Chances are fitted on at most ``max_examples`` labelled rows, for the ``max_terms`` terms most tied to label 1.
+    """Chances are fitted on at most ``max_examples`` labelled rows, for all terms that these tie to label 1.
 
     The character model is counted over all words, and knows those with a share of ``min_word_share`` or more whole.
     It also knows every learned term, whatever its share.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 2_000
     min_word_share: float = MIN_WORD_SHARE
 
 
@@ -96,7 +95,7 @@ def train_toxicity_model(
     examples = _labelled_sample(texts, marks, training.max_examples).select("toxic", terms.alias("terms"))
     examples = materialize(examples, "toxicity-examples")
 
-    candidates = _candidate_terms(examples, training.max_terms)
+    candidates = _candidate_terms(examples)
     present = examples.mapInArrow(partial(_term_numbers, candidates), "toxic boolean, terms array<int>").toArrow()
     chances, background = _fit_noisy_or(present["terms"].combine_chunks(), present["toxic"].to_numpy(), len(candidates))
     lexicon = {term: chance for term, chance in zip(candidates.to_pylist(), chances.tolist()) if chance > 0}
@@ -151,14 +150,14 @@ def _labelled_sample(texts: DataFrame, marks: DataFrame, max_examples: int) -> D
     return spread(examples.distinct(), "text")
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms of at least two toxic examples whose share of toxic ones lies the most standard errors above chance."""
+def _candidate_terms(examples: DataFrame) -> pa.Array:
+    """The terms of at least two toxic examples whose share of toxic ones lies above chance, the clearest first."""
     base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n"))
     excess = (F.col("n_toxic") - base_rate * F.col("n")) / F.sqrt("n")
-    best = counts.where((F.col("n_toxic") >= 2) & (excess > 0)).orderBy(excess.desc(), "term").limit(max_terms)
-    return pa.array([row.term for row in best.collect()], pa.string())
+    tied = counts.where((F.col("n_toxic") >= 2) & (excess > 0)).orderBy(excess.desc(), "term")
+    return pa.array([row.term for row in tied.collect()], pa.string())
 
 
 def _term_numbers(candidates: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

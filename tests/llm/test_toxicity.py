@@ -10,7 +10,15 @@ from gridloom.llm.character_model import CharacterModel, count_ngrams, count_wor
 from gridloom.llm.deobfuscation import Deobfuscator, lattice
 from gridloom.llm.toxicity import ToxicityTraining, drop_toxic, restored_text, score_toxicity, train_toxicity_model
 from tests.helpers import assert_rows, frame
-from tests.llm.corpus import DOCS, ODD_TEXTS, assert_columns_unchanged, by_id, docs_frame, with_clashing_columns
+from tests.llm.corpus import (
+    DOCS,
+    ODD_TEXTS,
+    assert_columns_unchanged,
+    by_id,
+    docs_frame,
+    random_words,
+    with_clashing_columns,
+)
 
 LABELS = "doc_id long, toxic int"
 # The insulting and disguised texts here are made up for the test.
@@ -105,6 +113,16 @@ def test_an_insult_too_rare_to_be_known_is_still_restored(spark):
     assert min(model.scores(disguised)) > 0.5
 
 
+def test_many_companion_words_do_not_crowd_out_a_rare_insult(spark):
+    # The insults and the words around them are made up for the test.
+    companions = " ".join(random_words("companions", 2100))
+    toxic = [f"idiot {companions} {k}" for k in range(10)] + ["you fool", "a fool"]
+    texts = toxic + [f"{companions} {k}" for k in range(3)] + [f"you a {k}" for k in range(100)]
+    labels = frame(spark, LABELS, [(k, int(k < len(toxic))) for k in range(len(texts))])
+    insult, harmless = train_toxicity_model(docs_frame(spark, texts), labels).scores(pa.array(["fool", "you a"]))
+    assert insult > 0.5 > harmless
+
+
 def test_a_long_run_is_decoded_although_no_word_is_known():
     deobfuscator = Deobfuscator(CharacterModel({}, trigrams(["quartz", "привет"])))
     # The stretched spellings are made up for the test.
