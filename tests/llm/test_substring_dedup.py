@@ -1,4 +1,5 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from gridloom.llm import substring_dedup
 from gridloom.llm.chaining import GAP_COST, Passage, align_chain, align_documents, chain_matches
 from gridloom.llm.substring_dedup import PassageSettings, cut_repeated_passages, find_repeated_passages
 from tests.helpers import assert_rows, frame, grouped, rows_of
@@ -94,6 +96,18 @@ def test_an_edited_copy_is_found_although_all_its_phrases_occur_earlier(spark):
     assert_rows(found, [(131, 0, 100, 130, 0, 100, 0.96)])
 
 
+def test_phrases_without_a_source_are_searched_once_and_their_holders_are_not_stored(spark):
+    passage = random_words("unsourced", 60)
+    parts = [passage[k : k + 30] for k in range(31)] + [passage]
+    with (
+        patch.object(substring_dedup, "meetings", wraps=substring_dedup.meetings) as searches,
+        patch.object(substring_dedup, "materialize", wraps=substring_dedup.materialize) as writes,
+    ):
+        assert_rows(find_repeated_passages(docs_frame(spark, [" ".join(words) for words in parts])), [])
+    assert searches.call_count == 1
+    assert not any({"key", "source_id"} <= set(call.args[0].columns) for call in writes.call_args_list)
+
+
 def test_edited_passages_are_found_whole_down_to_the_least_identity(spark):
     parts, expected = [], []
     for period in (5, 6, 7, 10, 20):
