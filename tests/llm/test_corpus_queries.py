@@ -1,4 +1,6 @@
 import hashlib
+import random
+import re
 import zlib
 
 import pytest
@@ -68,7 +70,7 @@ def test_queries_equal_their_sql(spark, request, query, folder):
 
 def test_the_columns_that_queries_derive(spark, planted_dir):
     secrets = queries.secret_spans(spark, planted_dir).where("doc_id = 108").first()
-    assert secrets["spans"] == "assign:9:33,hex:9:33,access:34:54"
+    assert secrets["spans"] == "assign:2:33,hex:9:33,access:34:54"
     assert secrets["base_sha256"] == hashlib.sha256(secrets["spans"].encode()).hexdigest()
     assert queries.license_mentions(spark, planted_dir).where("doc_id = 107").first()["labels"] == "gpl,lgpl,mit"
     assert_rows(queries.near_copies(spark, planted_dir).where("doc_id = 110"), [(110, "0" * 16, 109)])
@@ -76,6 +78,31 @@ def test_the_columns_that_queries_derive(spark, planted_dir):
     assert_rows(repeats.select("doc_id", "n_removed_words"), [(104, 2000)])
 
 
+def test_generic_secrets_are_reported_as_their_whole_matches(spark, tmp_path):
+    kinds = {
+        "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
+    # The credentials are made up for the test.
+    parts = ["token=", "PassWd", "API_KEY", "ſecret", " : ", '"', " ", "\n", "\0", "😀"]
+    parts += ["AKIA", "MADEUP00" * 2, "a1" * 8]
+    draw = random.Random(1)
+    texts, expected = [None, "", *("".join(draw.choices(parts, k=40)) for _ in range(300))], []
+    for doc_id, text in enumerate(texts):
+        found = sorted(
+            (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
+            for number, (kind, (pattern, group, shortest)) in enumerate(kinds.items())
+            for match in re.finditer(pattern, text or "", re.ASCII)
+            if len(match[group]) >= shortest
+        )
+        counts = [sum(own == number for _, own, _ in found) for number in range(len(kinds))]
+        spans = ",".join(span for *_, span in found)
+        expected.append((doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans))
+    folder = write_tables(tmp_path, documents=[(k, text, None, None, None) for k, text in enumerate(texts)])
+    assert_rows(queries.secret_spans(spark, folder), expected)
+
+
 def test_a_query_is_chosen_on_the_command_line(spark, planted_dir):
     arguments = build_parser().parse_args(["piece-encodings", "--data", planted_dir, "--output", "unused"])
     assert_rows(arguments.query(spark, arguments.data).groupBy("round_trips").count(), [(True, 71)])
