@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridloom.functions.coordinates import BLOCK_OFFSETS
 from gridloom.operators.cells import weighted
 from gridloom.operators.extent import BOUNDS, Extent, is_inside, with_bounds
+from gridloom.operators.sizing import spread_by_size
 from gridloom.operators.tiles import CELL_TILES, TILE
 
 PATCH_BITS = 2
@@ -91,7 +92,7 @@ def _in_bounded_tiles(cells: DataFrame, extent: Extent, by: Sequence[str]) -> Da
     cells is keyed on the grid alone, however many grids there are.
     """
     copies = CELL_TILES.with_halo(cells, 1).withColumn("_tile", F.xxhash64(*by, *TILE))
-    tiled = copies.repartition("_tile")
+    tiled = spread_by_size(copies, "_tile")
     if not isinstance(extent, DataFrame):
         return with_bounds(tiled, extent)
     tiles = with_bounds(copies.select("_tile", *by).distinct(), extent, by)

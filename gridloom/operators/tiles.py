@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridloom.kernels.batches import run_kernel
+from gridloom.operators.sizing import spread_by_size
 
 TILE = ("ti", "tj")
 
@@ -74,6 +75,6 @@ def map_tiles(
     """
     fields = StructType.fromDDL(outputs)
     needed = dict.fromkeys([*by, *TILE, *inputs])
-    tiles = rows.select(*needed).repartition(*by, *TILE).sortWithinPartitions(F.hash(*by, *TILE), *by, *TILE)
+    tiles = spread_by_size(rows.select(*needed), *by, *TILE).sortWithinPartitions(F.hash(*by, *TILE), *by, *TILE)
     run = partial(run_kernel, kernel, list(by), TILE, list(inputs), fields.names)
     return tiles.mapInArrow(run, StructType([*(rows.schema[key] for key in by), *fields]))
