@@ -57,3 +57,7 @@ def test_tasks_follow_the_size_of_the_input(spark):
 
 def test_basins_are_found_in_small_tasks(wide_steps):
     assert wide_steps("peak_basins") >= {"paths"}
+
+
+def test_peaks_are_found_in_small_tasks(wide_steps):
+    assert wide_steps("top_peaks") >= {"_tile"}
