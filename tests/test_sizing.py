@@ -61,3 +61,7 @@ def test_basins_are_found_in_small_tasks(wide_steps):
 
 def test_peaks_are_found_in_small_tasks(wide_steps):
     assert wide_steps("top_peaks") >= {"_tile"}
+
+
+def test_cells_are_filtered_in_small_tasks(wide_steps):
+    assert wide_steps("filter_by_neighbors") >= {"_tile"}
