@@ -65,3 +65,7 @@ def test_peaks_are_found_in_small_tasks(wide_steps):
 
 def test_cells_are_filtered_in_small_tasks(wide_steps):
     assert wide_steps("filter_by_neighbors") >= {"_tile"}
+
+
+def test_the_frontier_is_found_in_small_tasks(wide_steps):
+    assert wide_steps("frontier") >= {"_tile"}
