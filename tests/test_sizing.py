@@ -69,3 +69,7 @@ def test_cells_are_filtered_in_small_tasks(wide_steps):
 
 def test_the_frontier_is_found_in_small_tasks(wide_steps):
     assert wide_steps("frontier") >= {"_tile"}
+
+
+def test_heatmaps_are_smoothed_in_small_tasks(wide_steps):
+    assert wide_steps("heatmap_smooth") >= {"_tile"}
