@@ -73,3 +73,7 @@ def test_the_frontier_is_found_in_small_tasks(wide_steps):
 
 def test_heatmaps_are_smoothed_in_small_tasks(wide_steps):
     assert wide_steps("heatmap_smooth") >= {"_tile"}
+
+
+def test_neighbours_are_summed_in_small_tasks(wide_steps):
+    assert wide_steps("neighbor_sum") >= {"_tile"}
