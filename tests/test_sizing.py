@@ -77,3 +77,7 @@ def test_heatmaps_are_smoothed_in_small_tasks(wide_steps):
 
 def test_neighbours_are_summed_in_small_tasks(wide_steps):
     assert wide_steps("neighbor_sum") >= {"_tile"}
+
+
+def test_neighbours_are_attached_in_small_tasks(wide_steps):
+    assert wide_steps("with_neighbors") >= {"_tile"}
