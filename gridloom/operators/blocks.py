@@ -15,6 +15,7 @@ from gridloom.kernels import bitboard
 from gridloom.operators.cells import has_position
 from gridloom.operators.extent import Extent, with_bounds
 from gridloom.operators.joins import union_all
+from gridloom.operators.sizing import spread_by_size
 from gridloom.operators.tiles import TILE, Tiling
 
 BLOCK = ("bi", "bj")
@@ -119,8 +120,7 @@ def surround(
         for (di, dj), word in around(layer).items()
     ]
     return (
-        BLOCK_TILES.with_halo(blocks, 1)
-        .repartition(*by, *TILE)
+        spread_by_size(BLOCK_TILES.with_halo(blocks, 1), *by, *TILE)
         .select("*", each_offset(BLOCK_OFFSETS))
         .withColumns({"bi": F.expr("bi - di"), "bj": F.expr("bj - dj")})
         .where(BLOCK_TILES.is_own())

@@ -16,6 +16,7 @@ from gridloom.kernels import bitboard
 from gridloom.operators import blocks
 from gridloom.operators.blocks import BITS, DIGITS
 from gridloom.operators.joins import broadcast_if_small
+from gridloom.operators.sizing import spread_by_size
 
 PLANES = tuple(Word(f"plane_{b}") for b in range(len(BLOCK_OFFSETS)))
 
@@ -60,10 +61,15 @@ def match_shapes(mask: DataFrame, shapes: DataFrame, by: Sequence[str] = ()) ->
     outlines = position_codes(shapes.selectExpr("shape", "di AS i", "dj AS j"), ["shape"], cells_only=True)
     sizes = shapes.groupBy("shape").agg(F.count_distinct("di", "dj").alias("n_cells"))
     wanted = outlines.withColumnsRenamed({"i": "di", "j": "dj"}).join(sizes, "shape")
-    return (
+    votes = (
         position_codes(mask, by, cells_only=True)
         .join(broadcast_if_small(wanted, shapes.count()), "code")
-        .groupBy(*by, "shape", F.expr("i - di AS i"), F.expr("j - dj AS j"))
+        .select(*by, "shape", F.expr("i - di AS i"), F.expr("j - dj AS j"), "n_cells")
+    )
+    anchor = [*by, "shape", "i", "j"]
+    return (
+        spread_by_size(votes, *anchor)
+        .groupBy(*anchor)
         .agg((F.count("*") == F.max("n_cells")).alias("complete"))
         .where("complete")
         .drop("complete")

@@ -81,3 +81,7 @@ def test_neighbours_are_summed_in_small_tasks(wide_steps):
 
 def test_neighbours_are_attached_in_small_tasks(wide_steps):
     assert wide_steps("with_neighbors") >= {"_tile"}
+
+
+def test_shapes_are_matched_in_small_tasks(wide_steps):
+    assert wide_steps("shape_matches") >= {"board_id, ti, tj", "board_id, shape, i, j"}
