@@ -14,6 +14,7 @@ from gridloom.operators.digests import mask_digests
 from gridloom.operators.graphs import join_pieces
 from gridloom.operators.joins import join_on
 from gridloom.operators.masks import merge_cells
+from gridloom.operators.sizing import small_tasks
 from gridloom.operators.tiles import CELL_TILES, map_tiles
 from gridloom.sources.scratch import materialize
 
@@ -65,10 +66,10 @@ def shape_census(mask: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     turned = cells.where(~fits).select(*region, F.posexplode(places).alias("_turn", "_place"))
     turned = blocks.pack(turned.select(*region, "_turn", "_place.*"), [*region, "_turn"])
     large = mask_digests(turned, [*region, "_turn"]).groupBy(*region).agg(F.max("n_cells"), F.min("digest"))
+    with small_tasks(mask):
+        shapes = materialize(small.union(large).toDF(*region, "n_cells", "_shape"), "shapes")
     return (
-        small.union(large)
-        .toDF(*region, "n_cells", "_shape")
-        .groupBy(*by, "n_cells", "_shape")
+        shapes.groupBy(*by, "n_cells", "_shape")
         .agg(F.count("*").alias("n_regions"), F.min(F.struct(*region)).alias("first"))
         .groupBy("n_cells", "_shape")
         .agg(F.sum("n_regions").alias("n_regions"), F.count("*").alias("n_grids"), F.min("first").alias("first"))

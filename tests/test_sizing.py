@@ -85,3 +85,7 @@ def test_neighbours_are_attached_in_small_tasks(wide_steps):
 
 def test_shapes_are_matched_in_small_tasks(wide_steps):
     assert wide_steps("shape_matches") >= {"board_id, ti, tj", "board_id, shape, i, j"}
+
+
+def test_shapes_are_counted_in_small_tasks(wide_steps):
+    assert wide_steps("region_shape_census") >= {"pieces", "shapes"}
