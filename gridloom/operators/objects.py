@@ -19,6 +19,7 @@ from gridloom.operators.masks import merge_cells
 from gridloom.operators.morphology import Rule, apply_rules
 from gridloom.operators.ordered import with_preceding
 from gridloom.operators.regions import REGION, label_regions
+from gridloom.operators.sizing import small_tasks
 from gridloom.operators.stretches import HOLE, ROW_SLICE_BITS, hole_sizes, labelled_gaps
 from gridloom.sources.scratch import materialize
 
@@ -42,21 +43,23 @@ def nest_regions(mask: DataFrame, by: Sequence[str] = ()) -> Nesting:
     followed: walking along a row, the depth rises on stepping from a region into one of its own holes and falls on
     stepping back, so it is a running sum however deep the nesting goes.
     """
-    cells = materialize(label_regions(merge_cells(mask, by=by), by).select(*by, *POSITION, *REGION), "labelled-cells")
-    gaps = materialize(labelled_gaps(mask, by), "labelled-gaps")
 
     def with_region_at(rows: DataFrame, i: str, j: str, names: Sequence[str]) -> DataFrame:
         place = {"_i": F.expr(i), "_j": F.expr(j)}
         return join_on(rows.withColumns(place), cells.toDF(*by, *place, *names), by, list(place)).drop(*place)
 
-    holes = materialize(with_region_at(hole_sizes(gaps, by), "hole_i - 1", "hole_j", OWNER), "holes")
-    crossings = join_salted(gaps, holes.drop("n_positions"), [*by, *HOLE], POSITION)
-    crossings = with_region_at(crossings, "i", "j - 1", ("left_i", "left_j"))
-    crossings = with_region_at(crossings, "i", "j + length", REGION)
+    with small_tasks(mask):
+        labelled = label_regions(merge_cells(mask, by=by), by)
+        cells = materialize(labelled.select(*by, *POSITION, *REGION), "labelled-cells")
+        gaps = materialize(labelled_gaps(mask, by), "labelled-gaps")
+        holes = materialize(with_region_at(hole_sizes(gaps, by), "hole_i - 1", "hole_j", OWNER), "holes")
+        crossings = join_salted(gaps, holes.drop("n_positions"), [*by, *HOLE], POSITION)
+        crossings = with_region_at(crossings, "i", "j - 1", ("left_i", "left_j"))
+        crossings = materialize(with_region_at(crossings, "i", "j + length", REGION), "crossings")
     step = F.expr("int(left_i = owner_i AND left_j = owner_j) - int(region_i = owner_i AND region_j = owner_j)")
     nested = (
         with_preceding(
-            materialize(crossings, "crossings"),
+            crossings,
             [*by, "i"],
             ["j"],
             F.shiftright("j", ROW_SLICE_BITS),

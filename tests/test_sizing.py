@@ -89,3 +89,7 @@ def test_shapes_are_matched_in_small_tasks(wide_steps):
 
 def test_shapes_are_counted_in_small_tasks(wide_steps):
     assert wide_steps("region_shape_census") >= {"pieces", "shapes"}
+
+
+def test_regions_are_nested_in_small_tasks(wide_steps):
+    assert wide_steps("region_nesting") >= {"pieces", "row-pairs", "labelled-gaps"}
