@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridloom.operators.cells import bin_cells, has_position
 from gridloom.operators.extent import BOUNDS, bounding_box, is_inside, with_bounds
+from gridloom.operators.sizing import spread_by_size
 
 BOARD = ("board_id",)
 
@@ -31,8 +32,12 @@ def cell_rows(rows: DataFrame) -> DataFrame:
 
 
 def sum_cell_rows(rows: DataFrame) -> DataFrame:
-    """Cells from raw rows, each of which adds its weight, or 1 for a null, to its position."""
-    return bin_cells(rows, F.col("i"), F.col("j"), F.col("w"), BOARD).drop("n_points")
+    """Cells from raw rows, each of which adds its weight, or 1 for a null, to its position.
+
+    Few rows share a position, so adding them up before the shuffle would hold a whole file split in memory for nothing.
+    """
+    placed = spread_by_size(rows, *BOARD, *(F.floor(axis).cast("long") for axis in ("i", "j")))
+    return bin_cells(placed, F.col("i"), F.col("j"), F.col("w"), BOARD).drop("n_points")
 
 
 def position_fault() -> Column:

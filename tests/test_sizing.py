@@ -93,3 +93,7 @@ def test_shapes_are_counted_in_small_tasks(wide_steps):
 
 def test_regions_are_nested_in_small_tasks(wide_steps):
     assert wide_steps("region_nesting") >= {"pieces", "row-pairs", "labelled-gaps"}
+
+
+def test_populations_are_counted_in_small_tasks(wide_steps):
+    assert wide_steps("daily_board_population") >= {"board_id, FLOOR(i), FLOOR(j)"}
