@@ -1,4 +1,6 @@
 import random
+import tracemalloc
+from difflib import SequenceMatcher
 from unittest.mock import patch
 
 import numpy as np
@@ -7,7 +9,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from gridloom.llm import substring_dedup
+from gridloom.llm import chaining, passage_windows, substring_dedup
 from gridloom.llm.chaining import GAP_COST, Passage, align_chain, align_documents, chain_matches
 from gridloom.llm.substring_dedup import PassageSettings, cut_repeated_passages, find_repeated_passages
 from tests.helpers import assert_rows, frame, grouped, rows_of
@@ -141,5 +143,81 @@ def test_a_passage_of_many_documents_stays_only_in_the_first(spark):
     assert_rows(cut.select("doc_id", "text", "n_removed_words"), expected)
 
 
+def test_texts_that_repeat_a_phrase_are_aligned_in_little_memory():
+    lines = np.column_stack([np.tile(np.arange(4), (1000, 1)), np.arange(10, 1010)]).astype(np.uint32)
+    tracemalloc.start()
+    try:
+        passages = align_documents(lines[1:].ravel(), lines.ravel(), 40, 0.8)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert passages == [Passage(0, 4995, 5, 5000, 1.0)]
+    assert peak < 30 << 20
+
+
+FEW_WORDS = st.lists(st.integers(0, 2), max_size=60)
+
+
+@hypothesis_settings(deadline=None)
+@given(FEW_WORDS, FEW_WORDS, FEW_WORDS, st.integers(1, 20))
+def test_passages_do_not_depend_on_how_many_matches_are_listed_at_once(head, shared, tail, per_step):
+    words, source = np.array(head + shared + tail, np.uint32), np.array(tail + shared + head, np.uint32)
+    expected = align_documents(words, source, 10, 0.8)
+    with patch.object(chaining, "MATCHES_PER_STEP", per_step):
+        assert align_documents(words, source, 10, 0.8) == expected
+
+
+@hypothesis_settings(deadline=None)
+@given(FEW_WORDS, st.lists(st.integers(1, 3), max_size=60))
+def test_gaps_are_aligned_by_their_longest_common_blocks(words, source):
+    expected = SequenceMatcher(None, words, source, autojunk=False).get_matching_blocks()[:-1]
+    assert chaining._common_blocks(words, source) == expected
+
+
+def test_texts_reach_python_in_small_batches_and_one_process_per_task(spark):
+    setting, steps, write = "spark.sql.execution.arrow.maxBytesPerBatch", {}, substring_dedup.materialize
+
+    def recorded(rows, label):
+        steps[label] = spark.conf.get(setting), rows._jdf.queryExecution().optimizedPlan().toString()
+        return write(rows, label)
+
+    passage = random_words("batched", 60)
+    parts = [passage[k : k + 30] for k in range(31)] + [passage]
+    with patch.object(substring_dedup, "materialize", recorded):
+        find_repeated_passages(docs_frame(spark, [" ".join(words) for words in parts]))
+    assert {n_bytes for n_bytes, _ in steps.values()} == {str(4 << 20)}
+    assert steps["open-windows"][1].count("MapInArrow") == 1
+    assert spark.conf.get(setting, None) is None
+
+
+@pytest.mark.parametrize(("per_tile", "batch_rows"), [(4096, "10000"), (4096, "7"), (50, "100")])
+def test_windows_meet_each_earlier_holder_with_their_words_once(spark, settings, per_tile, batch_rows):
+    draw, keys = random.Random(2), [0] * 300 + [1] * 20 + list(range(2, 40))
+
+    def rows(keys):
+        return [(f"doc {draw.randrange(99)}", key, *draw.choices([0, 7, -1], [2, 3, 1], k=12)) for key in keys]
+
+    def passes(own, theirs):
+        missing = [(a & ~b & (1 << 64) - 1).bit_count() for a, b in zip(own, theirs)]
+        common = [a & b for a, b in zip(own, theirs)]
+        return sum(missing[:4]) <= 8 and (any(common[8:10]) and any(common[10:]) or sum(missing[4:8]) <= 10)
+
+    windows, holders = [(k, *row) for k, row in enumerate(rows([*keys, 40]))], rows([*keys, 41])
+    expected = [
+        (window, source_id)
+        for window, doc_id, key, *own in windows
+        for source_id, source_key, *theirs in holders
+        if key == source_key and source_id < doc_id and passes(own, theirs)
+    ]
+    with (
+        settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}),
+        patch.object(passage_windows, "WINDOWS_PER_TILE", per_tile),
+    ):
+        windows = frame(spark, f"window long, id string, {passage_windows.WINDOWS}", windows)
+        holders = frame(spark, f"source_id string, {passage_windows.WINDOWS}", holders)
+        assert expected
+        assert_rows(passage_windows.meetings(windows, holders, 40, 0.8), expected)
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert cut_repeated_passages(docs_frame(spark, [])).count() == 0
