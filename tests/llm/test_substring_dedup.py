@@ -4,7 +4,9 @@ from difflib import SequenceMatcher
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
@@ -219,5 +221,81 @@ def test_windows_meet_each_earlier_holder_with_their_words_once(spark, settings,
         assert_rows(passage_windows.meetings(windows, holders, 40, 0.8), expected)
 
 
+def stored_steps(spark, parts):
+    """The rows that a search stores under each label, and the arguments and result of each of its meetings."""
+    steps, write, meet = {"meetings": []}, substring_dedup.materialize, substring_dedup.meetings
+
+    def written(rows, label):
+        steps.setdefault(label, []).append(write(rows, label))
+        return steps[label][-1]
+
+    def met(*args):
+        steps["meetings"].append((*args[:2], meet(*args)))
+        return steps["meetings"][-1][-1]
+
+    with patch.object(substring_dedup, "materialize", written), patch.object(substring_dedup, "meetings", met):
+        found = find_repeated_passages(docs_frame(spark, [" ".join(words) for words in parts]))
+    return found, steps
+
+
+def test_the_search_among_near_copies_gives_one_row_a_window_and_no_window_to_new_phrases(spark, settings):
+    passage = random_words("crowd", 59)
+    # The edits are made up for the test. They leave no five words in a row, so the first search finds nothing.
+    parts = [[word if k % 5 else f"edit{copy}" for k, word in enumerate(passage, start=1)] for copy in range(80)]
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "130"}):
+        found, steps = stored_steps(spark, parts)
+        windows, _, met = steps["meetings"][0]
+        assert met.count() == windows.select("window").distinct().count()
+    assert windows.count() == 79 * 2 * 4
+    assert_rows(found, [(copy, 0, 59, 0, 0, 59, 48 / 59) for copy in range(1, 80)])
+
+
+def test_the_windows_along_a_repeated_word_share_a_row():
+    words = np.repeat(np.random.default_rng(3).integers(1 << 32, size=5, dtype=np.uint32), 30)
+    stretches = pa.record_batch({"id": [1, 2], "words": [words.tobytes(), words[20:].tobytes()]})
+    reach = passage_windows.Reach(4, 32, 50, 62)
+    for windows in passage_windows._window_batches(reach, lambda keys, *_: np.arange(len(keys)), False, [stretches]):
+        folded = passage_windows._folded(windows)
+        assert folded.nbytes < windows.nbytes / 3
+        assert pa.concat_batches([passage_windows._unfolded(part) for part in (folded[:3], folded[3:])]) == windows
+        assert passage_windows._unfolded(passage_windows._folded(windows[:1])) == windows[:1]
+
+
+def test_a_holder_is_met_once_however_many_windows_its_row_carries():
+    def rows(ids, window, bits):
+        names = {"key": [0] * len(ids), "tile": [0] * len(ids), "window": pa.array([window] * len(ids), pa.int64())}
+        columns = {**names, "id": ids, **dict.fromkeys(passage_windows.BITMAPS, bits)}
+        return passage_windows._folded(pa.record_batch(columns))
+
+    batches = [rows([9], 5, [1]), rows([1, 1, 1, 2, 2, 9], None, [1, 3, 7, 1, 3, 1])]
+    met = pa.concat_batches(list(passage_windows._meeting_batches(40, 0.8, False, batches)))
+    assert met.to_pydict() == {"window": [5, 5], "source_id": [1, 2]}
+
+
+RUNS = st.lists(st.tuples(st.integers(0, 11), st.integers(1, 9)), min_size=1, max_size=20)
+
+
+@hypothesis_settings(deadline=None)
+@given(RUNS, st.randoms(use_true_random=True), st.sampled_from([0.5, 0.7, 0.8, 0.9, 1.0]))
+def test_bounds_on_a_match_lose_no_passage(runs, draw, min_identity):
+    words = np.repeat(*zip(*runs)).astype(np.uint32)
+    source = np.array([word for word, n in runs * 2 for _ in range(n + draw.randint(-2, 2))], np.uint32)
+    boundless = [np.full(len(side) + 1, np.inf) for side in (words, source)]
+    with (
+        patch.object(chaining, "FEW_MATCHES", np.inf),
+        patch.object(chaining._Outlook, "gains", {1: boundless, -1: boundless}),
+    ):
+        expected = align_documents(words, source, 12, min_identity)
+    with patch.object(chaining, "FEW_MATCHES", 0):
+        assert align_documents(words, source, 12, min_identity) == expected
+
+
+@hypothesis_settings(deadline=None)
+@given(st.lists(st.text() | st.text("aZ\x00\x1c \t\n\x0b\x0c\rÉ\u00a0")))
+def test_words_are_coded_as_their_digests(texts):
+    expected = [b"".join(map(xxhash.xxh32_digest, text.encode().lower().split())) for text in texts]
+    assert substring_dedup.coded_texts(pa.array(texts, pa.string())).to_pylist() == expected
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert cut_repeated_passages(docs_frame(spark, [])).count() == 0
