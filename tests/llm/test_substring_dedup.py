@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from gridloom.llm import chaining, passage_windows, substring_dedup
+from gridloom.llm import chaining, passage_windows, substring_dedup, word_order
 from gridloom.llm.chaining import GAP_COST, Passage, align_chain, align_documents, chain_matches
 from gridloom.llm.substring_dedup import PassageSettings, cut_repeated_passages, find_repeated_passages
 from tests.helpers import assert_rows, frame, grouped, rows_of
@@ -250,6 +250,60 @@ def test_the_search_among_near_copies_gives_one_row_a_window_and_no_window_to_ne
     assert_rows(found, [(copy, 0, 59, 0, 0, 59, 48 / 59) for copy in range(1, 80)])
 
 
+def with_edits(words, places, mark):
+    """The edits are made up for the test."""
+    return [f"edit{mark}x{k}" if k in places else word for k, word in enumerate(words)]
+
+
+def test_near_copies_do_not_all_meet_at_a_phrase_that_edits_cut_off(spark):
+    passage = random_words("cut off", 80)
+    found, steps = stored_steps(spark, [with_edits(passage, (4, 5, 6), copy) for copy in range(60)])
+    assert sum(met.count() for *_, met in steps["meetings"]) == 59
+    assert sum(pairs.count() for pairs in steps["pairs"][1:]) == 0
+    assert_rows(found.drop("source_id").distinct(), [(copy, 7, 80, 7, 80, 1.0) for copy in range(1, 60)])
+
+
+def test_the_one_near_copy_that_reaches_a_cut_off_phrase_is_found(spark):
+    passage = random_words("reached", 80)
+    parts = [with_edits(passage, (8, 9, 10), copy) for copy in range(30)]
+    found, steps = stored_steps(spark, [*parts, with_edits(parts[20], (8, 10), "last")])
+    assert_rows(steps["pairs"][-1], [(30, 20)])
+    assert_rows(found.where("start < 11"), [(30, 0, 80, 20, 0, 80, 78 / 80)])
+    others = found.where("start >= 11").drop("source_id").distinct()
+    assert_rows(others, [(copy, 11, 80, 11, 80, 1.0) for copy in range(1, 31)])
+
+
+def test_a_gap_is_bridged_by_a_later_holder_if_the_first_in_order_falls_short(spark):
+    passage = random_words("bridged", 130)
+    early, late = (with_edits(passage, range(60, 66), mark) for mark in ("early", "late"))
+    parts = [passage[:60], passage[66:], early[:80], late, passage]
+    found, steps = stored_steps(spark, parts)
+    assert len(steps["meetings"]) == 3
+    assert_rows(found.where("doc_id = 4 AND start < 60 AND end > 66"), [(4, 0, 130, 3, 0, 130, 124 / 130)])
+
+
+def test_whole_texts_move_once_for_all_windows_and_copied_stretches_stay_behind(spark):
+    passage, reads, write = random_words("moved", 80), [], substring_dedup.materialize
+
+    def recorded(rows, label):
+        if label != "passages" and any("coded-texts" in path for path in rows.inputFiles()):
+            reads.append(rows)
+        return write(rows, label)
+
+    parts = [passage] * 5 + [with_edits(passage, (4, 5, 6), "last")]
+    with patch.object(substring_dedup, "materialize", recorded):
+        find_repeated_passages(docs_frame(spark, [" ".join(words) for words in parts]))
+    assert len(reads) == 1
+    assert_rows(reads[0].select("id").distinct(), [(0,), (5,)])
+
+
+def test_a_holder_gets_no_window_where_too_few_words_follow():
+    stretches = pa.record_batch({"id": [1, 2], "words": [np.arange(n, dtype=np.uint32).tobytes() for n in (31, 33)]})
+    reach = passage_windows.Reach(4, 32, 50, 62)
+    batches = passage_windows._window_batches(reach, lambda keys, *_: np.arange(len(keys)), False, [stretches])
+    assert pa.concat_batches(list(batches))["id"].to_pylist() == [2] * 4
+
+
 def test_the_windows_along_a_repeated_word_share_a_row():
     words = np.repeat(np.random.default_rng(3).integers(1 << 32, size=5, dtype=np.uint32), 30)
     stretches = pa.record_batch({"id": [1, 2], "words": [words.tobytes(), words[20:].tobytes()]})
@@ -290,6 +344,23 @@ def test_bounds_on_a_match_lose_no_passage(runs, draw, min_identity):
         assert align_documents(words, source, 12, min_identity) == expected
 
 
+@hypothesis_settings(deadline=None)
+@given(st.randoms(use_true_random=True), st.sampled_from([12, 40, 70]), st.sampled_from([0.5, 2 / 3, 0.8, 0.9, 1.0]))
+def test_the_order_of_words_rules_out_no_end_of_a_passage(draw, min_words, min_identity):
+    vocabulary, share = range(draw.choice([3, 1000])), (1 - min_identity) / 4
+    words = draw.choices(vocabulary, k=draw.randint(min_words, 2 * min_words))
+    edits = [[[word], [], [word, draw.choice(vocabulary)], [draw.choice(vocabulary)]] for word in words]
+    source = [word for ways in edits for word in draw.choices(ways, [1 - 3 * share, share, share, share])[0]]
+    words, source = np.array(words, np.uint32), np.array(source, np.uint32)
+    for passage in align_documents(words, source, min_words, min_identity):
+        for step in (1, -1):
+            sides = words[passage.start : passage.end], source[passage.source_start : passage.source_end]
+            letters = [word_order.spelt(side[::step], np.array([0]), np.array([len(side)])).T for side in sides]
+            given_pair = *letters, min_words, min_identity
+            assert word_order.may_begin(*given_pair)
+            assert word_order.may_close(*given_pair) or word_order.may_go_on(*given_pair)
+
+
 @hypothesis_settings(deadline=None)
 @given(st.lists(st.text() | st.text("aZ\x00\x1c \t\n\x0b\x0c\rÉ\u00a0")))
 def test_words_are_coded_as_their_digests(texts):
